@@ -1,0 +1,25 @@
+"""A snapshot: a folder with one ``<table>.parquet`` file or folder per table, typed but not cleaned."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wardline.schema import Table
+from wardline.sources.storage import read_parquet
+
+Tables = Mapping[Table, DataFrame]
+
+
+class Snapshot(dict[Table, DataFrame]):
+    """The tables of a snapshot folder. Each is opened on first use, so unused ones may be absent."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__()
+        self.spark = spark
+        self.folder = folder
+
+    def __missing__(self, table: Table) -> DataFrame:
+        self[table] = read_parquet(self.spark, f"{self.folder}/{table.name}.parquet", table.schema)
+        return self[table]

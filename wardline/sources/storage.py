@@ -1,0 +1,92 @@
+"""Parquet datasets and folders on whichever file system a path names. Nothing here deletes."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Sequence
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from wardline.operators.frames import counted
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read a Parquet file or folder. A known schema saves the job that would infer it."""
+    return spark.read.load(path, format="parquet", schema=schema)
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+    """Replace the dataset at ``path`` as a whole, and return its number of rows."""
+    rows, observation = counted(rows)
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    rows.write.options(**options).parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    return observation.get["rows"]
+
+
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a single machine may fall back to a temporary one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardline-"))
+    return context.getCheckpointDir()
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path under the shared checkpoint folder."""
+    return f"{checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage, by way of a table in the shared checkpoint folder.
+
+    Unlike a checkpoint, a Parquet table tells the optimizer its true size and can be read by column.
+    """
+    path = work_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return read_parquet(rows.sparkSession, path, rows.schema)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system's scheme and authority, so that two spellings compare equal."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents unless they exist."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to an unused path of the same file system."""
+    file_system, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
