@@ -33,13 +33,16 @@ def why_unreadable(line: Column, width: int) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line with sound quoting, still quoted. Most lines need only a plain split."""
-    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+    """The unquoted fields of a line with sound quoting. Most lines need only a plain split."""
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
+    return F.when(line.contains('"'), F.transform(quoted_fields, _unquoted)).otherwise(F.split(line, ","))
 
 
-def field_text(fields: Column, position: int) -> Column:
-    """The unquoted text of the field at a 0-based position; null if it is missing or empty."""
-    field = F.get(fields, position)
-    unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
+def field_text(fields: str, position: int) -> Column:
+    """The text at a 0-based position of a column of split fields; null if it is missing or empty."""
+    return F.expr(f"nullif(get(`{fields}`, {position:d}), '')")
+
+
+def _unquoted(field: Column) -> Column:
+    inside = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)

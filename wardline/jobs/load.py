@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from wardline.plans import star
-from wardline.schema import ANALYTICS_TABLES, SOURCE_TABLES, STAGING_TABLES, Table
+from wardline.schema import PUBLISHED_TABLES, SOURCE_TABLES, Table
 from wardline.session import run_together
 from wardline.sources.logs import TableStore
 from wardline.sources.snapshot import Tables
@@ -29,7 +29,7 @@ def load(processed: Mapping[str, DataFrame], target: TableStore) -> dict[str, in
     The tables share no transaction. A load that fails halfway is repaired by running it again,
     and readers can tell a complete one by the SUCCESS that is logged after it.
     """
-    return publish(processed, target, STAGING_TABLES) | publish(processed, target, ANALYTICS_TABLES)
+    return publish(processed, target, PUBLISHED_TABLES)
 
 
 def load_staging_from_raw(raw: Tables, target: TableStore, tables: Sequence[Table] = SOURCE_TABLES) -> dict[str, int]:

@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from wardline.functions.parsing import parse
 from wardline.operators.joins import Keys, key_list
@@ -49,15 +49,17 @@ def conform(rows: DataFrame, schema: StructType, count_bad_as: str | None = None
 
     ``count_bad_as`` names an extra column with the number of such values in the row.
     """
-    typed = {}
-    for field in schema:
-        is_text = isinstance(rows.schema[field.name].dataType, StringType)
-        source = F.col(field.name)
-        typed[field.name] = parse(source, field.dataType) if is_text else source.try_cast(field.dataType)
-    selected = [value.alias(name) for name, value in typed.items()]
+    found = {field.name: field.dataType for field in rows.schema}
+
+    def typed(name: str, wanted: DataType) -> Column | str:
+        if found.get(name) == wanted:
+            return name
+        return (parse(F.col(name), wanted) if found.get(name) == StringType() else F.col(name).try_cast(wanted)).alias(name)
+
+    selected = [typed(field.name, field.dataType) for field in schema]
     if count_bad_as is None:
         return rows.select(selected)
-    values_present = sum(F.isnotnull(name).cast("int") for name in typed)
+    values_present = sum(F.isnotnull(name).cast("int") for name in schema.fieldNames())
     before = rows.select(*selected, values_present.alias(count_bad_as))
     return before.withColumn(count_bad_as, F.col(count_bad_as) - values_present)
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import datetime
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def stack(frames: Iterable[DataFrame], *, pad: bool = False) -> DataFrame:
@@ -55,20 +55,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty."""
-    return spark.range(1).select([_literal(None, field) for field in schema]).where(F.lit(False))
-
-
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: StructType) -> DataFrame:
-    """A few rows, such as log entries, in one partition and without starting Python workers."""
-    if not rows:
-        return no_rows(spark, schema)
-    structs = [F.struct(*(_literal(value, field) for value, field in zip(row, schema, strict=True))) for row in rows]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(structs)))
+    """A few rows, such as log entries, as one partition of the plan itself.
 
+    They travel as JSON text, which starts no Python worker and lets no time zone shift a time.
+    """
+    text = json.dumps([dict(zip(schema.fieldNames(), row, strict=True)) for row in rows], default=str)
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(schema), {"mode": "FAILFAST"})))
 
-def _literal(value: Any, field: StructField) -> Column:
-    # A time goes through text so that neither the machine's nor the session's zone can shift it.
-    plain = value.isoformat() if isinstance(value, datetime) else value
-    return F.lit(plain).cast(field.dataType).alias(field.name)
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return literal_rows(spark, [], schema).limit(0)

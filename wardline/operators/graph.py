@@ -1,19 +1,21 @@
-"""Iterative graph algorithms over an edge table with the columns ``source`` and ``target``.
+"""Iterative graph algorithms over an edge table with the numeric columns ``source`` and ``target``.
 
-Each step is written to the shared checkpoint folder, so plans stay short and a lost executor
-costs at most one step.
+Their state is written to the shared checkpoint folder as they go, so plans stay short and a lost
+executor costs a few steps at most.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.frames import cached, counted, stack
-from wardline.operators.joins import balanced_join
+from wardline.operators.frames import cached, counted, stack, sum_by
+from wardline.operators.joins import balanced_join, flag_referenced
 from wardline.operators.skew import SALT, find_hot_keys
 from wardline.sources.storage import materialize
 
+STEPS_PER_CHECKPOINT = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has an edge to another with a ``component``, which is one of its nodes.
@@ -45,33 +47,47 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """PageRank over edges with a ``weight``: per ``node``, its ``weight_in``, ``weight_out`` and ``score``.
 
-    A node without outgoing edges shares its score among all nodes. The edges are partitioned
-    once; after that only scores move.
+    A node without outgoing edges shares its score among all nodes. The links are partitioned and
+    sorted once; after that only scores move.
     """
     edges = materialize(edges)
-    ends = [
-        edges.select(F.col("target").alias("node"), F.col("weight").alias("weight_in"), F.lit(0).alias("weight_out")),
-        edges.select(F.col("source").alias("node"), F.lit(0).alias("weight_in"), F.col("weight").alias("weight_out")),
-    ]
-    weights = [F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out")]
-    # Scores are held as multiples of the mean, so that they start at 1 whatever the number of nodes.
-    scores, totals = _store_scores(stack(ends).groupBy("node").agg(*weights, F.lit(1.0).alias("score")))
-    if not totals["nodes"]:
-        return scores
-
-    hubs = find_hot_keys(edges, "source")
-    with cached(hubs.scatter(edges.withColumnRenamed("source", "node"), "node").repartition("node", SALT)) as links:
-        for _ in range(iterations):
-            passed_on = links.join(hubs.replicate(scores, "node"), ["node", SALT]).select(
-                F.col("target").alias("node"), (F.col("score") * F.col("weight") / F.col("weight_out")).alias("score")
-            )
-            for_everyone = 1 - damping + damping * totals["stranded"] / totals["nodes"]
-            scores, totals = _store_scores(
-                stack([scores.withColumn("score", F.lit(0.0)), passed_on], pad=True)
-                .groupBy("node")
-                .agg(*weights, (for_everyone + damping * F.sum("score")).alias("score"))
-            )
-    return scores.withColumn("score", F.col("score") / totals["nodes"])
+    arriving = edges.select(F.col("target").alias("node"), F.col("weight").alias("weight_in"))
+    leaving = edges.select(F.col("source").alias("node"), F.col("weight").alias("weight_out"))
+    nodes, observation = counted(sum_by(["node"], arriving, leaving))
+    nodes = materialize(nodes)
+    even_share = 1 / max(observation.get["rows"], 1)
+
+    links = materialize(_links(edges, nodes, even_share))
+    from_pool = F.isnull("source")
+    scores = links.where(from_pool).groupBy("target").agg(F.sum("share"))
+    received = F.col("share") * (damping * F.zeroifnull("score") + F.when(from_pool, 1 - damping).otherwise(0.0))
+    hubs = find_hot_keys(links, "source")
+    source_key = {"_is_pool": from_pool, "_source": F.zeroifnull("source")}
+    place = [*source_key, SALT]
+    placed = hubs.scatter(links, "source").withColumns(source_key)
+    with cached(placed.repartition(*place).sortWithinPartitions(place)) as placed:
+        for step in range(1, iterations + 1):
+            givers = hubs.replicate(scores.toDF("source", "score"), "source").withColumns(source_key).drop("source")
+            scores = placed.join(givers, place, "left").groupBy("target").agg(F.sum(received))
+            if step % STEPS_PER_CHECKPOINT == 0 or step == iterations:
+                scores = materialize(scores.toDF("node", "score"))
+    return nodes.join(scores.toDF("node", "score"), "node")
+
+
+def _links(edges: DataFrame, nodes: DataFrame, even_share: float) -> DataFrame:
+    """The ``share`` of its score that each ``source`` passes to each ``target``.
+
+    A null node pools the nodes without outgoing edges: it receives whatever they do, and gives
+    evenly to all. An iteration is then one join and one aggregation, with no total to wait for.
+    """
+    weights_out = nodes.select(F.col("node").alias("source"), "weight_out")
+    share = F.col("weight") / F.col("weight_out")
+    along_edges = balanced_join(edges, weights_out, "source").select("source", "target", share.alias("share"))
+    links = stack([along_edges, nodes.select(F.col("node").alias("target"), F.lit(even_share).alias("share"))], pad=True)
+    dead_ends = nodes.where(F.col("weight_out") == 0).select(F.col("node").alias("target"))
+    flagged = flag_referenced(links, dead_ends, "target", "_pooled", sample_from=edges)
+    targets = F.when(F.col("_pooled"), F.array("target", F.lit(None))).otherwise(F.array("target"))
+    return flagged.select("source", F.explode(targets).alias("target"), "share")
 
 
 def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
@@ -93,10 +109,3 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame, sample_from: DataF
     """Replace the nodes in a column by their leaders, where they have one."""
     joined = balanced_join(rows, leaders.toDF(column, "_next"), column, "left", sample_from=sample_from)
     return joined.withColumn(column, F.coalesce("_next", column)).drop("_next")
-
-
-def _store_scores(scores: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """Store scores, and measure the ``nodes`` and the score ``stranded`` on those without a way out."""
-    observation = Observation()
-    stranded = F.sum(F.when(F.col("weight_out") == 0, F.col("score")).otherwise(0.0))
-    return materialize(scores.observe(observation, F.count("*").alias("nodes"), stranded.alias("stranded"))), observation.get

@@ -73,18 +73,19 @@ def fan_out_join(
 ) -> DataFrame:
     """A left join in which either side may be the one with very many rows under a key.
 
-    An outer join cannot scatter its right side, since no task would know that a left row has no
-    partner anywhere. Keys that are hot on the right are therefore joined apart, sides swapped.
+    For a key that is hot on the right, it is the left row that is repeated for every salt. A
+    repeat that finds no partner is dropped, except for one if the key has no partner anywhere.
     """
     left_sample, right_sample = sample_from or (left, right)
-    crowded = find_hot_keys(right_sample.where(F.isnotnull(on)), on)
+    crowded = find_hot_keys(right_sample, on).without_null()
     if not crowded:
         return balanced_join(left, right, on, "left", sample_from=left_sample)
-    is_crowded = crowded.match(on)
-    usual = balanced_join(left.where(~is_crowded), right.where(~is_crowded), on, "left", sample_from=left_sample)
-    few, many = left.where(is_crowded), right.where(is_crowded)
-    paired = balanced_join(many, few, on, sample_from=right_sample)
-    return usual.unionByName(paired).unionByName(drop_referenced(few, many, on, sample_from=left_sample))
+    repeats = crowded.replicate(left, on).withColumnRenamed(SALT, "_repeat")
+    partners = crowded.scatter(right, on).withColumnRenamed(SALT, "_repeat").withColumn("_partner", F.lit(True))
+    joined = balanced_join(repeats, partners, [on, "_repeat"], "left", sample_from=left_sample)
+    partnered_keys = right.where(crowded.match(on)).agg(F.collect_set(on)).scalar()
+    stands_alone = ~crowded.match(on) | ((F.col("_repeat") == 0) & ~F.array_contains(partnered_keys, F.col(on)))
+    return joined.where(F.isnotnull("_partner") | stands_alone).drop("_repeat", "_partner")
 
 
 def lookup_dimension(

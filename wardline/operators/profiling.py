@@ -1,49 +1,47 @@
-"""Describe the columns of a table, each table in a single scan."""
+"""Describe the columns of tables, reading each column once."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, StringType, StructField
+from pyspark.sql.types import DataType, DateType, IntegerType, IntegralType, NumericType, StringType, StructType
 
 from wardline.functions.parsing import INTEGER, NUMBER, is_bad_value
+from wardline.operators.frames import literal_rows, stack
 
+COLUMN_NAMES = StructType().add("number", IntegerType()).add("table_name", StringType()).add("column_name", StringType())
 SKETCH_MERGE_GROUPS = 256
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per column: rows, nulls, exact distinct values and, except for text, the range.
+def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, nulls, exact distinct values and, except for text, the range.
 
-    Each cell becomes a row with its value in a slot of its own type, so equal values collapse
-    before the shuffle and compare in their own order.
+    The columns of one type are stacked and share one aggregation, so each column is read once and
+    equal values collapse before the shuffle.
     """
-    slots = {kind: f"_slot_{index}" for index, kind in enumerate(dict.fromkeys(field.dataType for field in rows.schema))}
-
-    def cell(position: int, field: StructField) -> Column:
-        values = (
-            (F.col(field.name) if kind == field.dataType else F.lit(None).cast(kind)).alias(slot)
-            for kind, slot in slots.items()
-        )
-        return F.struct(F.lit(position).alias("_position"), F.isnull(field.name).alias("_is_null"), *values)
-
-    def figures(position: int, field: StructField) -> Column:
-        is_own = F.col("_position") == position
-        ordered = F.when(is_own, F.lit(None) if isinstance(field.dataType, StringType) else F.col(slots[field.dataType]))
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.coalesce(F.sum(F.when(is_own, F.col("_rows"))), F.lit(0)).alias("row_count"),
-            F.coalesce(F.sum(F.when(is_own & F.col("_is_null"), F.col("_rows"))), F.lit(0)).alias("null_count"),
-            F.count_if(is_own & ~F.col("_is_null")).alias("distinct_count"),
+    listed = [(table, field) for table, rows in tables.items() for field in rows.schema]
+    cells = defaultdict(lambda: defaultdict(list))
+    for number, (table, field) in enumerate(listed):
+        cells[field.dataType][table].append(F.struct(F.lit(number).alias("number"), F.col(field.name).alias("value")))
+
+    def profile(data_type: DataType) -> DataFrame:
+        values = stack(tables[table].select(F.inline(F.array(structs))) for table, structs in cells[data_type].items())
+        ordered = F.lit(None) if isinstance(data_type, StringType) else F.col("value")
+        return values.groupBy("number", "value").count().groupBy("number").agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
             F.min(ordered).cast("string").alias("min_value"),
             F.max(ordered).cast("string").alias("max_value"),
         )
 
-    fields = list(enumerate(rows.schema))
-    cells = rows.select(F.inline(F.array([cell(*field) for field in fields])))
-    values = cells.groupBy(cells.columns).agg(F.count("*").alias("_rows"))
-    return _one_row_each(values, [figures(*field) for field in fields])
+    profiles = stack(map(profile, cells))
+    names = [(number, table, field.name) for number, (table, field) in enumerate(listed)]
+    every_column = literal_rows(profiles.sparkSession, names, COLUMN_NAMES)
+    return every_column.join(profiles, "number", "left").drop("number").fillna(0)
 
 
 def infer_types(text_rows: DataFrame) -> DataFrame:
@@ -60,7 +58,7 @@ def infer_types(text_rows: DataFrame) -> DataFrame:
         )
         return F.struct(F.lit(name).alias("column_name"), F.count(text).alias("value_count"), inferred.alias("inferred_type"))
 
-    return _one_row_each(text_rows, [figures(name) for name in text_rows.columns])
+    return text_rows.agg(F.array([figures(name) for name in text_rows.columns]).alias("columns")).select(F.inline("columns"))
 
 
 def type_word(data_type: DataType) -> str:
@@ -94,8 +92,3 @@ def frequent_values(rows: DataFrame, names: Sequence[str], share: float) -> Data
         .select("column_name", F.inline("top").alias("value", "row_estimate"), "value_count")
         .where(F.col("row_estimate") >= 0.75 * share * F.col("value_count"))
     )
-
-
-def _one_row_each(rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
-    """Compute structs of aggregates over all rows, also none, and return each as a row."""
-    return rows.agg(F.array(aggregates).alias("_figures")).select(F.inline("_figures"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.joins import Keys, balanced_join, drop_referenced, key_list
+from wardline.sources.storage import materialize
 
 
 def lacks_any(required: Sequence[str]) -> Column:
@@ -32,15 +33,12 @@ def repeated_keys(rows: DataFrame, keys: Keys) -> DataFrame:
 def duplicate_keys(rows: DataFrame, keys: Keys) -> DataFrame:
     """Every row whose key is repeated, with the key's number of rows and of distinct rows.
 
-    ``key_versions`` is 1 when the rows are exact copies, and more when they conflict.
+    ``key_versions`` is 1 when the rows are exact copies, and more when they conflict. Only the
+    repeats are compared whole.
     """
-    versions = rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))
-    repeated = (
-        versions.groupBy(key_list(keys))
-        .agg(F.sum("_copies").alias("key_rows"), F.count("*").alias("key_versions"))
-        .where(F.col("key_rows") > 1)
-    )
-    return balanced_join(rows, repeated, keys, nulls_equal=True)
+    repeats = materialize(balanced_join(rows, repeated_keys(rows, keys), keys, nulls_equal=True))
+    versions = repeats.distinct().groupBy(key_list(keys)).agg(F.count("*").alias("key_versions"))
+    return balanced_join(repeats, versions, keys, nulls_equal=True)
 
 
 def rejected_rows(rows: DataFrame, required: Sequence[str], keys: Keys) -> DataFrame:

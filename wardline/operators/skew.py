@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,10 +41,13 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.values)
 
+    def without_null(self) -> HotKeys:
+        """The same for a join side whose null keys are filtered out anyway."""
+        return HotKeys(tuple(value for value in self.values if value is not None), self.ways)
+
     def match(self, key: str) -> Column:
         """True where the column holds a hot value; never null."""
-        named = [value for value in self.values if value is not None]
-        return F.when(F.isnull(key), None in self.values).otherwise(F.col(key).isin(named))
+        return F.when(F.isnull(key), None in self.values).otherwise(F.col(key).isin(*self.without_null().values))
 
     def scatter(self, rows: DataFrame, key: str) -> DataFrame:
         """Add a salt that deals the rows of hot keys out over all ways.
@@ -59,16 +63,26 @@ class HotKeys:
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
+_found: WeakKeyDictionary[DataFrame, dict[str, HotKeys]] = WeakKeyDictionary()
+
+
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """Find the values that alone would fill more than half of a shuffle partition.
 
-    There are fewer than twice as many of them as there are partitions. The sample decides only
-    how the work is divided; results are the same whichever keys it finds.
+    They come from a sample of the column, taken once per DataFrame. The sample decides only how
+    the work is divided; results are the same whichever keys it finds.
     """
-    if is_small(rows):
-        return HotKeys()
+    found = _found.setdefault(rows, {})
+    if key not in found:
+        found[key] = HotKeys() if is_small(rows) else _sample_hot_keys(rows, key)
+    return found[key]
+
+
+def _sample_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = 2 * partitions
     share = min(1.0, max(MIN_SAMPLE_SHARE, SAMPLE_BYTES / max(estimated_bytes(rows), 1)))
-    counts = rows.select(key).sample(share, seed=0).groupBy(key).agg(F.count("*").alias("_rows"))
-    hot = counts.where(F.col("_rows") * 2 * partitions > counts.agg(F.sum("_rows")).scalar())
-    return HotKeys(tuple(row[key] for row in hot.collect()), partitions)
+    sample = rows.select(F.col(key).alias("value")).sample(share, seed=0)
+    counts = sample.rollup("value").agg(F.grouping("value").alias("is_total"), F.count("*").alias("rows"))
+    largest = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(1 + most)
+    return HotKeys(tuple(row.value for row in largest[1:] if row.rows * most > largest[0].rows), partitions)

@@ -111,7 +111,7 @@ def date_order_violations(raw: Tables) -> DataFrame:
 
 def column_profile(raw: Tables) -> DataFrame:
     """Nulls, distinct values and range of every column of the source tables."""
-    return stack(labelled(profile_columns(raw[table]), table_name=table.name) for table in SOURCE_TABLES)
+    return profile_columns({table.name: raw[table] for table in SOURCE_TABLES})
 
 
 def frequent_keys(raw: Tables, share: float = OUTSIZED_SHARE) -> DataFrame:

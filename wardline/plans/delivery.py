@@ -53,7 +53,7 @@ def _defects_of(lines: DataFrame, table: Table) -> DataFrame:
         details = {"defect": defect, "column_name": F.lit(column_name), "raw_value": F.lit(raw_value)}
         return F.struct(*(value.cast(TEXT).alias(name) for name, value in details.items()))
 
-    line, fields, width = F.col("line"), F.col("fields"), len(table.columns)
+    line, width = F.col("line"), len(table.columns)
     typed = {position: field for position, field in enumerate(table.schema) if field.dataType != TEXT}
     examined = (
         lines_of(lines, table)
@@ -63,8 +63,8 @@ def _defects_of(lines: DataFrame, table: Table) -> DataFrame:
         .select(
             "line_id",
             "file_name",
-            F.coalesce("line_defect", F.when(F.size(fields) < width, MISSING_FIELDS)).alias("line_defect"),
-            *(field_text(fields, position).alias(field.name) for position, field in typed.items()),
+            F.coalesce("line_defect", F.when(F.size("fields") < width, MISSING_FIELDS)).alias("line_defect"),
+            *(field_text("fields", position).alias(field.name) for position, field in typed.items()),
         )
     )
     bad_values = [

@@ -61,7 +61,7 @@ def parse_lines(lines: DataFrame, names: Sequence[str]) -> ParsedCsv:
     """
     line, width = F.col("line"), len(names)
     fields = lines.where(is_readable(line, width)).select(split_fields(line).alias("fields"))
-    rows = fields.select([field_text(F.col("fields"), position).alias(name) for position, name in enumerate(names)])
+    rows = fields.select([field_text("fields", position).alias(name) for position, name in enumerate(names)])
     return ParsedCsv(rows, _unreadable(lines, width))
 
 
@@ -80,7 +80,7 @@ def scan_csv(spark: SparkSession, path: str, names: Sequence[str], dialect: Dial
     else:
         # This drops the header of every part, and those left inside a file by concatenating parts.
         parsed = parse_lines(lines.where(F.col("value") != header).toDF("line"), positions)
-    rows = parsed.rows.select([F.col(positions[found.index(name)]).alias(name) for name in names])
+    rows = parsed.rows.select([positions[found.index(name)] for name in names]).toDF(*names)
     return ParsedCsv(rows, parsed.unreadable)
 
 

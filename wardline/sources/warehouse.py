@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.operators.frames import counted
 from wardline.schema import INGESTION_METADATA, PROCESSED_DATASETS, PUBLISHED_TABLES, RUN_AUDIT, SOURCE_TABLES, Table
+from wardline.session import run_together
 from wardline.sources.storage import absolute, make_folder, matching_paths, work_folder
 
 SCHEMAS = ("raw", "staging", "analytics", "reporting")
@@ -48,14 +49,10 @@ class Warehouse:
 
         This is also how a session with an empty catalog opens an existing warehouse.
         """
-        for schema in SCHEMAS:
-            self._create_schema(schema)
+        run_together(self.spark, self._create_schema, SCHEMAS)
         markers = matching_paths(self.spark, f"{self.root}/{{{','.join(SCHEMAS)}}}/*/_SUCCESS")
-        stored = {".".join(marker.split("/")[-3:-1]): None for marker in markers}
-        for name, table_schema in (stored | DECLARED_TABLES).items():
-            if not self.has(name):
-                make_folder(self.spark, self.location(name))
-                self.spark.catalog.createTable(self.qualified(name), self.location(name), "parquet", table_schema)
+        stored = {".".join(marker.split("/")[-3:-1]) for marker in markers}
+        run_together(self.spark, self._create_table, stored | DECLARED_TABLES.keys())
         return self
 
     def qualified(self, name: str) -> str:
@@ -66,10 +63,6 @@ class Warehouse:
         """The folder of a table, or of other files kept with the warehouse."""
         return f"{self.root}/{name.replace('.', '/')}"
 
-    def has(self, name: str) -> bool:
-        """Tell whether the catalog knows the table or view."""
-        return self.spark.catalog.tableExists(self.qualified(name))
-
     def names(self, schema: str) -> list[str]:
         """The tables and views that the catalog lists in a schema."""
         listed = self.spark.sql(f"SHOW TABLES IN {self.qualified(schema)}").collect()
@@ -92,14 +85,22 @@ class Warehouse:
         return observation.get["rows"]
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table."""
+        """Add rows to a declared table."""
         self._insert(name, rows, overwrite=False)
 
     def _insert(self, name: str, rows: DataFrame, overwrite: bool) -> int:
-        rows, observation = counted(rows.select(self.read(name).columns))
+        rows, observation = counted(rows.select(DECLARED_TABLES[name].fieldNames()))
         rows.write.insertInto(self.qualified(name), overwrite)
         return observation.get["rows"]
 
+    def _create_table(self, name: str) -> None:
+        declared = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in DECLARED_TABLES.get(name, ()))
+        make_folder(self.spark, self.location(name))
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} {f'({declared})' if declared else ''} USING parquet LOCATION :folder",
+            {"folder": self.location(name)},
+        )
+
     def _create_schema(self, schema: str) -> None:
         # The schema's own folder holds no table, because DROP SCHEMA deletes that folder.
         name, folder = self.qualified(schema), f"{self.root}/schemas/{schema}"
