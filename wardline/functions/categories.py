@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wardline.functions.records import look_up
+
 # The highest age of each age group, and its label.
 AGE_GROUPS = ((17, "0-17"), (35, "18-35"), (55, "36-55"), (75, "56-75"))
 OLDEST_AGE_GROUP = "76+"
@@ -16,15 +18,15 @@ OLDEST_PLAUSIBLE_AGE = 120
 def bands_sql(column: str, limits: Sequence[tuple[int, str]], rest: str) -> str:
     """SQL for the label of the first limit that a whole number does not exceed, else ``rest``.
 
-    It is SQL text so that catalog views and DataFrames share one definition.
+    It is standard SQL, so that DataFrames, catalog views and database views share one definition.
     """
-    cases = " ".join(f"WHEN `{column}` <= {limit:d} THEN {_quoted(label)}" for limit, label in limits)
+    cases = " ".join(f"WHEN {column} <= {limit:d} THEN {_quoted(label)}" for limit, label in limits)
     return f"CASE {cases} ELSE {_quoted(rest)} END"
 
 
 def bands(column: str, limits: Sequence[tuple[int, str]], rest: str) -> Column:
     """The label of the first limit that a whole number does not exceed; ``rest`` also takes nulls."""
-    return F.expr(bands_sql(column, limits, rest))
+    return F.expr(bands_sql(f"`{column}`", limits, rest))
 
 
 def age_group(column: str = "age") -> Column:
@@ -39,9 +41,10 @@ def plausible_age(column: str = "age") -> Column:
 
 def canonical(text: Column | str, values: Sequence[str]) -> Column:
     """The one of ``values`` that the text spells when case and outer spaces are ignored, else null."""
-    spellings = F.create_map(*(F.lit(part) for value in values for part in (value.lower(), value)))
-    return F.try_element_at(spellings, F.lower(F.trim(text)))
+    return look_up(F.lower(F.trim(text)), {value.lower(): value for value in values})
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _quoted(label: str) -> str:
+    if "'" in label or "\\" in label:
+        raise ValueError(f"SQL dialects disagree on how to write the label {label!r}")
+    return f"'{label}'"

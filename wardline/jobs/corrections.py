@@ -18,7 +18,7 @@ from wardline.operators.joins import drop_referenced, flag_referenced, keep_refe
 from wardline.plans import star
 from wardline.schema import APPOINTMENTS, EDIT_STAMP, PATIENTS, PROCESSED_DATASETS, Table, columns
 from wardline.sources.batches import MergeTable
-from wardline.sources.storage import materialize
+from wardline.storage import materialize
 
 EDIT_ORDER = ("edited_at", "edit_id")
 DAY_AND_STATUS = ("appointment_date", "status")

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from wardline.operators.frames import labelled, stack
 from wardline.operators.joins import flag_referenced
 from wardline.plans.synthetic import Generator
-from wardline.schema import FOREIGN_KEYS, PATIENTS, SOURCE_TABLES, Table
+from wardline.schema import PATIENTS, SOURCE_TABLES, Table, Tables, foreign_keys_of
 from wardline.sources.csv_files import LINES
 from wardline.sources.landing import Landing, land_tables
-from wardline.sources.snapshot import Tables
 
 
 def generate(generator: Generator, folder: str) -> Landing:
@@ -26,9 +25,9 @@ def describe_generated(generator: Generator, tables: Tables) -> DataFrame:
 
     def describe(table: Table) -> DataFrame:
         rows, is_orphan = tables[table], F.lit(False)
-        for foreign_key in (foreign_key for foreign_key in FOREIGN_KEYS if foreign_key.child is table):
-            known = f"known_{foreign_key.column}"
-            rows = flag_referenced(rows, tables[foreign_key.parent], foreign_key.column, known, sample_from=tables[table])
+        for foreign_key in foreign_keys_of(table):
+            parent, known = tables[foreign_key.parent], f"known_{foreign_key.column}"
+            rows = flag_referenced(rows, parent, foreign_key.column, known, sample_from=tables[table])
             is_orphan |= F.isnotnull(foreign_key.column) & ~F.col(known)
         per_id = rows.groupBy(table.key).agg(
             F.count("*").alias("rows"),

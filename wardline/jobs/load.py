@@ -8,10 +8,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from wardline.plans import star
-from wardline.schema import PUBLISHED_TABLES, SOURCE_TABLES, Table
+from wardline.schema import PUBLISHED_TABLES, SOURCE_TABLES, Table, Tables
 from wardline.session import run_together
 from wardline.sources.logs import TableStore
-from wardline.sources.snapshot import Tables
 
 logger = logging.getLogger(__name__)
 

@@ -9,12 +9,13 @@ from wardline.jobs.corrections import latest_edits
 from wardline.operators.joins import balanced_join, drop_referenced
 from wardline.operators.quality import orphan_rows
 from wardline.plans.star import in_staging_form
-from wardline.schema import PATIENT_ACTIVITY, PATIENTS, UTC_TIME, Table, columns
+from wardline.schema import PATIENT_ACTIVITY, PATIENTS, UTC_TIME, Table, Tables, columns
 from wardline.session import run_together
 from wardline.sources.batches import BatchTable
-from wardline.sources.snapshot import Tables
 from wardline.sources.warehouse import Warehouse
 
+RECOVERY = columns(recovered_at=UTC_TIME)
+
 
 class OrphanQuarantine:
     """A ledger per table of whole orphan rows. A row is held while its ``recovered_at`` is null."""
@@ -22,7 +23,9 @@ class OrphanQuarantine:
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
         self._versions = {
-            table: BatchTable(warehouse.spark, warehouse.location(f"orphans.{table.name}"), columns(table.schema, recovered_at=UTC_TIME))
+            table: BatchTable(
+                warehouse.spark, warehouse.location(f"orphans.{table.name}"), columns(table.schema, RECOVERY)
+            )
             for table in PATIENT_ACTIVITY
         }
 

@@ -1,10 +1,14 @@
-"""The nightly refresh: from the five delivered files to the star schema, with a report."""
+"""The nightly refresh: from the five delivered files to the star schema, with a report.
+
+A stage reads only what earlier ones stored and replaces its own output. A failed stage can
+therefore be retried alone, and a stopped run restarted from it. Every failed attempt is written to
+the audit log, and SUCCESS only at the very end.
+"""
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +20,8 @@ from wardline.jobs.validate import validate
 from wardline.operators.frames import row_counts, stack
 from wardline.schema import PATIENTS
 from wardline.sources.landing import Landing
-from wardline.sources.logs import SUCCESS, failure_logged, log_run
-from wardline.sources.warehouse import Warehouse
+from wardline.sources.logs import SUCCESS, failure_logged, last_id, log_run
+from wardline.sources.warehouse import AUDIT_LOG, Warehouse
 
 STAGES = ("ingest", "validate", "transform", "load", "report")
 RETRIES = 2
@@ -37,29 +41,33 @@ def refresh(
     retries: int = RETRIES,
     retry_delay: float = RETRY_DELAY_SECONDS,
 ) -> DataFrame:
-    """Run the stages in order and return one line per source table on what became of its rows.
-
-    A stage reads only what earlier ones stored and replaces its own output. A failed stage can
-    therefore be retried alone, and a stopped run restarted at ``from_stage``. Every failed attempt
-    is written to the audit log, and SUCCESS only at the very end.
-    """
-    if from_stage not in STAGES:
-        raise ValueError(f"Unknown stage {from_stage!r}; the stages are {', '.join(STAGES)}")
-    rejects, processed = warehouse.create().location("rejects"), warehouse.location("processed")
-    steps = {
-        "ingest": lambda: ingest(landing, warehouse),
-        "validate": lambda: warehouse.replace(VALIDATION_SUMMARY, validate(raw_tables(warehouse), rejects)),
-        "transform": lambda: transform(raw_tables(warehouse), processed),
-        "load": lambda: load(read_processed(warehouse.spark, processed), warehouse),
-        "report": lambda: warehouse.replace(REFRESH_REPORT, _report(warehouse)),
-    }
-    for stage in STAGES[STAGES.index(from_stage) :]:
-        _attempt(stage, steps[stage], warehouse, retries, retry_delay)
-    run_id = log_run(warehouse)
-    return warehouse.read(REFRESH_REPORT).withColumns({"run_id": F.lit(run_id).cast("bigint"), "status": F.lit(SUCCESS)})
-
-
-def _attempt(stage: str, step: Callable[[], object], warehouse: Warehouse, retries: int, delay: float) -> None:
+    """Run the stages from ``from_stage`` on, and return per source table what became of its rows."""
+    stages = STAGES[_position(from_stage) :]
+    warehouse.create()
+    for stage in stages:
+        run_stage(stage, landing, warehouse, retries=retries, retry_delay=retry_delay)
+    run_id = F.lit(last_id(warehouse.read(AUDIT_LOG))).cast("bigint")
+    return warehouse.read(REFRESH_REPORT).withColumns({"run_id": run_id, "status": F.lit(SUCCESS)})
+
+
+def run_stage(
+    stage: str,
+    landing: Landing,
+    warehouse: Warehouse,
+    *,
+    retries: int = RETRIES,
+    retry_delay: float = RETRY_DELAY_SECONDS,
+) -> None:
+    """Run one stage, again after each failure while retries are left. The last error is passed on."""
+    rejects, processed = warehouse.location("rejects"), warehouse.location("processed")
+    steps = (
+        lambda: ingest(landing, warehouse),
+        lambda: warehouse.replace(VALIDATION_SUMMARY, validate(raw_tables(warehouse), rejects)),
+        lambda: transform(raw_tables(warehouse), processed),
+        lambda: load(read_processed(warehouse.spark, processed), warehouse),
+        lambda: _conclude(warehouse),
+    )
+    step = steps[_position(stage)]
     for retries_left in range(max(retries, 0), -1, -1):
         logger.info("Starting %s", stage)
         try:
@@ -69,14 +77,21 @@ def _attempt(stage: str, step: Callable[[], object], warehouse: Warehouse, retri
         except Exception as error:
             if not retries_left:
                 raise
-            logger.warning("%s failed and is retried in %g seconds: %s", stage, delay, error)
-            time.sleep(delay)
+            logger.warning("%s failed and is retried in %g seconds: %s", stage, retry_delay, error)
+            time.sleep(retry_delay)
+
+
+def _position(stage: str) -> int:
+    if stage not in STAGES:
+        raise ValueError(f"Unknown stage {stage!r}; the stages are {', '.join(STAGES)}")
+    return STAGES.index(stage)
 
 
-def _report(warehouse: Warehouse) -> DataFrame:
+def _conclude(warehouse: Warehouse) -> None:
+    """Store the run's report, and then record the run as a success."""
     staged = row_counts({table.name: rows for table, rows in warehouse.layer("staging").items()}, "table_name")
     issues = F.col("issue_count")
-    return (
+    report = (
         stack([warehouse.read(VALIDATION_SUMMARY), staged.withColumnRenamed("row_count", "staged_rows")], pad=True)
         .groupBy("table_name")
         .agg(
@@ -86,3 +101,5 @@ def _report(warehouse: Warehouse) -> DataFrame:
             F.max("staged_rows").alias("staged_rows"),
         )
     )
+    warehouse.replace(REFRESH_REPORT, report)
+    log_run(warehouse)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.plans import star
-from wardline.schema import PATIENTS, PROCESSED_DATASETS, SOURCE_TABLES
+from wardline.schema import PATIENTS, PROCESSED_DATASETS, SOURCE_TABLES, Tables
 from wardline.session import run_together
-from wardline.sources.snapshot import Tables
-from wardline.sources.storage import read_parquet, write_parquet
+from wardline.sources.parquet import read_parquet, write_parquet
+from wardline.storage import exists
 
 
 def transform(raw: Tables, folder: str) -> dict[str, DataFrame]:
@@ -19,17 +20,28 @@ def transform(raw: Tables, folder: str) -> dict[str, DataFrame]:
     The join and the aggregates read the stored cleaned tables, so no table is cleaned twice.
     """
     spark = raw[PATIENTS].sparkSession
-    run_together(spark, lambda table: write_parquet(star.staged(raw, table), f"{folder}/{table.name}"), SOURCE_TABLES)
-    cleaned = read_processed(spark, folder, [table.name for table in SOURCE_TABLES])
-    derived = {
-        "admissions_billing": star.join_bills(cleaned["admissions"], cleaned["billing"]),
-        "daily_admissions": star.daily_admissions(cleaned["admissions"]).orderBy("admission_date"),
-        "daily_appointments": star.daily_appointments(cleaned["appointments"]).orderBy("appointment_date"),
-    }
-    run_together(spark, lambda name: write_parquet(derived[name], f"{folder}/{name}"), derived)
-    return cleaned | read_processed(spark, folder, derived)
+
+    def store(plans: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        run_together(spark, lambda name: write_parquet(plans[name](), f"{folder}/{name}"), plans)
+        return read_processed(spark, folder, plans)
+
+    cleaned = store({table.name: partial(star.staged, raw, table) for table in SOURCE_TABLES})
+    return cleaned | store(
+        {
+            "admissions_billing": lambda: star.join_bills(cleaned["admissions"], cleaned["billing"]),
+            "daily_admissions": lambda: star.daily_admissions(cleaned["admissions"]).orderBy("admission_date"),
+            "daily_appointments": lambda: star.daily_appointments(cleaned["appointments"]).orderBy("appointment_date"),
+        }
+    )
 
 
 def read_processed(spark: SparkSession, folder: str, names: Iterable[str] = PROCESSED_DATASETS) -> dict[str, DataFrame]:
-    """The stored processed datasets by name."""
-    return {name: read_parquet(spark, f"{folder}/{name}", PROCESSED_DATASETS[name]) for name in names}
+    """The stored processed datasets by name.
+
+    A dataset whose write broke off would read as empty, and a restart would publish it so; it is
+    an error instead.
+    """
+    paths = {name: f"{folder}/{name}" for name in names}
+    if unfinished := [name for name, path in paths.items() if not exists(spark, f"{path}/_SUCCESS")]:
+        raise FileNotFoundError(f"{folder} lacks complete {', '.join(unfinished)}; run the transform stage first")
+    return {name: read_parquet(spark, path, PROCESSED_DATASETS[name]) for name, path in paths.items()}

@@ -10,11 +10,20 @@ from pyspark.sql import DataFrame
 
 from wardline.operators.frames import literal_rows
 from wardline.plans import checks
-from wardline.schema import BIGINT, NIGHTLY_FOREIGN_KEYS, PATIENTS, SOURCE_TABLES, TEXT, ForeignKey, Table, columns
+from wardline.schema import (
+    BIGINT,
+    NIGHTLY_FOREIGN_KEYS,
+    PATIENTS,
+    SOURCE_TABLES,
+    TEXT,
+    ForeignKey,
+    Table,
+    Tables,
+    columns,
+)
 from wardline.session import run_together
 from wardline.sources.csv_files import write_rejects
 from wardline.sources.logs import utc_now
-from wardline.sources.snapshot import Tables
 
 SUMMARY = columns(check_name=TEXT, table_name=TEXT, fk_col=TEXT, row_count=BIGINT, issue_count=BIGINT, reject_file=TEXT)
 

@@ -13,7 +13,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.sources.storage import materialize
+from wardline.functions.records import look_up
+from wardline.operators.frames import sum_by
+from wardline.storage import materialize
 
 INVERSE_LINKS = {
     "gaussian": lambda linear: linear,
@@ -48,11 +50,10 @@ def fit_effects(rows: DataFrame, features: Mapping[str, Column], label: Column,
     model = regression.fit(encoder.transform(cells))
 
     linear = F.lit(model.intercept)
+    effects = dict(zip(vocabulary, model.coefficients.toArray().tolist(), strict=True))
     for name, value in features.items():
-        effects = {word: float(effect) for word, effect in zip(vocabulary, model.coefficients) if word.split("=")[0] == name}
-        if effects:
-            lookup = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values())))
-            linear += F.zeroifnull(F.try_element_at(lookup, _token(name, value)))
+        if own := {token: effect for token, effect in effects.items() if token.split("=")[0] == name}:
+            linear += F.zeroifnull(look_up(_token(name, value), own))
     return INVERSE_LINKS[family](linear)
 
 
@@ -63,6 +64,6 @@ def _token(name: str, value: Column) -> Column:
 
 def _telling_tokens(cells: DataFrame, total: int) -> list[str]:
     """The most frequent categories, except those that all rows share."""
-    counts = cells.select(F.explode("_tokens").alias("token"), "_rows").groupBy("token").agg(F.sum("_rows").alias("_rows"))
+    counts = sum_by(["token"], cells.select(F.explode("_tokens").alias("token"), "_rows"))
     frequent = counts.where(F.col("_rows") < total).orderBy(F.desc("_rows"), "token").limit(MAX_EFFECTS)
     return [row.token for row in frequent.collect()]

@@ -25,16 +25,17 @@ def backtest_admissions(counts: DataFrame) -> DataFrame:
     the product of the department's recent daily mean, the weight of the weekday, and the swing
     that the whole hospital saw over the same weeks a year earlier.
     """
-    last_day = counts.agg(F.max("calendar_date")).first()[0]
-    first_test_day = F.date_sub(F.lit(last_day).cast("date"), HORIZON_DAYS - 1)
+    last_day = F.lit(counts.agg(F.max("calendar_date")).first()[0]).cast("date")
+    first_test_day = F.date_sub(last_day, HORIZON_DAYS - 1)
     dated = counts.withColumn("days_ago", F.datediff(first_test_day, "calendar_date"))
     histories = _department_histories(dated)
-    hospital = histories.agg(F.max("span").alias("span"), *(F.sum(name).alias(name) for name in histories.columns[2:])).first()
+    totals = [F.sum(name).alias(name) for name in histories.drop("department", "span").columns]
+    hospital = histories.agg(F.max("span").alias("span"), *totals).first()
 
     level = F.col("recent") / min(max(hospital.span or 1, 1), LEVEL_DAYS)
     forecast = level * _weekday_weights(hospital)[F.weekday("calendar_date")] * _yearly_swing(hospital)
     return (
-        histories.withColumn("calendar_date", F.explode(F.sequence(first_test_day, F.date_add(first_test_day, HORIZON_DAYS - 1))))
+        histories.withColumn("calendar_date", F.explode(F.sequence(first_test_day, last_day)))
         .join(counts, ["department", "calendar_date"], "left")
         .select(
             "department",

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.categories import OLDEST_PLAUSIBLE_AGE, age_group, canonical, plausible_age
+from wardline.models.clustering import fit_centres, nearest, standardized
 from wardline.models.effects import fit_effects
+from wardline.operators.frames import stack
 from wardline.operators.joins import balanced_join
 from wardline.plans import star
 from wardline.plans.activity import patient_summary
-from wardline.schema import ADMISSIONS, APPOINTMENTS, DEPARTMENTS, INSURANCE_TYPES, PATIENTS
-from wardline.sources.snapshot import Tables
-from wardline.sources.storage import materialize
+from wardline.schema import ADMISSIONS, APPOINTMENTS, DEPARTMENTS, INSURANCE_TYPES, PATIENTS, Tables
+from wardline.storage import materialize
 
 # The estimate when no patient at all has an age.
 FALLBACK_AGE = 40.0
@@ -22,8 +21,6 @@ FALLBACK_AGE = 40.0
 TELLING_VISITS = 3
 
 USE_MEASURES = ("appointment_count", "admission_count", "stay_days", "total_bill")
-# Measures are clipped at this many standard deviations, or the walk-in record would be a segment.
-MAX_DEVIATIONS = 4.0
 
 
 def estimate_missing_ages(raw: Tables) -> DataFrame:
@@ -35,7 +32,8 @@ def estimate_missing_ages(raw: Tables) -> DataFrame:
     profiles = materialize(patients.join(_visits_by_department(raw), PATIENTS.key, "left").fillna(0, DEPARTMENTS))
     features = {department: F.least(F.col(department), F.lit(TELLING_VISITS)) for department in DEPARTMENTS}
     features["insurance"] = canonical("insurance_type", INSURANCE_TYPES)
-    expected = fit_effects(profiles.where(F.isnotnull(plausible_age())), features, F.col("age"), "poisson", FALLBACK_AGE)
+    known = profiles.where(F.isnotnull(plausible_age()))
+    expected = fit_effects(known, features, F.col("age"), "poisson", FALLBACK_AGE)
     estimates = profiles.where(F.isnull("age")).select(
         PATIENTS.key,
         "insurance_type",
@@ -53,28 +51,17 @@ def segment_patients(raw: Tables, segments: int = 5, seed: int = 42) -> DataFram
     """
     ages = star.unique_patients(raw).select(PATIENTS.key, plausible_age().alias("age"))
     patients = materialize(patient_summary(raw).join(ages, PATIENTS.key).select(PATIENTS.key, "age", *USE_MEASURES))
-    if patients.isEmpty():
-        return patients.select(PATIENTS.key, F.lit(1).alias("segment"), "age", *USE_MEASURES)
-
     measures = [F.col("age"), *(F.log1p(F.greatest(F.col(name), F.lit(0))) for name in USE_MEASURES)]
-    points = patients.withColumn("features", array_to_vector(_standardized(patients, measures)))
-    model = KMeans(k=segments, seed=seed, tol=0.01).fit(points.select("features"))
-    use = [float(sum(centre[1:])) for centre in model.clusterCenters()]
-    by_use = sorted(range(len(use)), key=use.__getitem__)
-    segment = F.array_position(F.lit(by_use), F.col("prediction")).cast("int")
-    return model.transform(points).select(PATIENTS.key, segment.alias("segment"), "age", *USE_MEASURES)
+    scores = {f"score_{position}": score for position, score in enumerate(standardized(patients, measures))}
+    points = patients.withColumns(scores)
+    by_use = sorted(fit_centres(points.select(*scores), segments, seed), key=lambda centre: sum(centre[1:]))
+    return points.select(PATIENTS.key, nearest(list(scores), by_use).alias("segment"), "age", *USE_MEASURES)
 
 
 def _visits_by_department(raw: Tables) -> DataFrame:
     """Per patient, one column for each department with their appointments and stays there."""
     appointments = balanced_join(raw[APPOINTMENTS], star.doctor_departments(raw), "doctor_id")
-    visits = appointments.select(PATIENTS.key, "department").unionByName(raw[ADMISSIONS].select(PATIENTS.key, "department"))
+    visits = stack(rows.select(PATIENTS.key, "department") for rows in (appointments, raw[ADMISSIONS]))
     spelled = visits.withColumn("department", canonical("department", DEPARTMENTS))
-    return spelled.groupBy(PATIENTS.key).agg(*(F.count_if(F.col("department") == name).alias(name) for name in DEPARTMENTS))
-
-
-def _standardized(rows: DataFrame, measures: list[Column]) -> Column:
-    """An array of the measures in standard deviations from their means."""
-    moments = rows.agg(*(F.struct(F.avg(measure), F.stddev_pop(measure)) for measure in measures)).first()
-    scores = (F.zeroifnull((measure - (mean or 0.0)) / (spread or 1.0)) for measure, (mean, spread) in zip(measures, moments))
-    return F.array([F.least(F.greatest(score, F.lit(-MAX_DEVIATIONS)), F.lit(MAX_DEVIATIONS)) for score in scores])
+    counts = [F.count_if(F.col("department") == name).alias(name) for name in DEPARTMENTS]
+    return spelled.groupBy(PATIENTS.key).agg(*counts)

@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.categories import canonical
+from wardline.functions.records import record
 from wardline.operators.joins import balanced_join
 from wardline.plans import star
 from wardline.plans.billing import with_insurance_type
-from wardline.schema import AMOUNTS, DEPARTMENTS, INSURANCE_TYPES, MONEY
-from wardline.sources.snapshot import Tables
-from wardline.sources.storage import materialize
+from wardline.schema import AMOUNTS, DEPARTMENTS, INSURANCE_TYPES, MONEY, Tables
+from wardline.storage import materialize
 
 # A group with fewer bills than this is judged by the next wider one.
 MIN_PEERS = 30
@@ -33,7 +33,7 @@ def score_bills(raw: Tables) -> DataFrame:
     hardly move. A bill that lacks an amount always ``needs_review``.
     """
     described = ["bill_id", "admission_id", "patient_id", "department", "length_of_stay_days", "insurance_type"]
-    reported = with_insurance_type(star.admissions_billing(raw).where(F.isnotnull("bill_id")), raw)
+    reported = with_insurance_type(star.admissions_billing(raw, "inner").where(F.isnotnull("bill_id")), raw)
     charges, insured, total = (F.col(name).cast("double") for name in AMOUNTS.fieldNames())
     bills = materialize(reported.select(*described, *AMOUNTS.fieldNames())).withColumns(
         {
@@ -54,7 +54,7 @@ def score_bills(raw: Tables) -> DataFrame:
         "total": F.abs(_signed_log(total) - _signed_log(charges - insured)) / MIN_SPREAD,
         "missing_amount": F.when(F.isnull(charges + insured + total), REVIEW_SCORE),
     }
-    worst = F.greatest(*(F.struct(value.alias("score"), F.lit(reason).alias("reason")) for reason, value in departures.items()))
+    worst = F.greatest(*(record(score=score, reason=reason) for reason, score in departures.items()))
     typical = F.col("log_charges_peers.median")
     return compared.withColumn("worst", worst).select(
         *described,

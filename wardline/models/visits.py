@@ -13,9 +13,8 @@ from wardline.models.effects import fit_effects
 from wardline.operators.joins import balanced_join
 from wardline.plans import star
 from wardline.plans.activity import due_appointments
-from wardline.schema import ADMISSIONS, INSURANCE_TYPES, PATIENTS
-from wardline.sources.snapshot import Tables
-from wardline.sources.storage import materialize
+from wardline.schema import ADMISSIONS, INSURANCE_TYPES, PATIENTS, Tables
+from wardline.storage import materialize
 
 # A patient's own record weighs as much as the model once this many no-shows were expected of them.
 HABIT_PRIOR = 4.0
@@ -32,7 +31,8 @@ def predict_no_shows(raw: Tables, cutoff: date) -> DataFrame:
         F.when(F.isnotnull(plausible_age()), age_group()).alias("age_group"),
         canonical("insurance_type", INSURANCE_TYPES).alias("insurance_type"),
     )
-    visits = materialize(due_appointments(raw, patients).where(F.isnotnull("appointment_date")).drop("doctor_id", "status"))
+    dated = due_appointments(raw, patients).where(F.isnotnull("appointment_date"))
+    visits = materialize(dated.drop("doctor_id", "status"))
     is_past = F.col("appointment_date") < cutoff
     features = {
         "visit": F.lower(F.trim("visit_type")),

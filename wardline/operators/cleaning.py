@@ -54,7 +54,8 @@ def conform(rows: DataFrame, schema: StructType, count_bad_as: str | None = None
     def typed(name: str, wanted: DataType) -> Column | str:
         if found.get(name) == wanted:
             return name
-        return (parse(F.col(name), wanted) if found.get(name) == StringType() else F.col(name).try_cast(wanted)).alias(name)
+        value = F.col(name)
+        return (parse(value, wanted) if found.get(name) == StringType() else value.try_cast(wanted)).alias(name)
 
     selected = [typed(field.name, field.dataType) for field in schema]
     if count_bad_as is None:

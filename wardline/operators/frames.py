@@ -27,7 +27,8 @@ def side_by_side(*frames: DataFrame) -> DataFrame:
 def sum_by(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
     """Per key, the sum of every other column of the frames, 0 if it has no value. Nulls are keys too."""
     stacked = stack(frames, pad=True)
-    return stacked.groupBy(*keys).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in stacked.columns if name not in keys))
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in stacked.columns if name not in keys]
+    return stacked.groupBy(*keys).agg(*sums)
 
 
 def labelled(rows: DataFrame, **labels: str) -> DataFrame:
@@ -61,7 +62,8 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: Str
     They travel as JSON text, which starts no Python worker and lets no time zone shift a time.
     """
     text = json.dumps([dict(zip(schema.fieldNames(), row, strict=True)) for row in rows], default=str)
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(schema), {"mode": "FAILFAST"})))
+    parsed = F.from_json(F.lit(text), ArrayType(schema), {"mode": "FAILFAST"})
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

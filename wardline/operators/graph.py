@@ -1,7 +1,7 @@
 """Iterative graph algorithms over an edge table with the numeric columns ``source`` and ``target``.
 
-Their state is written to the shared checkpoint folder as they go, so plans stay short and a lost
-executor costs a few steps at most.
+Their state is written to the shared checkpoint folder after every step, so plans stay short and a
+lost executor costs one step at most.
 """
 
 from __future__ import annotations
@@ -9,12 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.frames import cached, counted, stack, sum_by
-from wardline.operators.joins import balanced_join, flag_referenced
+from wardline.operators.frames import cached, stack, sum_by
+from wardline.operators.joins import balanced_join
+from wardline.operators.sizes import is_small, shuffle_partitions
 from wardline.operators.skew import SALT, find_hot_keys
-from wardline.sources.storage import materialize
-
-STEPS_PER_CHECKPOINT = 5
+from wardline.storage import materialize, materialize_with
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -47,54 +46,45 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
     """PageRank over edges with a ``weight``: per ``node``, its ``weight_in``, ``weight_out`` and ``score``.
 
-    A node without outgoing edges shares its score among all nodes. The links are partitioned and
-    sorted once; after that only scores move.
+    Whatever does not flow along an edge, being damped or at a node without outgoing edges, is
+    shared evenly. The edges are partitioned once and after that only scores move: by broadcast
+    while they are within its limit, and beyond it by a shuffle with the hubs salted.
     """
     edges = materialize(edges)
     arriving = edges.select(F.col("target").alias("node"), F.col("weight").alias("weight_in"))
     leaving = edges.select(F.col("source").alias("node"), F.col("weight").alias("weight_out"))
-    nodes, observation = counted(sum_by(["node"], arriving, leaving))
-    nodes = materialize(nodes)
-    even_share = 1 / max(observation.get["rows"], 1)
-
-    links = materialize(_links(edges, nodes, even_share))
-    from_pool = F.isnull("source")
-    scores = links.where(from_pool).groupBy("target").agg(F.sum("share"))
-    received = F.col("share") * (damping * F.zeroifnull("score") + F.when(from_pool, 1 - damping).otherwise(0.0))
-    hubs = find_hot_keys(links, "source")
-    source_key = {"_is_pool": from_pool, "_source": F.zeroifnull("source")}
-    place = [*source_key, SALT]
-    placed = hubs.scatter(links, "source").withColumns(source_key)
-    with cached(placed.repartition(*place).sortWithinPartitions(place)) as placed:
-        for step in range(1, iterations + 1):
-            givers = hubs.replicate(scores.toDF("source", "score"), "source").withColumns(source_key).drop("source")
-            scores = placed.join(givers, place, "left").groupBy("target").agg(F.sum(received))
-            if step % STEPS_PER_CHECKPOINT == 0 or step == iterations:
-                scores = materialize(scores.toDF("node", "score"))
-    return nodes.join(scores.toDF("node", "score"), "node")
-
-
-def _links(edges: DataFrame, nodes: DataFrame, even_share: float) -> DataFrame:
-    """The ``share`` of its score that each ``source`` passes to each ``target``.
-
-    A null node pools the nodes without outgoing edges: it receives whatever they do, and gives
-    evenly to all. An iteration is then one join and one aggregation, with no total to wait for.
-    """
-    weights_out = nodes.select(F.col("node").alias("source"), "weight_out")
-    share = F.col("weight") / F.col("weight_out")
-    along_edges = balanced_join(edges, weights_out, "source").select("source", "target", share.alias("share"))
-    links = stack([along_edges, nodes.select(F.col("node").alias("target"), F.lit(even_share).alias("share"))], pad=True)
-    dead_ends = nodes.where(F.col("weight_out") == 0).select(F.col("node").alias("target"))
-    flagged = flag_referenced(links, dead_ends, "target", "_pooled", sample_from=edges)
-    targets = F.when(F.col("_pooled"), F.array("target", F.lit(None))).otherwise(F.array("target"))
-    return flagged.select("source", F.explode(targets).alias("target"), "share")
+    nodes, node_count = materialize_with(sum_by(["node"], arriving, leaving), F.count("*"))
+    scores = nodes.withColumn("score", F.lit(1 / max(node_count, 1)))
+    if not node_count:
+        return scores
+
+    # A weightless loop keeps each node and its weights in every iteration, which saves a second join.
+    loops = nodes.withColumns({"source": F.col("node"), "target": F.col("node"), "weight": F.lit(0)}).drop("node")
+    links = stack([edges, loops], pad=True)
+    if is_small(nodes):
+        on, send = ["source"], F.broadcast
+        links = links.repartition(shuffle_partitions(links), "target")
+    else:
+        hubs = find_hot_keys(edges, ["source"])
+        on, send = ["source", SALT], hubs.replicate
+        links = hubs.scatter(links).repartition(shuffle_partitions(links), *on).sortWithinPartitions(on)
+
+    weights = [F.max(name).alias(name) for name in ("weight_in", "weight_out")]
+    inflow = F.sum(F.col("weight") * F.col("offer")).alias("score")
+    offer = F.zeroifnull(F.try_divide(damping * F.col("score"), "weight_out"))
+    with cached(links):
+        for _ in range(iterations):
+            offers = send(scores.select("node", offer).toDF("source", "offer"))
+            received = links.join(offers, on).groupBy(F.col("target").alias("node")).agg(*weights, inflow)
+            received, flow = materialize_with(received, F.sum("score"))
+            scores = received.withColumn("score", F.col("score") + (1 - flow) / node_count)
+    return scores
 
 
 def _store_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     """Store each undirected edge between different nodes once, and count them."""
     ordered = edges.select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
-    distinct, observation = counted(ordered.where(F.col("source") < F.col("target")).distinct())
-    return materialize(distinct), observation.get["rows"]
+    return materialize_with(ordered.where(F.col("source") < F.col("target")).distinct(), F.count("*"))
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:

@@ -1,10 +1,10 @@
 """Equi-joins that stay balanced when one key holds a large part of the rows.
 
 A right side within the session's broadcast limit is left to Spark to broadcast. Beyond the
-limit both sides are shuffled, with the left side's hot keys salted.
+limit both sides are shuffled, with the hot keys salted.
 
-``sample_from`` is where hot keys are looked for. It defaults to the left side; pass the table
-that the left side was derived from, so that finding them does not run earlier joins twice.
+``sample_from`` is where the left side's hot keys are looked for: the table that it was derived
+from. See ``wardline.operators.skew``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.skew import SALT, find_hot_keys, is_small
+from wardline.operators.sizes import is_small
+from wardline.operators.skew import SALT, find_hot_keys
 
 Keys = str | Sequence[str]
 
@@ -33,29 +34,35 @@ def balanced_join(
     nulls_equal: bool = False,
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join on columns of the same name. The result has the left columns, then the other right ones.
+    """Join a left side that may have hot keys to a right side with few rows per key.
 
-    Of several keys the first is examined, because a combination is hot only if its parts are.
+    The keys have the same names and types on both sides. The result has the left columns, then
+    the other right ones.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A {how} join cannot replicate its right side")
     keys = key_list(on)
-    if not is_small(right):
-        hot = find_hot_keys(left if sample_from is None else sample_from, keys[0])
-        if hot:
-            left, right = hot.scatter(left, keys[0]), hot.replicate(right, keys[0])
-            keys.append(SALT)
+    if unlike := [key for key in keys if left.schema[key].dataType != right.schema[key].dataType]:
+        raise TypeError(f"The sides of the join differ in the type of {', '.join(unlike)}")
+    if not is_small(right) and (hot := find_hot_keys(left, keys, sample_from)):
+        left, right = hot.scatter(left), hot.replicate(right)
+        keys.append(SALT)
     renamed = {key: f"_right_{key}" for key in keys}
-    equal = [F.equal_null(ours, theirs) if nulls_equal else F.col(ours) == F.col(theirs) for ours, theirs in renamed.items()]
+    pairs = [(F.col(ours), F.col(theirs)) for ours, theirs in renamed.items()]
+    equal = [ours.eqNullSafe(theirs) if nulls_equal else ours == theirs for ours, theirs in pairs]
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(SALT, *renamed.values())
 
 
-def keep_referenced(child: DataFrame, parent: DataFrame, on: Keys, *, sample_from: DataFrame | None = None) -> DataFrame:
+def keep_referenced(
+    child: DataFrame, parent: DataFrame, on: Keys, *, sample_from: DataFrame | None = None
+) -> DataFrame:
     """Keep the child rows whose key occurs in the parent. Nulls match nothing; repeats multiply nothing."""
     return balanced_join(child, _key_set(parent, on), on, "semi", sample_from=sample_from)
 
 
-def drop_referenced(child: DataFrame, parent: DataFrame, on: Keys, *, sample_from: DataFrame | None = None) -> DataFrame:
+def drop_referenced(
+    child: DataFrame, parent: DataFrame, on: Keys, *, sample_from: DataFrame | None = None
+) -> DataFrame:
     """Keep the child rows that ``keep_referenced`` does not, those with a null key included."""
     return balanced_join(child, _key_set(parent, on), on, "anti", sample_from=sample_from)
 
@@ -69,23 +76,32 @@ def flag_referenced(
 
 
 def fan_out_join(
-    left: DataFrame, right: DataFrame, on: str, *, sample_from: tuple[DataFrame, DataFrame] | None = None
+    left: DataFrame,
+    right: DataFrame,
+    on: str,
+    how: str = "inner",
+    *,
+    sample_from: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
-    """A left join in which either side may be the one with very many rows under a key.
+    """An inner or left join in which either side may be the one with very many rows under a key.
 
-    For a key that is hot on the right, it is the left row that is repeated for every salt. A
-    repeat that finds no partner is dropped, except for one if the key has no partner anywhere.
+    For a key that is hot on the right, it is the left row that is repeated for every salt. A left
+    join drops the repeats that find no partner, except for one if the key has no partner anywhere.
     """
+    if how not in ("inner", "left"):
+        raise ValueError(f"A {how} join cannot replicate its left side")
     left_sample, right_sample = sample_from or (left, right)
-    crowded = find_hot_keys(right_sample, on).without_null()
+    crowded = find_hot_keys(right, [on], right_sample.where(F.isnotnull(on)))
     if not crowded:
-        return balanced_join(left, right, on, "left", sample_from=left_sample)
-    repeats = crowded.replicate(left, on).withColumnRenamed(SALT, "_repeat")
-    partners = crowded.scatter(right, on).withColumnRenamed(SALT, "_repeat").withColumn("_partner", F.lit(True))
-    joined = balanced_join(repeats, partners, [on, "_repeat"], "left", sample_from=left_sample)
-    partnered_keys = right.where(crowded.match(on)).agg(F.collect_set(on)).scalar()
-    stands_alone = ~crowded.match(on) | ((F.col("_repeat") == 0) & ~F.array_contains(partnered_keys, F.col(on)))
-    return joined.where(F.isnotnull("_partner") | stands_alone).drop("_repeat", "_partner")
+        return balanced_join(left, right, on, how, sample_from=left_sample)
+    repeats = crowded.replicate(left, "_repeat")
+    partners = crowded.scatter(right, "_repeat").withColumn("_partner", F.lit(True))
+    joined = balanced_join(repeats, partners, [on, "_repeat"], how, sample_from=left_sample)
+    if how == "left":
+        partnered_keys = right.where(crowded.match()).agg(F.collect_set(on)).scalar()
+        stands_in = (F.col("_repeat") == 0) & ~F.array_contains(partnered_keys, F.col(on))
+        joined = joined.where(F.isnotnull("_partner") | ~crowded.match() | stands_in)
+    return joined.drop("_repeat", "_partner")
 
 
 def lookup_dimension(
@@ -93,7 +109,7 @@ def lookup_dimension(
 ) -> DataFrame:
     """Add a dimension's attributes: null for an unknown key, and one row each for a repeated key."""
     wanted = dimension.select(on, *attributes)
-    return fan_out_join(fact, wanted, on, sample_from=(fact if sample_from is None else sample_from, wanted))
+    return fan_out_join(fact, wanted, on, "left", sample_from=(fact if sample_from is None else sample_from, wanted))
 
 
 def _key_set(parent: DataFrame, on: Keys) -> DataFrame:

@@ -7,12 +7,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegerType, IntegralType, NumericType, StringType, StructType
+from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, StringType
 
 from wardline.functions.parsing import INTEGER, NUMBER, is_bad_value
+from wardline.functions.records import record
 from wardline.operators.frames import literal_rows, stack
+from wardline.schema import INT, TEXT, columns
 
-COLUMN_NAMES = StructType().add("number", IntegerType()).add("table_name", StringType()).add("column_name", StringType())
+COLUMN_NAMES = columns(number=INT, table_name=TEXT, column_name=TEXT)
 SKETCH_MERGE_GROUPS = 256
 
 
@@ -25,7 +27,7 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     listed = [(table, field) for table, rows in tables.items() for field in rows.schema]
     cells = defaultdict(lambda: defaultdict(list))
     for number, (table, field) in enumerate(listed):
-        cells[field.dataType][table].append(F.struct(F.lit(number).alias("number"), F.col(field.name).alias("value")))
+        cells[field.dataType][table].append(record(number=number, value=F.col(field.name)))
 
     def profile(data_type: DataType) -> DataFrame:
         values = stack(tables[table].select(F.inline(F.array(structs))) for table, structs in cells[data_type].items())
@@ -56,9 +58,10 @@ def infer_types(text_rows: DataFrame) -> DataFrame:
             .when(~F.some(is_bad_value(text, DateType())), "date")
             .otherwise("string")
         )
-        return F.struct(F.lit(name).alias("column_name"), F.count(text).alias("value_count"), inferred.alias("inferred_type"))
+        return record(column_name=name, value_count=F.count(text), inferred_type=inferred)
 
-    return text_rows.agg(F.array([figures(name) for name in text_rows.columns]).alias("columns")).select(F.inline("columns"))
+    per_column = F.array([figures(name) for name in text_rows.columns])
+    return text_rows.agg(per_column.alias("figures")).select(F.inline("figures"))
 
 
 def type_word(data_type: DataType) -> str:
@@ -78,7 +81,7 @@ def frequent_values(rows: DataFrame, names: Sequence[str], share: float) -> Data
     of that share is reported. Sketches merge in two steps, so that no task reads them all.
     """
     tracked, reported = round(20 / share), round(2 / share)
-    cells = [F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value")) for name in names]
+    cells = [record(column_name=name, value=F.col(name)) for name in names]
     sketches = (
         rows.select(F.inline(F.array(cells)))
         .where(F.isnotnull("value"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.joins import Keys, balanced_join, drop_referenced, key_list
-from wardline.sources.storage import materialize
+from wardline.storage import materialize
 
 
 def lacks_any(required: Sequence[str]) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardline.operators.frames import stack, sum_by
@@ -91,25 +91,20 @@ def with_previous(
     be equal on runs of consecutive rows, as the day is for rows in time order. Each chunk is then
     sorted on its own, and only its first and last rows meet those of the key's other chunks.
     """
-    per_key = Window.partitionBy(key).orderBy(*order_by)
+
+    def neighbours(window: WindowSpec) -> dict[str, Column]:
+        return {"previous": F.lag(value).over(window), "is_last": F.lead(F.lit(1)).over(window).isNull()}
+
+    in_key = neighbours(Window.partitionBy(key).orderBy(*order_by))
     if chunk is None:
-        return rows.withColumns({"previous": F.lag(value).over(per_key), "is_last": F.lead(F.lit(1)).over(per_key).isNull()})
-    per_chunk = Window.partitionBy(key, chunk).orderBy(*order_by)
-    placed = rows.withColumns(
-        {
-            "previous": F.lag(value).over(per_chunk),
-            "is_last": F.lead(F.lit(1)).over(per_chunk).isNull(),
-            "_is_first": F.lag(F.lit(1)).over(per_chunk).isNull(),
-        }
-    )
+        return rows.withColumns(in_key)
+    per_chunk = Window.partitionBy(key, "_chunk").orderBy(*order_by)
+    is_first = F.lag(F.lit(1)).over(per_chunk).isNull()
+    placed = rows.withColumn("_chunk", chunk).withColumns({**neighbours(per_chunk), "_is_first": is_first})
     at_an_end = F.col("_is_first") | F.col("is_last")
-    stitched = placed.where(at_an_end).withColumns(
-        {
-            "previous": F.when(F.col("_is_first"), F.lag(value).over(per_key)).otherwise(F.col("previous")),
-            "is_last": F.lead(F.lit(1)).over(per_key).isNull(),
-        }
-    )
-    return placed.where(~at_an_end).unionByName(stitched).drop("_is_first")
+    previous = F.when(F.col("_is_first"), in_key["previous"]).otherwise(F.col("previous"))
+    stitched = placed.where(at_an_end).withColumns({**in_key, "previous": previous})
+    return placed.where(~at_an_end).unionByName(stitched).drop("_chunk", "_is_first")
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], chunk: Column, number_as: str) -> DataFrame:

@@ -8,81 +8,103 @@ window at all.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from typing import Any
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
+
+from wardline.operators.sizes import estimated_bytes, is_small, shuffle_partitions
 
 SALT = "_salt"
-SAMPLE_BYTES = 4 * 1024 * 1024
+# Salts are hashed to partitions. With this many for a partition's worth of rows, collisions even out.
+SALTS_PER_PARTITION = 16
+# Several hundred sampled rows per partition tell a hot key from a common one.
+SAMPLE_BYTES_PER_PARTITION = 8 * 1024
+# The size of a join is overestimated by orders of magnitude, which must not leave its sample empty.
 MIN_SAMPLE_SHARE = 0.001
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate. It comes from file sizes, so no job runs."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Tell whether the rows are within the session's limit for broadcasting one side of a join."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
 @dataclass(frozen=True)
 class HotKeys:
-    """Key values whose rows are to be spread over ``ways`` tasks. False when there are none."""
+    """The values of the columns ``keys`` whose rows are to be spread out. False when there are none.
 
-    values: tuple[Any, ...] = ()
-    ways: int = 1
+    ``salts`` maps the hash of each such value to its number of salts. Its rows are told apart by the
+    column ``spread_by`` and, if ``has_copies`` says that this is not enough, by their partition.
+    """
 
-    def __bool__(self) -> bool:
-        return bool(self.values)
+    keys: tuple[str, ...]
+    spread_by: str
+    salts: Mapping[int, int] = field(default_factory=dict)
+    has_copies: bool = False
 
-    def without_null(self) -> HotKeys:
-        """The same for a join side whose null keys are filtered out anyway."""
-        return HotKeys(tuple(value for value in self.values if value is not None), self.ways)
+    def __bool__(self) -> bool:
+        return bool(self.salts)
 
-    def match(self, key: str) -> Column:
-        """True where the column holds a hot value; never null."""
-        return F.when(F.isnull(key), None in self.values).otherwise(F.col(key).isin(*self.without_null().values))
+    def match(self) -> Column:
+        """True for the rows of a hot key; never null."""
+        return F.xxhash64(*self.keys).isin(*self.salts)
 
-    def scatter(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add a salt that deals the rows of hot keys out over all ways.
+    def scatter(self, rows: DataFrame, salt: str = SALT) -> DataFrame:
+        """Add a salt that deals the rows of each hot key out; other rows get 0.
 
-        The salt is the row's input partition. That splits even exact copies, reads no further
-        column and, unlike a random number, comes out the same when a lost task runs again.
+        Unlike a random number or a row number, it comes out the same when a lost task runs again.
+        The partition is used only where needed, because Spark pushes no filter past it.
         """
-        return rows.withColumn(SALT, F.when(self.match(key), F.spark_partition_id() % self.ways).otherwise(0))
+        identity = F.hash(self.spread_by, F.spark_partition_id()) if self.has_copies else F.hash(self.spread_by)
+        return rows.withColumn(salt, identity.bitwiseAND(self._last_salt()))
 
-    def replicate(self, rows: DataFrame, key: str) -> DataFrame:
+    def replicate(self, rows: DataFrame, salt: str = SALT) -> DataFrame:
         """Repeat the rows of hot keys once per salt, so that they meet every scattered row once."""
-        last_salt = F.when(self.match(key), self.ways - 1).otherwise(0)
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self._last_salt())))
+
+    def _last_salt(self) -> Column:
+        """Numbers of salts are powers of two, so this is a bit mask and has few cases."""
+        last = F.when(~self.match(), 0)
+        for count in sorted(set(self.salts.values()), reverse=True):
+            hashes = [key for key, salts in self.salts.items() if salts == count]
+            last = last.when(F.xxhash64(*self.keys).isin(hashes), count - 1)
+        return last.otherwise(0)
 
 
-_found: WeakKeyDictionary[DataFrame, dict[str, HotKeys]] = WeakKeyDictionary()
+_found: WeakKeyDictionary[DataFrame, dict[tuple, HotKeys]] = WeakKeyDictionary()
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    """Find the values that alone would fill more than half of a shuffle partition.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], sample_from: DataFrame | None = None) -> HotKeys:
+    """Find the keys that alone would fill more than half of a shuffle partition.
 
-    They come from a sample of the column, taken once per DataFrame. The sample decides only how
-    the work is divided; results are the same whichever keys it finds.
+    They come from a sample, taken once per DataFrame. It decides only how the work is divided;
+    results are the same whichever keys it finds. Pass the table that the rows were derived from
+    as ``sample_from``, so that sampling does not run earlier joins a second time.
     """
-    found = _found.setdefault(rows, {})
-    if key not in found:
-        found[key] = HotKeys() if is_small(rows) else _sample_hot_keys(rows, key)
-    return found[key]
-
-
-def _sample_hot_keys(rows: DataFrame, key: str) -> HotKeys:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most = 2 * partitions
-    share = min(1.0, max(MIN_SAMPLE_SHARE, SAMPLE_BYTES / max(estimated_bytes(rows), 1)))
-    sample = rows.select(F.col(key).alias("value")).sample(share, seed=0)
-    counts = sample.rollup("value").agg(F.grouping("value").alias("is_total"), F.count("*").alias("rows"))
-    largest = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(1 + most)
-    return HotKeys(tuple(row.value for row in largest[1:] if row.rows * most > largest[0].rows), partitions)
+    source = rows if sample_from is None else sample_from
+    shared = [column.name for column in rows.schema if isinstance(column.dataType, AtomicType)]
+    shared = [name for name in shared if name in source.columns]
+    sampled_keys = tuple(key for key in keys if key in source.columns)
+    spread_by = next((name for name in shared if name not in keys), sampled_keys[0])
+    found = _found.setdefault(source, {})
+    if (sampled_keys, spread_by) not in found:
+        found[sampled_keys, spread_by] = _sample(source, sampled_keys, spread_by)
+    return found[sampled_keys, spread_by]
+
+
+def _sample(rows: DataFrame, keys: tuple[str, ...], spread_by: str) -> HotKeys:
+    if is_small(rows):
+        return HotKeys(keys, spread_by)
+    partitions = shuffle_partitions(rows)
+    share = max(MIN_SAMPLE_SHARE, partitions * SAMPLE_BYTES_PER_PARTITION / max(estimated_bytes(rows), 1))
+    hashes = rows.sample(min(share, 1.0), seed=0).select(F.xxhash64(*keys), F.xxhash64(spread_by)).toDF("key", "spread")
+    counts = hashes.rollup("key", "spread").agg(F.count("*").alias("rows"))
+    # The total comes first. At most two groups per partition can be hot, on each of the two levels below it.
+    largest = counts.orderBy(F.desc("rows")).take(1 + 4 * partitions)
+    filled = {(row.key, row.spread): partitions * row.rows / largest[0].rows for row in largest if row.key is not None}
+    hot = {group: partitions_filled for group, partitions_filled in filled.items() if partitions_filled > 0.5}
+    salts = {
+        key: 2 ** math.ceil(math.log2(SALTS_PER_PARTITION * partitions_filled))
+        for (key, spread), partitions_filled in hot.items()
+        if spread is None
+    }
+    return HotKeys(keys, spread_by, salts, has_copies=len(hot) > len(salts))

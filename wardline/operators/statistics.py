@@ -16,11 +16,18 @@ QUANTILE_RANKS = {
     7: lambda n, p: (n - 1) * p + 1,
 }
 WHISKER_REACH = 1.5
+# An optional column that tells how many rows a row stands for. Counts and box plots honour it.
+WEIGHT = "weight"
+
+
+def weighted_count(rows: DataFrame) -> Column:
+    """An aggregate for the number of rows that these rows stand for."""
+    return F.zeroifnull(F.sum(WEIGHT)) if WEIGHT in rows.columns else F.count("*")
 
 
 def frequencies(rows: DataFrame, category: str, count_as: str) -> DataFrame:
     """The number of rows per category."""
-    return rows.where(F.isnotnull(category)).groupBy(category).agg(F.count("*").alias(count_as))
+    return rows.where(F.isnotnull(category)).groupBy(category).agg(weighted_count(rows).alias(count_as))
 
 
 def with_share(rows: DataFrame, amount: str) -> DataFrame:
@@ -36,6 +43,7 @@ def box_statistics(rows: DataFrame, group: str, value: str, quantile_type: int =
     1.5 box heights of the box.
     """
     whole_group = Window.partitionBy(group)
+    up_to_value = whole_group.orderBy(value)
     number, weight, last_rank = F.col(value), F.col("_rows"), F.col("_last_rank")
 
     def value_at(rank: Column) -> Column:
@@ -51,8 +59,8 @@ def box_statistics(rows: DataFrame, group: str, value: str, quantile_type: int =
     return (
         rows.dropna(subset=[group, value])
         .groupBy(group, value)
-        .agg(F.count("*").alias("_rows"))
-        .withColumns({"n": F.sum(weight).over(whole_group), "_last_rank": F.sum(weight).over(whole_group.orderBy(value))})
+        .agg(weighted_count(rows).alias("_rows"))
+        .withColumns({"n": F.sum(weight).over(whole_group), "_last_rank": F.sum(weight).over(up_to_value)})
         .withColumns({"q1": quantile(0.25), "median": quantile(0.5), "q3": quantile(0.75)})
         .groupBy(group, "n", "q1", "median", "q3")
         .agg(
@@ -85,7 +93,9 @@ def fit_line(rows: DataFrame, group: str, x: str, y: str) -> DataFrame:
     )
 
 
-def approx_percentiles(rows: DataFrame, group: str, value: str, percents: Sequence[int], accuracy: int = 2000) -> DataFrame:
+def approx_percentiles(
+    rows: DataFrame, group: str, value: str, percents: Sequence[int], accuracy: int = 2000
+) -> DataFrame:
     """One row per group and ``pct``: an ``estimate`` whose rank is off by at most ``n / accuracy``."""
     estimates = F.percentile_approx(value, [percent / 100 for percent in percents], accuracy)
     return (

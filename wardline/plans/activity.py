@@ -10,9 +10,21 @@ from wardline.functions.dates import length_of_stay, month_bucket
 from wardline.functions.money import money_sum
 from wardline.operators.frames import stack
 from wardline.operators.joins import balanced_join
+from wardline.operators.statistics import frequencies
 from wardline.plans import star
-from wardline.schema import ADMISSIONS, APPOINTMENTS, BILLING, CANCELLED, COMPLETED, DOCTORS, NO_SHOW, PATIENTS, SCHEDULED
-from wardline.sources.snapshot import Tables
+from wardline.schema import (
+    ADMISSIONS,
+    APPOINTMENTS,
+    BILLING,
+    CANCELLED,
+    COMPLETED,
+    DOCTORS,
+    NO_SHOW,
+    PATIENTS,
+    SCHEDULED,
+    Tables,
+)
+from wardline.storage import materialize
 
 STATUS_COLUMNS = {"scheduled": SCHEDULED, "completed": COMPLETED, "cancelled": CANCELLED, "no_show": NO_SHOW}
 # 2^14 registers give a distinct-count sketch a standard error of 0.8%.
@@ -87,7 +99,8 @@ def department_scorecard(raw: Tables) -> DataFrame:
         .agg(F.count("*").alias("appointments"))
         .join(star.doctor_departments(raw), "doctor_id")
     )
-    billed = star.staged(raw, BILLING).where(F.isnotnull("bill_id")).groupBy("admission_id").agg(F.sum("total_bill").alias("billed"))
+    bills = star.staged(raw, BILLING).where(F.isnotnull("bill_id"))
+    billed = bills.groupBy("admission_id").agg(F.sum("total_bill").alias("billed"))
     stays = balanced_join(star.staged(raw, ADMISSIONS), billed, "admission_id", "left", sample_from=raw[ADMISSIONS])
     return (
         stack([appointments, stays.withColumn("report_month", month_bucket("admission_date"))], pad=True)
@@ -119,6 +132,26 @@ def no_show_rates(raw: Tables) -> DataFrame:
     )
 
 
+def registration_cohorts(raw: Tables) -> DataFrame:
+    """Of the patients who registered in a month, how many completed a visit in it and in each later one.
+
+    Months in which nobody of a cohort came are absent. Visits are reduced to one per patient and
+    month before the join, so a busy patient weighs no more in it than the calendar.
+    """
+    cohort = month_bucket("registration_date").alias("cohort_month")
+    members = materialize(star.unique_patients(raw).select(PATIENTS.key, cohort).dropna())
+    completed = raw[APPOINTMENTS].where(F.col("status") == COMPLETED)
+    months = completed.select(PATIENTS.key, month_bucket("appointment_date").alias("month")).distinct()
+    return (
+        months.join(members, PATIENTS.key)
+        .where(F.col("month") >= F.col("cohort_month"))
+        .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_later"))
+        .agg(F.count("*").alias("active_patients"))
+        .join(frequencies(members, "cohort_month", "cohort_size"), "cohort_month")
+        .withColumn("active_share", F.col("active_patients") / F.col("cohort_size"))
+    )
+
+
 def distinct_patient_estimates(raw: Tables) -> DataFrame:
     """Estimated distinct patients per department and month, and with a null month over all months.
 

@@ -1,7 +1,8 @@
 """Reports on bills.
 
 A *reported* bill is a row of the billing view: a staged bill with an id, paired with a staged
-admission. It carries the admission's patient and department.
+admission. It carries the admission's patient and department. Reports that only count and add up
+such bills also take them in condensed form.
 """
 
 from __future__ import annotations
@@ -13,11 +14,9 @@ from wardline.functions.money import amount_sums, as_total, money_sum
 from wardline.operators.frames import literal_rows
 from wardline.operators.joins import balanced_join, flag_referenced, keep_referenced
 from wardline.operators.sampling import sample_per_group, top_per_group
-from wardline.operators.statistics import approx_percentiles, fit_line
-from wardline.plans import star
-from wardline.plans.views import REPORTED_BILLS
-from wardline.schema import ADMISSIONS, AMOUNTS, BILLING, PATIENTS, TEXT, columns
-from wardline.sources.snapshot import Tables
+from wardline.operators.statistics import approx_percentiles, fit_line, weighted_count
+from wardline.plans import condensed, star
+from wardline.schema import ADMISSIONS, AMOUNTS, BILLING, PATIENTS, TEXT, Tables, columns
 
 CUBE_DIMENSIONS = ("department", "billing_month", "insurance_type")
 BILL_PERCENTILES = (25, 50, 75, 95, 99)
@@ -33,7 +32,7 @@ def admission_totals(raw: Tables) -> DataFrame:
 
 def billed_per(reported: DataFrame, *groups: str) -> DataFrame:
     """The number and the total of reported bills per group, leaving out groups with a null."""
-    totals = [F.count("*").alias("bill_count"), money_sum("total_bill").alias("total_bill")]
+    totals = [weighted_count(reported).alias("bill_count"), money_sum("total_bill").alias("total_bill")]
     return reported.dropna(subset=groups).groupBy(*groups).agg(*totals)
 
 
@@ -56,8 +55,8 @@ def cube(raw: Tables) -> DataFrame:
     ``rollup_level`` adds 4, 2 and 1 for the dimensions that are summed over, which tells a
     subtotal from a group whose value is null. Only the finest cells are expanded eightfold.
     """
-    bills = with_insurance_type(REPORTED_BILLS.derive(raw), raw)
-    cells = bills.groupBy(*CUBE_DIMENSIONS).agg(F.count("*").alias("bill_count"), *amount_sums())
+    bills = with_insurance_type(condensed.reported_bills(raw), raw)
+    cells = bills.groupBy(*CUBE_DIMENSIONS).agg(weighted_count(bills).alias("bill_count"), *amount_sums())
     return (
         cells.cube(*CUBE_DIMENSIONS)
         .agg(F.grouping_id().cast("int").alias("rollup_level"), F.sum("bill_count").alias("bill_count"), *amount_sums())
@@ -80,7 +79,8 @@ def scatter_sample(reported: DataFrame, size: int = 1000, seed: int = 42) -> Dat
     """A fair, repeatable sample of each department's bills that is small enough to plot."""
     point = ["bill_id", "service_charges", "insurance_amount"]
     bills = reported.where(F.isnotnull("department")).select("department", *point)
-    return sample_per_group(bills, "department", size, seed, "department_bills").select("department", "department_bills", *point)
+    drawn = sample_per_group(bills, "department", size, seed, "department_bills")
+    return drawn.select("department", "department_bills", *point)
 
 
 def inconsistent_bills(raw: Tables) -> DataFrame:
@@ -124,7 +124,8 @@ def reconciliation(raw: Tables) -> DataFrame:
         "null_bill_id": F.isnull("bill_id"),
         "reported": F.lit(True),
     }
-    stays, bills = (flag_referenced(raw[table], raw[PATIENTS], PATIENTS.key, "known_patient") for table in (ADMISSIONS, BILLING))
+    stays = flag_referenced(raw[ADMISSIONS], raw[PATIENTS], PATIENTS.key, "known_patient")
+    bills = flag_referenced(raw[BILLING], raw[PATIENTS], PATIENTS.key, "known_patient")
     staged_stays = stays.groupBy(ADMISSIONS.key).agg(F.count_if("known_patient").alias("staged_stays"))
     explained = balanced_join(bills, staged_stays, ADMISSIONS.key, "left", sample_from=raw[BILLING]).withColumn(
         "outcome", F.coalesce(*(F.when(applies, outcome) for outcome, applies in reasons.items()))

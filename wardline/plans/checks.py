@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.categories import canonical
 from wardline.operators import quality
 from wardline.operators.frames import labelled, stack
 from wardline.operators.joins import balanced_join
 from wardline.operators.profiling import frequent_values, profile_columns
-from wardline.schema import ADMISSIONS, APPOINTMENTS, BILLING, FOREIGN_KEYS, PATIENT_ACTIVITY, PATIENTS, SOURCE_TABLES, ForeignKey, Table
-from wardline.sources.snapshot import Tables
+from wardline.operators.statistics import frequencies
+from wardline.schema import (
+    ADMISSIONS,
+    APPOINTMENTS,
+    BILLING,
+    CATEGORY_COLUMNS,
+    PATIENT_ACTIVITY,
+    PATIENTS,
+    SOURCE_TABLES,
+    ForeignKey,
+    Table,
+    Tables,
+    foreign_keys_of,
+)
 
 OUTSIZED_SHARE = 0.002
 
@@ -78,7 +91,8 @@ def appointments_have_patients(tables: Tables) -> DataFrame:
 
 def bills_balance(tables: Tables) -> DataFrame:
     """Acceptance check: every bill's total is its charges less insurance, to the cent."""
-    return quality.expect_balance(tables[BILLING], F.col("service_charges") - F.col("insurance_amount"), F.col("total_bill"))
+    owed = F.col("service_charges") - F.col("insurance_amount")
+    return quality.expect_balance(tables[BILLING], owed, F.col("total_bill"))
 
 
 def acceptance_checks(tables: Tables) -> DataFrame:
@@ -109,6 +123,20 @@ def date_order_violations(raw: Tables) -> DataFrame:
     )
 
 
+def unexpected_categories(raw: Tables) -> DataFrame:
+    """The category values that are not valid, with their rows and the valid value that they misspell, if any.
+
+    Cleaning keeps text as it is, so each of these is a bar of its own on the dashboard.
+    """
+
+    def strays(table: Table, name: str, valid: Sequence[str]) -> DataFrame:
+        invalid = raw[table].where(~F.col(name).isin(*valid)).select(F.col(name).alias("value"))
+        counts = frequencies(invalid, "value", "row_count").withColumn("suggestion", canonical("value", valid))
+        return labelled(counts, table_name=table.name, column_name=name)
+
+    return stack(strays(table, *column) for table, listed in CATEGORY_COLUMNS.items() for column in listed.items())
+
+
 def column_profile(raw: Tables) -> DataFrame:
     """Nulls, distinct values and range of every column of the source tables."""
     return profile_columns({table.name: raw[table] for table in SOURCE_TABLES})
@@ -118,11 +146,12 @@ def frequent_keys(raw: Tables, share: float = OUTSIZED_SHARE) -> DataFrame:
     """The ids that hold an outsized share of a foreign key, such as walk-in records and placeholders."""
 
     def within(table: Table) -> DataFrame:
-        names = [foreign_key.column for foreign_key in FOREIGN_KEYS if foreign_key.child is table]
+        names = [foreign_key.column for foreign_key in foreign_keys_of(table)]
         return labelled(frequent_values(raw[table], names, share), child_table=table.name)
 
     return stack(map(within, PATIENT_ACTIVITY)).withColumnsRenamed({"column_name": "fk_col", "value": "fk_value"})
 
 
 def _names(foreign_key: ForeignKey) -> dict[str, str]:
-    return {"child_table": foreign_key.child.name, "fk_col": foreign_key.column, "parent_table": foreign_key.parent.name}
+    child, parent = foreign_key.child, foreign_key.parent
+    return {"child_table": child.name, "fk_col": foreign_key.column, "parent_table": parent.name}

@@ -1,7 +1,8 @@
 """The data behind the dashboard's four cards and nine charts.
 
 Every function takes the rows of a reporting view, so all dashboards agree with each other and
-with any BI tool on the same views.
+with any BI tool on the same views. Those that only count and add up also take the view's
+condensed form from ``wardline.plans.condensed``.
 """
 
 from __future__ import annotations
@@ -13,8 +14,15 @@ from pyspark.sql import functions as F
 
 from wardline.functions.money import dollar_label, money_sum
 from wardline.operators.frames import side_by_side
-from wardline.operators.statistics import box_statistics, frequencies, with_share
-from wardline.plans.views import ADMISSION_DETAILS, APPOINTMENT_DETAILS, LAST_RUN, PATIENT_OVERVIEW, REPORTED_BILLS, View
+from wardline.operators.statistics import box_statistics, frequencies, weighted_count, with_share
+from wardline.plans.views import (
+    ADMISSION_DETAILS,
+    APPOINTMENT_DETAILS,
+    LAST_RUN,
+    PATIENT_OVERVIEW,
+    REPORTED_BILLS,
+    View,
+)
 from wardline.schema import ADMISSIONS
 
 
@@ -25,12 +33,12 @@ def total_patients(patients: DataFrame) -> DataFrame:
 
 def total_appointments(appointments: DataFrame) -> DataFrame:
     """The number of appointments of any status."""
-    return appointments.agg(F.count("*").alias("total_appointments"))
+    return appointments.agg(weighted_count(appointments).alias("total_appointments"))
 
 
 def total_admissions(admissions: DataFrame) -> DataFrame:
     """The rows of the admissions view, in which an admission appears once per bill."""
-    return admissions.agg(F.count("*").alias("total_admissions"))
+    return admissions.agg(weighted_count(admissions).alias("total_admissions"))
 
 
 def total_billed(bills: DataFrame) -> DataFrame:
@@ -72,7 +80,8 @@ def appointments_by_status(appointments: DataFrame) -> DataFrame:
 
 def appointments_by_department(appointments: DataFrame) -> DataFrame:
     """Appointments per department of the doctor, largest first. Unknown doctors drop out."""
-    return frequencies(appointments, "department", "appointment_count").orderBy(F.desc("appointment_count"), "department")
+    counts = frequencies(appointments, "department", "appointment_count")
+    return counts.orderBy(F.desc("appointment_count"), "department")
 
 
 def admissions_by_department(admissions: DataFrame) -> DataFrame:
@@ -80,7 +89,7 @@ def admissions_by_department(admissions: DataFrame) -> DataFrame:
     return (
         admissions.where(F.isnotnull("department"))
         .groupBy(ADMISSIONS.columns)
-        .agg(F.count("*").alias("appearances"))
+        .agg(weighted_count(admissions).alias("appearances"))
         .groupBy("department")
         .agg(F.sum("appearances").alias("admission_count"), F.count("*").alias("distinct_admissions"))
         .orderBy(F.desc("admission_count"), "department")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from wardline.functions.csv_lines import field_text, split_fields, why_unreadable
 from wardline.functions.parsing import is_bad_value
+from wardline.functions.records import look_up, record
 from wardline.operators.cleaning import conform
 from wardline.operators.frames import labelled, stack
 from wardline.operators.profiling import infer_types, type_word
@@ -36,9 +38,9 @@ def compare_types(lines: DataFrame) -> DataFrame:
     """Per file and column, the type that its values suggest beside the declared one."""
 
     def of(table: Table) -> DataFrame:
-        declared = F.create_map(*(F.lit(part) for field in table.schema for part in (field.name, type_word(field.dataType))))
+        declared = {field.name: type_word(field.dataType) for field in table.schema}
         inferred = labelled(infer_types(parse_file(lines, table).rows), file_name=table.file_name)
-        return inferred.withColumn("declared_type", declared[F.col("column_name")])
+        return inferred.withColumn("declared_type", look_up(F.col("column_name"), declared))
 
     return stack(map(of, SOURCE_TABLES)).withColumn("differs", F.col("inferred_type") != F.col("declared_type"))
 
@@ -49,9 +51,10 @@ def defects(lines: DataFrame) -> DataFrame:
 
 
 def _defects_of(lines: DataFrame, table: Table) -> DataFrame:
-    def finding(defect: Column, column_name: str | None = None, raw_value: Column | None = None) -> Column:
-        details = {"defect": defect, "column_name": F.lit(column_name), "raw_value": F.lit(raw_value)}
-        return F.struct(*(value.cast(TEXT).alias(name) for name, value in details.items()))
+    def bad_value(field: StructField) -> Column:
+        text = F.col(field.name)
+        finding = record(defect=BAD_VALUE, column_name=field.name, raw_value=text)
+        return F.when(is_bad_value(text, field.dataType), finding)
 
     line, width = F.col("line"), len(table.columns)
     typed = {position: field for position, field in enumerate(table.schema) if field.dataType != TEXT}
@@ -67,9 +70,7 @@ def _defects_of(lines: DataFrame, table: Table) -> DataFrame:
             *(field_text("fields", position).alias(field.name) for position, field in typed.items()),
         )
     )
-    bad_values = [
-        F.when(is_bad_value(F.col(field.name), field.dataType), finding(F.lit(BAD_VALUE), field.name, F.col(field.name)))
-        for field in typed.values()
-    ]
-    findings = F.when(F.isnull("line_defect"), F.array(bad_values)).otherwise(F.array(finding(F.col("line_defect"))))
+    of_values = F.array([bad_value(field) for field in typed.values()])
+    of_line = F.array(record(defect=F.col("line_defect"), column_name=None, raw_value=None))
+    findings = F.when(F.isnull("line_defect"), of_values).otherwise(of_line)
     return examined.select("line_id", "file_name", F.inline(findings)).where(F.isnotnull("defect"))

@@ -1,11 +1,16 @@
-"""Reports on the two logs."""
+"""What happened when: the runs, the file loads, and the versions of each patient's record."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.operators.cleaning import latest_by_key
+from wardline.operators.frames import stack
 from wardline.operators.sequences import number_rows, with_previous
+from wardline.plans import star
+from wardline.schema import PATIENT_EDITS, PATIENTS, Tables
+from wardline.storage import materialize
 
 
 def run_history(audit_log: DataFrame) -> DataFrame:
@@ -16,11 +21,32 @@ def run_history(audit_log: DataFrame) -> DataFrame:
 
 def ingestion_history(ingestion_log: DataFrame) -> DataFrame:
     """Each load beside the previous load of its file, which shows short and doubled deliveries."""
-    load = F.struct("ingested_at", "row_count")
-    loads = with_previous(ingestion_log, "file_name", ["ingested_at", "id"], load, chunk=F.col("ingested_at").cast("date"))
+    load, day = F.struct("ingested_at", "row_count"), F.col("ingested_at").cast("date")
+    loads = with_previous(ingestion_log, "file_name", ["ingested_at", "id"], load, chunk=day)
     return loads.select(
         *ingestion_log.columns,
         F.col("previous.ingested_at").alias("previous_ingested_at"),
         (F.col("row_count") - F.col("previous.row_count")).alias("row_change"),
         F.col("is_last").alias("is_latest"),
     )
+
+
+def patient_versions(raw: Tables) -> DataFrame:
+    """The patient dimension with its history: one row for each state that a record has been in.
+
+    A version holds from ``valid_from`` until just before ``valid_to``. The registered row has no
+    start and the current one no end. Of edits made at the same time the last to arrive counts, and
+    an edit that changes nothing starts no version. Only edited patients are sorted, an hour at a time.
+    """
+    edits, key = raw[PATIENT_EDITS], PATIENTS.key
+    registered, edited_ids = star.unique_patients(raw), edits.select(key).distinct()
+    applied = latest_by_key(edits, [key, "edited_at"], ["edit_id"])
+    states = stack([registered.join(edited_ids, key, "semi"), applied], pad=True)
+
+    state, hour = F.struct(*PATIENTS.columns), F.struct(F.col("edited_at").cast("date"), F.hour("edited_at"))
+    compared = with_previous(states, key, ["edited_at"], state, hour)
+    changes = materialize(compared.where(~state.eqNullSafe(F.col("previous"))).select(states.columns))
+    ended = with_previous(changes, key, [F.desc("edited_at")], F.col("edited_at"), hour)
+    versions = stack([registered.join(edited_ids, key, "anti"), ended], pad=True)
+    period = [F.col("edited_at").alias("valid_from"), F.col("previous").alias("valid_to")]
+    return versions.select(*PATIENTS.columns, "edit_id", *period)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardline.operators.graph import connected_components
 from wardline.operators.joins import balanced_join
+from wardline.storage import materialize
 
 
 def patient_links(patients: DataFrame) -> DataFrame:
@@ -17,20 +18,26 @@ def patient_links(patients: DataFrame) -> DataFrame:
     Each id is linked to the least id that matches it, not to all of them, so a placeholder name
     shared by millions gives as many edges and not their square.
     """
-    traits = F.array(F.concat(F.lit("city:"), _comparable("city")), F.concat(F.lit("age:"), F.col("age").cast("string")))
-    blocks = patients.select(F.col("patient_id").alias("source"), _comparable("name").alias("name"), F.explode(traits).alias("trait")).dropna()
+    people = materialize(patients.select(F.col("patient_id").alias("source"), _plain("name"), _plain("city"), "age"))
+    city = F.when(F.col("city") != "", F.concat(F.lit("city:"), "city"))
+    age = F.concat(F.lit("age:"), F.col("age").cast("string"))
+    named = people.where(F.col("name") != "")
+    blocks = named.select("source", "name", F.explode(F.array(city, age)).alias("trait")).dropna()
     shared = (
         blocks.groupBy("name", "trait")
         .agg(F.min("source").alias("target"), F.max("source").alias("highest"))
         .where(F.col("target") < F.col("highest"))
     )
-    return balanced_join(blocks, shared, ["name", "trait"]).select("source", "target")
+    # Few blocks are shared. Stored, they are known to be few, which spares the others a second shuffle.
+    return balanced_join(blocks, materialize(shared), ["name", "trait"]).select("source", "target")
 
 
 def duplicate_clusters(patients: DataFrame) -> DataFrame:
     """Per patient id, the least id and the number of ids that chains of links connect it with."""
     components = connected_components(patient_links(patients)).toDF("patient_id", "component")
-    clusters = components.groupBy("component").agg(F.min("patient_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    clusters = components.groupBy("component").agg(
+        F.min("patient_id").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
     ids = patients.select("patient_id").dropna().distinct()
     return ids.join(balanced_join(components, clusters, "component"), "patient_id", "left").select(
         "patient_id",
@@ -39,6 +46,6 @@ def duplicate_clusters(patients: DataFrame) -> DataFrame:
     )
 
 
-def _comparable(column: str) -> Column:
-    """The text with A to Z lowered and without spaces; null if nothing is left."""
-    return F.nullif(F.translate(column, ascii_uppercase + " ", ascii_lowercase), F.lit(""))
+def _plain(column: str) -> Column:
+    """The column with A to Z lowered and without spaces."""
+    return F.translate(column, ascii_uppercase + " ", ascii_lowercase).alias(column)

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.functions.records import record
 from wardline.operators.graph import page_rank
 from wardline.operators.joins import keep_referenced
 from wardline.operators.sequences import fill_calendar, merge_intervals, with_next_event, with_previous
+from wardline.operators.sizes import shuffle_partitions
 from wardline.operators.skew import find_hot_keys
 from wardline.plans import star
-from wardline.schema import ADMISSIONS, APPOINTMENTS, COMPLETED, PATIENTS
-from wardline.sources.snapshot import Tables
-from wardline.sources.storage import materialize
+from wardline.schema import ADMISSIONS, APPOINTMENTS, COMPLETED, PATIENTS, Tables
+from wardline.storage import materialize
 
 RETURN_WINDOW_DAYS = 30
 TREND_DAYS = 7
@@ -39,14 +40,12 @@ def bed_census(raw: Tables) -> DataFrame:
     A stay is two events, in and out, whose running balance is the census; it is never expanded
     into its days.
     """
-
-    def event(date: str, admitted: int, discharged: int) -> Column:
-        return F.struct(F.col(date).alias("calendar_date"), F.lit(admitted).alias("admitted"), F.lit(discharged).alias("discharged"))
-
+    coming = record(calendar_date=F.col("admission_date"), admitted=1, discharged=0)
+    going = record(calendar_date=F.col("discharge_date"), admitted=0, discharged=1)
     stays = star.staged(raw, ADMISSIONS).dropna(subset=["department", "admission_date"])
     moves = materialize(
         stays.where(F.isnull("discharge_date") | _is_finished())
-        .select("department", F.inline(F.array(event("admission_date", 1, 0), event("discharge_date", 0, 1))))
+        .select("department", F.inline(F.array(coming, going)))
         .groupBy("department", "calendar_date")
         .agg(F.sum("admitted").alias("admitted"), F.sum("discharged").alias("discharged"))
     )
@@ -101,20 +100,19 @@ def handovers(raw: Tables) -> DataFrame:
     order = ["appointment_date", F.asc_nulls_last("appointment_id"), "doctor_id"]
 
     def with_previous_doctor(rows: DataFrame, chunk: Column | None = None) -> DataFrame:
-        return with_previous(rows, "patient_id", order, F.col("doctor_id"), chunk)
-
-    def of_known_patients(rows: DataFrame) -> DataFrame:
-        return keep_referenced(rows, raw[PATIENTS], PATIENTS.key)
+        return with_previous(rows, PATIENTS.key, order, F.col("doctor_id"), chunk)
 
-    crowds = find_hot_keys(visits, "patient_id")
-    moves = with_previous_doctor(of_known_patients(visits.where(~crowds.match("patient_id"))))
+    crowds = find_hot_keys(visits, [PATIENTS.key], raw[APPOINTMENTS])
+    # Without the crowds a plain join is balanced, and the window reuses its partitioning.
+    known_ids = raw[PATIENTS].select(PATIENTS.key).distinct()
+    moves = with_previous_doctor(visits.where(~crowds.match()).join(known_ids, PATIENTS.key, "semi"))
     if crowds:
-        crowded = visits.where(crowds.match("patient_id"))
+        crowded = visits.where(crowds.match())
         low, high = crowded.approxQuantile("appointment_id", [0.01, 0.99], 0.005) or (0.0, 0.0)
-        id_range = F.width_bucket("appointment_id", F.lit(low), F.lit(high), crowds.ways)
+        id_range = F.width_bucket("appointment_id", F.lit(low), F.lit(high), shuffle_partitions(visits))
         # Copies of a visit are neighbours with one doctor, so dropping them loses no handover.
-        crowd_moves = with_previous_doctor(of_known_patients(crowded).distinct(), F.struct("appointment_date", id_range))
-        moves = moves.unionByName(crowd_moves)
+        known = keep_referenced(crowded, known_ids, PATIENTS.key, sample_from=raw[APPOINTMENTS]).distinct()
+        moves = moves.unionByName(with_previous_doctor(known, F.struct("appointment_date", id_range)))
     return (
         moves.where(F.col("previous") != F.col("doctor_id"))
         .groupBy(F.col("previous").alias("source"), F.col("doctor_id").alias("target"))

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from wardline.functions.dates import length_of_stay
 from wardline.operators.cleaning import dedup_by_key, fill_missing
 from wardline.operators.joins import fan_out_join, keep_referenced, lookup_dimension
-from wardline.schema import ADMISSIONS, APPOINTMENTS, BILLING, DOCTORS, PATIENT_ACTIVITY, PATIENTS, Table
-from wardline.sources.snapshot import Tables
+from wardline.schema import ADMISSIONS, APPOINTMENTS, BILLING, DOCTORS, PATIENT_ACTIVITY, PATIENTS, Table, Tables
 
 UNKNOWN_AGE = 0
 
@@ -41,20 +40,22 @@ def staged(raw: Tables, table: Table) -> DataFrame:
     return raw[table]
 
 
-def join_bills(stays: DataFrame, bills: DataFrame, sample_from: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
-    """Each stay once per bill, or once if it has none. The patient is the stay's, not the bill's."""
-    return fan_out_join(stays, bills.drop(PATIENTS.key), ADMISSIONS.key, sample_from=sample_from)
+def join_bills(
+    stays: DataFrame, bills: DataFrame, how: str = "left", sample_from: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
+    """Each stay once per bill; in a left join, once if it has none. The patient is the stay's, not the bill's."""
+    return fan_out_join(stays, bills.drop(PATIENTS.key), ADMISSIONS.key, how, sample_from=sample_from)
 
 
-def admissions_billing(raw: Tables) -> DataFrame:
-    """The admissions fact, straight from the raw tables."""
-    return join_bills(staged(raw, ADMISSIONS), staged(raw, BILLING), (raw[ADMISSIONS], raw[BILLING]))
+def admissions_billing(raw: Tables, how: str = "left") -> DataFrame:
+    """The admissions fact, straight from the raw tables. An inner join leaves out the unbilled stays."""
+    return join_bills(staged(raw, ADMISSIONS), staged(raw, BILLING), how, (raw[ADMISSIONS], raw[BILLING]))
 
 
 def appointments_with_doctors(raw: Tables) -> DataFrame:
     """Staged appointments with their doctor's department and specialization, once per doctors row."""
-    attributes = ["department", "specialization"]
-    return lookup_dimension(staged(raw, APPOINTMENTS), raw[DOCTORS], DOCTORS.key, attributes, sample_from=raw[APPOINTMENTS])
+    appointments, attributes = staged(raw, APPOINTMENTS), ["department", "specialization"]
+    return lookup_dimension(appointments, raw[DOCTORS], DOCTORS.key, attributes, sample_from=raw[APPOINTMENTS])
 
 
 def doctor_departments(raw: Tables) -> DataFrame:

@@ -45,7 +45,7 @@ OUTPATIENT_SHARE = 5 / 305
 REGISTRATION_YEARS = 3
 ACTIVITY_YEARS = 2
 
-SYLLABLES = ("al", "bre", "cor", "da", "en", "fi", "gan", "ho", "is", "jo", "ka", "lun", "mi", "nor", "pe", "ru", "sa", "tev")
+SYLLABLES = tuple("al bre cor da en fi gan ho is jo ka lun mi nor pe ru sa tev".split())
 CITY_ENDINGS = ("bury", "field", "ford", "haven", "ton")
 GRADES = ("Resident", "Attending", "Consultant", "Chief")
 FIELDS = ("acute care", "diagnostics", "rehabilitation", "research", "surgery")

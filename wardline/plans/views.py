@@ -1,7 +1,7 @@
 """The seven reporting views that every dashboard reads.
 
-Each is one SQL query over a source. In a warehouse the source is the stored star schema; for a
-one-off report it is derived from the raw tables within the same plan.
+Each is one SQL query over a source. In a warehouse or a database the source is the stored star
+schema; for a one-off report it is derived from the raw tables within the same plan.
 """
 
 from __future__ import annotations
@@ -13,25 +13,36 @@ from pyspark.sql import DataFrame
 
 from wardline.functions.categories import AGE_GROUPS, OLDEST_AGE_GROUP, bands_sql
 from wardline.plans import star
-from wardline.schema import ADMISSIONS, APPOINTMENTS, PATIENTS, RUN_AUDIT
-from wardline.sources.snapshot import Tables
+from wardline.schema import ADMISSIONS, APPOINTMENTS, PATIENTS, RUN_AUDIT, Tables
 from wardline.sources.warehouse import SCHEMAS, Warehouse
 
+# The first day of a date's month, which is all that differs between the dialects.
+SPARK_MONTH = "trunc({}, 'month')"
+POSTGRES_MONTH = "CAST(date_trunc('month', {}) AS DATE)"
+
 
 @dataclass(frozen=True)
 class View:
-    """A ``query`` over ``{source}``, which is either ``stored_source`` or ``derived_source``."""
+    """A ``query`` over ``{source}``, which is either ``stored_source`` or ``derived_source``.
+
+    ``{month}`` in the query stands for the month of the column ``dated_by``.
+    """
 
     name: str
     query: str
     stored_source: str
     derived_source: Callable[[Tables], DataFrame]
+    dated_by: str | None = None
+
+    def definition(self, prefix: str = "", month: str = SPARK_MONTH) -> str:
+        """The statement that creates or replaces the view, for schemas whose names start with ``prefix``."""
+        source = self.stored_source.format_map({schema: prefix + schema for schema in SCHEMAS})
+        query = self.query.format(source=source, month=month.format(self.dated_by))
+        return f"CREATE OR REPLACE VIEW {prefix}reporting.{self.name} AS\n{query}"
 
     def create(self, warehouse: Warehouse) -> None:
         """Create or replace the view in the warehouse's reporting schema."""
-        source = self.stored_source.format_map({schema: warehouse.qualified(schema) for schema in SCHEMAS})
-        name = warehouse.qualified(f"reporting.{self.name}")
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self.query.format(source=source)}")
+        warehouse.spark.sql(self.definition(warehouse.prefix))
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The rows of the warehouse's view."""
@@ -40,41 +51,46 @@ class View:
     def derive(self, raw: Tables) -> DataFrame:
         """The rows that the view would have after a refresh from these tables."""
         source = self.derived_source(raw)
-        return source.sparkSession.sql(self.query, source=source)
+        query = self.query.format(source="{source}", month=SPARK_MONTH.format(self.dated_by))
+        return source.sparkSession.sql(query, source=source)
 
 
 PATIENT_OVERVIEW = View(
     "vw_patient_overview",
-    f"""SELECT patient_id, gender, age, {bands_sql("age", AGE_GROUPS, OLDEST_AGE_GROUP)} AS age_group, city,
-               insurance_type, registration_date, trunc(registration_date, 'month') AS registration_month
-        FROM {{source}}""",
+    f"""SELECT patient_id, gender, age,
+       {bands_sql("age", AGE_GROUPS, OLDEST_AGE_GROUP)} AS age_group,
+       city, insurance_type, registration_date, {{month}} AS registration_month
+       FROM {{source}}""",
     stored_source="{analytics}.dim_patients",
     derived_source=lambda raw: star.staged(raw, PATIENTS),
+    dated_by="registration_date",
 )
 APPOINTMENT_DETAILS = View(
     "vw_appointments",
-    """SELECT appointment_id, appointment_date, trunc(appointment_date, 'month') AS appointment_month,
-              status, visit_type, patient_id, doctor_id, department, specialization
+    """SELECT appointment_id, appointment_date, {month} AS appointment_month,
+       status, visit_type, patient_id, doctor_id, department, specialization
        FROM {source}""",
     stored_source="{analytics}.fact_appointments LEFT JOIN {analytics}.dim_doctors USING (doctor_id)",
     derived_source=star.appointments_with_doctors,
+    dated_by="appointment_date",
 )
 ADMISSION_DETAILS = View(
     "vw_admissions",
     """SELECT admission_id, patient_id, department, admission_date, discharge_date, length_of_stay_days,
-              trunc(admission_date, 'month') AS admission_month
+       {month} AS admission_month
        FROM {source}""",
     stored_source="{analytics}.fact_admissions_billing",
     derived_source=star.admissions_billing,
+    dated_by="admission_date",
 )
 REPORTED_BILLS = View(
     "vw_billing",
     """SELECT bill_id, admission_id, patient_id, department, service_charges, insurance_amount, total_bill,
-              admission_date, trunc(admission_date, 'month') AS billing_month
-       FROM {source}
-       WHERE bill_id IS NOT NULL""",
+       admission_date, {month} AS billing_month
+       FROM {source} WHERE bill_id IS NOT NULL""",
     stored_source="{analytics}.fact_admissions_billing",
-    derived_source=star.admissions_billing,
+    derived_source=lambda raw: star.admissions_billing(raw, "inner"),
+    dated_by="admission_date",
 )
 DAILY_ADMISSIONS = View(
     "vw_daily_admissions",
@@ -95,7 +111,15 @@ LAST_RUN = View(
     derived_source=lambda raw: raw[RUN_AUDIT],
 )
 
-VIEWS = (PATIENT_OVERVIEW, APPOINTMENT_DETAILS, ADMISSION_DETAILS, REPORTED_BILLS, DAILY_ADMISSIONS, DAILY_APPOINTMENTS, LAST_RUN)
+VIEWS = (
+    PATIENT_OVERVIEW,
+    APPOINTMENT_DETAILS,
+    ADMISSION_DETAILS,
+    REPORTED_BILLS,
+    DAILY_ADMISSIONS,
+    DAILY_APPOINTMENTS,
+    LAST_RUN,
+)
 
 
 def create_views(warehouse: Warehouse) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.plans import activity, identity, patient_flow
 from wardline.schema import PATIENTS
-from wardline.sources.snapshot import Snapshot
+from wardline.sources.parquet import Snapshot
 
 
 def patient_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,6 +29,11 @@ def no_show_rates(spark: SparkSession, folder: str) -> DataFrame:
     return activity.no_show_rates(Snapshot(spark, folder))
 
 
+def registration_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each month's new patients who come back in each later month."""
+    return activity.registration_cohorts(Snapshot(spark, folder))
+
+
 def approx_distinct_patients(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct patients per department and month, and over all months."""
     return activity.distinct_patient_estimates(Snapshot(spark, folder))

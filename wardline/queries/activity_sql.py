@@ -52,6 +52,15 @@ SELECT age_group, insurance_type, visit_type, count(*) AS due_count,
        count(*) FILTER (status = 'No-show') AS no_show_count, avg((status = 'No-show')::INTEGER) AS no_show_rate
 FROM appointments JOIN vw_patient_overview USING (patient_id) WHERE status IN ('Completed', 'No-show') GROUP BY ALL"""
 
+REGISTRATION_COHORTS = f"""{WITH_VIEWS},
+members AS (
+    SELECT patient_id, registration_month AS cohort_month, count(*) OVER (PARTITION BY cohort_month) AS cohort_size
+    FROM vw_patient_overview WHERE patient_id IS NOT NULL)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, appointment_date) AS INTEGER) AS months_later,
+       count(DISTINCT patient_id) AS active_patients, cohort_size, active_patients / cohort_size AS active_share
+FROM members JOIN appointments USING (patient_id)
+WHERE status = 'Completed' AND appointment_date >= cohort_month GROUP BY cohort_month, months_later, cohort_size"""
+
 # Every department of `stays` on every day from its first admission to its last.
 _CALENDAR = """
 calendar AS (

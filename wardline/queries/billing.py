@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.plans import billing
+from wardline.plans import billing, condensed
 from wardline.queries.reporting import vw_billing
-from wardline.sources.snapshot import Snapshot
+from wardline.sources.parquet import Snapshot
 
 
 def admission_bill_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +36,7 @@ def insurance_cover_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_billed_patients(spark: SparkSession, folder: str) -> DataFrame:
     """The ten patients with the highest billed total in each department."""
-    return billing.top_patients(vw_billing(spark, folder))
+    return billing.top_patients(condensed.reported_bills(Snapshot(spark, folder)))
 
 
 def approx_bill_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,12 +10,13 @@ from wardline.jobs.load import load_staging_from_raw
 from wardline.jobs.orphans import OrphanQuarantine
 from wardline.jobs.refresh import refresh
 from wardline.operators.frames import labelled, stack, sum_by
+from wardline.plans import history
 from wardline.plans.views import PATIENT_OVERVIEW, create_views
 from wardline.schema import APPOINTMENT_EDITS, APPOINTMENTS, PATIENT_ACTIVITY, PATIENT_EDITS, PATIENTS
 from wardline.sources.landing import land_tables
-from wardline.sources.snapshot import Snapshot
-from wardline.sources.storage import materialize, work_folder
+from wardline.sources.parquet import Snapshot
 from wardline.sources.warehouse import Warehouse
+from wardline.storage import materialize, work_folder
 
 
 def merge_patient_edits(spark: SparkSession, folder: str, batches: int = 3) -> DataFrame:
@@ -28,6 +29,11 @@ def merge_patient_edits(spark: SparkSession, folder: str, batches: int = 3) -> D
     return dimension.read()
 
 
+def patient_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state that each patient's record has been in, with the period in which it held."""
+    return history.patient_versions(Snapshot(spark, folder))
+
+
 def incremental_daily_appointments(spark: SparkSession, folder: str) -> DataFrame:
     """Store the appointment fact and merge the edits. Returns the daily counts before and after."""
     snapshot = Snapshot(spark, folder)
@@ -61,10 +67,12 @@ def refresh_after_edits(spark: SparkSession, folder: str) -> DataFrame:
     create_views(warehouse)
     before = materialize(_per_insurance_type(warehouse, "before"))
 
-    land_tables(spark, {PATIENTS: corrected(snapshot[PATIENTS], snapshot[PATIENT_EDITS], PATIENTS)}, landing.folder, (PATIENTS,))
+    patients = corrected(snapshot[PATIENTS], snapshot[PATIENT_EDITS], PATIENTS)
+    land_tables(spark, {PATIENTS: patients}, landing.folder, (PATIENTS,))
     refresh(landing, warehouse, retry_delay=0)
     both = sum_by(["insurance_type"], before, _per_insurance_type(warehouse, "after"))
-    return both.select("insurance_type", "patients_before", "patients_after", "appointments_before", "appointments_after")
+    figures = ["patients_before", "patients_after", "appointments_before", "appointments_after"]
+    return both.select("insurance_type", *figures)
 
 
 def _per_insurance_type(warehouse: Warehouse, run: str) -> DataFrame:

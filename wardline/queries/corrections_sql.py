@@ -2,7 +2,15 @@
 
 from __future__ import annotations
 
-from wardline.queries.common_sql import COLUMN_TYPES, KEYS, WITH_STAGED, first_per_patient, latest_edit_per, orphans_of, union_all
+from wardline.queries.common_sql import (
+    COLUMN_TYPES,
+    KEYS,
+    WITH_STAGED,
+    first_per_patient,
+    latest_edit_per,
+    orphans_of,
+    union_all,
+)
 
 MERGE_PATIENT_EDITS = f"""{WITH_STAGED},
 winners AS ({latest_edit_per("patient_id", "patient_edits")})
@@ -12,6 +20,18 @@ SELECT * EXCLUDE (edit_id, edited_at) REPLACE (coalesce(age, 0) AS age), edit_id
        if(EXISTS (FROM patients p WHERE p.patient_id = winners.patient_id), 'updated', 'inserted')
 FROM winners"""
 
+PATIENT_VERSIONS = f"""{WITH_STAGED},
+states AS (
+    FROM unique_patients
+    UNION ALL BY NAME
+    FROM patient_edits QUALIFY row_number() OVER (PARTITION BY patient_id, edited_at ORDER BY edit_id DESC) = 1),
+changes AS (
+    SELECT *, row({", ".join(COLUMN_TYPES["patients"])}) AS state FROM states
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY patient_id ORDER BY edited_at NULLS FIRST))
+SELECT * EXCLUDE (edited_at, state), edited_at AS valid_from,
+       lead(edited_at) OVER (PARTITION BY patient_id ORDER BY edited_at NULLS FIRST) AS valid_to
+FROM changes"""
+
 INCREMENTAL_DAILY_APPOINTMENTS = f"""
 WITH winners AS ({latest_edit_per("appointment_id", "appointment_edits")}),
 states AS (
@@ -26,11 +46,14 @@ RECOVER_ORPHANS = union_all(
     f"""SELECT '{table}' AS table_name, {KEYS[table]} AS record_id, patient_id,
                recovered_at IS NOT NULL AS recovered, recovered_at
         FROM ({orphans_of(table, "patient_id", "patients")})
-        LEFT JOIN (SELECT patient_id, min(edited_at) AS recovered_at FROM patient_edits GROUP BY ALL) USING (patient_id)"""
+        LEFT JOIN (SELECT patient_id, min(edited_at) AS recovered_at FROM patient_edits GROUP BY ALL)
+        USING (patient_id)"""
     for table in ("appointments", "admissions", "billing")
 )
 
-_AS_LANDED = ", ".join(f"nullif({name}, '') AS {name}" if kind == "VARCHAR" else name for name, kind in COLUMN_TYPES["patients"].items())
+_AS_LANDED = ", ".join(
+    f"nullif({name}, '') AS {name}" if kind == "VARCHAR" else name for name, kind in COLUMN_TYPES["patients"].items()
+)
 REFRESH_AFTER_EDITS = f"""
 WITH winners AS ({latest_edit_per("patient_id", "patient_edits")}),
 first_file AS (SELECT {_AS_LANDED} FROM patients),

@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.functions.dates import month_bucket
 from wardline.jobs.generate import describe_generated, generate
-from wardline.plans import delivery, star
+from wardline.plans import condensed, delivery, star
 from wardline.plans.billing import billed_per
 from wardline.plans.synthetic import ROWS_PER_UNIT, Generator
-from wardline.plans.views import REPORTED_BILLS
 from wardline.schema import ADMISSIONS, APPOINTMENTS, BILLING, LANDING_LINES, PATIENTS
 from wardline.sources.landing import land_lines
-from wardline.sources.snapshot import Snapshot
-from wardline.sources.storage import read_parquet, work_folder, write_parquet
+from wardline.sources.parquet import Snapshot, read_parquet, write_parquet
+from wardline.storage import materialize_all, work_folder
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,10 +40,10 @@ def landing_defects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def landing_to_department_billing(spark: SparkSession, folder: str) -> DataFrame:
-    """The amount billed per department, from unparsed lines in a single plan."""
+    """The amount billed per department, straight from unparsed lines."""
     lines = Snapshot(spark, folder)[LANDING_LINES]
-    raw = {table: delivery.typed_rows(lines, table) for table in (PATIENTS, ADMISSIONS, BILLING)}
-    return billed_per(REPORTED_BILLS.derive(raw), "department")
+    raw = materialize_all({table: delivery.typed_rows(lines, table) for table in (PATIENTS, ADMISSIONS, BILLING)})
+    return billed_per(condensed.reported_bills(raw), "department")
 
 
 def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,14 +53,17 @@ def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def parquet_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The staged appointments, stored with a folder per month for pruning, as read back."""
-    rows = star.staged(Snapshot(spark, folder), APPOINTMENTS).withColumn("appointment_month", month_bucket("appointment_date"))
-    path = work_folder(spark, "appointments")
+    staged, path = star.staged(Snapshot(spark, folder), APPOINTMENTS), work_folder(spark, "appointments")
+    rows = staged.withColumn("appointment_month", month_bucket("appointment_date"))
     write_parquet(rows.hint("rebalance", "appointment_month"), path, partition_by=["appointment_month"])
     return read_parquet(spark, path, rows.schema)
 
 
-def generate_landing_files(spark: SparkSession, folder: str, as_of: date = date(2025, 12, 31), seed: int = 42) -> DataFrame:
+def generate_landing_files(
+    spark: SparkSession, folder: str, as_of: date = date(2025, 12, 31), seed: int = 42
+) -> DataFrame:
     """Generate test files for as many patients as the snapshot has, and measure them as read back."""
     units = math.ceil(Snapshot(spark, folder)[PATIENTS].count() / ROWS_PER_UNIT[PATIENTS])
     generator = Generator(spark, units, as_of, seed)
-    return describe_generated(generator, generate(generator, work_folder(spark, "landing")).read())
+    landing = generate(generator, work_folder(spark, "landing"))
+    return describe_generated(generator, materialize_all(landing.read()))

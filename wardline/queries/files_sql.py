@@ -12,23 +12,29 @@ def _typed(text: str, data_type: str) -> str:
     if data_type == "VARCHAR":
         return text
     if data_type == "DATE":
-        return rf"CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} >= '0001' THEN TRY_CAST({text} AS DATE) END"
-    if data_type == MONEY:
-        return rf"CASE WHEN regexp_full_match({text}, '-?\d+(\.\d+)?') THEN TRY_CAST(round(TRY_CAST(regexp_extract({text}, '-?\d+(\.\d{{1,3}})?') AS DECIMAL(30,3)), 2) AS {MONEY}) END"
-    return rf"CASE WHEN regexp_full_match({text}, '-?\d+(\.0+)?') THEN TRY_CAST(split_part({text}, '.', 1) AS {data_type}) END"
+        form, value = r"\d{4}-\d\d-\d\d", f"if({text} >= '0001', {text}, NULL)"
+    elif data_type == MONEY:
+        to_tenths_of_cents = rf"regexp_extract({text}, '-?\d+(\.\d{{1,3}})?')"
+        form, value = r"-?\d+(\.\d+)?", f"round(TRY_CAST({to_tenths_of_cents} AS DECIMAL(30,3)), 2)"
+    else:
+        form, value = r"-?\d+(\.0+)?", f"split_part({text}, '.', 1)"
+    return f"CASE WHEN regexp_full_match({text}, '{form}') THEN TRY_CAST({value} AS {data_type}) END"
 
 
 def _file_tables(table: str) -> str:
-    """The lines of a table's file, its rows as text, and its rows in their types."""
+    """The lines of a table's file, its rows as text, and its rows in their types with their bad values."""
     types = COLUMN_TYPES[table]
+    texts = ", ".join(f"fields[{place}] AS {name}" for place, name in enumerate(types, 1))
+    typed = {name: _typed(f"t.{name}", kind) for name, kind in types.items()}
+    values = ", ".join(f"{value} AS {name}" for name, value in typed.items())
+    bad_values = " + ".join(f"(t.{name} IS NOT NULL AND {value} IS NULL)::INTEGER" for name, value in typed.items())
     return f"""
 {table}_lines AS (
-    SELECT *, CASE WHEN NOT sound THEN 'broken_quoting' WHEN len(fields) > {len(types)} THEN 'surplus_fields' END AS defect
+    SELECT *, CASE WHEN NOT sound THEN 'broken_quoting'
+                   WHEN len(fields) > {len(types)} THEN 'surplus_fields' END AS defect
     FROM split_lines WHERE file_name = '{table}.csv'),
-{table}_text AS (
-    SELECT line_id, len(fields) AS width, {", ".join(f"fields[{place}] AS {name}" for place, name in enumerate(types, 1))}
-    FROM {table}_lines WHERE defect IS NULL AND line <> ''),
-{table}_typed AS (SELECT {", ".join(f"{_typed(name, kind)} AS {name}" for name, kind in types.items())} FROM {table}_text)"""
+{table}_text AS (SELECT line_id, len(fields) AS width, {texts} FROM {table}_lines WHERE defect IS NULL AND line <> ''),
+{table}_typed AS (SELECT {values}, {bad_values} AS bad_values FROM {table}_text t)"""
 
 
 WITH_PARSED = f"""
@@ -49,12 +55,8 @@ LINE_ACCOUNT = WITH_PARSED + union_all(
     for place, (table, types) in enumerate(COLUMN_TYPES.items(), 1)
 )
 
-CSV_SCAN = f"{WITH_PARSED} SELECT * FROM patients_typed"
-
-CONFORM_SCHEMA = f"""{WITH_PARSED}
-SELECT {", ".join(f"{_typed(f'b.{name}', kind)} AS {name}" for name, kind in COLUMN_TYPES["billing"].items())},
-       {" + ".join(f"(b.{name} IS NOT NULL AND {_typed(f'b.{name}', kind)} IS NULL)::INTEGER" for name, kind in COLUMN_TYPES["billing"].items())} AS bad_values
-FROM billing_text b"""
+CSV_SCAN = f"{WITH_PARSED} SELECT * EXCLUDE (bad_values) FROM patients_typed"
+CONFORM_SCHEMA = f"{WITH_PARSED} SELECT * FROM billing_typed"
 
 _INFERRED_TYPES = union_all(
     rf"""SELECT '{table}.csv' AS file_name, '{name}' AS column_name, count({name}) AS value_count,
@@ -88,7 +90,8 @@ LANDING_TO_DEPARTMENT_BILLING = f"""{WITH_PARSED}
 SELECT department, count(*) AS bill_count, {total("total_bill")} AS total_bill
 FROM admissions_typed a JOIN billing_typed b USING (admission_id)
 WHERE bill_id IS NOT NULL AND department IS NOT NULL
-  AND a.patient_id IN (SELECT patient_id FROM patients_typed) AND b.patient_id IN (SELECT patient_id FROM patients_typed)
+  AND a.patient_id IN (SELECT patient_id FROM patients_typed)
+  AND b.patient_id IN (SELECT patient_id FROM patients_typed)
 GROUP BY department"""
 
 PARQUET_SCAN = "SELECT * FROM appointments"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.models import forecast, patients, visits
 from wardline.models.unusual_bills import score_bills
 from wardline.plans.patient_flow import admissions_per_day
-from wardline.sources.snapshot import Snapshot
+from wardline.sources.parquet import Snapshot
 
 # Models learn from before this day and are scored on what follows.
 CUTOFF = date(2025, 7, 1)

@@ -13,9 +13,9 @@ from wardline.plans import checks
 from wardline.schema import APPOINTMENTS, BILLING, FOREIGN_KEYS, NIGHTLY_FOREIGN_KEYS, PATIENTS, ForeignKey
 from wardline.session import run_together
 from wardline.sources.csv_files import read_rejects, write_rejects
-from wardline.sources.snapshot import Snapshot
-from wardline.sources.storage import materialize, work_folder
+from wardline.sources.parquet import Snapshot
 from wardline.sources.warehouse import Warehouse
+from wardline.storage import materialize, work_folder
 
 
 def validate_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,6 +97,11 @@ def date_order_violations(spark: SparkSession, folder: str) -> DataFrame:
     return checks.date_order_violations(Snapshot(spark, folder))
 
 
+def unexpected_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Misspelled and unknown category values, with the rows that each holds."""
+    return checks.unexpected_categories(Snapshot(spark, folder))
+
+
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, distinct values and range of every raw column."""
     return checks.column_profile(Snapshot(spark, folder))

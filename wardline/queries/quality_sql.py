@@ -13,6 +13,7 @@ from wardline.queries.common_sql import (
     rejects_of,
     union_all,
 )
+from wardline.schema import CATEGORY_COLUMNS
 
 _ISSUES = {f"{table}_rejected": (table, rejects_of(table)) for table in KEYS}
 _ISSUES |= {f"{link[0]}_orphan_{link[1]}": (link[0], orphans_of(*link)) for link in NIGHTLY_LINKS}
@@ -27,7 +28,7 @@ VALIDATE_RAW_TABLES = union_all(
 _VIOLATIONS = {
     "unique_patient_ids": "SELECT 1 FROM {0}patients GROUP BY patient_id HAVING count(*) > 1",
     "appointments_have_patients": "SELECT 1 FROM {0}appointments ANTI JOIN {0}patients USING (patient_id)",
-    "bills_balance": "SELECT 1 FROM {0}billing WHERE service_charges - insurance_amount - total_bill IS DISTINCT FROM 0",
+    "bills_balance": "FROM {0}billing WHERE service_charges - insurance_amount - total_bill IS DISTINCT FROM 0",
 }
 _VERDICT = "count(*) AS violations, count(*) = 0 AS passed"
 POST_LOAD_CHECKS = WITH_STAGED + union_all(
@@ -41,7 +42,8 @@ EXPECT_BALANCE = f"SELECT {_VERDICT} FROM ({_VIOLATIONS['bills_balance'].format(
 
 MISSING_REQUIRED = union_all(
     f"""SELECT '{table}' AS table_name, {required[0]} AS record_id,
-               concat_ws(',', {", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in required)}) AS missing_columns
+               concat_ws(',', {", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in required)})
+                   AS missing_columns
         FROM {table} WHERE missing_columns <> ''"""
     for table, required in REQUIRED.items()
 )
@@ -84,6 +86,15 @@ dated(rule_name, record_id, patient_id, event_date, limit_date) AS (
     FROM appointments JOIN registrations USING (patient_id))
 SELECT *, CAST(limit_date - event_date AS INTEGER) AS days_early FROM dated WHERE event_date < limit_date"""
 
+UNEXPECTED_CATEGORIES = union_all(
+    f"""SELECT '{table.name}' AS table_name, '{name}' AS column_name, {name} AS value, count(*) AS row_count, suggestion
+        FROM {table.name} LEFT JOIN unnest({list(valid)}) AS t(suggestion)
+            ON lower(suggestion) = lower(trim({name}, ' '))
+        WHERE {name} NOT IN {valid} GROUP BY ALL"""
+    for table, listed in CATEGORY_COLUMNS.items()
+    for name, valid in listed.items()
+)
+
 COLUMN_PROFILE = union_all(
     f"""SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS row_count,
                count(*) - count({name}) AS null_count, count(DISTINCT {name}) AS distinct_count,

@@ -9,7 +9,7 @@ from wardline.functions.draws import Draws
 from wardline.operators import defects
 from wardline.plans import synthetic
 from wardline.schema import APPOINTMENTS, PATIENTS, Table
-from wardline.sources.snapshot import Snapshot
+from wardline.sources.parquet import Snapshot
 
 
 def inject_nulls(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:

@@ -39,7 +39,8 @@ SELECT (SELECT count(*) FROM vw_patient_overview) AS total_patients,
        (SELECT run_time FROM vw_last_run) AS last_run_time
 FROM ({_BILLED_CARD})"""
 
-PATIENTS_BY_AGE_GROUP = f"{WITH_VIEWS} SELECT age_group, count(*) AS patient_count FROM vw_patient_overview GROUP BY ALL"
+PATIENTS_BY_AGE_GROUP = f"""{WITH_VIEWS}
+SELECT age_group, count(*) AS patient_count FROM vw_patient_overview GROUP BY ALL"""
 
 PATIENTS_BY_INSURANCE = f"""{WITH_VIEWS}
 SELECT insurance_type, count(*) AS patient_count, count(*) / sum(count(*)) OVER () AS share
@@ -79,6 +80,7 @@ SELECT department, n, days[1] AS min_days, q1, median, q3, days[-1] AS max_days,
 FROM fenced"""
 
 BILLING_BY_DEPARTMENT = f"""{WITH_VIEWS}
-SELECT department, {total("total_bill")} AS total_bill FROM vw_billing WHERE department IS NOT NULL GROUP BY department"""
+SELECT department, {total("total_bill")} AS total_bill
+FROM vw_billing WHERE department IS NOT NULL GROUP BY department"""
 
 CHARGES_VS_INSURANCE = f"{WITH_VIEWS} SELECT department, service_charges, insurance_amount FROM vw_billing"

@@ -10,7 +10,7 @@ from wardline.jobs.constraints import stage_with_constraints
 from wardline.operators import joins
 from wardline.plans import star, views
 from wardline.schema import ADMISSIONS, APPOINTMENTS, BILLING, DOCTORS, PATIENTS
-from wardline.sources.snapshot import Snapshot
+from wardline.sources.parquet import Snapshot
 from wardline.sources.warehouse import Warehouse
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.jobs.ingest import describe_ingested
 from wardline.schema import ADMISSIONS, APPOINTMENT_EDITS, APPOINTMENTS, BILLING, DOCTORS, LANDING_LINES, PATIENTS
-from wardline.sources.snapshot import Snapshot
-from wardline.sources.storage import work_folder
+from wardline.sources.parquet import Snapshot
+from wardline.storage import work_folder
 from wardline.streaming.admissions_fact import AdmissionsFactStream
 from wardline.streaming.aggregates import DailyAdmissionsStream, DailyAppointmentsStream
 from wardline.streaming.ingestion import AppointmentValidationStream, RawIngestStream

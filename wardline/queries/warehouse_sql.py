@@ -23,7 +23,9 @@ _LAST_LOAD_ID = "(SELECT coalesce(max(id), 0) FROM ingestion_metadata)"
 
 
 def _sizes(tables: Mapping[str, str]) -> str:
-    return union_all(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {rows}" for name, rows in tables.items())
+    return union_all(
+        f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {rows}" for name, rows in tables.items()
+    )
 
 
 def _patient_orphans(table: str) -> str:
@@ -73,11 +75,15 @@ CREATE_WAREHOUSE = union_all(
     for name, rows in (_LOGS | _STAGING | _ANALYTICS).items()
 )
 
-_VIEWS = ("patient_overview", "appointments", "admissions", "billing", "daily_admissions", "daily_appointments", "last_run")
-REGISTER_VIEWS = WITH_VIEWS + union_all(f"SELECT 'vw_{view}' AS view_name, count(*) AS row_count FROM vw_{view}" for view in _VIEWS)
+_VIEWS = "patient_overview appointments admissions billing daily_admissions daily_appointments last_run".split()
+REGISTER_VIEWS = WITH_VIEWS + union_all(
+    f"SELECT 'vw_{view}' AS view_name, count(*) AS row_count FROM vw_{view}" for view in _VIEWS
+)
 
 INGESTION_LOG = "SELECT * EXCLUDE (ingested_at) FROM ingestion_metadata UNION ALL " + union_all(
-    f"SELECT {_LAST_LOAD_ID} + {place}, '{table}.csv', count(*), 'SUCCESS' FROM {table}" for place, table in enumerate(KEYS, 1)
+    f"SELECT {_LAST_LOAD_ID} + {place}, '{table}.csv', count(*), 'SUCCESS' FROM {table}"
+    for place, table in enumerate(KEYS, 1)
 )
 
-AUDIT_RUN = f"SELECT * EXCLUDE (run_time) FROM run_audit UNION ALL SELECT {_NEXT_RUN_ID}, 'SUCCESS', 'Pipeline completed'"
+AUDIT_RUN = f"""
+SELECT * EXCLUDE (run_time) FROM run_audit UNION ALL SELECT {_NEXT_RUN_ID}, 'SUCCESS', 'Pipeline completed'"""

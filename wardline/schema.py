@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -89,6 +91,9 @@ class ForeignKey:
         return self.parent.key
 
 
+# Tables with their rows, in the declared types.
+Tables = Mapping[Table, DataFrame]
+
 PATIENTS = Table(
     "patients",
     columns(patient_id=BIGINT, name=TEXT, age=INT, gender=TEXT, city=TEXT, registration_date=DATE, insurance_type=TEXT),
@@ -121,6 +126,13 @@ BILLING = Table(
 SOURCE_TABLES = (PATIENTS, DOCTORS, APPOINTMENTS, ADMISSIONS, BILLING)
 PATIENT_ACTIVITY = (APPOINTMENTS, ADMISSIONS, BILLING)
 
+CATEGORY_COLUMNS = {
+    PATIENTS: {"gender": GENDERS, "insurance_type": INSURANCE_TYPES},
+    DOCTORS: {"department": DEPARTMENTS},
+    APPOINTMENTS: {"status": STATUSES, "visit_type": VISIT_TYPES},
+    ADMISSIONS: {"department": DEPARTMENTS},
+}
+
 # The nightly validation checks these four. A bill's admission is checked only on request.
 NIGHTLY_FOREIGN_KEYS = (
     ForeignKey(APPOINTMENTS, PATIENTS),
@@ -130,6 +142,12 @@ NIGHTLY_FOREIGN_KEYS = (
 )
 FOREIGN_KEYS = (*NIGHTLY_FOREIGN_KEYS, ForeignKey(BILLING, ADMISSIONS))
 
+
+def foreign_keys_of(child: Table) -> list[ForeignKey]:
+    """All foreign keys that a table holds."""
+    return [foreign_key for foreign_key in FOREIGN_KEYS if foreign_key.child is child]
+
+
 LANDING_LINES = Table("landing_lines", columns(line_id=BIGINT, file_name=TEXT, line=TEXT))
 
 EDIT_STAMP = columns(edit_id=BIGINT, edited_at=UTC_TIME)

@@ -31,7 +31,8 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
-    return SparkSession.builder.appName("wardline").config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName("wardline").config(map=chosen).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 
 from wardline.operators.frames import no_rows
 from wardline.operators.joins import Keys, balanced_join, key_list
-from wardline.operators.skew import estimated_bytes, is_small
-from wardline.sources.storage import matching_paths, write_parquet
+from wardline.operators.sizes import estimated_bytes, is_small
+from wardline.sources.parquet import write_parquet
+from wardline.storage import matching_paths
 
 MAX_PENDING_BATCHES = 32
 MAX_PENDING_SHARE = 0.25

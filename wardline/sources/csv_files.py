@@ -17,7 +17,7 @@ from wardline.functions.csv_lines import field_text, is_readable, split_fields,
 from wardline.operators.cleaning import conform
 from wardline.operators.frames import cached, no_rows
 from wardline.schema import TEXT, columns
-from wardline.sources.storage import exists
+from wardline.storage import exists
 
 # A file with multi-line values cannot be split, so this bounds what one task has to read back.
 ROWS_PER_FILE = 2_000_000
@@ -39,6 +39,11 @@ class Dialect:
     multiline: bool = False
     line_end: str | None = None
 
+    @property
+    def reader_options(self) -> dict[str, str | bool | None]:
+        """The same dialect for Spark's own CSV reader."""
+        return {"header": True, "escape": '"', "multiLine": self.multiline, "lineSep": self.line_end}
+
 
 LINES = Dialect()
 CRLF_LINES = Dialect(line_end="\r\n")
@@ -90,9 +95,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, d
     Without a schema, Spark's own reader infers the types in an extra pass.
     """
     if schema is None:
-        return spark.read.csv(
-            path, header=True, inferSchema=True, escape='"', multiLine=dialect.multiline, lineSep=dialect.line_end
-        )
+        return spark.read.csv(path, inferSchema=True, **dialect.reader_options)
     return conform(scan_csv(spark, path, schema.fieldNames(), dialect).rows, schema)
 
 
@@ -141,9 +144,7 @@ def read_rejects(spark: SparkSession, folder: str, name: str, schema: StructType
 def _scan_records(spark: SparkSession, path: str, names: Sequence[str], dialect: Dialect) -> ParsedCsv:
     """Read multi-line records with Spark's reader, which reports those with another number of fields."""
     schema = columns(**dict.fromkeys([*names, "line"], TEXT))
-    records = spark.read.csv(
-        path, schema, header=True, escape='"', multiLine=True, lineSep=dialect.line_end, columnNameOfCorruptRecord="line"
-    )
+    records = spark.read.csv(path, schema, columnNameOfCorruptRecord="line", **dialect.reader_options)
     rows = records.where(F.isnull("line") | is_readable(F.col("line"), len(names))).drop("line")
     # Spark refuses a scan of the corrupt-record column alone, hence the mention of the first field.
     reported = records.where(F.isnotnull("line")).select(F.coalesce("line", names[0]).alias("line"))

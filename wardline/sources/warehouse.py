@@ -9,9 +9,17 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.operators.frames import counted
-from wardline.schema import INGESTION_METADATA, PROCESSED_DATASETS, PUBLISHED_TABLES, RUN_AUDIT, SOURCE_TABLES, Table
+from wardline.schema import (
+    INGESTION_METADATA,
+    PROCESSED_DATASETS,
+    PUBLISHED_TABLES,
+    RUN_AUDIT,
+    SOURCE_TABLES,
+    Table,
+    Tables,
+)
 from wardline.session import run_together
-from wardline.sources.storage import absolute, make_folder, matching_paths, work_folder
+from wardline.storage import absolute, make_folder, matching_paths, work_folder
 
 SCHEMAS = ("raw", "staging", "analytics", "reporting")
 INGESTION_LOG = f"raw.{INGESTION_METADATA.name}"
@@ -44,6 +52,11 @@ class Warehouse:
         """A new, empty warehouse under the shared checkpoint folder."""
         return cls(spark, work_folder(spark, "warehouse"), f"scratch_{uuid.uuid4().hex[:12]}_").create()
 
+    def with_logs(self, earlier: Tables, *logs: Table) -> Warehouse:
+        """Add the rows of the given logs from an earlier system, so that a new warehouse carries them on."""
+        run_together(self.spark, lambda log: self.append(f"raw.{log.name}", earlier[log]), logs)
+        return self
+
     def create(self) -> Warehouse:
         """Create whichever schemas and declared tables the catalog lacks. Stored rows are kept.
 
@@ -94,17 +107,15 @@ class Warehouse:
         return observation.get["rows"]
 
     def _create_table(self, name: str) -> None:
-        declared = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in DECLARED_TABLES.get(name, ()))
-        make_folder(self.spark, self.location(name))
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} {f'({declared})' if declared else ''} USING parquet LOCATION :folder",
-            {"folder": self.location(name)},
-        )
+        table, folder = self.qualified(name), self.location(name)
+        declared = f"({DECLARED_TABLES[name].toDDL()})" if name in DECLARED_TABLES else ""
+        make_folder(self.spark, folder)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {declared} USING parquet LOCATION ?", [folder])
 
     def _create_schema(self, schema: str) -> None:
         # The schema's own folder holds no table, because DROP SCHEMA deletes that folder.
         name, folder = self.qualified(schema), f"{self.root}/schemas/{schema}"
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION :folder", {"folder": folder})
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION ?", [folder])
         registered = absolute(self.spark, unquote(self.spark.catalog.getDatabase(name).locationUri))
         if registered != unquote(folder):
             raise ValueError(f"The schema {name} belongs to another warehouse ({registered}); choose a prefix")

@@ -1,33 +1,23 @@
-"""Parquet datasets and folders on whichever file system a path names. Nothing here deletes."""
+"""Folders on whichever file system a path names, and the shared one for intermediate results.
+
+Nothing here deletes.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping
+from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from wardline.operators.frames import counted
+from wardline.session import Item, run_together
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a Parquet file or folder. A known schema saves the job that would infer it."""
-    return spark.read.load(path, format="parquet", schema=schema)
-
-
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Replace the dataset at ``path`` as a whole, and return its number of rows."""
-    rows, observation = counted(rows)
-    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-    rows.write.options(**options).parquet(path, mode="overwrite", partitionBy=list(partition_by))
-    return observation.get["rows"]
-
-
 def checkpoint_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a single machine may fall back to a temporary one."""
     context = spark.sparkContext
@@ -52,7 +42,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = work_folder(rows.sparkSession, "step")
     rows.write.parquet(path)
-    return read_parquet(rows.sparkSession, path, rows.schema)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_all(frames: Mapping[Item, DataFrame]) -> dict[Item, DataFrame]:
+    """Materialize several frames at once, such as parsed files that joins would parse again and again."""
+    spark = next(iter(frames.values())).sparkSession
+    return run_together(spark, lambda name: materialize(frames[name]), frames)
+
+
+def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Materialize rows, and return with them an aggregate that was computed during the write."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, aggregate.alias("value")))
+    return stored, observation.get["value"]
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -49,7 +49,7 @@ class AdmissionsFactStream(StreamJob):
 
         run_together(rows.sparkSession, store, arrivals)
         of_new_stays = star.join_bills(self._stays.read_batches([batch]), self._bills.read(before=batch + 1))
-        of_earlier_stays = star.join_bills(self._stays.read(before=batch), self._bills.read_batches([batch])).where("billed")
+        of_earlier_stays = star.join_bills(self._stays.read(before=batch), self._bills.read_batches([batch]), "inner")
         with cached(of_new_stays.unionByName(of_earlier_stays)) as additions:
             self._fact.merge(batch, additions)
 

@@ -41,7 +41,9 @@ class DailyAdmissionsStream(StreamJob):
     """
 
     KEYS = ("admission_date", "department")
-    SCHEMA = columns(admission_date=DATE, department=TEXT, admissions_count=BIGINT, stay_days=BIGINT, measured_stays=BIGINT)
+    SCHEMA = columns(
+        admission_date=DATE, department=TEXT, admissions_count=BIGINT, stay_days=BIGINT, measured_stays=BIGINT
+    )
 
     def __init__(self, patients: DataFrame, folder: str) -> None:
         super().__init__(folder)

@@ -38,7 +38,8 @@ class RawIngestStream(StreamJob):
         with cached(rows) as lines:
             files = {table: parse_file(lines, table) for table in SOURCE_TABLES}
             writes = {self.tables[table]: parsed.rows for table, parsed in files.items()}
-            writes[self.quarantine] = stack(labelled(parsed.unreadable, file_name=table.file_name) for table, parsed in files.items())
+            unreadable = (labelled(parsed.unreadable, file_name=table.file_name) for table, parsed in files.items())
+            writes[self.quarantine] = stack(unreadable)
             written = run_together(spark, lambda target: target.write(batch, writes[target]), writes)
             per_file = (F.count_if(F.col("file_name") == table.file_name).alias(table.name) for table in SOURCE_TABLES)
             empty_lines = lines.where(F.col("line") == "").agg(*per_file).first()

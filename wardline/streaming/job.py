@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardline.sources.storage import exists, make_folder, move, work_folder, write_parquet
+from wardline.sources.parquet import write_parquet
+from wardline.storage import exists, make_folder, move, work_folder
 
 
 class StreamJob(ABC):
