@@ -1,8 +1,10 @@
-"""Compare a Spark result with that of a DuckDB statement over the same snapshot."""
+"""Compare Spark results with expected rows, or with a DuckDB statement over the same snapshot."""
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -29,6 +31,24 @@ def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=sort_key)
 
 
+def values(rows: DataFrame, column: str) -> list:
+    """A column's values, sorted with nulls first."""
+    return [value for (value,) in in_order(rows.select(column))]
+
+
+def sql_rows(sql: str, folder: str) -> list[tuple]:
+    """The rows of a DuckDB statement over a snapshot."""
+    with connect(folder) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual, expected) -> None:
     """Both hold the same rows equally often, in any order."""
     actual, expected = in_order(actual), in_order(expected)

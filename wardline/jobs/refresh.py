@@ -8,7 +8,7 @@ the audit log, and SUCCESS only at the very end.
 from __future__ import annotations
 
 import logging
-import time
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,7 +78,7 @@ def run_stage(
             if not retries_left:
                 raise
             logger.warning("%s failed and is retried in %g seconds: %s", stage, retry_delay, error)
-            time.sleep(retry_delay)
+            sleep(retry_delay)
 
 
 def _position(stage: str) -> int:

@@ -18,7 +18,7 @@ def nulls_last(names: Sequence[str]) -> Column:
     return F.struct(*(part for name in names for part in (F.isnull(name).alias(f"_no_{name}"), F.col(name))))
 
 
-def dedup_by_key(rows: DataFrame, keys: Keys, order_by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
+def dedup_by_key(rows: DataFrame, keys: Keys, /, order_by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
     """Keep one whole row per key, null being a key like any other.
 
     The survivor sorts first by ``order_by`` and then by the other columns, ascending with nulls
@@ -31,7 +31,7 @@ def dedup_by_key(rows: DataFrame, keys: Keys, order_by: Sequence[str] = (), **ag
     return _one_per_key(rows, keys, F.min(nulls_last([*order_by, *rest])), aggregates)
 
 
-def latest_by_key(rows: DataFrame, keys: Keys, order_by: Sequence[str], **aggregates: Column) -> DataFrame:
+def latest_by_key(rows: DataFrame, keys: Keys, /, order_by: Sequence[str], **aggregates: Column) -> DataFrame:
     """Like ``dedup_by_key``, but keep the row that sorts last by ``order_by``; null is oldest."""
     rest = [name for name in rows.columns if name not in (*key_list(keys), *order_by, *aggregates)]
     return _one_per_key(rows, keys, F.max(F.struct(*order_by, *rest)), aggregates)

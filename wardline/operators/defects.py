@@ -22,3 +22,10 @@ def inject_duplicates(rows: DataFrame, picked: Column) -> DataFrame:
 def inject_orphans(rows: DataFrame, foreign_key: str, picked: Column, unknown_id: int | Column) -> DataFrame:
     """Point the picked rows at a parent that does not exist."""
     return rows.withColumn(foreign_key, F.when(picked, unknown_id).otherwise(F.col(foreign_key)))
+
+
+def unused_key(parent: DataFrame, key: str) -> Column:
+    """A whole number that is no key of the parent: the highest free one that follows a key, else 0."""
+    keys = parent.select(key).dropna().distinct()
+    free = keys.select(F.try_add(key, F.lit(1)).alias(key)).join(keys, key, "anti")
+    return free.agg(F.zeroifnull(F.max(key))).scalar()

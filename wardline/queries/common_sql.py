@@ -95,6 +95,18 @@ def latest_edit_per(key: str, edits: str) -> str:
     QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY edited_at DESC, edit_id DESC) = 1"""
 
 
+def landed_columns(table: str) -> str:
+    """A table's columns after a trip through CSV, where empty text becomes null."""
+    types = COLUMN_TYPES[table]
+    return ", ".join(f"nullif({name}, '') AS {name}" if kind == "VARCHAR" else name for name, kind in types.items())
+
+
+def on_landed_tables(statement: str) -> str:
+    """The statement over the source tables as they are after a trip through CSV."""
+    tables = ", ".join(f"{table} AS (SELECT {landed_columns(table)} FROM {table})" for table in COLUMN_TYPES)
+    return f"WITH {tables} SELECT * FROM ({statement})"
+
+
 def rejects_of(table: str) -> str:
     """A table's distinct rows that lack a required value or share a key."""
     missing = " OR ".join(f"{column} IS NULL" for column in REQUIRED[table])

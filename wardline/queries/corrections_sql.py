@@ -7,6 +7,7 @@ from wardline.queries.common_sql import (
     KEYS,
     WITH_STAGED,
     first_per_patient,
+    landed_columns,
     latest_edit_per,
     orphans_of,
     union_all,
@@ -51,9 +52,7 @@ RECOVER_ORPHANS = union_all(
     for table in ("appointments", "admissions", "billing")
 )
 
-_AS_LANDED = ", ".join(
-    f"nullif({name}, '') AS {name}" if kind == "VARCHAR" else name for name, kind in COLUMN_TYPES["patients"].items()
-)
+_AS_LANDED = landed_columns("patients")
 REFRESH_AFTER_EDITS = f"""
 WITH winners AS ({latest_edit_per("patient_id", "patient_edits")}),
 first_file AS (SELECT {_AS_LANDED} FROM patients),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardline.functions.draws import Draws
 from wardline.operators import defects
@@ -25,10 +24,10 @@ def inject_duplicates(spark: SparkSession, folder: str, seed: int = 42) -> DataF
 
 
 def inject_orphans(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
-    """All appointments, with about 0.6% pointed at the id after the highest patient's."""
+    """All appointments, with about 0.6% pointed at a patient who does not exist."""
     raw = Snapshot(spark, folder)
     picked = _as_often_as_generated(APPOINTMENTS, synthetic.ORPHAN_APPOINTMENTS_PER_UNIT, seed, "orphan")
-    unknown_id = raw[PATIENTS].agg(F.zeroifnull(F.max(PATIENTS.key)) + 1).scalar()
+    unknown_id = defects.unused_key(raw[PATIENTS], PATIENTS.key)
     return defects.inject_orphans(raw[APPOINTMENTS], PATIENTS.key, picked, unknown_id)
 
 

@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from wardline.queries.common_sql import KEYS, WITH_STAGED, WITH_VIEWS, orphans_of, rejects_of, total, union_all
+from wardline.queries.common_sql import (
+    KEYS,
+    WITH_STAGED,
+    WITH_VIEWS,
+    on_landed_tables,
+    orphans_of,
+    rejects_of,
+    total,
+    union_all,
+)
 from wardline.queries.files_sql import LINE_ACCOUNT
 
 # The table or expression that holds the rows of each warehouse table.
@@ -34,13 +43,14 @@ def _patient_orphans(table: str) -> str:
     return f"(SELECT count(*) FROM ({orphans_of(table, 'patient_id', 'patients')}))"
 
 
-DAILY_REFRESH = WITH_STAGED + union_all(
+_REPORT_LINES = union_all(
     f"""SELECT '{table}' AS table_name, count(*) AS raw_rows,
                (SELECT count(*) FROM ({rejects_of(table)})) AS rejected_rows, {_patient_orphans(table)} AS orphan_rows,
                (SELECT count(*) FROM staged_{table}) AS staged_rows, {_NEXT_RUN_ID} AS run_id, 'SUCCESS' AS status
         FROM {table}"""
     for table in KEYS
 )
+DAILY_REFRESH = on_landed_tables(WITH_STAGED + _REPORT_LINES)
 
 RAW_INGEST = f"""
 SELECT {_LAST_LOAD_ID} + place AS id, file_name, row_count, 'SUCCESS' AS status, null_fields, quarantined_lines
@@ -56,10 +66,11 @@ _CONTROLS = {
     "daily_admissions": "admissions_count",
     "daily_appointments": "appointment_count",
 }
-TRANSFORM_TO_PROCESSED = WITH_STAGED + union_all(
+_CONTROL_TOTALS = union_all(
     f"SELECT '{dataset}' AS dataset, count(*) AS row_count, {total(control)} AS control_total FROM staged_{dataset}"
     for dataset, control in _CONTROLS.items()
 )
+TRANSFORM_TO_PROCESSED = on_landed_tables(WITH_STAGED + _CONTROL_TOTALS)
 
 LOAD_WAREHOUSE = f"""{WITH_STAGED} {_sizes(_STAGING | _ANALYTICS)}
 UNION ALL SELECT 'raw.run_audit', count(*) + 1 FROM run_audit"""

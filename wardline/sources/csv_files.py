@@ -42,7 +42,9 @@ class Dialect:
     @property
     def reader_options(self) -> dict[str, str | bool | None]:
         """The same dialect for Spark's own CSV reader."""
-        return {"header": True, "escape": '"', "multiLine": self.multiline, "lineSep": self.line_end}
+        # Left unset, the escape of the escape is NUL, and the reader drops that character from quoted text.
+        quoting = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+        return {"header": True, "multiLine": self.multiline, "lineSep": self.line_end, **quoting}
 
 
 LINES = Dialect()
@@ -145,9 +147,10 @@ def _scan_records(spark: SparkSession, path: str, names: Sequence[str], dialect:
     """Read multi-line records with Spark's reader, which reports those with another number of fields."""
     schema = columns(**dict.fromkeys([*names, "line"], TEXT))
     records = spark.read.csv(path, schema, columnNameOfCorruptRecord="line", **dialect.reader_options)
-    rows = records.where(F.isnull("line") | is_readable(F.col("line"), len(names))).drop("line")
     # Spark refuses a scan of the corrupt-record column alone, hence the mention of the first field.
-    reported = records.where(F.isnotnull("line")).select(F.coalesce("line", names[0]).alias("line"))
+    line = F.coalesce("line", names[0])
+    rows = records.where(F.isnull("line") | is_readable(line, len(names))).drop("line")
+    reported = records.where(F.isnotnull("line")).select(line.alias("line"))
     return ParsedCsv(rows, _unreadable(reported, len(names)))
 
 
