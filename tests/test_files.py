@@ -49,6 +49,15 @@ def test_an_export_replaces_the_earlier_one(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path), NOTES), [(1, "new", None)])
 
 
+@pytest.mark.parametrize("write", [write_csv, write_parquet])
+def test_files_that_spark_did_not_write_are_never_overwritten(spark, tmp_path, write):
+    delivered = file_with(tmp_path, "id\n1\n")
+    for path in (delivered, str(tmp_path)):
+        with pytest.raises(FileExistsError):
+            write(spark.range(1), path)
+    assert Path(delivered).read_text() == "id\n1\n"
+
+
 def test_a_broken_line_spoils_no_other(spark, tmp_path):
     parsed = scan_csv(spark, file_with(tmp_path, 'id,text,more\n1,"open\n2,NA,""\n\n3\n4,a,b,c\n'), NOTES.fieldNames())
     assert_same_rows(parsed.rows, [("2", "NA", None), ("3", None, None)])

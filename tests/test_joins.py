@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, values
+from tests.comparison import assert_same_rows, physical_plan, values
 from wardline.operators.joins import (
     balanced_join,
     drop_referenced,
@@ -17,6 +17,7 @@ from wardline.operators.joins import (
     lookup_dimension,
 )
 from wardline.operators.skew import SALTS_PER_PARTITION, find_hot_keys
+from wardline.storage import materialize
 
 
 def keyed(seed: int, hot: list, size: int = 90) -> list[tuple]:
@@ -74,6 +75,16 @@ def test_a_repeated_dimension_key_repeats_the_fact(spark, either_strategy):
     assert_same_rows(lookup_dimension(fact, dimension, "k", ["b"]), expected)
 
 
+@pytest.mark.parametrize("how", ["left", "semi", "anti"])
+def test_a_small_batch_narrows_a_large_table_before_the_shuffle(spark, configure, how):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10k")
+    left, right = [(1, 0), (1, 0), (None, 1), (-5, 2)], [(key, 7) for key in [None, *range(30_000)]]
+    batch, table = (materialize(rows.coalesce(1)) for rows in frames(spark, left, right))
+    joined = balanced_join(batch, table, "k", how, nulls_equal=True)
+    assert "BroadcastHashJoin LeftSemi" in physical_plan(joined)
+    assert_same_rows(joined, nested_loops(left, right, how, nulls_equal=True))
+
+
 def test_joins_that_cannot_be_salted_are_refused(spark):
     left, right = frames(spark, [], [])
     with pytest.raises(ValueError, match="full"):

@@ -147,6 +147,7 @@ def test_segments_separate_kinds_of_patients_and_ascend_by_use(spark, tmp_path):
     segments = segment_patients(Snapshot(spark, write_snapshot(tmp_path, tables)), segments=3)
     expected = [(id_, segment) for segment, ids in enumerate([children, adults, frail], 1) for id_ in ids]
     assert_same_rows(segments.select("patient_id", "segment"), expected)
+    assert segments.where("segment = 1").first().profile.startswith("low age, low appointment_count")
 
 
 def test_a_bill_is_judged_by_its_peers(spark, tmp_path):
@@ -155,12 +156,13 @@ def test_a_bill_is_judged_by_its_peers(spark, tmp_path):
         return number, 1, admission, Decimal(charges), insured, charges - insured + error
 
     cheap, costly, period = 1, 2, (date(2025, 1, 1), date(2025, 1, 3))
-    usual = [bill(n, cheap, 900 + 4 * n) for n in range(50)] + [bill(n, costly, 300 * n) for n in range(50, 100)]
+    usual = [bill(0, cheap, 900 + n) for n in range(200)] + [bill(0, costly, 75 * n) for n in range(200, 400)]
+    refused_claims = [bill(0, cheap, 1000, cover="0")] * 25
     odd = [bill(100, cheap, 20_000), bill(101, cheap, 1000, cover="1"), bill(102, cheap, 1000, error=4000)]
     tables = {
         PATIENTS: [(1, "P1", 30, "Male", "A", None, "Private")],
         ADMISSIONS: [(cheap, 1, "Radiology", *period), (costly, 1, "Oncology", *period)],
-        BILLING: [*usual, *odd, (103, 1, cheap, Decimal(1000), None, Decimal(500))],
+        BILLING: [*usual, *refused_claims, *odd, (103, 1, cheap, Decimal(1000), None, Decimal(500))],
     }
     flagged = score_bills(Snapshot(spark, write_snapshot(tmp_path, tables))).where("needs_review")
     reasons = {100: "charges", 101: "insurance", 102: "total", 103: "missing_amount"}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows
 from wardline.operators.cleaning import conform, dedup_by_key, fill_missing, latest_by_key
 from wardline.operators.graph import connected_components, page_rank
-from wardline.operators.sequences import merge_intervals, number_rows, with_next_event, with_previous
+from wardline.operators.sequences import merge_intervals, next_events, number_rows, with_previous
 from wardline.schema import INT, columns
 
 
@@ -46,16 +46,16 @@ def test_conforming_orders_casts_and_counts_what_does_not_fit(spark):
     assert_same_rows(conform(rows, columns(a=INT, b=INT), "bad"), [(None, None, 2), (None, 5, 0)])
 
 
-def test_next_events_equal_a_search(spark, either_strategy):
+def test_next_events_equal_a_search(spark):
     draw = random.Random(1)
-    rows, events = ([(draw.choice([1, 1, 2, 3, None]), day(draw.randrange(60))) for _ in range(80)] for _ in range(2))
+    rows, events = ([(draw.choice([1, 1, 2, 3]), day(draw.randrange(60))) for _ in range(80)] for _ in range(2))
     expected = []
-    for key, asked in rows:
-        later = [when for other, when in events if key is not None and other == key and when > asked]
+    for key, asked in set(rows):
+        later = [when for other, when in events if other == key and when > asked]
         expected.append((key, asked, min(later, default=None), sum((when - asked).days <= 7 for when in later)))
-    asking = spark.createDataFrame([*rows, (1, None)], "k int, asked date")
-    happening = spark.createDataFrame([*events, (1, None)], "k int, happened date")
-    assert_same_rows(with_next_event(asking, happening, "k", "asked", "happened", 7), [*expected, (1, None, None, 0)])
+    asking = spark.createDataFrame([*rows, (1, None), (None, day(1))], "k int, asked date")
+    happening = spark.createDataFrame([*events, (1, None), (None, day(2))], "k int, happened date")
+    assert_same_rows(next_events(asking, happening, "k", "asked", "happened", 7), expected)
 
 
 def test_intervals_merge_on_a_shared_day_but_not_on_the_next(spark):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_matches_sql, assert_same_rows, values
+from tests.snapshots import write_small_files
 from wardline.operators.frames import literal_rows
 from wardline.queries import streams, streams_sql
 from wardline.queries.catalog import all_queries
@@ -13,7 +14,7 @@ from wardline.schema import ADMISSIONS, APPOINTMENTS, BILLING, DOCTORS, LANDING_
 from wardline.sources.parquet import Snapshot
 from wardline.streaming.admissions_fact import AdmissionsFactStream
 from wardline.streaming.aggregates import DailyAdmissionsStream
-from wardline.streaming.ingestion import AppointmentValidationStream, RawIngestStream
+from wardline.streaming.ingestion import AppointmentValidationStream, RawIngestStream, arriving_lines
 from wardline.streaming.job import StreamJob, backfill
 from wardline.streaming.upserts import PatientStream
 
@@ -104,3 +105,12 @@ def test_ingestion_logs_every_file_of_every_batch(spark, messy, tmp_path):
     backfill(job, messy[LANDING_LINES], deliveries=2)
     assert values(job.log.read(), "id") == list(range(1, 11))
     assert sum(values(job.log.read(), "row_count")) == sum(stored.read().count() for stored in job.tables.values())
+
+
+def test_delivered_files_are_ingested_as_they_appear(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", RawIngestStream(spark, str(tmp_path / "job"))
+    inbox.mkdir()
+    for deliveries, night in enumerate(["monday", "tuesday"], 1):
+        write_small_files(inbox / night)
+        job.start(arriving_lines(spark, str(inbox))).awaitTermination()
+        assert values(job.tables[DOCTORS].read(), "name") == ["Doc1"] * deliveries + ["Doc2"] * deliveries

@@ -51,9 +51,9 @@ def validate(raw: Tables, rejects_root: str, foreign_keys: Sequence[ForeignKey]
         else:
             table, column, issues = subject.child, subject.column, checks.orphans(raw, subject)
         name = check_name(subject)
-        issue_count = write_rejects(issues, folder, name)
-        logger.info("%s: %d of %d rows", name, issue_count, sizes[table])
-        return name, table.name, column, sizes[table], issue_count, f"{folder}/{name}" if issue_count else None
+        rejects = write_rejects(issues, folder, name)
+        logger.info("%s: %d of %d rows", name, rejects.count, sizes[table])
+        return name, table.name, column, sizes[table], rejects.count, rejects.path
 
     lines = run_together(spark, run, [*SOURCE_TABLES, *foreign_keys])
     return literal_rows(spark, list(lines.values()), SUMMARY)

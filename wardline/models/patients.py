@@ -21,6 +21,8 @@ FALLBACK_AGE = 40.0
 TELLING_VISITS = 3
 
 USE_MEASURES = ("appointment_count", "admission_count", "stay_days", "total_bill")
+# A segment stands out in a measure if its mean is this many standard deviations from everyone's.
+NOTABLE_DEVIATIONS = 0.5
 
 
 def estimate_missing_ages(raw: Tables) -> DataFrame:
@@ -46,8 +48,8 @@ def estimate_missing_ages(raw: Tables) -> DataFrame:
 def segment_patients(raw: Tables, segments: int = 5, seed: int = 42) -> DataFrame:
     """Give each patient a ``segment`` of similar age and use of the hospital, by k-means.
 
-    Segments are numbered from 1 by ascending use. Use is compared on a log scale, and a missing
-    age counts as the mean.
+    Segments are numbered from 1 by ascending use, and their ``profile`` says where they stand out.
+    Use is compared on a log scale, and a missing age counts as the mean.
     """
     ages = star.unique_patients(raw).select(PATIENTS.key, plausible_age().alias("age"))
     patients = materialize(patient_summary(raw).join(ages, PATIENTS.key).select(PATIENTS.key, "age", *USE_MEASURES))
@@ -55,7 +57,17 @@ def segment_patients(raw: Tables, segments: int = 5, seed: int = 42) -> DataFram
     scores = {f"score_{position}": score for position, score in enumerate(standardized(patients, measures))}
     points = patients.withColumns(scores)
     by_use = sorted(fit_centres(points.select(*scores), segments, seed), key=lambda centre: sum(centre[1:]))
-    return points.select(PATIENTS.key, nearest(list(scores), by_use).alias("segment"), "age", *USE_MEASURES)
+    profiles = F.lit([_profile(centre) for centre in by_use]).cast("array<string>")
+    return points.withColumn("segment", nearest(list(scores), by_use)).select(
+        PATIENTS.key, "segment", F.element_at(profiles, F.col("segment")).alias("profile"), "age", *USE_MEASURES
+    )
+
+
+def _profile(centre: list[float]) -> str:
+    """A segment in words, such as 'high age, low total_bill'."""
+    scores = zip(("age", *USE_MEASURES), centre, strict=True)
+    traits = [f"{'high' if score > 0 else 'low'} {name}" for name, score in scores if abs(score) >= NOTABLE_DEVIATIONS]
+    return ", ".join(traits) or "average"
 
 
 def _visits_by_department(raw: Tables) -> DataFrame:

@@ -16,9 +16,10 @@ from wardline.schema import AMOUNTS, DEPARTMENTS, INSURANCE_TYPES, MONEY, Tables
 from wardline.storage import materialize
 
 # A group with fewer bills than this is judged by the next wider one.
-MIN_PEERS = 30
-# The interquartile range of a normal distribution, in standard deviations.
-NORMAL_IQR = 1.349
+MIN_PEERS = 100
+# The share of peers on each side that may be outliers, and where a normal distribution's tail of that share begins.
+TAIL = 0.025
+NORMAL_REACH = 1.96
 # Peers can be all alike, as the uninsured are in their cover; a small departure is still no alarm.
 MIN_SPREAD = 0.05
 REVIEW_SCORE = 4.0
@@ -29,8 +30,9 @@ def score_bills(raw: Tables) -> DataFrame:
 
     The score is the largest of three departures: of the charges from those of the department and
     stay length, of the insured share from that of the insurance type, and of the total from
-    charges less insurance. Peers are described by their quartiles, which the outliers themselves
-    hardly move. A bill that lacks an amount always ``needs_review``.
+    charges less insurance. Peers are described by the range of their middle 95%. Rare errors do not
+    move it, while a common exception, such as a refused claim, falls within it. A bill that lacks
+    an amount always ``needs_review``.
     """
     described = ["bill_id", "admission_id", "patient_id", "department", "length_of_stay_days", "insurance_type"]
     reported = with_insurance_type(star.admissions_billing(raw, "inner").where(F.isnotnull("bill_id")), raw)
@@ -55,7 +57,7 @@ def score_bills(raw: Tables) -> DataFrame:
         "missing_amount": F.when(F.isnull(charges + insured + total), REVIEW_SCORE),
     }
     worst = F.greatest(*(record(score=score, reason=reason) for reason, score in departures.items()))
-    typical = F.col("log_charges_peers.median")
+    typical = F.col("log_charges_peers")[1]
     return compared.withColumn("worst", worst).select(
         *described,
         *AMOUNTS.fieldNames(),
@@ -67,16 +69,14 @@ def score_bills(raw: Tables) -> DataFrame:
 
 
 def _peers(bills: DataFrame, value: str, traits: Sequence[str]) -> DataFrame:
-    """Per combination of traits, the median and spread of its narrowest group with enough bills.
+    """Per combination of traits, the low end, median and high end of its narrowest group with enough bills.
 
     Traits come from fixed lists and a logarithm, so there are a few hundred groups at most.
     """
-    quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], 1000)
-    spread = F.greatest((quartiles[2] - quartiles[0]) / NORMAL_IQR, F.lit(MIN_SPREAD))
     groups = bills.rollup(*traits).agg(
         (len(traits) - F.bit_count(F.grouping_id())).alias("depth"),
         F.count(value).alias("bills"),
-        F.struct(quartiles[1].alias("median"), spread.alias("spread")).alias("figures"),
+        F.percentile_approx(value, [TAIL, 0.5, 1 - TAIL], 1000).alias("figures"),
     )
 
     def figures_at(depth: int) -> Column:
@@ -88,7 +88,10 @@ def _peers(bills: DataFrame, value: str, traits: Sequence[str]) -> DataFrame:
 
 
 def _departure(value: str) -> Column:
-    return F.abs(F.col(value) - F.col(f"{value}_peers.median")) / F.col(f"{value}_peers.spread")
+    """The distance from the peers' median, in units of their spread on that side of it."""
+    low, median, high = (F.col(f"{value}_peers")[position] for position in range(3))
+    reach = F.when(F.col(value) < median, median - low).otherwise(high - median)
+    return F.abs(F.col(value) - median) / F.greatest(reach / NORMAL_REACH, F.lit(MIN_SPREAD))
 
 
 def _signed_log(amount: Column) -> Column:

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from wardline.operators.frames import cached, stack, sum_by
 from wardline.operators.joins import balanced_join
-from wardline.operators.sizes import is_small, shuffle_partitions
+from wardline.operators.sizes import estimated_bytes, is_small, shuffle_partitions
 from wardline.operators.skew import SALT, find_hot_keys
 from wardline.storage import materialize, materialize_with
 
+# Every iteration writes a file per task, so a small graph is not cut finer than this.
+EDGE_BYTES_PER_TASK = 1024 * 1024
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has an edge to another with a ``component``, which is one of its nodes.
@@ -63,7 +66,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     links = stack([edges, loops], pad=True)
     if is_small(nodes):
         on, send = ["source"], F.broadcast
-        links = links.repartition(shuffle_partitions(links), "target")
+        partitions = min(shuffle_partitions(links), 1 + estimated_bytes(edges) // EDGE_BYTES_PER_TASK)
+        links = links.repartition(partitions, "target")
     else:
         hubs = find_hot_keys(edges, ["source"])
         on, send = ["source", SALT], hubs.replicate

@@ -1,7 +1,8 @@
 """Equi-joins that stay balanced when one key holds a large part of the rows.
 
 A right side within the session's broadcast limit is left to Spark to broadcast. Beyond the
-limit both sides are shuffled, with the hot keys salted.
+limit both sides are shuffled, with the hot keys salted. When a small batch meets a far larger
+table, only the table's rows under the batch's keys take part in that shuffle.
 
 ``sample_from`` is where the left side's hot keys are looked for: the table that it was derived
 from. See ``wardline.operators.skew``.
@@ -14,11 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.sizes import is_small
+from wardline.operators.sizes import estimated_bytes, is_small
 from wardline.operators.skew import SALT, find_hot_keys
 
 Keys = str | Sequence[str]
 
+# The ratio of sizes from which it pays to cut the right side down to the left side's keys.
+FAR_LARGER = 10
+
 
 def key_list(keys: Keys) -> list[str]:
     """One column name or several, as a list."""
@@ -44,13 +48,14 @@ def balanced_join(
     keys = key_list(on)
     if unlike := [key for key in keys if left.schema[key].dataType != right.schema[key].dataType]:
         raise TypeError(f"The sides of the join differ in the type of {', '.join(unlike)}")
-    if not is_small(right) and (hot := find_hot_keys(left, keys, sample_from)):
-        left, right = hot.scatter(left), hot.replicate(right)
-        keys.append(SALT)
-    renamed = {key: f"_right_{key}" for key in keys}
-    pairs = [(F.col(ours), F.col(theirs)) for ours, theirs in renamed.items()]
-    equal = [ours.eqNullSafe(theirs) if nulls_equal else ours == theirs for ours, theirs in pairs]
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(SALT, *renamed.values())
+    if is_small(right):
+        return _join(left, right, keys, how, nulls_equal)
+    wanted = left.select(keys)
+    if how != "inner" and is_small(wanted) and estimated_bytes(right) > FAR_LARGER * estimated_bytes(wanted):
+        right = _join(right, wanted, keys, "semi", nulls_equal)
+    if hot := find_hot_keys(left, keys, sample_from):
+        return _join(hot.scatter(left), hot.replicate(right), [*keys, SALT], how, nulls_equal).drop(SALT)
+    return _join(left, right, keys, how, nulls_equal)
 
 
 def keep_referenced(
@@ -112,6 +117,13 @@ def lookup_dimension(
     return fan_out_join(fact, wanted, on, "left", sample_from=(fact if sample_from is None else sample_from, wanted))
 
 
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, nulls_equal: bool) -> DataFrame:
+    renamed = {key: f"_right_{key}" for key in keys}
+    pairs = [(F.col(ours), F.col(theirs)) for ours, theirs in renamed.items()]
+    equal = [ours.eqNullSafe(theirs) if nulls_equal else ours == theirs for ours, theirs in pairs]
+    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
 def _key_set(parent: DataFrame, on: Keys) -> DataFrame:
     """The parent's keys, with repeats collapsed ahead of a shuffle. A broadcast does not need that."""
     keys = parent.select(key_list(on))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.joins import Keys, balanced_join, drop_referenced, key_list
+from wardline.operators.sizes import measured
 from wardline.storage import materialize
 
 
@@ -36,14 +37,14 @@ def duplicate_keys(rows: DataFrame, keys: Keys) -> DataFrame:
     ``key_versions`` is 1 when the rows are exact copies, and more when they conflict. Only the
     repeats are compared whole.
     """
-    repeats = materialize(balanced_join(rows, repeated_keys(rows, keys), keys, nulls_equal=True))
+    repeats = materialize(_with_key_rows(rows, keys, "inner"))
     versions = repeats.distinct().groupBy(key_list(keys)).agg(F.count("*").alias("key_versions"))
-    return balanced_join(repeats, versions, keys, nulls_equal=True)
+    return balanced_join(repeats, measured(versions), keys, nulls_equal=True)
 
 
 def rejected_rows(rows: DataFrame, required: Sequence[str], keys: Keys) -> DataFrame:
     """The distinct rows that lack a required value or share their key with another row."""
-    marked = balanced_join(rows, repeated_keys(rows, keys), keys, "left", nulls_equal=True)
+    marked = _with_key_rows(rows, keys, "left")
     return marked.where(lacks_any(required) | F.isnotnull("key_rows")).drop("key_rows").distinct()
 
 
@@ -67,5 +68,9 @@ def expect_balance(rows: DataFrame, left: Column, right: Column, tolerance: Deci
     return _verdict(rows.where(~F.coalesce(F.abs(left - right) < F.lit(tolerance), F.lit(False))))
 
 
+def _with_key_rows(rows: DataFrame, keys: Keys, how: str) -> DataFrame:
+    return balanced_join(rows, measured(repeated_keys(rows, keys)), keys, how, nulls_equal=True)
+
+
 def _verdict(violations: DataFrame) -> DataFrame:
     return violations.agg(F.count("*").alias("violations"), (F.count("*") == 0).alias("passed"))

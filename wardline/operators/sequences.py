@@ -16,45 +16,38 @@ from wardline.operators.frames import stack, sum_by
 from wardline.operators.joins import balanced_join
 
 
-def with_next_event(
-    rows: DataFrame,
-    events: DataFrame,
-    key: str,
-    row_date: str,
-    event_date: str,
-    within_days: int,
-    *,
-    sample_from: DataFrame | None = None,
+def next_events(
+    rows: DataFrame, events: DataFrame, key: str, row_date: str, event_date: str, within_days: int
 ) -> DataFrame:
-    """A forward as-of join: relate each row to the events of its key strictly after its date.
+    """For each key and date among the rows, describe the key's events strictly after that date.
 
     ``next_event_date`` is the earliest of them, however late, and ``events_within`` counts those
-    at most ``within_days`` later. Rows and events are never paired.
+    at most ``within_days`` later. An equi-join with the result is a forward as-of join in which
+    rows and events are never paired.
     """
     marks = [
         rows.select(key, F.col(row_date).alias("_day"), F.lit(False).alias("_is_event")),
         events.select(key, F.col(event_date).alias("_day"), F.lit(True).alias("_is_event")),
     ]
     # Latest day first: Spark keeps a frame that grows, but recomputes one that shrinks for every row.
-    backwards = Window.partitionBy(key).orderBy(-F.unix_date("_day"))
+    backwards = Window.partitionBy(key).orderBy("_days_back")
     event_day = F.when(F.col("_events") > 0, F.col("_day"))
-    answers = (
+    return (
         stack(marks)
         .dropna()
         .groupBy(key, "_day")
         .agg(F.count_if("_is_event").alias("_events"), F.some(~F.col("_is_event")).alias("_asked"))
+        .withColumn("_days_back", -F.unix_date("_day"))
         .select(
             key,
             F.col("_day").alias(row_date),
             "_asked",
             F.min(event_day).over(backwards.rangeBetween(Window.unboundedPreceding, -1)).alias("next_event_date"),
-            F.sum("_events").over(backwards.rangeBetween(-within_days, -1)).alias("events_within"),
+            F.zeroifnull(F.sum("_events").over(backwards.rangeBetween(-within_days, -1))).alias("events_within"),
         )
         .where("_asked")
         .drop("_asked")
     )
-    answered = balanced_join(rows, answers, [key, row_date], "left", sample_from=sample_from)
-    return answered.fillna({"events_within": 0})
 
 
 def merge_intervals(rows: DataFrame, key: str, start: str, end: str) -> DataFrame:

@@ -1,12 +1,14 @@
-"""How large a DataFrame is, as far as the optimizer can tell from file sizes. No job runs."""
+"""How large a DataFrame is, which decides how it is joined."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from wardline.storage import materialize
+
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark plans with."""
+    """The size that Spark plans with. It comes from file sizes, so no job runs."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
@@ -16,6 +18,14 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Store rows that are probably far fewer than estimated, so that a join is planned by their true size.
+
+    Adaptive execution would find that out as well, but only after shuffling the join's other side.
+    """
+    return rows if is_small(rows) else materialize(rows)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that a shuffle of the rows starts with."""
     settings = rows.sparkSession.conf

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardline.operators.graph import connected_components
 from wardline.operators.joins import balanced_join
+from wardline.operators.sizes import measured
 from wardline.storage import materialize
 
 
@@ -28,8 +29,7 @@ def patient_links(patients: DataFrame) -> DataFrame:
         .agg(F.min("source").alias("target"), F.max("source").alias("highest"))
         .where(F.col("target") < F.col("highest"))
     )
-    # Few blocks are shared. Stored, they are known to be few, which spares the others a second shuffle.
-    return balanced_join(blocks, materialize(shared), ["name", "trait"]).select("source", "target")
+    return balanced_join(blocks, measured(shared), ["name", "trait"]).select("source", "target")
 
 
 def duplicate_clusters(patients: DataFrame) -> DataFrame:

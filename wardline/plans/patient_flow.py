@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wardline.functions.records import record
 from wardline.operators.graph import page_rank
-from wardline.operators.joins import keep_referenced
-from wardline.operators.sequences import fill_calendar, merge_intervals, with_next_event, with_previous
+from wardline.operators.joins import balanced_join, keep_referenced
+from wardline.operators.sequences import fill_calendar, merge_intervals, next_events, with_previous
 from wardline.operators.sizes import shuffle_partitions
 from wardline.operators.skew import find_hot_keys
 from wardline.plans import star
@@ -83,9 +83,7 @@ def discharge_follow_up(raw: Tables, within_days: int = RETURN_WINDOW_DAYS) -> D
 def care_episodes(raw: Tables) -> DataFrame:
     """Each patient's overlapping stays and same-day transfers, merged into continuous episodes."""
     merged = merge_intervals(raw[ADMISSIONS].where(_is_finished()), "patient_id", "admission_date", "discharge_date")
-    # Episodes are few per patient and already partitioned by patient, so a plain join is balanced.
-    known = merged.join(raw[PATIENTS].select(PATIENTS.key).distinct(), PATIENTS.key, "semi")
-    episodes = known.toDF("patient_id", "episode_start", "episode_end", "stay_count")
+    episodes = _of_known_patients(merged, raw).toDF("patient_id", "episode_start", "episode_end", "stay_count")
     return episodes.withColumn("episode_days", F.datediff("episode_end", "episode_start"))
 
 
@@ -103,15 +101,13 @@ def handovers(raw: Tables) -> DataFrame:
         return with_previous(rows, PATIENTS.key, order, F.col("doctor_id"), chunk)
 
     crowds = find_hot_keys(visits, [PATIENTS.key], raw[APPOINTMENTS])
-    # Without the crowds a plain join is balanced, and the window reuses its partitioning.
-    known_ids = raw[PATIENTS].select(PATIENTS.key).distinct()
-    moves = with_previous_doctor(visits.where(~crowds.match()).join(known_ids, PATIENTS.key, "semi"))
+    moves = with_previous_doctor(_of_known_patients(visits.where(~crowds.match()), raw))
     if crowds:
         crowded = visits.where(crowds.match())
         low, high = crowded.approxQuantile("appointment_id", [0.01, 0.99], 0.005) or (0.0, 0.0)
         id_range = F.width_bucket("appointment_id", F.lit(low), F.lit(high), shuffle_partitions(visits))
         # Copies of a visit are neighbours with one doctor, so dropping them loses no handover.
-        known = keep_referenced(crowded, known_ids, PATIENTS.key, sample_from=raw[APPOINTMENTS]).distinct()
+        known = keep_referenced(crowded, raw[PATIENTS], PATIENTS.key, sample_from=raw[APPOINTMENTS]).distinct()
         moves = moves.unionByName(with_previous_doctor(known, F.struct("appointment_date", id_range)))
     return (
         moves.where(F.col("previous") != F.col("doctor_id"))
@@ -130,8 +126,13 @@ def _is_finished() -> Column:
     return F.col("discharge_date") >= F.col("admission_date")
 
 
+def _of_known_patients(rows: DataFrame, raw: Tables) -> DataFrame:
+    """For rows that are few per patient, a plain join is balanced and shares its shuffle with a window."""
+    return rows.join(raw[PATIENTS].select(PATIENTS.key).distinct(), PATIENTS.key, "semi")
+
+
 def _after_discharge(raw: Tables, events: DataFrame, event_date: str, within_days: int) -> DataFrame:
     """The finished stays of known patients, each related to the patient's later events."""
     finished = raw[ADMISSIONS].where(_is_finished())
-    followed = with_next_event(finished, events, PATIENTS.key, "discharge_date", event_date, within_days)
-    return keep_referenced(followed, raw[PATIENTS], PATIENTS.key, sample_from=finished)
+    outlooks = next_events(finished, events, PATIENTS.key, "discharge_date", event_date, within_days)
+    return balanced_join(finished, _of_known_patients(outlooks, raw), [PATIENTS.key, "discharge_date"])

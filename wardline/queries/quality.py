@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from wardline.jobs.load import load_staging_from_raw
 from wardline.jobs.validate import check_name, validate
 from wardline.operators import quality
-from wardline.operators.frames import labelled, stack
+from wardline.operators.frames import labelled, no_rows, stack
 from wardline.plans import checks
 from wardline.schema import APPOINTMENTS, BILLING, FOREIGN_KEYS, NIGHTLY_FOREIGN_KEYS, PATIENTS, ForeignKey
 from wardline.session import run_together
-from wardline.sources.csv_files import read_rejects, write_rejects
+from wardline.sources.csv_files import read_csv, write_rejects
 from wardline.sources.parquet import Snapshot
 from wardline.sources.warehouse import Warehouse
-from wardline.storage import materialize, work_folder
+from wardline.storage import work_folder
 
 
 def validate_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,25 +44,23 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Write the patient reject file and return its rows."""
-    rejects = materialize(checks.rejects(Snapshot(spark, folder), PATIENTS))
-    write_rejects(rejects, work_folder(spark, "rejects"), check_name(PATIENTS))
-    return rejects
+    issues = checks.rejects(Snapshot(spark, folder), PATIENTS)
+    return write_rejects(issues, work_folder(spark, "rejects"), check_name(PATIENTS)).rows
 
 
 def reject_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Write the billing reject file, if there is anything to reject, and read it back."""
-    rejects_folder, name = work_folder(spark, "rejects"), check_name(BILLING)
-    write_rejects(checks.rejects(Snapshot(spark, folder), BILLING), rejects_folder, name)
-    return read_rejects(spark, rejects_folder, name, BILLING.schema)
+    issues = checks.rejects(Snapshot(spark, folder), BILLING)
+    rejects = write_rejects(issues, work_folder(spark, "rejects"), check_name(BILLING))
+    return read_csv(spark, rejects.path, BILLING.schema) if rejects.path else no_rows(spark, BILLING.schema)
 
 
 def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the orphans of all five foreign keys to reject files, and list what those hold."""
+    """Write the orphans of all five foreign keys to reject files, and list them."""
     raw, rejects_folder = Snapshot(spark, folder), work_folder(spark, "rejects")
 
     def filed(foreign_key: ForeignKey) -> DataFrame:
-        write_rejects(checks.orphans(raw, foreign_key), rejects_folder, check_name(foreign_key))
-        return read_rejects(spark, rejects_folder, check_name(foreign_key), foreign_key.child.schema)
+        return write_rejects(checks.orphans(raw, foreign_key), rejects_folder, check_name(foreign_key)).rows
 
     return checks.list_orphans(run_together(spark, filed, FOREIGN_KEYS))
 

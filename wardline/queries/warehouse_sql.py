@@ -91,10 +91,9 @@ REGISTER_VIEWS = WITH_VIEWS + union_all(
     f"SELECT 'vw_{view}' AS view_name, count(*) AS row_count FROM vw_{view}" for view in _VIEWS
 )
 
-INGESTION_LOG = "SELECT * EXCLUDE (ingested_at) FROM ingestion_metadata UNION ALL " + union_all(
-    f"SELECT {_LAST_LOAD_ID} + {place}, '{table}.csv', count(*), 'SUCCESS' FROM {table}"
-    for place, table in enumerate(KEYS, 1)
-)
+INGESTION_LOG = f"""
+SELECT * EXCLUDE (ingested_at) FROM ingestion_metadata
+UNION ALL SELECT id, file_name, row_count, status FROM ({RAW_INGEST})"""
 
 AUDIT_RUN = f"""
 SELECT * EXCLUDE (run_time) FROM run_audit UNION ALL SELECT {_NEXT_RUN_ID}, 'SUCCESS', 'Pipeline completed'"""

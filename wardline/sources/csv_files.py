@@ -15,9 +15,8 @@ from pyspark.sql.types import StructType
 
 from wardline.functions.csv_lines import field_text, is_readable, split_fields, why_unreadable
 from wardline.operators.cleaning import conform
-from wardline.operators.frames import cached, no_rows
 from wardline.schema import TEXT, columns
-from wardline.storage import exists
+from wardline.storage import materialize_with, require_replaceable
 
 # A file with multi-line values cannot be split, so this bounds what one task has to read back.
 ROWS_PER_FILE = 2_000_000
@@ -60,6 +59,15 @@ class ParsedCsv:
     unreadable: DataFrame
 
 
+@dataclass(frozen=True)
+class Rejects:
+    """The rows that failed a check, and the CSV file that holds them if there are any."""
+
+    rows: DataFrame
+    count: int
+    path: str | None
+
+
 def parse_lines(lines: DataFrame, names: Sequence[str]) -> ParsedCsv:
     """Split the column ``line`` into the named fields.
 
@@ -104,8 +112,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, d
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a folder of UTF-8 parts that the ``MULTILINE`` dialect reads back unchanged.
 
-    Null and empty text are both written as an empty field.
+    Null and empty text are both written as an empty field. Only an earlier export is overwritten.
     """
+    require_replaceable(rows.sparkSession, path)
     rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
         path,
         mode=mode,
@@ -119,28 +128,23 @@ def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def write_lines(lines: DataFrame, path: str, names: Sequence[str]) -> None:
     """Write the column ``line`` verbatim as a folder of ``CRLF_LINES`` parts, each under a header."""
+    require_replaceable(lines.sparkSession, path)
     header = ",".join(f'"{name}"' for name in names) + CRLF_LINES.line_end
     opens_part = F.monotonically_increasing_id().bitwiseAND(ROW_NUMBER_MASK) == 0
     text = lines.select(F.concat(F.when(opens_part, header).otherwise(""), "line"))
     text.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep=CRLF_LINES.line_end)
 
 
-def write_rejects(rows: DataFrame, folder: str, name: str) -> int:
-    """Write rows as ``folder/name`` unless there are none, and return their number.
+def write_rejects(rows: DataFrame, folder: str, name: str) -> Rejects:
+    """Write rows as ``folder/name`` unless there are none.
 
     The folder must belong to one run, so that an earlier run's file is never taken for this one's.
     """
-    with cached(rows):
-        count = rows.count()
-        if count:
-            write_csv(rows, f"{folder}/{name}", mode="errorifexists")
-    return count
-
-
-def read_rejects(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
-    """The rows of a reject file; none if the check wrote no file."""
-    path = f"{folder}/{name}"
-    return read_csv(spark, path, schema, MULTILINE) if exists(spark, path) else no_rows(spark, schema)
+    stored, count = materialize_with(rows, F.count("*"))
+    if not count:
+        return Rejects(stored, count, path=None)
+    write_csv(stored, f"{folder}/{name}", mode="errorifexists")
+    return Rejects(stored, count, f"{folder}/{name}")
 
 
 def _scan_records(spark: SparkSession, path: str, names: Sequence[str], dialect: Dialect) -> ParsedCsv:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from wardline.operators.frames import counted
 from wardline.schema import Table
-from wardline.storage import exists
+from wardline.storage import exists, require_replaceable
 
 # An overwrite replaces every partition and is marked complete, whatever the cluster's defaults are.
 WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -22,6 +22,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Replace the dataset at ``path`` as a whole, and return its number of rows."""
+    require_replaceable(rows.sparkSession, path)
     rows, observation = counted(rows)
     rows.write.options(**WRITE_OPTIONS).parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return observation.get["rows"]

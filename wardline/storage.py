@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from wardline.session import Item, run_together
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# What Spark puts into a dataset's folder: parts, markers, staging folders and partitions.
+DATASET_ENTRIES = "{part-*,_*,.spark-staging-*,*=*}"
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -76,6 +78,15 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but a dataset written by Spark, since an overwrite would destroy it."""
+    file_system, location = _locate(spark, path)
+    _, own_entries = _locate(spark, f"{path}/{DATASET_ENTRIES}")
+    if file_system.exists(location):
+        if len(file_system.listStatus(location)) > len(file_system.globStatus(own_entries) or []):
+            raise FileExistsError(f"{path} is not a dataset that Spark wrote, so it is not replaced")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = _locate(spark, path)

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType
 
-from wardline.operators.frames import cached, stack
+from wardline.operators.frames import stack
 from wardline.operators.joins import drop_referenced, keep_referenced
 from wardline.plans import star
 from wardline.schema import ADMISSIONS, ADMISSIONS_BILLING, BILLING, PATIENTS, STAYS, columns
 from wardline.session import run_together
 from wardline.sources.batches import BatchTable, MergeTable
+from wardline.storage import materialize
 from wardline.streaming.job import StreamJob
 
 
@@ -50,8 +51,7 @@ class AdmissionsFactStream(StreamJob):
         run_together(rows.sparkSession, store, arrivals)
         of_new_stays = star.join_bills(self._stays.read_batches([batch]), self._bills.read(before=batch + 1))
         of_earlier_stays = star.join_bills(self._stays.read(before=batch), self._bills.read_batches([batch]), "inner")
-        with cached(of_new_stays.unionByName(of_earlier_stays)) as additions:
-            self._fact.merge(batch, additions)
+        self._fact.merge(batch, materialize(of_new_stays.unionByName(of_earlier_stays)))
 
     def read(self) -> DataFrame:
         """The fact after the last complete batch."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
+from wardline.functions.records import look_up
 from wardline.operators.frames import cached, labelled, literal_rows, stack
 from wardline.operators.joins import flag_referenced
 from wardline.operators.quality import lacks_any
@@ -17,6 +18,17 @@ from wardline.sources.logs import FileLoad, utc_now
 from wardline.streaming.job import StreamJob
 
 
+def arriving_lines(spark: SparkSession, inbox: str) -> DataFrame:
+    """A stream of the ``file_name`` and ``line`` of the source files that appear anywhere below a folder.
+
+    The files must list their columns in the declared order; a header that does so is left out.
+    """
+    headers = {table.file_name: ",".join(table.columns) for table in SOURCE_TABLES}
+    files = spark.readStream.text(inbox, recursiveFileLookup=True, pathGlobFilter=f"{{{','.join(headers)}}}")
+    lines = files.select("_metadata.file_name", F.col("value").alias("line"))
+    return lines.where(F.replace("line", F.lit('"')) != look_up(F.col("file_name"), headers))
+
+
 class RawIngestStream(StreamJob):
     """Append a stream of ``file_name`` and ``line`` to the five raw tables, as text.
 

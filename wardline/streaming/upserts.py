@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wardline.jobs.corrections import EDIT_ORDER
 from wardline.operators.cleaning import dedup_by_key, latest_by_key
-from wardline.operators.frames import cached
 from wardline.operators.joins import drop_referenced
 from wardline.plans.star import in_staging_form
 from wardline.schema import APPOINTMENT_EDITS, APPOINTMENTS, BIGINT, PATIENTS, columns
@@ -42,22 +41,21 @@ class PatientStream(StreamJob):
 class AppointmentEditStream(StreamJob):
     """The current state of each corrected appointment, from edits that come late or twice.
 
-    The ids of all edits are kept, so that a resent edit is recognized however late it is.
+    Every edit is kept once, so that a resent edit is recognized however late it is.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(folder)
         schema = columns(APPOINTMENT_EDITS.schema, edit_count=BIGINT)
-        self._seen = BatchTable(spark, f"{folder}/seen", columns(edit_id=BIGINT))
+        self._edits = BatchTable(spark, f"{folder}/edits", APPOINTMENT_EDITS.schema)
         self._appointments = MergeTable(spark, f"{folder}/appointments", schema, APPOINTMENTS.key, self._combine)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         # Ids ascend with time, so this bound lets Parquet skip most of the earlier batches.
         lowest_id = rows.agg(F.min("edit_id")).first()[0]
-        seen = self._seen.read(before=batch).where(F.col("edit_id") >= F.lit(lowest_id))
-        with cached(drop_referenced(rows.distinct(), seen, "edit_id", sample_from=rows)) as new_edits:
-            self._seen.write(batch, new_edits)
-            self._appointments.merge(batch, new_edits.withColumn("edit_count", F.lit(1)))
+        seen = self._edits.read(before=batch).where(F.col("edit_id") >= F.lit(lowest_id))
+        self._edits.write(batch, drop_referenced(rows, seen, "edit_id").distinct())
+        self._appointments.merge(batch, self._edits.read_batches([batch]).withColumn("edit_count", F.lit(1)))
 
     def read(self) -> DataFrame:
         """The appointments after the last complete batch, with their latest edit and ``edit_count``."""
