@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import physical_plan
 from wardline.operators.skew import SALT
+from wardline.plans.synthetic import Generator
+from wardline.plans.views import APPOINTMENT_DETAILS
 from wardline.queries import activity, billing, quality, reporting, staging
 from wardline.queries.catalog import all_queries
 
@@ -49,3 +54,19 @@ def test_top_patients_are_cut_down_before_they_are_shuffled_by_department(spark,
 def test_deduplication_reduces_a_key_before_the_shuffle(spark, sample_folder):
     plan = physical_plan(staging.staging_patients(spark, sample_folder))
     assert "partial_min" in plan and "Window" not in plan
+
+
+def test_a_busy_doctor_is_split_in_the_stored_appointments_view(spark, warehouse, shuffled, configure):
+    configure("spark.sql.shuffle.partitions", 32)
+    configure("spark.sql.files.maxPartitionBytes", "32k")
+    configure("spark.sql.files.maxRecordsPerFile", 1000)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    generator = Generator(spark, 20, date(2025, 12, 31))
+    doctor = F.when(F.col("appointment_id") % 3 == 0, 1).otherwise(F.col("doctor_id"))
+    warehouse.replace("analytics.fact_appointments", generator.appointments().withColumn("doctor_id", doctor))
+    warehouse.replace("analytics.dim_doctors", generator.doctors())
+    APPOINTMENT_DETAILS.create(warehouse)
+    placed = APPOINTMENT_DETAILS.read(warehouse).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in placed).values()) < len(placed) / 10

@@ -11,8 +11,7 @@ from wardline.functions.categories import canonical
 from wardline.functions.records import record
 from wardline.operators.joins import balanced_join
 from wardline.plans import star
-from wardline.plans.billing import with_insurance_type
-from wardline.schema import AMOUNTS, DEPARTMENTS, INSURANCE_TYPES, MONEY, Tables
+from wardline.schema import ADMISSIONS, AMOUNTS, BILLING, DEPARTMENTS, INSURANCE_TYPES, MONEY, Tables
 from wardline.storage import materialize
 
 # A group with fewer bills than this is judged by the next wider one.
@@ -35,7 +34,8 @@ def score_bills(raw: Tables) -> DataFrame:
     an amount always ``needs_review``.
     """
     described = ["bill_id", "admission_id", "patient_id", "department", "length_of_stay_days", "insurance_type"]
-    reported = with_insurance_type(star.admissions_billing(raw, "inner").where(F.isnotnull("bill_id")), raw)
+    numbered = star.staged(raw, BILLING).where(F.isnotnull(BILLING.key))
+    reported = star.join_bills(star.insured_stays(raw), numbered, "inner", (raw[ADMISSIONS], raw[BILLING]))
     charges, insured, total = (F.col(name).cast("double") for name in AMOUNTS.fieldNames())
     bills = materialize(reported.select(*described, *AMOUNTS.fieldNames())).withColumns(
         {

@@ -15,7 +15,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, LongType, StructField
 
 from wardline.operators.sizes import estimated_bytes, is_small, shuffle_partitions
 
@@ -81,16 +81,21 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], sample_from: DataFrame |
     as ``sample_from``, so that sampling does not run earlier joins a second time.
     """
     source = rows if sample_from is None else sample_from
-    shared = [column.name for column in rows.schema if isinstance(column.dataType, AtomicType)]
-    shared = [name for name in shared if name in source.columns]
     sampled_keys = tuple(key for key in keys if key in source.columns)
-    spread_by = next((name for name in shared if name not in keys), sampled_keys[0])
+    others = [column for column in rows.schema if column.name in source.columns and column.name not in keys]
+    spread_by = _most_telling(others) or sampled_keys[0]
     found = _found.setdefault(source, {})
     if (sampled_keys, spread_by) not in found:
         found[sampled_keys, spread_by] = _sample(source, sampled_keys, spread_by)
     return found[sampled_keys, spread_by]
 
 
+def _most_telling(columns: Sequence[StructField]) -> str | None:
+    """The column most likely to tell rows apart: the first id, or else the first plain value."""
+    suitable = (column for kind in (LongType, AtomicType) for column in columns if isinstance(column.dataType, kind))
+    return next((column.name for column in suitable), None)
+
+
 def _sample(rows: DataFrame, keys: tuple[str, ...], spread_by: str) -> HotKeys:
     if is_small(rows):
         return HotKeys(keys, spread_by)

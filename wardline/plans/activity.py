@@ -11,7 +11,7 @@ from wardline.functions.money import money_sum
 from wardline.operators.frames import stack
 from wardline.operators.joins import balanced_join
 from wardline.operators.statistics import frequencies
-from wardline.plans import star
+from wardline.plans import condensed, star
 from wardline.schema import (
     ADMISSIONS,
     APPOINTMENTS,
@@ -99,18 +99,16 @@ def department_scorecard(raw: Tables) -> DataFrame:
         .agg(F.count("*").alias("appointments"))
         .join(star.doctor_departments(raw), "doctor_id")
     )
-    bills = star.staged(raw, BILLING).where(F.isnotnull("bill_id"))
-    billed = bills.groupBy("admission_id").agg(F.sum("total_bill").alias("billed"))
-    stays = balanced_join(star.staged(raw, ADMISSIONS), billed, "admission_id", "left", sample_from=raw[ADMISSIONS])
+    stays = condensed.with_reported_bills(star.staged(raw, ADMISSIONS), raw, "left")
     return (
-        stack([appointments, stays.withColumn("report_month", month_bucket("admission_date"))], pad=True)
+        stack([appointments, stays.withColumnRenamed("billing_month", "report_month")], pad=True)
         .dropna(subset=["department", "report_month"])
         .groupBy("department", "report_month")
         .agg(
             F.zeroifnull(F.sum("appointments")).alias("appointment_count"),
             F.count("admission_date").alias("admission_count"),
             F.avg("length_of_stay_days").alias("avg_length_of_stay"),
-            money_sum("billed").alias("total_bill"),
+            money_sum("total_bill").alias("total_bill"),
         )
     )
 

@@ -43,19 +43,13 @@ def top_patients(reported: DataFrame, size: int = 10) -> DataFrame:
     return ranked.select("department", "bill_rank", "patient_id", "bill_count", "total_bill")
 
 
-def with_insurance_type(stays: DataFrame, raw: Tables) -> DataFrame:
-    """Add the insurance type of the patient to rows derived from the admissions."""
-    insurance = star.unique_patients(raw).select(PATIENTS.key, "insurance_type")
-    return balanced_join(stays, insurance, PATIENTS.key, sample_from=raw[ADMISSIONS])
-
-
 def cube(raw: Tables) -> DataFrame:
     """Reported bills by department, month and insurance type, with every subtotal.
 
     ``rollup_level`` adds 4, 2 and 1 for the dimensions that are summed over, which tells a
     subtotal from a group whose value is null. Only the finest cells are expanded eightfold.
     """
-    bills = with_insurance_type(condensed.reported_bills(raw), raw)
+    bills = condensed.with_reported_bills(star.insured_stays(raw), raw)
     cells = bills.groupBy(*CUBE_DIMENSIONS).agg(weighted_count(bills).alias("bill_count"), *amount_sums())
     return (
         cells.cube(*CUBE_DIMENSIONS)

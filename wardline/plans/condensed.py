@@ -35,7 +35,12 @@ def admission_details(raw: Tables) -> DataFrame:
 
 def reported_bills(raw: Tables) -> DataFrame:
     """The billing view with each staged admission that has bills once, and their amounts added up."""
+    return with_reported_bills(star.staged(raw, ADMISSIONS), raw)
+
+
+def with_reported_bills(stays: DataFrame, raw: Tables, how: str = "inner") -> DataFrame:
+    """Add to staged admissions their ``billing_month``, and the number and the sums of their reported bills."""
     bills = star.staged(raw, BILLING).where(F.isnotnull(BILLING.key))
     totals = bills.groupBy(ADMISSIONS.key).agg(F.count("*").alias(WEIGHT), *amount_sums())
-    stays = balanced_join(star.staged(raw, ADMISSIONS), totals, ADMISSIONS.key, sample_from=raw[ADMISSIONS])
-    return stays.withColumn("billing_month", month_bucket("admission_date"))
+    joined = balanced_join(stays, totals, ADMISSIONS.key, how, sample_from=raw[ADMISSIONS])
+    return joined.withColumn("billing_month", month_bucket("admission_date"))

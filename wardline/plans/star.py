@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.dates import length_of_stay
 from wardline.operators.cleaning import dedup_by_key, fill_missing
-from wardline.operators.joins import fan_out_join, keep_referenced, lookup_dimension
+from wardline.operators.joins import balanced_join, fan_out_join, keep_referenced, lookup_dimension
 from wardline.schema import ADMISSIONS, APPOINTMENTS, BILLING, DOCTORS, PATIENT_ACTIVITY, PATIENTS, Table, Tables
 
 UNKNOWN_AGE = 0
@@ -40,6 +40,12 @@ def staged(raw: Tables, table: Table) -> DataFrame:
     return raw[table]
 
 
+def insured_stays(raw: Tables) -> DataFrame:
+    """The staged admissions with their patient's insurance type. One join both keeps and extends them."""
+    insurance = unique_patients(raw).select(PATIENTS.key, "insurance_type")
+    return in_staging_form(ADMISSIONS, balanced_join(raw[ADMISSIONS], insurance, PATIENTS.key))
+
+
 def join_bills(
     stays: DataFrame, bills: DataFrame, how: str = "left", sample_from: tuple[DataFrame, DataFrame] | None = None
 ) -> DataFrame:

@@ -70,6 +70,7 @@ APPOINTMENT_DETAILS = View(
     """SELECT appointment_id, appointment_date, {month} AS appointment_month,
        status, visit_type, patient_id, doctor_id, department, specialization
        FROM {source}""",
+    # A stored view cannot sample for hot keys. Its join is of two bare tables, which adaptive execution can split.
     stored_source="{analytics}.fact_appointments LEFT JOIN {analytics}.dim_doctors USING (doctor_id)",
     derived_source=star.appointments_with_doctors,
     dated_by="appointment_date",
