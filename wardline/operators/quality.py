@@ -10,8 +10,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.joins import Keys, balanced_join, drop_referenced, key_list
-from wardline.operators.sizes import measured
+from wardline.operators.joins import Keys, balanced_join, drop_referenced, keep_referenced, key_list
+from wardline.operators.sizes import is_small, measured
 from wardline.storage import materialize
 
 
@@ -49,8 +49,16 @@ def rejected_rows(rows: DataFrame, required: Sequence[str], keys: Keys) -> DataF
 
 
 def orphan_rows(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
-    """The child rows, repeats included, that name a key the parent lacks. A null names nothing."""
-    return drop_referenced(child.where(F.isnotnull(on)), parent, on)
+    """The child rows, repeats included, that name a key the parent lacks. A null names nothing.
+
+    With a large parent the keys are compared first. While the unknown ones are few, no whole row
+    is shuffled.
+    """
+    naming, known = child.where(F.isnotnull(on)), parent.select(on)
+    if is_small(known):
+        return drop_referenced(naming, known, on)
+    unknown = naming.select(on).distinct().join(known.distinct(), on, "anti")
+    return keep_referenced(naming, measured(unknown), on)
 
 
 def expect_unique(rows: DataFrame, keys: Keys) -> DataFrame:
