@@ -9,8 +9,10 @@ from tests.snapshots import write_small_files
 from wardline.cli import main
 from wardline.jobs.refresh import STAGES
 from wardline.queries.catalog import all_queries
+from wardline.schema import DOCTORS
 from wardline.sources.csv_files import read_csv
 from wardline.sources.parquet import read_parquet
+from wardline.streaming.ingestion import RawIngestStream
 
 
 def test_generated_files_become_a_warehouse_that_passes_its_checks(spark, tmp_path, capsys):
@@ -39,6 +41,16 @@ def test_a_scheduler_can_run_the_stages_one_by_one_and_see_a_check_fail(spark, t
     assert "bills_balance: FAILED, violations: 1" in capsys.readouterr().out
 
 
+def test_delivered_files_are_ingested_once_as_they_appear(spark, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "raw")
+    inbox.mkdir()
+    for deliveries, night in enumerate(["monday", "tuesday"], 1):
+        write_small_files(inbox / night)
+        assert main(["watch", str(inbox), output]) == 0
+        doctors = RawIngestStream(spark, output).tables[DOCTORS].read()
+        assert values(doctors, "name") == ["Doc1"] * deliveries + ["Doc2"] * deliveries
+
+
 def test_every_query_is_listed_with_a_description(capsys):
     assert main(["queries"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wardline.functions.categories import age_group, bands_sql, canonical
-from wardline.functions.csv_lines import BROKEN_QUOTING, SURPLUS_FIELDS, split_fields, why_unreadable
+from wardline.functions.csv_lines import BROKEN_QUOTING, SURPLUS_FIELDS, field_text, split_fields, why_unreadable
 from wardline.functions.dates import length_of_stay, month_bucket
 from wardline.functions.draws import Draws, picks_exactly
 from wardline.functions.money import dollar_label
@@ -61,8 +61,9 @@ def test_broken_lines_are_told_from_sound_ones(spark):
 
 
 def test_fields_are_unquoted_and_otherwise_unchanged(spark):
-    expected = {" a ,,\\": [" a ", "", "\\"], '"a,b","say ""hi""",""': ["a,b", 'say "hi"', ""], '"\\",': ["\\", ""]}
-    assert_maps(spark, "string", split_fields(F.col("x")), expected)
+    expected = {" a ,,\\": [" a ", None, "\\"], '"a,b","say ""hi""",""': ["a,b", 'say "hi"', None]}
+    expected |= {'"\\",': ["\\", None], '""""': ['"']}
+    assert_maps(spark, "string", F.transform(split_fields(F.col("x")), field_text), expected)
 
 
 def test_age_groups_include_their_limits(spark):

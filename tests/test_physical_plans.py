@@ -13,7 +13,7 @@ from tests.comparison import physical_plan
 from wardline.operators.skew import SALT
 from wardline.plans.synthetic import Generator
 from wardline.plans.views import APPOINTMENT_DETAILS
-from wardline.queries import activity, billing, quality, reporting, staging
+from wardline.queries import activity, billing, files, quality, reporting, staging
 from wardline.queries.catalog import all_queries
 
 MODULES = {module.__name__ for module in (activity, billing, quality, reporting, staging)}
@@ -47,6 +47,11 @@ def test_department_billing_reads_each_fact_once_and_only_the_columns_it_needs(s
     assert all("struct<patient_id:bigint>" in scan for scan in scans_of(plan, "patients"))
 
 
+@pytest.mark.parametrize("query", [files.csv_infer_schema, files.landing_defects])
+def test_a_delivery_is_examined_in_one_pass(spark, sample_folder, query):
+    assert len(scans_of(physical_plan(query(spark, sample_folder)), "landing_lines")) == 1
+
+
 def test_top_patients_are_cut_down_before_they_are_shuffled_by_department(spark, sample_folder):
     assert re.search(r"row_number\(\), 10, Partial", physical_plan(billing.top_billed_patients(spark, sample_folder)))
 

@@ -21,6 +21,7 @@ from wardline.sources.csv_files import LINES, MULTILINE, write_csv
 from wardline.sources.jdbc import Database, options_from_environment
 from wardline.sources.landing import Landing
 from wardline.sources.warehouse import Warehouse
+from wardline.streaming.ingestion import RawIngestStream, arriving_lines
 
 SHOWN_ROWS = 50
 SHOWN_WIDTH = 80
@@ -50,6 +51,13 @@ def _refresh(arguments: Namespace) -> None:
         _show(nightly.refresh(landing, warehouse, from_stage=arguments.from_stage, **patience).orderBy("table_name"))
 
 
+def _watch(arguments: Namespace) -> None:
+    """Append the source files that appear below an inbox to raw tables, resuming where the last call stopped."""
+    spark = _session(arguments)
+    lines = arriving_lines(spark, arguments.inbox)
+    RawIngestStream(spark, arguments.output).start(lines, every=arguments.every).awaitTermination()
+
+
 def _check(arguments: Namespace) -> int:
     """Run the acceptance checks on the staging tables; the exit status is 1 if any fails."""
     verdicts = acceptance_checks(_warehouse(arguments).layer("staging")).collect()
@@ -157,6 +165,11 @@ def _parser() -> ArgumentParser:
     refreshing.add_argument("--retries", type=int, default=nightly.RETRIES, help="further attempts at a failed stage")
     refreshing.add_argument("--retry-delay", type=float, default=nightly.RETRY_DELAY_SECONDS, metavar="SECONDS")
 
+    watching = command("watch", _watch, spark)
+    watching.add_argument("inbox", help="the folder below which deliveries appear")
+    watching.add_argument("output", help="the folder for the tables, their log and the checkpoint")
+    watching.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+
     command("check", _check, spark, warehouse)
     command("dashboard", _dashboard, spark, warehouse).add_argument("--output", help="a new folder for CSV files")
     command("database-setup", _database_setup)

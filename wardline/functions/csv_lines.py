@@ -16,6 +16,11 @@ BROKEN_QUOTING = "broken_quoting"
 SURPLUS_FIELDS = "surplus_fields"
 
 
+def has_sound_quoting(line: Column) -> Column:
+    """True if every field is either properly quoted or free of quotes and line breaks."""
+    return line.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z")
+
+
 def has_at_most(line: Column, width: int) -> Column:
     """True if the line's quoting is sound and it has no more than ``width`` fields."""
     return line.rlike(rf"\A{FIELD}(?:,{FIELD}){{0,{width - 1}}}+\z")
@@ -28,21 +33,16 @@ def is_readable(line: Column, width: int) -> Column:
 
 def why_unreadable(line: Column, width: int) -> Column:
     """Why a line has to be quarantined; null for a readable or an empty line."""
-    sound_quoting = line.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z")
-    return F.when(~has_at_most(line, width), F.when(sound_quoting, SURPLUS_FIELDS).otherwise(BROKEN_QUOTING))
+    return F.when(~has_at_most(line, width), F.when(has_sound_quoting(line), SURPLUS_FIELDS).otherwise(BROKEN_QUOTING))
 
 
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line with sound quoting. Most lines need only a plain split."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    return F.when(line.contains('"'), F.transform(quoted_fields, _unquoted)).otherwise(F.split(line, ","))
-
-
-def field_text(fields: str, position: int) -> Column:
-    """The text at a 0-based position of a column of split fields; null if it is missing or empty."""
-    return F.expr(f"nullif(get(`{fields}`, {position:d}), '')")
+    """The fields of a line with sound quoting, still in their quotes. Most lines need only a plain split."""
+    with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def _unquoted(field: Column) -> Column:
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+def field_text(field: Column) -> Column:
+    """The text that a field holds, without its quoting; null if it is empty."""
+    unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, StringType
 
-from wardline.functions.parsing import INTEGER, NUMBER, is_bad_value
+from wardline.functions.parsing import INTEGER, NUMBER, parse
 from wardline.functions.records import record
 from wardline.operators.frames import literal_rows, stack
 from wardline.schema import INT, TEXT, columns
@@ -46,22 +46,27 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     return every_column.join(profiles, "number", "left").drop("number").fillna(0)
 
 
-def infer_types(text_rows: DataFrame) -> DataFrame:
-    """Per text column, the first of integer, number, date and string that fits all of its values."""
+def infer_types(cells: DataFrame, column: str, value: str) -> DataFrame:
+    """Per ``column``, the first of integer, number, date and string that fits all of its text values."""
+    text = F.col(value)
+    kind = (
+        F.when(text.rlike(INTEGER), "integer")
+        .when(text.rlike(NUMBER), "number")
+        .when(parse(text, DateType()).isNotNull(), "date")
+        .otherwise("string")
+    )
 
-    def figures(name: str) -> Column:
-        text = F.col(name)
-        inferred = (
-            F.when(F.count(text) == 0, "string")
-            .when(F.every(text.rlike(INTEGER)), "integer")
-            .when(F.every(text.rlike(NUMBER)), "number")
-            .when(~F.some(is_bad_value(text, DateType())), "date")
-            .otherwise("string")
-        )
-        return record(column_name=name, value_count=F.count(text), inferred_type=inferred)
+    def all_are(*kinds: str) -> Column:
+        return F.every(F.col("kind").isin(*kinds))
 
-    per_column = F.array([figures(name) for name in text_rows.columns])
-    return text_rows.agg(per_column.alias("figures")).select(F.inline("figures"))
+    inferred = (
+        F.when(all_are("integer"), "integer")
+        .when(all_are("integer", "number"), "number")
+        .when(all_are("date"), "date")
+        .otherwise("string")
+    )
+    kinds = cells.where(text.isNotNull()).select(column, kind.alias("kind"))
+    return kinds.groupBy(column).agg(F.count("*").alias("value_count"), inferred.alias("inferred_type"))
 
 
 def type_word(data_type: DataType) -> str:

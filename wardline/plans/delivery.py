@@ -4,29 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
-from wardline.functions.csv_lines import field_text, split_fields, why_unreadable
+from wardline.functions.csv_lines import BROKEN_QUOTING, SURPLUS_FIELDS, field_text, has_sound_quoting, split_fields
 from wardline.functions.parsing import is_bad_value
-from wardline.functions.records import look_up, record
+from wardline.functions.records import look_up
 from wardline.operators.cleaning import conform
-from wardline.operators.frames import labelled, stack
+from wardline.operators.frames import literal_rows
 from wardline.operators.profiling import infer_types, type_word
-from wardline.schema import SOURCE_TABLES, TEXT, Table
+from wardline.schema import INT, SOURCE_TABLES, TEXT, Table, columns
 from wardline.sources.csv_files import ParsedCsv, parse_lines
 
 MISSING_FIELDS = "missing_fields"
 BAD_VALUE = "bad_value"
 
-
-def lines_of(lines: DataFrame, table: Table) -> DataFrame:
-    """The lines of a table's file."""
-    return lines.where(F.col("file_name") == table.file_name)
+# The columns of all files in one list, so that one pass over the lines can examine them all.
+ALL_COLUMNS = [(table.file_name, field) for table in SOURCE_TABLES for field in table.schema]
+DECLARATIONS = columns(number=INT, file_name=TEXT, column_name=TEXT, declared_type=TEXT)
 
 
 def parse_file(lines: DataFrame, table: Table) -> ParsedCsv:
     """A table's rows as text, and the lines of its file that cannot be read."""
-    return parse_lines(lines_of(lines, table), table.columns)
+    return parse_lines(lines.where(F.col("file_name") == table.file_name), table.columns)
 
 
 def typed_rows(lines: DataFrame, table: Table, count_bad_as: str | None = None) -> DataFrame:
@@ -36,41 +34,52 @@ def typed_rows(lines: DataFrame, table: Table, count_bad_as: str | None = None)
 
 def compare_types(lines: DataFrame) -> DataFrame:
     """Per file and column, the type that its values suggest beside the declared one."""
-
-    def of(table: Table) -> DataFrame:
-        declared = {field.name: type_word(field.dataType) for field in table.schema}
-        inferred = labelled(infer_types(parse_file(lines, table).rows), file_name=table.file_name)
-        return inferred.withColumn("declared_type", look_up(F.col("column_name"), declared))
-
-    return stack(map(of, SOURCE_TABLES)).withColumn("differs", F.col("inferred_type") != F.col("declared_type"))
+    gives_row = F.isnull("line_defect") | (F.col("line_defect") == MISSING_FIELDS)
+    inferred = infer_types(_cells(lines, gives_row), "number", "text")
+    declared = [(n, file, field.name, type_word(field.dataType)) for n, (file, field) in enumerate(ALL_COLUMNS)]
+    return (
+        literal_rows(lines.sparkSession, declared, DECLARATIONS)
+        .join(inferred, "number", "left")
+        .fillna({"value_count": 0, "inferred_type": type_word(TEXT)})
+        .select("file_name", "column_name", "value_count", "inferred_type", "declared_type")
+        .withColumn("differs", F.col("inferred_type") != F.col("declared_type"))
+    )
 
 
 def defects(lines: DataFrame) -> DataFrame:
     """What the sender has to fix: one row per defective line, or per bad value of a sound line."""
-    return stack(_defects_of(lines, table) for table in SOURCE_TABLES)
-
-
-def _defects_of(lines: DataFrame, table: Table) -> DataFrame:
-    def bad_value(field: StructField) -> Column:
-        text = F.col(field.name)
-        finding = record(defect=BAD_VALUE, column_name=field.name, raw_value=text)
-        return F.when(is_bad_value(text, field.dataType), finding)
-
-    line, width = F.col("line"), len(table.columns)
-    typed = {position: field for position, field in enumerate(table.schema) if field.dataType != TEXT}
-    examined = (
-        lines_of(lines, table)
-        .where(line != "")
-        .withColumn("line_defect", why_unreadable(line, width))
-        .withColumn("fields", F.when(F.isnull("line_defect"), split_fields(line)))
-        .select(
-            "line_id",
-            "file_name",
-            F.coalesce("line_defect", F.when(F.size("fields") < width, MISSING_FIELDS)).alias("line_defect"),
-            *(field_text("fields", position).alias(field.name) for position, field in typed.items()),
-        )
+    number, text, is_defect = F.col("number"), F.col("text"), F.isnotnull("line_defect")
+    for data_type in dict.fromkeys(field.dataType for _, field in ALL_COLUMNS if field.dataType != TEXT):
+        of_type = [n for n, (_, field) in enumerate(ALL_COLUMNS) if field.dataType == data_type]
+        is_defect |= number.isin(of_type) & is_bad_value(text, data_type)
+    found = _cells(lines, F.isnull("line_defect")).where(is_defect)
+    return found.select(
+        "line_id",
+        "file_name",
+        F.coalesce("line_defect", F.lit(BAD_VALUE)).alias("defect"),
+        F.get(F.lit([field.name for _, field in ALL_COLUMNS]), number).alias("column_name"),
+        text.alias("raw_value"),
+    )
+
+
+def _cells(lines: DataFrame, is_split: Column) -> DataFrame:
+    """The non-empty lines of the known files, each with its ``line_defect`` if it has one.
+
+    A line for which ``is_split`` holds gives one row per field, with the field's ``text`` and the
+    ``number`` of its column in ``ALL_COLUMNS``.
+    """
+    files, line = [file for file, _ in ALL_COLUMNS], F.col("line")
+    width = look_up(F.col("file_name"), {file: files.count(file) for file in files})
+    first_column = look_up(F.col("file_name"), {file: files.index(file) for file in files})
+    line_defect = (
+        F.when(F.isnull("fields"), BROKEN_QUOTING)
+        .when(F.size("fields") > width, SURPLUS_FIELDS)
+        .when(F.size("fields") < width, MISSING_FIELDS)
+    )
+    return (
+        lines.where(F.col("file_name").isin(*dict.fromkeys(files)) & (line != ""))
+        .withColumn("fields", F.when(has_sound_quoting(line), split_fields(line)))
+        .withColumns({"line_defect": line_defect, "first_column": first_column})
+        .select("*", F.posexplode_outer(F.when(is_split, F.col("fields"))).alias("position", "field"))
+        .withColumns({"number": F.col("first_column") + F.col("position"), "text": field_text(F.col("field"))})
     )
-    of_values = F.array([bad_value(field) for field in typed.values()])
-    of_line = F.array(record(defect=F.col("line_defect"), column_name=None, raw_value=None))
-    findings = F.when(F.isnull("line_defect"), of_values).otherwise(of_line)
-    return examined.select("line_id", "file_name", F.inline(findings)).where(F.isnotnull("defect"))

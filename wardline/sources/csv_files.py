@@ -76,7 +76,7 @@ def parse_lines(lines: DataFrame, names: Sequence[str]) -> ParsedCsv:
     """
     line, width = F.col("line"), len(names)
     fields = lines.where(is_readable(line, width)).select(split_fields(line).alias("fields"))
-    rows = fields.select([field_text("fields", position).alias(name) for position, name in enumerate(names)])
+    rows = fields.select([field_text(F.get("fields", position)).alias(name) for position, name in enumerate(names)])
     return ParsedCsv(rows, _unreadable(lines, width))
 
 

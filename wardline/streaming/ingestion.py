@@ -18,13 +18,14 @@ from wardline.sources.logs import FileLoad, utc_now
 from wardline.streaming.job import StreamJob
 
 
-def arriving_lines(spark: SparkSession, inbox: str) -> DataFrame:
+def arriving_lines(spark: SparkSession, inbox: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of the ``file_name`` and ``line`` of the source files that appear anywhere below a folder.
 
     The files must list their columns in the declared order; a header that does so is left out.
     """
     headers = {table.file_name: ",".join(table.columns) for table in SOURCE_TABLES}
-    files = spark.readStream.text(inbox, recursiveFileLookup=True, pathGlobFilter=f"{{{','.join(headers)}}}")
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    files = reader.text(inbox, recursiveFileLookup=True, pathGlobFilter="{" + ",".join(headers) + "}")
     lines = files.select("_metadata.file_name", F.col("value").alias("line"))
     return lines.where(F.replace("line", F.lit('"')) != look_up(F.col("file_name"), headers))
 
