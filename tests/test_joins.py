@@ -16,6 +16,7 @@ from wardline.operators.joins import (
     keep_referenced,
     lookup_dimension,
 )
+from wardline.operators.quality import duplicate_keys
 from wardline.operators.skew import SALTS_PER_PARTITION, find_hot_keys
 from wardline.storage import materialize
 
@@ -141,3 +142,10 @@ def test_a_rerun_task_that_sees_its_rows_in_another_order_salts_them_alike(spark
     hot = find_hot_keys(rows, ["k"])
     assert hot.has_copies == copies
     assert_same_rows(hot.scatter(rows), hot.scatter(rows.sortWithinPartitions(F.desc("a"))))
+
+
+def test_a_mass_of_copies_is_listed_whole_by_many_tasks(spark, many_partitions):
+    rows = spark.range(400_005, numPartitions=32).select(F.greatest(F.col("id") - 400_000, F.lit(0)).alias("k"))
+    listed = duplicate_keys(rows, "k")
+    assert_same_rows(listed.groupBy(listed.columns).count(), [(0, 400_001, 1, 400_001)])
+    assert largest_share(listed) < 0.125

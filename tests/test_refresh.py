@@ -153,6 +153,13 @@ def test_a_session_with_an_empty_catalog_finds_the_stored_tables(spark, small, t
     assert log_run(second) == 2
 
 
+def test_a_table_is_not_stored_over_somebodys_files(spark, small, tmp_path):
+    (tmp_path / "raw").mkdir()
+    write_small_files(tmp_path / "raw" / "doctors")
+    with pytest.raises(FileExistsError):
+        Warehouse(spark, str(tmp_path), "occupied_").create().replace("raw.doctors", small[DOCTORS])
+
+
 def test_two_warehouses_cannot_share_a_prefix(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="another warehouse"):
         Warehouse(spark, str(tmp_path), warehouse.prefix).create()

@@ -22,6 +22,7 @@ def generate(generator: Generator, folder: str) -> Landing:
 
 def describe_generated(generator: Generator, tables: Tables) -> DataFrame:
     """Per generated table, its size and the defects it holds."""
+    is_in_range = generator.range_checks()
 
     def describe(table: Table) -> DataFrame:
         rows, is_orphan = tables[table], F.lit(False)
@@ -33,7 +34,7 @@ def describe_generated(generator: Generator, tables: Tables) -> DataFrame:
             F.count("*").alias("rows"),
             F.some(F.isnull("age") if table is PATIENTS else F.lit(False)).alias("blank_age"),
             F.count_if(is_orphan).alias("orphans"),
-            F.count_if(~generator.is_in_range(table)).alias("out_of_range"),
+            F.count_if(~is_in_range[table]).alias("out_of_range"),
         )
         return per_id.agg(
             F.zeroifnull(F.sum("rows")).alias("row_count"),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wardline.functions.categories import OLDEST_PLAUSIBLE_AGE, age_group, canonical, plausible_age
 from wardline.models.clustering import fit_centres, nearest, standardized
 from wardline.models.effects import fit_effects
-from wardline.operators.frames import stack
 from wardline.operators.joins import balanced_join
 from wardline.plans import star
 from wardline.plans.activity import patient_summary
@@ -72,8 +71,9 @@ def _profile(centre: list[float]) -> str:
 
 def _visits_by_department(raw: Tables) -> DataFrame:
     """Per patient, one column for each department with their appointments and stays there."""
-    appointments = balanced_join(raw[APPOINTMENTS], star.doctor_departments(raw), "doctor_id")
-    visits = stack(rows.select(PATIENTS.key, "department") for rows in (appointments, raw[ADMISSIONS]))
-    spelled = visits.withColumn("department", canonical("department", DEPARTMENTS))
+    department = canonical("department", DEPARTMENTS).alias("department")
+    doctors = star.doctor_departments(raw).select("doctor_id", department)
+    appointments = balanced_join(raw[APPOINTMENTS], doctors, "doctor_id").select(PATIENTS.key, "department")
+    visits = appointments.unionByName(raw[ADMISSIONS].select(PATIENTS.key, department))
     counts = [F.count_if(F.col("department") == name).alias(name) for name in DEPARTMENTS]
-    return spelled.groupBy(PATIENTS.key).agg(*counts)
+    return visits.groupBy(PATIENTS.key).agg(*counts)

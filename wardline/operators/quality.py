@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wardline.operators.joins import Keys, balanced_join, drop_referenced, keep_referenced, key_list
 from wardline.operators.sizes import is_small, measured
+from wardline.operators.skew import expand_copies
 from wardline.storage import materialize
 
 
@@ -35,11 +36,12 @@ def duplicate_keys(rows: DataFrame, keys: Keys) -> DataFrame:
     """Every row whose key is repeated, with the key's number of rows and of distinct rows.
 
     ``key_versions`` is 1 when the rows are exact copies, and more when they conflict. Only the
-    repeats are compared whole.
+    repeats are compared whole, and copies travel as one row until the end.
     """
-    repeats = materialize(_with_key_rows(rows, keys, "inner"))
-    versions = repeats.distinct().groupBy(key_list(keys)).agg(F.count("*").alias("key_versions"))
-    return balanced_join(repeats, measured(versions), keys, nulls_equal=True)
+    repeats = _with_key_rows(rows, keys, "inner")
+    versions = materialize(repeats.groupBy(repeats.columns).agg(F.count("*").alias("_copies")))
+    per_key = versions.groupBy(key_list(keys)).agg(F.count("*").alias("key_versions"))
+    return expand_copies(balanced_join(versions, per_key, keys, nulls_equal=True), "_copies")
 
 
 def rejected_rows(rows: DataFrame, required: Sequence[str], keys: Keys) -> DataFrame:

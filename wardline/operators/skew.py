@@ -26,6 +26,7 @@ SALTS_PER_PARTITION = 16
 SAMPLE_BYTES_PER_PARTITION = 8 * 1024
 # The size of a join is overestimated by orders of magnitude, which must not leave its sample empty.
 MIN_SAMPLE_SHARE = 0.001
+COPIES_PER_CHUNK = 10_000
 
 
 @dataclass(frozen=True)
@@ -90,6 +91,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], sample_from: DataFrame |
     return found[sampled_keys, spread_by]
 
 
+def expand_copies(rows: DataFrame, copies: str) -> DataFrame:
+    """Repeat each row as often as its column ``copies`` says, sharing a large number among tasks."""
+    firsts = F.sequence(F.lit(0), F.col(copies) - 1, F.lit(COPIES_PER_CHUNK))
+    chunks = rows.withColumn("_first", F.explode(firsts)).repartition(shuffle_partitions(rows))
+    last = F.least(copies, F.col("_first") + COPIES_PER_CHUNK) - 1
+    return chunks.withColumn("_copy", F.explode(F.sequence("_first", last))).drop(copies, "_first", "_copy")
+
+
 def _most_telling(columns: Sequence[StructField]) -> str | None:
     """The column most likely to tell rows apart: the first id, or else the first plain value."""
     suitable = (column for kind in (LongType, AtomicType) for column in columns if isinstance(column.dataType, kind))

@@ -143,8 +143,8 @@ class Generator:
             BILLING: self.billing(),
         }
 
-    def is_in_range(self, table: Table) -> Column:
-        """True for a row whose values this generator could have drawn; never null."""
+    def range_checks(self) -> dict[Table, Column]:
+        """Per table, true for a row whose values this generator could have drawn; never null."""
         active = self.period(ACTIVITY_YEARS)
         charges, insured = F.col("service_charges"), F.col("insurance_amount")
         rules = {
@@ -163,7 +163,7 @@ class Generator:
             & (insured * 100).between(0, charges * MAX_COVER_PERCENT)
             & (F.col("total_bill") == charges - insured),
         }
-        return F.coalesce(rules[table], F.lit(False))
+        return {table: F.coalesce(rule, F.lit(False)) for table, rule in rules.items()}
 
     def _draws(self, table: Table) -> Draws:
         return Draws(self.seed, [table.key])
@@ -179,7 +179,8 @@ class Generator:
 
 
 def _word(draws: Draws, label: str, syllables: int) -> Column:
-    return F.initcap(F.concat(*(draws.choice(f"{label} {position}", SYLLABLES) for position in range(syllables))))
+    first = draws.choice(label, [syllable.capitalize() for syllable in SYLLABLES])
+    return F.concat(first, *(draws.choice(f"{label} {position}", SYLLABLES) for position in range(1, syllables)))
 
 
 def _person(draws: Draws, label: str) -> Column:

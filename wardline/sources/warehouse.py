@@ -19,7 +19,7 @@ from wardline.schema import (
     Tables,
 )
 from wardline.session import run_together
-from wardline.storage import absolute, make_folder, matching_paths, work_folder
+from wardline.storage import absolute, make_folder, matching_paths, require_replaceable, work_folder
 
 SCHEMAS = ("raw", "staging", "analytics", "reporting")
 INGESTION_LOG = f"raw.{INGESTION_METADATA.name}"
@@ -91,6 +91,7 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame) -> int:
         """Replace a table's rows and return their number. Views on the table keep working."""
+        require_replaceable(self.spark, self.location(name))
         if name in DECLARED_TABLES:
             return self._insert(name, rows, overwrite=True)
         rows, observation = counted(rows)
