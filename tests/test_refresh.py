@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, values
 from tests.snapshots import write_small_files
-from wardline.functions.csv_lines import BROKEN_QUOTING
+from wardline.functions.csv_lines import BROKEN_QUOTING, SURPLUS_FIELDS
 from wardline.jobs.ingest import QUARANTINE, ingest, raw_tables
 from wardline.jobs.refresh import refresh
 from wardline.jobs.validate import validate
 from wardline.plans import star
 from wardline.plans.views import LAST_RUN, REPORTED_BILLS, VIEWS, create_views
 from wardline.schema import BILLING, DOCTORS, PATIENTS, PROCESSED_DATASETS
-from wardline.sources.csv_files import read_csv
+from wardline.sources.csv_files import MULTILINE, read_csv
 from wardline.sources.landing import Landing, usual_manifest
 from wardline.sources.logs import FAILED, SUCCESS, SUCCESS_MESSAGE, log_run
 from wardline.sources.parquet import Snapshot
@@ -130,6 +130,14 @@ def test_text_ingestion_keeps_what_types_would_lose(landing, warehouse):
     assert_same_rows(warehouse.read(QUARANTINE), [("doctors.csv", BROKEN_QUOTING, '2,"Doc')])
 
 
+def test_a_multiline_record_with_a_surplus_field_is_quarantined(landing, warehouse):
+    # This corrupted record is made up for the test.
+    Path(landing.path(DOCTORS)).write_text(",".join(DOCTORS.columns) + '\n1,"Doc\n1",,,5\n2,Doc2,,,5,surplus\n')
+    ingest(Landing(landing.spark, landing.folder, MULTILINE), warehouse)
+    assert values(warehouse.read("raw.doctors"), "name") == ["Doc\n1"]
+    assert_same_rows(warehouse.read(QUARANTINE), [("doctors.csv", SURPLUS_FIELDS, "2,Doc2,,,5,surplus")])
+
+
 def test_each_validation_has_its_own_reject_files_and_only_for_issues(spark, small, empty_folder, tmp_path):
     files = dict(validate(small, str(tmp_path)).select("check_name", "reject_file").collect())
     assert {path.name for path in tmp_path.glob("*/*")} == files.keys() - {"admissions_rejected", "billing_rejected"}

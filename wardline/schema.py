@@ -149,6 +149,7 @@ def foreign_keys_of(child: Table) -> list[ForeignKey]:
 
 
 LANDING_LINES = Table("landing_lines", columns(line_id=BIGINT, file_name=TEXT, line=TEXT))
+QUARANTINED_LINES = columns(file_name=TEXT, defect=TEXT, line=TEXT)
 
 EDIT_STAMP = columns(edit_id=BIGINT, edited_at=UTC_TIME)
 PATIENT_EDITS = Table("patient_edits", columns(EDIT_STAMP, PATIENTS.schema))

@@ -6,14 +6,14 @@ Only an empty field is null: 'None', 'NA' and 'null' are text, and nothing is tr
 from __future__ import annotations
 
 import csv
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardline.functions.csv_lines import field_text, is_readable, split_fields, why_unreadable
+from wardline.functions.csv_lines import field_text, has_at_most, is_readable, split_fields, why_unreadable
 from wardline.operators.cleaning import conform
 from wardline.schema import TEXT, columns
 from wardline.storage import materialize_with, require_replaceable
@@ -53,11 +53,21 @@ MULTILINE = Dialect(multiline=True)
 
 @dataclass(frozen=True)
 class ParsedCsv:
-    """``rows`` has one text column per field; ``unreadable`` has each other line's ``defect`` and ``line``."""
+    """The non-empty ``records`` of a file. Each is either one of the ``rows`` or ``unreadable``.
 
-    rows: DataFrame
+    ``unreadable`` has the ``defect`` and the ``line``. ``to_rows`` is exposed so that a job can
+    count the records on their way.
+    """
+
+    records: DataFrame
+    to_rows: Callable[[DataFrame], DataFrame]
     unreadable: DataFrame
 
+    @property
+    def rows(self) -> DataFrame:
+        """The readable records, with one text column per field."""
+        return self.to_rows(self.records)
+
 
 @dataclass(frozen=True)
 class Rejects:
@@ -75,9 +85,12 @@ def parse_lines(lines: DataFrame, names: Sequence[str]) -> ParsedCsv:
     surplus fields is unreadable.
     """
     line, width = F.col("line"), len(names)
-    fields = lines.where(is_readable(line, width)).select(split_fields(line).alias("fields"))
-    rows = fields.select([field_text(F.get("fields", position)).alias(name) for position, name in enumerate(names)])
-    return ParsedCsv(rows, _unreadable(lines, width))
+
+    def to_rows(records: DataFrame) -> DataFrame:
+        fields = records.where(has_at_most(line, width)).select(split_fields(line).alias("fields"))
+        return fields.select([field_text(F.get("fields", position)).alias(name) for position, name in enumerate(names)])
+
+    return ParsedCsv(lines.where(line != ""), to_rows, _unreadable(lines, width))
 
 
 def scan_csv(spark: SparkSession, path: str, names: Sequence[str], dialect: Dialect = LINES) -> ParsedCsv:
@@ -95,8 +108,8 @@ def scan_csv(spark: SparkSession, path: str, names: Sequence[str], dialect: Dial
     else:
         # This drops the header of every part, and those left inside a file by concatenating parts.
         parsed = parse_lines(lines.where(F.col("value") != header).toDF("line"), positions)
-    rows = parsed.rows.select([positions[found.index(name)] for name in names]).toDF(*names)
-    return ParsedCsv(rows, parsed.unreadable)
+    wanted = [F.col(positions[found.index(name)]).alias(name) for name in names]
+    return replace(parsed, to_rows=lambda records: parsed.to_rows(records).select(wanted))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, dialect: Dialect = LINES) -> DataFrame:
@@ -153,9 +166,9 @@ def _scan_records(spark: SparkSession, path: str, names: Sequence[str], dialect:
     records = spark.read.csv(path, schema, columnNameOfCorruptRecord="line", **dialect.reader_options)
     # Spark refuses a scan of the corrupt-record column alone, hence the mention of the first field.
     line = F.coalesce("line", names[0])
-    rows = records.where(F.isnull("line") | is_readable(line, len(names))).drop("line")
+    gives_row = F.isnull("line") | is_readable(line, len(names))
     reported = records.where(F.isnotnull("line")).select(line.alias("line"))
-    return ParsedCsv(rows, _unreadable(reported, len(names)))
+    return ParsedCsv(records, lambda given: given.where(gives_row).drop("line"), _unreadable(reported, len(names)))
 
 
 def _unreadable(lines: DataFrame, width: int) -> DataFrame:

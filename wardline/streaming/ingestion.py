@@ -11,7 +11,17 @@ from wardline.operators.frames import cached, labelled, literal_rows, stack
 from wardline.operators.joins import flag_referenced
 from wardline.operators.quality import lacks_any
 from wardline.plans.delivery import parse_file
-from wardline.schema import APPOINTMENTS, BIGINT, DOCTORS, INGESTION_METADATA, PATIENTS, SOURCE_TABLES, TEXT, columns
+from wardline.schema import (
+    APPOINTMENTS,
+    BIGINT,
+    DOCTORS,
+    INGESTION_METADATA,
+    PATIENTS,
+    QUARANTINED_LINES,
+    SOURCE_TABLES,
+    TEXT,
+    columns,
+)
 from wardline.session import run_together
 from wardline.sources.batches import BatchTable
 from wardline.sources.logs import FileLoad, utc_now
@@ -43,7 +53,7 @@ class RawIngestStream(StreamJob):
             table: BatchTable(spark, f"{folder}/{table.name}", columns(**dict.fromkeys(table.columns, TEXT)))
             for table in SOURCE_TABLES
         }
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", columns(file_name=TEXT, defect=TEXT, line=TEXT))
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine", QUARANTINED_LINES)
         self.log = BatchTable(spark, f"{folder}/log", columns(INGESTION_METADATA.schema, empty_lines=BIGINT))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
