@@ -26,6 +26,11 @@ SALTS_PER_PARTITION = 16
 SAMPLE_BYTES_PER_PARTITION = 8 * 1024
 # The size of a join is overestimated by orders of magnitude, which must not leave its sample empty.
 MIN_SAMPLE_SHARE = 0.001
+# Cut into very many partitions, a modest table would have thousands of keys that are hot but harmless.
+SMALL_PARTITION_BYTES = 256 * 1024
+FEW_PARTITIONS = 32
+FIRST_LOOK = 16
+
 COPIES_PER_CHUNK = 10_000
 
 
@@ -108,17 +113,27 @@ def _most_telling(columns: Sequence[StructField]) -> str | None:
 def _sample(rows: DataFrame, keys: tuple[str, ...], spread_by: str) -> HotKeys:
     if is_small(rows):
         return HotKeys(keys, spread_by)
-    partitions = shuffle_partitions(rows)
-    share = max(MIN_SAMPLE_SHARE, partitions * SAMPLE_BYTES_PER_PARTITION / max(estimated_bytes(rows), 1))
-    hashes = rows.sample(min(share, 1.0), seed=0).select(F.xxhash64(*keys), F.xxhash64(spread_by)).toDF("key", "spread")
-    counts = hashes.rollup("key", "spread").agg(F.count("*").alias("rows"))
-    # The total comes first. At most two groups per partition can be hot, on each of the two levels below it.
-    largest = counts.orderBy(F.desc("rows")).take(1 + 4 * partitions)
-    filled = {(row.key, row.spread): partitions * row.rows / largest[0].rows for row in largest if row.key is not None}
-    hot = {group: partitions_filled for group, partitions_filled in filled.items() if partitions_filled > 0.5}
+    size = max(estimated_bytes(rows), 1)
+    partitions = min(shuffle_partitions(rows), max(FEW_PARTITIONS, size // SMALL_PARTITION_BYTES))
+    sample = rows.sample(min(1.0, max(MIN_SAMPLE_SHARE, partitions * SAMPLE_BYTES_PER_PARTITION / size)), seed=0)
+    hashes = sample.select(F.xxhash64(*keys).alias("key"), F.xxhash64(spread_by).alias("spread"))
+    hot = _shares_above(hashes.rollup("key", "spread").agg(F.count("*").alias("rows")), 0.5 / partitions)
     salts = {
-        key: 2 ** math.ceil(math.log2(SALTS_PER_PARTITION * partitions_filled))
-        for (key, spread), partitions_filled in hot.items()
+        key: 2 ** math.ceil(math.log2(SALTS_PER_PARTITION * partitions * share))
+        for (key, spread), share in hot.items()
         if spread is None
     }
     return HotKeys(keys, spread_by, salts, has_copies=len(hot) > len(salts))
+
+
+def _shares_above(rollup: DataFrame, limit: float) -> dict[tuple[int, int | None], float]:
+    """The shares of the total that exceed a limit. Fewer than ``1 / limit`` do on each level.
+
+    Usually a first look at the largest groups, of which the total is one, finds them all.
+    """
+    largest = rollup.orderBy(F.desc("rows")).take(FIRST_LOOK)
+    total = largest[0].rows if largest else 0
+    if len(largest) == FIRST_LOOK and largest[-1].rows > limit * total:
+        largest = rollup.where(F.col("rows") > limit * total).collect()
+    shares = {(group.key, group.spread): group.rows / total for group in largest if group.key is not None}
+    return {group: share for group, share in shares.items() if share > limit}
