@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, sql_rows, values
 from tests.snapshots import write_snapshot
 from wardline.functions.categories import plausible_age
-from wardline.models.forecast import backtest_admissions
+from wardline.models.forecast import backtest_admissions, forecast_admissions
 from wardline.models.patients import estimate_missing_ages, segment_patients
 from wardline.models.unusual_bills import score_bills
 from wardline.models.visits import predict_no_shows, predict_stay_lengths
@@ -71,6 +71,15 @@ def test_the_forecast_is_on_a_par_with_recent_weekday_means(sample):
     assert mean_error([row[2:] for row in rows]) < 1.05 * baseline
 
 
+def test_a_steady_weekly_pattern_is_carried_into_the_future(spark):
+    days = [date(2024, 1, 1) + timedelta(days=number) for number in range(448)]
+    admissions = {day: 20 if day.weekday() >= 5 else 50 for day in days}
+    history = [("Oncology", day, admissions[day]) for day in days[:-28]]
+    counts = spark.createDataFrame(history, "department string, calendar_date date, admissions_count long")
+    forecast = dict(forecast_admissions(counts, days[-28]).drop("department").collect())
+    assert forecast == pytest.approx({day: admissions[day] for day in days[-28:]}, rel=0.001)
+
+
 def test_hidden_ages_are_estimated_better_than_by_the_mean(sample):
     is_hidden = F.abs(F.hash("patient_id").cast("long")) % 5 == 0
     hidden = sample[PATIENTS].withColumn("age", F.when(~is_hidden, F.col("age")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -18,32 +20,30 @@ SEASON_LIMITS = (0.8, 1.25)
 SPIKE_FACTOR = 3
 
 
-def backtest_admissions(counts: DataFrame) -> DataFrame:
-    """Forecast the latest 28 days from the days before them, and show the actual counts beside it.
+def forecast_admissions(counts: DataFrame, first_day: date) -> DataFrame:
+    """Forecast the 28 days from ``first_day`` on, from the days before it.
 
     ``counts`` has an ``admissions_count`` per ``department`` and ``calendar_date``. A forecast is
     the product of the department's recent daily mean, the weight of the weekday, and the swing
     that the whole hospital saw over the same weeks a year earlier.
     """
-    last_day = F.lit(counts.agg(F.max("calendar_date")).first()[0]).cast("date")
-    first_test_day = F.date_sub(last_day, HORIZON_DAYS - 1)
-    dated = counts.withColumn("days_ago", F.datediff(first_test_day, "calendar_date"))
-    histories = _department_histories(dated)
+    start = F.lit(first_day).cast("date")
+    histories = _department_histories(counts.withColumn("days_ago", F.datediff(start, "calendar_date")))
     totals = [F.sum(name).alias(name) for name in histories.drop("department", "span").columns]
     hospital = histories.agg(F.max("span").alias("span"), *totals).first()
 
     level = F.col("recent") / min(max(hospital.span or 1, 1), LEVEL_DAYS)
-    forecast = level * _weekday_weights(hospital)[F.weekday("calendar_date")] * _yearly_swing(hospital)
-    return (
-        histories.withColumn("calendar_date", F.explode(F.sequence(first_test_day, last_day)))
-        .join(counts, ["department", "calendar_date"], "left")
-        .select(
-            "department",
-            F.col("calendar_date").alias("forecast_date"),
-            F.zeroifnull("admissions_count").alias("actual_count"),
-            forecast.alias("forecast_count"),
-        )
-    )
+    forecast = level * _weekday_weights(hospital)[F.weekday("forecast_date")] * _yearly_swing(hospital)
+    days = histories.withColumn("forecast_date", F.explode(F.sequence(start, F.date_add(start, HORIZON_DAYS - 1))))
+    return days.select("department", "forecast_date", forecast.alias("forecast_count"))
+
+
+def backtest_admissions(counts: DataFrame) -> DataFrame:
+    """Forecast the latest 28 days as if they were still ahead, and show the actual counts beside it."""
+    first_day = counts.agg(F.date_sub(F.max("calendar_date"), HORIZON_DAYS - 1)).first()[0]
+    actual, keys = counts.withColumnRenamed("calendar_date", "forecast_date"), ["department", "forecast_date"]
+    compared = forecast_admissions(counts, first_day).join(actual, keys, "left")
+    return compared.select(*keys, F.zeroifnull("admissions_count").alias("actual_count"), "forecast_count")
 
 
 def _department_histories(dated: DataFrame) -> DataFrame:
