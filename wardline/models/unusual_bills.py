@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.categories import canonical
-from wardline.functions.records import record
 from wardline.operators.joins import balanced_join
+from wardline.operators.quality import lacks_any
 from wardline.plans import star
 from wardline.schema import ADMISSIONS, AMOUNTS, BILLING, DEPARTMENTS, INSURANCE_TYPES, MONEY, Tables
 from wardline.storage import materialize
 
+DESCRIPTION = ("bill_id", "admission_id", "patient_id", "department", "length_of_stay_days", "insurance_type")
+STAY_TRAITS = ("ward", "stay_class")
+
 # A group with fewer bills than this is judged by the next wider one.
 MIN_PEERS = 100
 # The share of peers on each side that may be outliers, and where a normal distribution's tail of that share begins.
@@ -33,38 +36,41 @@ def score_bills(raw: Tables) -> DataFrame:
     move it, while a common exception, such as a refused claim, falls within it. A bill that lacks
     an amount always ``needs_review``.
     """
-    described = ["bill_id", "admission_id", "patient_id", "department", "length_of_stay_days", "insurance_type"]
-    numbered = star.staged(raw, BILLING).where(F.isnotnull(BILLING.key))
-    reported = star.join_bills(star.insured_stays(raw), numbered, "inner", (raw[ADMISSIONS], raw[BILLING]))
     charges, insured, total = (F.col(name).cast("double") for name in AMOUNTS.fieldNames())
-    bills = materialize(reported.select(*described, *AMOUNTS.fieldNames())).withColumns(
-        {
-            "ward": canonical("department", DEPARTMENTS),
-            "stay_class": F.floor(2 * F.log2(F.col("length_of_stay_days") + 1)),
-            "insurer": canonical("insurance_type", INSURANCE_TYPES),
-            "log_charges": _signed_log(charges),
-            "cover": F.try_divide(insured, charges),
-        }
-    )
-    compared = bills
-    for value, traits in (("log_charges", ["ward", "stay_class"]), ("cover", ["insurer"])):
-        compared = balanced_join(compared, _peers(bills, value, traits), traits, nulls_equal=True, sample_from=bills)
+    measures = {"log_charges": _signed_log(charges), "cover": F.try_divide(insured, charges)}
+    bills = materialize(_with_traits(raw)).withColumns(measures)
+
+    median = F.col("log_charges_peers")[1]
+    typical = (F.signum(median) * F.expm1(F.abs(median))).try_cast(MONEY)
+    by_stay = _peers(bills, "log_charges", STAY_TRAITS).withColumn("typical_charges", typical)
+    by_insurer = _peers(bills, "cover", ["insurer"])
+    compared = balanced_join(bills, by_stay, STAY_TRAITS, nulls_equal=True)
+    compared = balanced_join(compared, by_insurer, "insurer", nulls_equal=True, sample_from=bills)
 
     departures = {
         "charges": _departure("log_charges"),
         "insurance": _departure("cover"),
         "total": F.abs(_signed_log(total) - _signed_log(charges - insured)) / MIN_SPREAD,
-        "missing_amount": F.when(F.isnull(charges + insured + total), REVIEW_SCORE),
+        "missing_amount": F.when(lacks_any(AMOUNTS.fieldNames()), REVIEW_SCORE),
     }
-    worst = F.greatest(*(record(score=score, reason=reason) for reason, score in departures.items()))
-    typical = F.col("log_charges_peers")[1]
-    return compared.withColumn("worst", worst).select(
-        *described,
+    reason = F.coalesce(*(F.when(F.col(name) == F.col("score"), name) for name in departures))
+    return (
+        compared.withColumns(departures)
+        .withColumn("score", F.greatest(*departures))
+        .select(*DESCRIPTION, *AMOUNTS.fieldNames(), "typical_charges", "score", reason.alias("reason"))
+        .withColumn("needs_review", F.col("score") >= REVIEW_SCORE)
+    )
+
+
+def _with_traits(raw: Tables) -> DataFrame:
+    """The reported bills with the traits by which their peers are chosen."""
+    numbered = star.staged(raw, BILLING).where(F.isnotnull(BILLING.key))
+    return star.join_bills(star.insured_stays(raw), numbered, "inner", (raw[ADMISSIONS], raw[BILLING])).select(
+        *DESCRIPTION,
         *AMOUNTS.fieldNames(),
-        (F.signum(typical) * F.expm1(F.abs(typical))).try_cast(MONEY).alias("typical_charges"),
-        "worst.score",
-        "worst.reason",
-        (F.col("worst.score") >= REVIEW_SCORE).alias("needs_review"),
+        canonical("department", DEPARTMENTS).alias("ward"),
+        F.floor(2 * F.log2(F.col("length_of_stay_days") + 1)).alias("stay_class"),
+        canonical("insurance_type", INSURANCE_TYPES).alias("insurer"),
     )
 
 

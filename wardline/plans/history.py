@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.operators.cleaning import latest_by_key
+from wardline.operators.cleaning import dedup_by_key, latest_by_key
 from wardline.operators.frames import stack
+from wardline.operators.joins import keep_referenced
 from wardline.operators.sequences import number_rows, with_previous
 from wardline.plans import star
 from wardline.schema import PATIENT_EDITS, PATIENTS, Tables
@@ -39,14 +40,13 @@ def patient_versions(raw: Tables) -> DataFrame:
     an edit that changes nothing starts no version. Only edited patients are sorted, an hour at a time.
     """
     edits, key = raw[PATIENT_EDITS], PATIENTS.key
-    registered, edited_ids = star.unique_patients(raw), edits.select(key).distinct()
-    applied = latest_by_key(edits, [key, "edited_at"], ["edit_id"])
-    states = stack([registered.join(edited_ids, key, "semi"), applied], pad=True)
+    originals = dedup_by_key(keep_referenced(raw[PATIENTS], edits, key), key)
+    states = stack([originals, latest_by_key(edits, [key, "edited_at"], ["edit_id"])], pad=True)
 
     state, hour = F.struct(*PATIENTS.columns), F.struct(F.col("edited_at").cast("date"), F.hour("edited_at"))
     compared = with_previous(states, key, ["edited_at"], state, hour)
     changes = materialize(compared.where(~state.eqNullSafe(F.col("previous"))).select(states.columns))
     ended = with_previous(changes, key, [F.desc("edited_at")], F.col("edited_at"), hour)
-    versions = stack([registered.join(edited_ids, key, "anti"), ended], pad=True)
+    unedited = star.unique_patients(raw).join(edits.select(key).distinct(), key, "anti")
     period = [F.col("edited_at").alias("valid_from"), F.col("previous").alias("valid_to")]
-    return versions.select(*PATIENTS.columns, "edit_id", *period)
+    return stack([unedited, ended], pad=True).select(*PATIENTS.columns, "edit_id", *period)
