@@ -110,10 +110,10 @@ class MergeTable:
         return self._snapshots.read_batches(snapshot), self._changes.read_batches(pending), len(pending)
 
     def _applied(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        changed_keys = changes.select(self._keys)
-        if is_small(stored) or not is_small(changed_keys):
+        if is_small(stored) or not is_small(changes):
             return self._combine(stored.unionByName(changes))
         # Few changes to a large table: its other rows pass by without being shuffled.
+        changed_keys = changes.select(self._keys)
         touched = balanced_join(stored, changed_keys, self._keys, "semi", nulls_equal=True)
         untouched = balanced_join(stored, changed_keys, self._keys, "anti", nulls_equal=True)
         return untouched.unionByName(self._combine(touched.unionByName(changes)))

@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType
 
 from wardline.operators.frames import stack
 from wardline.operators.joins import drop_referenced, keep_referenced
 from wardline.plans import star
-from wardline.schema import ADMISSIONS, ADMISSIONS_BILLING, BILLING, PATIENTS, STAYS, columns
+from wardline.schema import ADMISSIONS, ADMISSIONS_BILLING, BILLING, PATIENTS, STAYS, TEXT, columns
 from wardline.session import run_together
 from wardline.sources.batches import BatchTable, MergeTable
 from wardline.storage import materialize
 from wardline.streaming.job import StreamJob
 
+# When a row's bill came, compared with its stay. Only a later one has a row without a bill to take back.
+IN_TIME, LATER = "in time", "later"
+
 
 class AdmissionsFactStream(StreamJob):
     """Each stay once per bill, or once while it has none. Either may arrive first, by any delay.
@@ -24,33 +26,36 @@ class AdmissionsFactStream(StreamJob):
     an unbilled stay. Here both sides are stored, and a batch adds only the pairs that it completes.
     """
 
-    SCHEMA = columns(ADMISSIONS_BILLING, billed=BooleanType())
+    SCHEMA = columns(ADMISSIONS_BILLING, bill_came=TEXT)
 
     def __init__(self, patients: DataFrame, folder: str) -> None:
         super().__init__(folder)
         spark = patients.sparkSession
         self._patients = patients
         self._stays = BatchTable(spark, f"{folder}/stays", STAYS)
-        self._bills = BatchTable(spark, f"{folder}/bills", columns(BILLING.schema, billed=BooleanType()))
+        self._bills = BatchTable(spark, f"{folder}/bills", BILLING.schema)
         self._fact = MergeTable(spark, f"{folder}/fact", self.SCHEMA, ADMISSIONS.key, self._retract_unbilled)
 
     def start(self, admissions: DataFrame, bills: DataFrame, *, every: str | None = None) -> StreamingQuery:
         """Run both streams as one, so that they share batch numbers and a checkpoint."""
-        tagged = [admissions.withColumn("billed", F.lit(False)), bills.withColumn("billed", F.lit(True))]
+        tagged = [admissions.withColumn("is_bill", F.lit(False)), bills.withColumn("is_bill", F.lit(True))]
         return super().start(stack(tagged, pad=True), every=every)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         arrivals = {
-            self._stays: star.in_staging_form(ADMISSIONS, rows.where(~F.col("billed"))),
-            self._bills: rows.where(F.col("billed") & F.isnotnull(ADMISSIONS.key)),
+            self._stays: star.in_staging_form(ADMISSIONS, rows.where(~F.col("is_bill"))),
+            self._bills: rows.where(F.col("is_bill") & F.isnotnull(ADMISSIONS.key)),
         }
 
         def store(side: BatchTable) -> None:
-            side.write(batch, keep_referenced(arrivals[side], self._patients, PATIENTS.key))
+            own_columns = arrivals[side].select(side.schema.fieldNames())
+            side.write(batch, keep_referenced(own_columns, self._patients, PATIENTS.key))
 
         run_together(rows.sparkSession, store, arrivals)
-        of_new_stays = star.join_bills(self._stays.read_batches([batch]), self._bills.read(before=batch + 1))
-        of_earlier_stays = star.join_bills(self._stays.read(before=batch), self._bills.read_batches([batch]), "inner")
+        all_bills = self._bills.read(before=batch + 1).withColumn("bill_came", F.lit(IN_TIME))
+        new_bills = self._bills.read_batches([batch]).withColumn("bill_came", F.lit(LATER))
+        of_new_stays = star.join_bills(self._stays.read_batches([batch]), all_bills)
+        of_earlier_stays = star.join_bills(self._stays.read(before=batch), new_bills, "inner")
         self._fact.merge(batch, materialize(of_new_stays.unionByName(of_earlier_stays)))
 
     def read(self) -> DataFrame:
@@ -59,5 +64,6 @@ class AdmissionsFactStream(StreamJob):
 
     @staticmethod
     def _retract_unbilled(rows: DataFrame) -> DataFrame:
-        billed = rows.where("billed")
-        return billed.unionByName(drop_referenced(rows.where(F.isnull("billed")), billed, ADMISSIONS.key))
+        billed_later = rows.where(F.col("bill_came") == LATER)
+        still_unbilled = drop_referenced(rows.where(F.isnull("bill_came")), billed_later, ADMISSIONS.key)
+        return rows.where(F.isnotnull("bill_came")).unionByName(still_unbilled)
