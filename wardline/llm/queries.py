@@ -6,10 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm import packing, sharding, token_files
+from wardline.llm.byte_network import ByteNetwork
+from wardline.llm.decontamination import find_contamination
+from wardline.llm.html_extraction import extract_articles
+from wardline.llm.jaccard_join import JaccardJoin
+from wardline.llm.quality_classifier import KEEP_FROM, score_quality
+from wardline.llm.quality_rules import judge_documents
 from wardline.llm.secret_scan import BASE_RULES, BlobLedger
-from wardline.llm.tables import read_table
+from wardline.llm.tables import held_out, read_table, training_labels
 from wardline.llm.texts import whole_text
 from wardline.llm.tokens import Vocabulary
+from wardline.llm.toxicity import ToxicityModel, score_toxicity
+from wardline.llm.training import LabelledSample, sample_labelled
 from wardline.storage import work_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -17,6 +25,39 @@ FILE_END_ID = 1
 SEQUENCE_END_ID = 0
 SEQUENCE_TOKENS = 2048
 SHARDS = 24
+TOXIC_FROM = 0.5
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_articles(read_table(spark, folder, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity and toxic spans, by a model that has not seen the held-out labels."""
+    model = ToxicityModel.fit(training_sample(spark, folder, "toxic"))
+    return _with_prediction(score_toxicity(read_table(spark, folder, "documents"), model), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, by a network that has not seen the held-out labels."""
+    network = ByteNetwork().fit(training_sample(spark, folder, "quality"))
+    return _with_prediction(score_quality(read_table(spark, folder, "documents"), network), KEEP_FROM)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's statistics, and whether they are usual enough for its language and source."""
+    return judge_documents(read_table(spark, folder, "documents"))
+
+
+def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the passages of benchmark items that it holds."""
+    return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates, by five-word shingles and a similarity of 0.75."""
+    return JaccardJoin(read_table(spark, folder, "documents")).components()
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,5 +106,16 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def training_sample(spark: SparkSession, folder: str, label: str) -> LabelledSample:
+    """The bounded sample from which a classifier learns one of the labels."""
+    return sample_labelled(read_table(spark, folder, "documents"), training_labels(spark, folder, label))
+
+
+def _with_prediction(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    others = scored.drop("doc_id", "score").columns
+    return scored.select("doc_id", held_out().alias("held_out"), "score", predicted, *others)
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
