@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
+import random
 from datetime import date, timedelta
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +23,18 @@ from wardline.plans.patient_flow import admissions_per_day
 from wardline.queries import models
 from wardline.queries.common_sql import WITH_VIEWS
 from wardline.queries.models import CUTOFF
-from wardline.schema import ADMISSIONS, APPOINTMENTS, BILLING, COMPLETED, NO_SHOW, PATIENTS, SOURCE_TABLES, Tables
+from wardline.schema import (
+    ADMISSIONS,
+    APPOINTMENTS,
+    BILLING,
+    COMPLETED,
+    DEPARTMENTS,
+    INSURANCE_TYPES,
+    NO_SHOW,
+    PATIENTS,
+    SOURCE_TABLES,
+    Tables,
+)
 from wardline.sources.parquet import Snapshot
 
 
@@ -42,24 +55,26 @@ def mean_error(pairs, power: int = 1) -> float:
     return sum(errors) / len(errors)
 
 
-def test_no_show_chances_beat_the_rate_of_the_visit_type(sample):
-    scored = predict_no_shows(sample, CUTOFF)
-    due = star.staged(sample, APPOINTMENTS).where(F.col("status").isin(COMPLETED, NO_SHOW))
+def no_show_error_ratio(raw: Tables) -> float:
+    """The model's squared error over that of the share of no-shows of each visit type."""
+    scored = predict_no_shows(raw, CUTOFF)
+    due = star.staged(raw, APPOINTMENTS).where(F.col("status").isin(COMPLETED, NO_SHOW))
     past = due.where(F.col("appointment_date") < CUTOFF).withColumn("no_show", (F.col("status") == NO_SHOW).cast("int"))
     predictions = scored.select("no_show", "probability").collect()
-    assert mean_error(predictions, 2) < error_of_group_means(past, scored, "visit_type", "no_show", 2)
+    return mean_error(predictions, 2) / error_of_group_means(past, scored, "visit_type", "no_show", 2)
 
 
-def test_stay_lengths_beat_the_mean_of_the_department(sample):
-    scored = predict_stay_lengths(sample, CUTOFF)
-    stays = star.staged(sample, ADMISSIONS).withColumnRenamed("length_of_stay_days", "actual_days")
+def stay_error_ratio(raw: Tables) -> float:
+    """The model's absolute error over that of the mean stay of each department."""
+    scored = predict_stay_lengths(raw, CUTOFF)
+    stays = star.staged(raw, ADMISSIONS).withColumnRenamed("length_of_stay_days", "actual_days")
     past = stays.where((F.col("discharge_date") < CUTOFF) & (F.col("actual_days") >= 0))
     predictions = scored.select("actual_days", "predicted_days").collect()
-    assert mean_error(predictions) < error_of_group_means(past, scored, "department", "actual_days", 1)
+    return mean_error(predictions) / error_of_group_means(past, scored, "department", "actual_days", 1)
 
 
-def test_the_forecast_is_on_a_par_with_recent_weekday_means(sample):
-    counts = admissions_per_day(sample)
+def forecast_error_ratio(counts) -> float:
+    """The model's absolute error over that of each department's weekday means of the last eight weeks."""
     known, rows = {row[:2]: row[2] for row in counts.collect()}, backtest_admissions(counts).collect()
     recent = [min(row.forecast_date for row in rows) - timedelta(days=ago) for ago in range(1, 57)]
 
@@ -68,7 +83,81 @@ def test_the_forecast_is_on_a_par_with_recent_weekday_means(sample):
 
     assert all(row.actual_count == known.get(row[:2], 0) for row in rows)
     baseline = mean_error([(row.actual_count, weekday_mean(*row[:2])) for row in rows])
-    assert mean_error([row[2:] for row in rows]) < 1.05 * baseline
+    return mean_error([row[2:] for row in rows]) / baseline
+
+
+def some_patients(draw: random.Random, count: int) -> list[tuple]:
+    return [(id_, None, draw.randrange(96), None, None, None, draw.choice(INSURANCE_TYPES)) for id_ in range(count)]
+
+
+def around_the_cutoff(draw: random.Random) -> date:
+    return CUTOFF + timedelta(days=draw.randrange(-300, 180))
+
+
+def test_no_show_chances_beat_the_rate_of_the_visit_type(sample):
+    assert no_show_error_ratio(sample) < 1
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_no_show_chances_learn_no_noise_when_only_the_visit_type_matters(spark, tmp_path, seed):
+    draw, rates = random.Random(seed), {"New": 0.3, "new": 0.05, "Follow-up": 0.15, None: 0.5}
+    visits = [
+        (0, draw.randrange(1000), 1, around_the_cutoff(draw), NO_SHOW if draw.random() < rates[kind] else COMPLETED, kind)
+        for kind in draw.choices(list(rates), k=5000)
+    ]
+    folder = write_snapshot(tmp_path, {PATIENTS: some_patients(draw, 1000), APPOINTMENTS: visits})
+    assert no_show_error_ratio(Snapshot(spark, folder)) <= 1.005
+
+
+def test_stay_lengths_beat_the_mean_of_the_department(sample):
+    assert stay_error_ratio(sample) < 1
+
+
+# The numbers of stays and departments, and how a stay's length is drawn in a given department.
+STAY_SHAPES = {
+    "uniform": (8000, 8, lambda draw, _: draw.randint(0, 20)),
+    "many same-day": (8000, 8, lambda draw, _: 0 if draw.random() < 0.2 else draw.randint(1, 20)),
+    "many departments": (60_000, 800, lambda draw, ward: ward % 40 + draw.randint(0, 6)),
+    "tiny departments": (12_000, 2000, lambda draw, ward: ward % 40 + draw.randint(0, 20)),
+}
+
+
+@pytest.mark.parametrize("seed", range(2))
+@pytest.mark.parametrize("shape", STAY_SHAPES)
+def test_stay_lengths_keep_up_with_the_mean_whatever_their_shape(spark, tmp_path, shape, seed):
+    draw, (count, departments, length) = random.Random(seed), STAY_SHAPES[shape]
+    stays = []
+    for ward in draw.choices(range(departments), k=count):
+        start, name = around_the_cutoff(draw), ("Ward ", "ward ")[ward % 2] + str(ward // 2)
+        stays.append((0, 0, name, start, start + timedelta(days=length(draw, ward))))
+    folder = write_snapshot(tmp_path, {PATIENTS: some_patients(draw, 1), ADMISSIONS: stays})
+    assert stay_error_ratio(Snapshot(spark, folder)) <= 1.03
+
+
+def test_the_forecast_is_on_a_par_with_recent_weekday_means(sample):
+    assert forecast_error_ratio(admissions_per_day(sample)) < 1.05
+
+
+# The first department's mean admissions, by the days that are left of two years. The others have five a day.
+UPHEAVALS = {
+    "lasting rise": lambda days_left: 50 if days_left <= 84 else 5,
+    "rise a year ago": lambda days_left: 200 if days_left <= 392 else 5,
+    "bulk entry": lambda days_left: 5000 if days_left == 200 else 5,
+    "closure": lambda days_left: 0 if days_left <= 90 else 40,
+}
+
+
+@pytest.mark.parametrize("seed", range(2))
+@pytest.mark.parametrize("upheaval", UPHEAVALS)
+def test_the_forecast_keeps_up_with_weekday_means_through_upheavals(spark, upheaval, seed):
+    draw, end = np.random.default_rng(seed), date(2026, 1, 1)
+    history = [
+        (name, end - timedelta(days=days_left), int(draw.poisson(5 if place else UPHEAVALS[upheaval](days_left))))
+        for place, name in enumerate(DEPARTMENTS)
+        for days_left in range(1, 731)
+    ]
+    counts = spark.createDataFrame(history, "department string, calendar_date date, admissions_count long")
+    assert forecast_error_ratio(counts) <= 1.1
 
 
 def test_a_steady_weekly_pattern_is_carried_into_the_future(spark):
@@ -132,7 +221,7 @@ COVERAGE = {
     ),
     models.estimate_missing_ages: ("estimated_age", 120, "FROM unique_patients WHERE age IS NULL"),
     models.patient_segments: ("segment", 5, "FROM unique_patients WHERE patient_id IS NOT NULL"),
-    models.unusual_bills: ("score", math.inf, "FROM vw_billing"),
+    models.unusual_bills: ("score", math.inf, "FROM billing"),
 }
 
 
@@ -176,3 +265,16 @@ def test_a_bill_is_judged_by_its_peers(spark, tmp_path):
     flagged = score_bills(Snapshot(spark, write_snapshot(tmp_path, tables))).where("needs_review")
     reasons = {100: "charges", 101: "insurance", 102: "total", 103: "missing_amount"}
     assert dict(flagged.select("bill_id", "reason").collect()) == reasons
+
+
+def test_outpatient_bills_are_scored_and_a_repeated_admission_doubles_none(spark, tmp_path):
+    def bill(number: int, admission: int | None, charges: int) -> tuple:
+        return number, 1, admission, Decimal(charges), Decimal(0), Decimal(charges)
+
+    outpatient = [bill(number, None, 150 + number) for number in range(200)]
+    inpatient = [bill(number, 1, 20_000 + 10 * number) for number in range(200, 400)]
+    stays = [(1, 1, "Oncology", date(2025, 1, 1), date(2025, 1, last_day)) for last_day in (3, 3, 9)]
+    tables = {ADMISSIONS: stays, BILLING: [*outpatient, *inpatient, bill(400, None, 22_000)]}
+    scored = score_bills(Snapshot(spark, write_snapshot(tmp_path, tables)))
+    assert values(scored, "bill_id") == list(range(401))
+    assert values(scored.where("needs_review"), "bill_id") == [400]

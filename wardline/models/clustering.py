@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from wardline.storage import materialize_with
 
-# Scores are clipped at this many standard deviations, or one extreme row would be a cluster.
-MAX_DEVIATIONS = 4.0
+# Beyond about this many standard deviations a score grows like a logarithm, or one extreme row would be a cluster.
+LINEAR_DEVIATIONS = 2.0
 CELLS_PER_DEVIATION = 4
 CELLS_PER_TASK = 50_000
 
@@ -23,7 +23,7 @@ def standardized(rows: DataFrame, measures: Sequence[Column]) -> list[Column]:
 
     def score(measure: Column, mean: float | None, spread: float | None) -> Column:
         deviations = F.zeroifnull((measure - (mean or 0.0)) / (spread or 1.0))
-        return F.least(F.greatest(deviations, F.lit(-MAX_DEVIATIONS)), F.lit(MAX_DEVIATIONS))
+        return LINEAR_DEVIATIONS * F.asinh(deviations / LINEAR_DEVIATIONS)
 
     return [score(measure, *pair) for measure, pair in zip(measures, moments, strict=True)]
 

@@ -1,69 +1,50 @@
-"""A generalized linear model over categories, trained in one pass and scored without a join.
+"""Adjust the chance of an event by a category, as far as the data show that the category matters.
 
-Rows with the same categories are first reduced to one weighted cell, so MLlib iterates over the
-cells and not over the table. The fitted effects become a column expression.
+The adjustments stay in a table and are joined back, so a category may have any number of values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
 
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.records import look_up
-from wardline.operators.frames import sum_by
-from wardline.storage import materialize
+from wardline.operators.joins import balanced_join
+from wardline.storage import materialize_with
 
-INVERSE_LINKS = {
-    "gaussian": lambda linear: linear,
-    "poisson": F.exp,
-    "binomial": lambda linear: 1 / (1 + F.exp(-linear)),
-}
-# Each effect is pulled towards none as if this many more rows had shown none.
-PRIOR_ROWS = 20
-# The most frequent categories get an effect. Rarer ones still count towards all the others.
-MAX_EFFECTS = 500
+# The differences between a category's values are taken to be this many standard errors less than they look.
+CAUTION = 2
 
 
-def fit_effects(rows: DataFrame, features: Mapping[str, Column], label: Column, family: str, default: float) -> Column:
-    """Learn the expected label from the rows, and return the prediction as a never-null expression.
+def adjust_chances(rows: DataFrame, category: str) -> DataFrame:
+    """Move each row's ``chance`` towards what its category has shown: ``events`` out of ``trials``.
 
-    Null is a category of its own. A category that was not seen has no effect, and without any
-    rows the prediction is ``default``.
+    How far is decided as in credibility theory (Buehlmann and Straub, 1970). The values' departures
+    from the expected are compared with what chance alone would give. If they are no larger, nothing
+    is adjusted; otherwise a value is believed the more, the more trials it has. Null is a value,
+    and one without trials is not adjusted. The rows are read twice.
     """
-    grouped = rows.groupBy([value.alias(name) for name, value in features.items()])
-    means = grouped.agg(F.count("*").alias("_rows"), F.avg(label.cast("double")).alias("_label"))
-    tokens = F.array([_token(name, F.col(name)) for name in features])
-    cells = materialize(means.select(tokens.alias("_tokens"), "_rows", "_label"))
-    total, lowest, highest = cells.agg(F.sum("_rows"), F.min("_label"), F.max("_label")).first()
-    if lowest == highest:
-        return F.lit(default if total is None else lowest)
-
-    vocabulary = _telling_tokens(cells, total)
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_tokens", outputCol="features")
-    regression = GeneralizedLinearRegression(
-        labelCol="_label", weightCol="_rows", family=family, regParam=PRIOR_ROWS / total, tol=1e-4
+    chance, trials = F.col("chance"), F.col("trials")
+    tallies = rows.groupBy(category).agg(
+        F.sum(trials).alias("trials"),
+        F.sum(trials * chance).alias("expected"),
+        F.sum(F.col("events") - trials * chance).alias("surplus"),
+        F.sum(trials * chance * (1 - chance)).alias("noise"),
     )
-    model = regression.fit(encoder.transform(cells))
-
-    linear = F.lit(model.intercept)
-    effects = dict(zip(vocabulary, model.coefficients.toArray().tolist(), strict=True))
-    for name, value in features.items():
-        if own := {token: effect for token, effect in effects.items() if token.split("=")[0] == name}:
-            linear += F.zeroifnull(look_up(_token(name, value), own))
-    return INVERSE_LINKS[family](linear)
-
-
-def _token(name: str, value: Column) -> Column:
-    """A category as ``name=value``, or as the bare name for null."""
-    return F.concat_ws("=", F.lit(name), value.cast("string"))
-
-
-def _telling_tokens(cells: DataFrame, total: int) -> list[str]:
-    """The most frequent categories, except those that all rows share."""
-    counts = sum_by(["token"], cells.select(F.explode("_tokens").alias("token"), "_rows"))
-    frequent = counts.where(F.col("_rows") < total).orderBy(F.desc("_rows"), "token").limit(MAX_EFFECTS)
-    return [row.token for row in frequent.collect()]
+    surplus, noise = F.col("surplus"), F.col("noise")
+    sums = F.array(*(F.zeroifnull(F.sum(term)) for term in (surplus**2 - noise, noise, noise**2)))
+    tallies, (excess, all_noise, squared_noise) = materialize_with(tallies.where(noise > 0), sums)
+    excess -= CAUTION * math.sqrt(2 * squared_noise + all_noise)
+    if excess <= 0:
+        return rows
+
+    believed = F.col("expected") + surplus * noise / (noise + squared_noise / excess)
+    factor = _odds(believed / trials) / _odds(F.col("expected") / trials)
+    joined = balanced_join(rows, tallies.select(category, factor.alias("_factor")), category, "left", nulls_equal=True)
+    weight = chance * F.coalesce("_factor", F.lit(1.0))
+    return joined.withColumn("chance", weight / (weight + (1 - chance))).drop("_factor")
+
+
+def _odds(chance: Column) -> Column:
+    return chance / (1 - chance)

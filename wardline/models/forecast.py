@@ -7,34 +7,45 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from wardline.storage import materialize
+
 HORIZON_DAYS = 28
-LEVEL_DAYS = 56
+LEVEL_WEEKS = 8
+LEVEL_DAYS = 7 * LEVEL_WEEKS
 # A whole number of weeks, so that days a year apart share their weekday.
 YEAR_DAYS = 364
 # A department's own weekly pattern weighs as much as the hospital's at this many admissions.
 PATTERN_PRIOR = 500.0
-# The yearly swing is damped as if both periods had this many more admissions, and kept within limits.
+# The yearly swing is damped as if both periods had this many more admissions.
 SEASON_PRIOR = 50.0
-SEASON_LIMITS = (0.8, 1.25)
-# A day with more than this many times a busy day's admissions is a bulk entry, and is learned as that many.
-SPIKE_FACTOR = 3
 
 
 def forecast_admissions(counts: DataFrame, first_day: date) -> DataFrame:
     """Forecast the 28 days from ``first_day`` on, from the days before it.
 
-    ``counts`` has an ``admissions_count`` per ``department`` and ``calendar_date``. A forecast is
-    the product of the department's recent daily mean, the weight of the weekday, and the swing
-    that the whole hospital saw over the same weeks a year earlier.
+    ``counts`` has an ``admissions_count`` per ``department`` and ``calendar_date``. A forecast
+    starts as the department's mean for that weekday over the last eight weeks. That is noisy, so
+    it is drawn towards a smooth model: the recent daily mean, times the weekday's weight over a
+    year, times the swing that the whole hospital saw over the same weeks a year earlier. It moves
+    only as far as noise explains the gap between the two (James and Stein, 1961), so a model that
+    a bulk entry or a reorganization has misled does no harm.
     """
     start = F.lit(first_day).cast("date")
-    histories = _department_histories(counts.withColumn("days_ago", F.datediff(start, "calendar_date")))
-    totals = [F.sum(name).alias(name) for name in histories.drop("department", "span").columns]
-    hospital = histories.agg(F.max("span").alias("span"), *totals).first()
-
-    level = F.col("recent") / min(max(hospital.span or 1, 1), LEVEL_DAYS)
-    forecast = level * _weekday_weights(hospital)[F.weekday("forecast_date")] * _yearly_swing(hospital)
-    days = histories.withColumn("forecast_date", F.explode(F.sequence(start, F.date_add(start, HORIZON_DAYS - 1))))
+    histories = materialize(_department_histories(counts.withColumn("days_ago", F.datediff(start, "calendar_date"))))
+    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in histories.drop("department", "span").columns]
+    hospital = histories.agg(F.zeroifnull(F.max("span")).alias("span"), *totals).first()
+
+    means = [F.col(f"recent_{day}") / LEVEL_WEEKS for day in range(7)]
+    level = F.col("recent") / LEVEL_DAYS * _yearly_swing(hospital)
+    gaps = [level * weight - mean for weight, mean in zip(_weekday_weights(hospital), means, strict=True)]
+    # Both are summed over the weekdays: the variance of each mean, and its squared gap to the model.
+    noise = (F.col("recent_squares") / LEVEL_WEEKS - sum(mean**2 for mean in means)) / (LEVEL_WEEKS - 1)
+    trust = F.zeroifnull(F.try_divide(noise, F.greatest(noise, sum(gap**2 for gap in gaps))))
+    weeks = histories.select("department", F.array(means).alias("means"), F.array(gaps).alias("gaps"), trust.alias("trust"))
+
+    weekday = F.weekday("forecast_date")
+    forecast = F.col("means")[weekday] + F.col("trust") * F.col("gaps")[weekday]
+    days = weeks.withColumn("forecast_date", F.explode(F.sequence(start, F.date_add(start, HORIZON_DAYS - 1))))
     return days.select("department", "forecast_date", forecast.alias("forecast_count"))
 
 
@@ -48,38 +59,36 @@ def backtest_admissions(counts: DataFrame) -> DataFrame:
 
 def _department_histories(dated: DataFrame) -> DataFrame:
     """Per department, the days its history spans and its admissions in the periods of the model."""
-    past = dated.where(F.col("days_ago") > 0)
-    busy_days = past.groupBy("department").agg(F.percentile_approx("admissions_count", 0.9).alias("busy_day"))
-    admissions = F.least("admissions_count", SPIKE_FACTOR * F.col("busy_day"))
-
-    def between(newest: int, oldest: int, condition: Column | bool = True) -> Column:
-        return F.sum(F.when(F.col("days_ago").between(newest, oldest) & condition, admissions).otherwise(0))
-
-    return (
-        dated.join(busy_days, "department", "left")
-        .groupBy("department")
-        .agg(
-            F.max("days_ago").alias("span"),
-            between(1, LEVEL_DAYS).alias("recent"),
-            between(YEAR_DAYS + 1, YEAR_DAYS + LEVEL_DAYS).alias("recent_last_year"),
-            between(YEAR_DAYS - HORIZON_DAYS + 1, YEAR_DAYS).alias("ahead_last_year"),
-            *(between(1, YEAR_DAYS, F.weekday("calendar_date") == day).alias(f"weekday_{day}") for day in range(7)),
-        )
+    admissions, weekday = F.col("admissions_count"), F.weekday("calendar_date")
+
+    def between(newest: int, oldest: int, value: Column = admissions) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("days_ago").between(newest, oldest), value)))
+
+    return dated.groupBy("department").agg(
+        F.max("days_ago").alias("span"),
+        between(1, LEVEL_DAYS).alias("recent"),
+        between(1, LEVEL_DAYS, admissions**2).alias("recent_squares"),
+        between(YEAR_DAYS + 1, YEAR_DAYS + LEVEL_DAYS).alias("recent_last_year"),
+        between(YEAR_DAYS - HORIZON_DAYS + 1, YEAR_DAYS).alias("ahead_last_year"),
+        *(between(1, LEVEL_DAYS, F.when(weekday == day, admissions)).alias(f"recent_{day}") for day in range(7)),
+        *(between(1, YEAR_DAYS, F.when(weekday == day, admissions)).alias(f"yearly_{day}") for day in range(7)),
     )
 
 
-def _weekday_weights(hospital: Row) -> Column:
-    """An array of the seven weekdays' weights, which average 1. Small departments follow the hospital."""
-    names = [f"weekday_{day}" for day in range(7)]
-    overall = {name: (hospital[name] or 0) + 1 for name in names}
+def _weekday_weights(hospital: Row) -> list[Column]:
+    """The seven weekdays' weights, which average 1. Small departments follow the hospital."""
+    names = [f"yearly_{day}" for day in range(7)]
+    overall = {name: hospital[name] + 1 for name in names}
     prior = {name: PATTERN_PRIOR * count / sum(overall.values()) for name, count in overall.items()}
-    return F.array([7 * (F.col(name) + prior[name]) / (sum(map(F.col, names)) + PATTERN_PRIOR) for name in names])
+    return [7 * (F.col(name) + prior[name]) / (sum(map(F.col, names)) + PATTERN_PRIOR) for name in names]
 
 
 def _yearly_swing(hospital: Row) -> float:
-    """How the weeks ahead compared with the recent ones a year earlier; 1 without that much history."""
-    if (hospital.span or 0) < YEAR_DAYS + LEVEL_DAYS:
-        return 1.0
-    unchanged = hospital.recent_last_year * HORIZON_DAYS / LEVEL_DAYS
-    swing = (hospital.ahead_last_year + SEASON_PRIOR) / (unchanged + SEASON_PRIOR)
-    return min(max(swing, SEASON_LIMITS[0]), SEASON_LIMITS[1])
+    """How the weeks ahead compared with the recent ones a year earlier. Days before the history count as usual."""
+
+    def filled(admissions: int, oldest: int, days: int) -> float:
+        unknown_days = min(max(oldest - hospital.span, 0), days)
+        return admissions + unknown_days * hospital.recent / LEVEL_DAYS
+
+    unchanged = filled(hospital.recent_last_year, YEAR_DAYS + LEVEL_DAYS, LEVEL_DAYS) * HORIZON_DAYS / LEVEL_DAYS
+    return (filled(hospital.ahead_last_year, YEAR_DAYS, HORIZON_DAYS) + SEASON_PRIOR) / (unchanged + SEASON_PRIOR)

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from operator import mul
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.categories import OLDEST_PLAUSIBLE_AGE, age_group, canonical, plausible_age
 from wardline.models.clustering import fit_centres, nearest, standardized
-from wardline.models.effects import fit_effects
 from wardline.operators.joins import balanced_join
 from wardline.plans import star
 from wardline.plans.activity import patient_summary
 from wardline.schema import ADMISSIONS, APPOINTMENTS, DEPARTMENTS, INSURANCE_TYPES, PATIENTS, Tables
-from wardline.storage import materialize
+from wardline.storage import materialize, materialize_with
 
 # The estimate when no patient at all has an age.
 FALLBACK_AGE = 40.0
-# One visit to a department says less about a patient than two; beyond this many, more add nothing.
-TELLING_VISITS = 3
+# Each effect on the age is pulled towards none as if this many more patients had shown none.
+PRIOR_PATIENTS = 20
 
 USE_MEASURES = ("appointment_count", "admission_count", "stay_days", "total_bill")
 # A segment stands out in a measure if its mean is this many standard deviations from everyone's.
@@ -27,14 +31,15 @@ NOTABLE_DEVIATIONS = 0.5
 def estimate_missing_ages(raw: Tables) -> DataFrame:
     """Estimate the age of each patient without one, from insurance and the departments visited.
 
-    Effects multiply, so that a visit to Pediatrics outweighs whatever else is known.
+    Effects multiply, so that a visit to Pediatrics outweighs whatever else is known. A department
+    counts by having been visited at all and by the logarithm of the visits.
     """
     patients = star.unique_patients(raw).select(PATIENTS.key, "age", "insurance_type")
     profiles = materialize(patients.join(_visits_by_department(raw), PATIENTS.key, "left").fillna(0, DEPARTMENTS))
-    features = {department: F.least(F.col(department), F.lit(TELLING_VISITS)) for department in DEPARTMENTS}
-    features["insurance"] = canonical("insurance_type", INSURANCE_TYPES)
-    known = profiles.where(F.isnotnull(plausible_age()))
-    expected = fit_effects(known, features, F.col("age"), "poisson", FALLBACK_AGE)
+    insurance = canonical("insurance_type", INSURANCE_TYPES)
+    features = [insurance.eqNullSafe(kind).cast("double") for kind in INSURANCE_TYPES]
+    features += [scale(F.col(department)) for department in DEPARTMENTS for scale in (F.signum, F.log1p)]
+    expected = _expected_age(profiles.where(F.isnotnull(plausible_age())), features)
     estimates = profiles.where(F.isnull("age")).select(
         PATIENTS.key,
         "insurance_type",
@@ -62,6 +67,17 @@ def segment_patients(raw: Tables, segments: int = 5, seed: int = 42) -> DataFram
     )
 
 
+def _expected_age(known: DataFrame, features: Sequence[Column]) -> Column:
+    """A Poisson regression of the age, as an expression. Patients with equal features are one weighted row."""
+    cells = known.groupBy(F.array(*features).alias("features")).agg(F.avg("age").alias("label"), F.count("*").alias("n"))
+    cells, (patients, youngest, oldest) = materialize_with(cells, F.array(F.sum("n"), F.min("label"), F.max("label")))
+    if youngest == oldest:
+        return F.lit(youngest if patients else FALLBACK_AGE)
+    regression = GeneralizedLinearRegression(family="poisson", weightCol="n", regParam=PRIOR_PATIENTS / patients, tol=1e-3)
+    model = regression.fit(cells.withColumn("features", array_to_vector("features")))
+    return F.exp(model.intercept + sum(map(mul, features, model.coefficients.toArray().tolist())))
+
+
 def _profile(centre: list[float]) -> str:
     """A segment in words, such as 'high age, low total_bill'."""
     scores = zip(("age", *USE_MEASURES), centre, strict=True)

@@ -8,17 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.categories import canonical
+from wardline.operators.cleaning import dedup_by_key
 from wardline.operators.joins import balanced_join
 from wardline.operators.quality import lacks_any
 from wardline.plans import star
-from wardline.schema import ADMISSIONS, AMOUNTS, BILLING, DEPARTMENTS, INSURANCE_TYPES, MONEY, Tables
+from wardline.schema import ADMISSIONS, AMOUNTS, BILLING, DEPARTMENTS, INSURANCE_TYPES, MONEY, PATIENTS, Tables
 from wardline.storage import materialize
 
 DESCRIPTION = ("bill_id", "admission_id", "patient_id", "department", "length_of_stay_days", "insurance_type")
 STAY_TRAITS = ("ward", "stay_class")
+OUTPATIENT = "outpatient"
 
-# A group with fewer bills than this is judged by the next wider one.
-MIN_PEERS = 100
+# A group's own figures weigh as much as those of the next wider one at this many bills.
+PEERS_PRIOR = 25
 # The share of peers on each side that may be outliers, and where a normal distribution's tail of that share begins.
 TAIL = 0.025
 NORMAL_REACH = 1.96
@@ -28,13 +30,14 @@ REVIEW_SCORE = 4.0
 
 
 def score_bills(raw: Tables) -> DataFrame:
-    """Give each reported bill a ``score`` in robust standard deviations, and the ``reason`` for it.
+    """Give each row of the billing table a ``score`` in robust standard deviations, and the ``reason`` for it.
 
     The score is the largest of three departures: of the charges from those of the department and
     stay length, of the insured share from that of the insurance type, and of the total from
     charges less insurance. Peers are described by the range of their middle 95%. Rare errors do not
     move it, while a common exception, such as a refused claim, falls within it. A bill that lacks
-    an amount always ``needs_review``.
+    an amount always ``needs_review``. Outpatient bills are each other's peers, and so are those
+    whose admission, department or insurance is unknown.
     """
     charges, insured, total = (F.col(name).cast("double") for name in AMOUNTS.fieldNames())
     measures = {"log_charges": _signed_log(charges), "cover": F.try_divide(insured, charges)}
@@ -63,34 +66,38 @@ def score_bills(raw: Tables) -> DataFrame:
 
 
 def _with_traits(raw: Tables) -> DataFrame:
-    """The reported bills with the traits by which their peers are chosen."""
-    numbered = star.staged(raw, BILLING).where(F.isnotnull(BILLING.key))
-    return star.join_bills(star.insured_stays(raw), numbered, "inner", (raw[ADMISSIONS], raw[BILLING])).select(
+    """Every bill once, with the traits by which its peers are chosen."""
+    stays = star.in_staging_form(ADMISSIONS, dedup_by_key(raw[ADMISSIONS], ADMISSIONS.key)).drop(PATIENTS.key)
+    insurance = star.unique_patients(raw).select(PATIENTS.key, "insurance_type")
+    with_stays = balanced_join(raw[BILLING], stays, ADMISSIONS.key, "left")
+    return balanced_join(with_stays, insurance, PATIENTS.key, "left", sample_from=raw[BILLING]).select(
         *DESCRIPTION,
         *AMOUNTS.fieldNames(),
-        canonical("department", DEPARTMENTS).alias("ward"),
+        F.when(F.isnull(ADMISSIONS.key), OUTPATIENT).otherwise(canonical("department", DEPARTMENTS)).alias("ward"),
         F.floor(2 * F.log2(F.col("length_of_stay_days") + 1)).alias("stay_class"),
         canonical("insurance_type", INSURANCE_TYPES).alias("insurer"),
     )
 
 
 def _peers(bills: DataFrame, value: str, traits: Sequence[str]) -> DataFrame:
-    """Per combination of traits, the low end, median and high end of its narrowest group with enough bills.
+    """Per combination of traits, the low end, median and high end, each shrunk towards the wider group's.
 
-    Traits come from fixed lists and a logarithm, so there are a few hundred groups at most.
+    The weight of a group's own figures rises with the square of its size, so that a handful of
+    bills are judged by the wider group and a few hundred by themselves. Traits come from fixed
+    lists and a logarithm, so the windows cover a few hundred groups at most.
     """
     groups = bills.rollup(*traits).agg(
         (len(traits) - F.bit_count(F.grouping_id())).alias("depth"),
-        F.count(value).alias("bills"),
+        (F.count(value) ** 2 / (F.count(value) ** 2 + PEERS_PRIOR**2)).alias("trust"),
         F.percentile_approx(value, [TAIL, 0.5, 1 - TAIL], 1000).alias("figures"),
     )
-
-    def figures_at(depth: int) -> Column:
-        is_usable = (F.col("depth") == depth) & (F.col("bills") >= (MIN_PEERS if depth else 0))
-        return F.max(F.when(is_usable, F.col("figures"))).over(Window.partitionBy(*traits[:depth]))
-
-    resolved = groups.withColumn(f"{value}_peers", F.coalesce(*map(figures_at, range(len(traits), -1, -1))))
-    return materialize(resolved.where(F.col("depth") == len(traits)).select(*traits, f"{value}_peers"))
+    blended = F.zip_with("figures", "wider", lambda own, wider: wider + F.col("trust") * (own - wider))
+    for depth in range(len(traits)):
+        wider = F.max(F.when(F.col("depth") == depth, F.col("figures"))).over(Window.partitionBy(*traits[:depth]))
+        narrowed = F.when(F.col("depth") == depth + 1, F.coalesce(blended, "wider")).otherwise(F.col("figures"))
+        groups = groups.withColumn("wider", wider).withColumn("figures", narrowed)
+    narrowest = groups.where(F.col("depth") == len(traits))
+    return materialize(narrowest.select(*traits, F.col("figures").alias(f"{value}_peers")))
 
 
 def _departure(value: str) -> Column:

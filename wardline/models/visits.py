@@ -4,67 +4,70 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.categories import age_group, canonical, plausible_age
 from wardline.functions.dates import length_of_stay
-from wardline.models.effects import fit_effects
+from wardline.models.effects import adjust_chances
 from wardline.operators.joins import balanced_join
 from wardline.plans import star
 from wardline.plans.activity import due_appointments
 from wardline.schema import ADMISSIONS, INSURANCE_TYPES, PATIENTS, Tables
-from wardline.storage import materialize
+from wardline.storage import materialize, materialize_with
 
-# A patient's own record weighs as much as the model once this many no-shows were expected of them.
-HABIT_PRIOR = 4.0
+VISIT_TRAITS = ("weekday", "age_group", "insurance_type")
+# The median of a few stays is noisier than their mean. With this many stays, the two count equally.
+MEDIAN_PRIOR = 10
 
 
 def predict_no_shows(raw: Tables, cutoff: date) -> DataFrame:
     """The chance that each due appointment from the cutoff on is missed.
 
-    A logistic model of visit type, weekday, age group and insurance gives the odds. They are then
-    scaled by the patient's habit: missed against expected no-shows before the cutoff.
+    It starts as the share of no-shows of the exact visit type, or of all visits for an unseen type.
+    Weekday, age group, insurance and the patient's own record then adjust it in turn, each only as
+    far as it has told no-shows apart before the cutoff.
     """
     patients = star.unique_patients(raw).select(
         PATIENTS.key,
         F.when(F.isnotnull(plausible_age()), age_group()).alias("age_group"),
         canonical("insurance_type", INSURANCE_TYPES).alias("insurance_type"),
     )
-    dated = due_appointments(raw, patients).where(F.isnotnull("appointment_date"))
-    visits = materialize(dated.drop("doctor_id", "status"))
     is_past = F.col("appointment_date") < cutoff
-    features = {
-        "visit": F.lower(F.trim("visit_type")),
-        "weekday": F.weekday("appointment_date"),
-        "age": F.col("age_group"),
-        "insurance": F.col("insurance_type"),
-    }
-    expected = fit_effects(visits.where(is_past), features, F.col("no_show"), "binomial", default=0.5)
-    scored = visits.withColumn("expected", expected)
+    dated = due_appointments(raw, patients).where(F.isnotnull("appointment_date")).drop("doctor_id", "status")
+    outcomes = {"trials": is_past.cast("int"), "events": (is_past & F.col("no_show")).cast("int")}
+    share = F.try_divide(F.sum("events"), F.sum("trials"))
+    visits, overall = materialize_with(dated.withColumns({"weekday": F.weekday("appointment_date"), **outcomes}), share)
 
-    habit = (F.count_if("no_show") + HABIT_PRIOR) / (F.sum("expected") + HABIT_PRIOR)
-    habits = scored.where(is_past).groupBy(PATIENTS.key).agg(habit.alias("habit"))
-    weight = F.col("expected") * F.coalesce("habit", F.lit(1.0))
-    probability = weight / (weight + (1 - F.col("expected")))
-    return balanced_join(scored.where(~is_past), habits, PATIENTS.key, "left").select(
-        "appointment_id", "patient_id", "appointment_date", "visit_type", "no_show", probability.alias("probability")
-    )
+    kind = ["visit_type", *VISIT_TRAITS]
+    cells = materialize(visits.groupBy(kind).agg(*(F.sum(name).alias(name) for name in outcomes)))
+    start = F.coalesce(share, F.lit(0.5 if overall is None else overall)).alias("chance")
+    cells = balanced_join(cells, cells.groupBy("visit_type").agg(start), "visit_type", nulls_equal=True)
+    for trait in VISIT_TRAITS:
+        cells = adjust_chances(cells, trait)
+    by_kind = balanced_join(visits, materialize(cells.select(*kind, "chance")), kind, nulls_equal=True)
+    scored = adjust_chances(by_kind, PATIENTS.key).where(~is_past).withColumnRenamed("chance", "probability")
+    return scored.select("appointment_id", "patient_id", "appointment_date", "visit_type", "no_show", "probability")
 
 
 def predict_stay_lengths(raw: Tables, cutoff: date) -> DataFrame:
-    """The typical length of each stay that begins from the cutoff on, by department and age.
+    """The typical length of each stay that begins from the cutoff on, from its exact department.
 
-    Only stays that had ended before the cutoff are learned from. Lengths are fitted on a log
-    scale, where the few stays of many months do not drag every prediction up.
+    Only stays that had ended before the cutoff are learned from. The median has the least absolute
+    error however they are skewed; a small department leans towards its mean, and an unseen one
+    gets the mean of all. A window covers one department's distinct lengths, not its stays.
     """
-    decades = star.unique_patients(raw).select(PATIENTS.key, F.floor(plausible_age() / 10).alias("decade"))
-    measured = raw[ADMISSIONS].withColumn("actual_days", F.when(length_of_stay() >= 0, length_of_stay()))
-    stays = materialize(balanced_join(measured, decades, PATIENTS.key))
-    ended = stays.where(F.isnotnull("actual_days") & (F.col("discharge_date") < cutoff))
-    features = {"ward": F.lower(F.trim("department")), "age": F.col("decade")}
-    log_days = fit_effects(ended, features, F.log1p("actual_days"), "gaussian", default=0.0)
-    predicted_days = F.greatest(F.expm1(log_days), F.lit(0.0))
-    return stays.where(F.col("admission_date") >= cutoff).select(
-        "admission_id", "patient_id", "department", "actual_days", predicted_days.alias("predicted_days")
-    )
+    days = F.col("actual_days")
+    stays = star.staged(raw, ADMISSIONS).withColumn("actual_days", F.when(length_of_stay() >= 0, length_of_stay()))
+    ended = stays.where(F.isnotnull(days) & (F.col("discharge_date") < cutoff))
+    total, mean = F.sum("count"), F.sum(days * F.col("count")) / F.sum("count")
+    histogram, overall = materialize_with(ended.groupBy("department", days).count(), mean)
+
+    department = Window.partitionBy("department")
+    ranked = histogram.withColumn("lead", 2 * total.over(department.orderBy(days)) - total.over(department))
+    median = (F.min(F.when(F.col("lead") >= 0, days)) + F.min(F.when(F.col("lead") > 0, days))) / 2
+    typical = (total * median + MEDIAN_PRIOR * mean) / (total + MEDIAN_PRIOR)
+    lengths = ranked.groupBy("department").agg(typical.alias("predicted_days"))
+    coming = stays.where(F.col("admission_date") >= cutoff).select("admission_id", "patient_id", "department", days)
+    predicted = balanced_join(coming, lengths, "department", "left", nulls_equal=True, sample_from=raw[ADMISSIONS])
+    return predicted.fillna({"predicted_days": overall or 0.0})

@@ -41,5 +41,5 @@ def patient_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unusual_bills(spark: SparkSession, folder: str) -> DataFrame:
-    """Each reported bill with a score of how unusual its amounts are, and whether to review it."""
+    """Every bill with a score of how unusual its amounts are, and whether to review it."""
     return score_bills(Snapshot(spark, folder))
