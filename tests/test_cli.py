@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.comparison import values
+from tests.comparison import assert_same_rows, values
 from tests.snapshots import write_small_files
 from wardline.cli import main
 from wardline.jobs.refresh import STAGES
@@ -51,6 +51,14 @@ def test_delivered_files_are_ingested_once_as_they_appear(spark, tmp_path):
         assert values(doctors, "name") == ["Doc1"] * deliveries + ["Doc2"] * deliveries
 
 
+def test_a_watched_file_is_read_by_its_own_header(spark, tmp_path):
+    night, output = tmp_path / "inbox" / "night [1]", str(tmp_path / "raw")
+    night.mkdir(parents=True)
+    (night / DOCTORS.file_name).write_text(",".join(reversed(DOCTORS.columns)) + '\n5,Spec,Oncology,"Doc\n1",7\n')
+    assert main(["watch", str(night.parent), output]) == 0
+    assert_same_rows(RawIngestStream(spark, output).tables[DOCTORS].read(), [("7", "Doc\n1", "Oncology", "Spec", "5")])
+
+
 def test_every_query_is_listed_with_a_description(capsys):
     assert main(["queries"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import io
 import random
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,10 +15,10 @@ from tests.comparison import assert_same_rows, values
 from tests.snapshots import HARD_TEXTS
 from wardline.functions.csv_lines import BROKEN_QUOTING, SURPLUS_FIELDS
 from wardline.operators.frames import literal_rows, sum_by
-from wardline.schema import BIGINT, INT, TEXT, columns
-from wardline.sources.batches import MergeTable
+from wardline.schema import BIGINT, INT, PATIENTS, TEXT, columns
+from wardline.sources.batches import BatchTable, MergeTable
 from wardline.sources.csv_files import LINES, MULTILINE, read_csv, scan_csv, write_csv
-from wardline.sources.parquet import read_parquet, write_parquet
+from wardline.sources.parquet import Snapshot, read_parquet, write_parquet
 from wardline.storage import CHECKPOINT_SETTING, absolute, checkpoint_folder, materialize
 
 NOTES = columns(id=INT, text=TEXT, more=TEXT)
@@ -90,6 +91,54 @@ def test_a_large_file_is_split_among_tasks(spark, tmp_path, configure):
     assert values(rows, "id") == list(range(999))
 
 
+def as_csv(*fields: object) -> str:
+    text = io.StringIO()
+    csv.writer(text).writerow(fields)
+    return text.getvalue()
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_line_breaks_and_broken_quotes_is_read_by_many_tasks(
+    spark, tmp_path, configure, either_strategy, line_end
+):
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    longer_than_a_split = "\n".join(f'pasted, "line", {number}' for number in range(150))
+    texts = ["plain", "two\nlines", "both\r\nends", "\n", "a\n\n7,x,y\nb", "plain", "id,text,more"]
+    rows = [(str(n), longer_than_a_split if n == 300 else texts[n % 7], texts[n % 5]) for n in range(500)]
+    broken = {1: '900,"open,z', 8: '901,stray"quote,z', 14: '902,"open,z', 15: '903,x,closed"', 499: '904,"open'}
+    lines = [as_csv(*row).removesuffix("\r\n") for row in [NOTES.fieldNames(), *rows]]
+    for place in sorted(broken, reverse=True):
+        lines.insert(place + 1, broken[place])
+    parsed = scan_csv(spark, file_with(tmp_path, line_end.join(lines)), NOTES.fieldNames())
+    assert_same_rows(parsed.rows, rows)
+    assert_same_rows(parsed.unreadable, [(BROKEN_QUOTING, line) for line in broken.values()])
+    assert parsed.rows.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_a_closing_quote_opens_no_second_record(spark, tmp_path):
+    parsed = scan_csv(spark, file_with(tmp_path, "text\n" + '"\n"\n' * 5), ["text"])
+    assert values(parsed.rows, "text") == ["\n"] * 5
+
+
+def test_the_sample_patients_come_back_from_a_single_file(spark, data_folder, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "300k")
+    patients = Snapshot(spark, f"{data_folder}/sf0.1")[PATIENTS].replace("", None).collect()
+    path = file_with(tmp_path, "".join(as_csv(*row) for row in [PATIENTS.columns, *patients]))
+    assert_same_rows(read_csv(spark, path, PATIENTS.schema), patients)
+
+
+@pytest.mark.parametrize("dialect", [LINES, MULTILINE])
+def test_each_part_is_read_by_its_own_header_which_is_only_its_first_line(spark, tmp_path, dialect):
+    (tmp_path / "part one.csv").write_text("id,text,more\n1,a,b\nid,text,more\n")
+    (tmp_path / "part two.csv").write_text("more,id,text\nd,2,c\n")
+    (tmp_path / "part three.csv").write_text("")
+    rows = scan_csv(spark, str(tmp_path), NOTES.fieldNames(), dialect).rows
+    assert_same_rows(rows, [("1", "a", "b"), ("2", "c", "d"), ("id", "text", "more")])
+    (tmp_path / "part four.csv").write_text("3,e,f\nid,text,more\n")
+    with pytest.raises(ValueError, match="four.csv lacks id"):
+        scan_csv(spark, str(tmp_path), NOTES.fieldNames(), dialect)
+
+
 def test_types_are_inferred_without_a_schema(spark, tmp_path):
     rows = read_csv(spark, file_with(tmp_path, "id,age,day\n1,42.0,2024-01-31\n"))
     assert rows.dtypes == [("id", "int"), ("age", "double"), ("day", "date")]
@@ -132,7 +181,7 @@ def test_only_a_small_table_is_rewritten_by_small_merges(spark, tmp_path, config
     assert_same_rows(totals_table(spark, tmp_path).read().where("n > 1"), [(5, 21), (None, 6)])
     assert_same_rows(table.read(before=2).where("n > 1"), [(5, 11), (None, 3)])
     assert table.read().count() == 20_001
-    assert len(list((tmp_path / "snapshots").iterdir())) == snapshots
+    assert len({folder.name.partition("-")[0] for folder in (tmp_path / "snapshots").iterdir()}) == snapshots
 
 
 def test_a_merge_that_breaks_off_leaves_the_last_state(spark, tmp_path):
@@ -141,7 +190,21 @@ def test_a_merge_that_breaks_off_leaves_the_last_state(spark, tmp_path):
     with pytest.raises(Exception, match="disk full"):
         table.merge(2, spark.range(9).selectExpr("id AS k", "if(id = 8, raise_error('disk full'), 1L) AS n"))
     (tmp_path / "snapshots" / "00000002" / "_temporary").mkdir(parents=True, exist_ok=True)
+    (tmp_path / "_state-1.json").write_text('[2, [["snapsh')
     assert table.next_batch() == 2
     assert_same_rows(table.read(), [(1, 1)])
     with pytest.raises(ValueError, match="already holds"):
         table.initialize(table.read())
+
+
+def test_a_table_compacts_its_batches_and_removes_only_what_it_wrote_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardline.sources.batches.FAN_IN", 3)
+    monkeypatch.setattr("wardline.sources.batches.GRACE_BATCHES", 2)
+    BatchTable(spark, str(tmp_path), COUNTS).write(1, literal_rows(spark, [(1, 1)], COUNTS))
+    table = BatchTable(spark, str(tmp_path), COUNTS)
+    for batch in (2, 3, 4, 4, *range(5, 13)):
+        table.write(batch, literal_rows(spark, [(batch, 1)], COUNTS))
+    assert values(table.read(), "k") == list(range(1, 13))
+    assert values(table.read(before=12), "k") == list(range(1, 12))
+    assert len(table.read().inputFiles()) == 4
+    assert {int(folder.name[:8]) for folder in (tmp_path / "batches").iterdir()} == {1, 4, 10, 11, 12}

@@ -18,7 +18,9 @@ INEXACT = {
     *("no_show_model", "stay_length_model", "admissions_forecast"),
     *("estimate_missing_ages", "patient_segments", "unusual_bills"),
 }
-EXACT = [name for name in QUERIES if name not in INEXACT]
+# It returns the time of its own run, so the database tests compare its other columns.
+TIMED = {"database_raw_layer"}
+EXACT = [name for name in QUERIES if name not in INEXACT | TIMED]
 
 
 def check(spark, name: str, folder: str) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -9,22 +10,23 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, values
+from tests.comparison import assert_same_rows, physical_plan, values
 from tests.snapshots import write_small_files
 from wardline.functions.csv_lines import BROKEN_QUOTING, SURPLUS_FIELDS
-from wardline.jobs.ingest import QUARANTINE, ingest, raw_tables
+from wardline.jobs.ingest import BAD_VALUES, QUARANTINE, bad_values, ingest, raw_tables
 from wardline.jobs.refresh import refresh
 from wardline.jobs.validate import validate
 from wardline.plans import star
-from wardline.plans.views import LAST_RUN, REPORTED_BILLS, VIEWS, create_views
-from wardline.schema import BILLING, DOCTORS, PATIENTS, PROCESSED_DATASETS
-from wardline.sources.csv_files import MULTILINE, read_csv
+from wardline.plans.views import APPOINTMENT_DETAILS, LAST_RUN, REPORTED_BILLS, VIEWS, create_views
+from wardline.schema import APPOINTMENTS, BILLING, DOCTORS, PATIENTS, PROCESSED_DATASETS
+from wardline.sources.csv_files import read_csv
 from wardline.sources.landing import Landing, usual_manifest
 from wardline.sources.logs import FAILED, SUCCESS, SUCCESS_MESSAGE, log_run
 from wardline.sources.parquet import Snapshot
 from wardline.sources.warehouse import AUDIT_LOG, INGESTION_LOG, SCHEMAS, Warehouse
 from wardline.storage import make_folder
 
+FACT = "analytics.fact_appointments"
 SMALL_REPORT = [
     ("patients", 7, 5, 0, 5),
     ("doctors", 2, 1, 0, 2),
@@ -130,10 +132,41 @@ def test_text_ingestion_keeps_what_types_would_lose(landing, warehouse):
     assert_same_rows(warehouse.read(QUARANTINE), [("doctors.csv", BROKEN_QUOTING, '2,"Doc')])
 
 
+def test_the_text_of_a_bad_value_can_be_found_after_a_refresh(landing, warehouse):
+    with open(landing.path(BILLING), "a") as bills:
+        # This corrupted line is made up for the test.
+        bills.write('7,1,35.5,"$1,200.00",0.00,1200.00\n')
+    refresh(landing, warehouse, retries=0)
+    lost = {"admission_id": "35.5", "service_charges": "$1,200.00"}
+    assert_same_rows(bad_values(warehouse.read("raw.billing"), BILLING), lost.items())
+    assert warehouse.read("raw.billing").select("bill_id", BAD_VALUES).dropna().collect() == [(7, lost)]
+
+
+@pytest.mark.parametrize(("name", "table"), [("analytics.dim_doctors", DOCTORS), (FACT, APPOINTMENTS)])
+def test_a_write_that_fails_midway_leaves_the_previous_rows(spark, warehouse, small, name, table):
+    warehouse.replace(name, small[table])
+    failing = small[table].withColumn(table.key, F.expr(f"if({table.key} = 2, raise_error('disk full'), 1L)"))
+    with pytest.raises(Exception, match="disk full"):
+        warehouse.replace(name, failing)
+    reopened = Warehouse(spark, warehouse.root, f"{warehouse.prefix}again_").create()
+    for opened in (warehouse, reopened):
+        assert_same_rows(opened.read(name), small[table])
+    assert warehouse.replace(name, warehouse.read(name).limit(1)) == warehouse.read(name).count() == 1
+
+
+def test_a_view_that_is_filtered_to_a_month_reads_only_that_month(warehouse, small):
+    create_views(warehouse)
+    warehouse.replace(FACT, small[APPOINTMENTS])
+    april = APPOINTMENT_DETAILS.read(warehouse).where("appointment_month = DATE'2024-04-01'")
+    assert values(april, "appointment_id") == [6]
+    assert re.search(r"PartitionFilters: .*month#\d+ = 2024-04-01", physical_plan(april))
+    assert warehouse.read(FACT).columns == APPOINTMENTS.columns
+
+
 def test_a_multiline_record_with_a_surplus_field_is_quarantined(landing, warehouse):
     # This corrupted record is made up for the test.
     Path(landing.path(DOCTORS)).write_text(",".join(DOCTORS.columns) + '\n1,"Doc\n1",,,5\n2,Doc2,,,5,surplus\n')
-    ingest(Landing(landing.spark, landing.folder, MULTILINE), warehouse)
+    ingest(landing, warehouse)
     assert values(warehouse.read("raw.doctors"), "name") == ["Doc\n1"]
     assert_same_rows(warehouse.read(QUARANTINE), [("doctors.csv", SURPLUS_FIELDS, "2,Doc2,,,5,surplus")])
 

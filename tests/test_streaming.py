@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, assert_same_rows, values
-from wardline.operators.frames import literal_rows
-from wardline.queries import streams, streams_sql
+from tests.snapshots import write_snapshot
+from wardline.operators.frames import literal_rows, stack
+from wardline.queries import files, streams, streams_sql, warehouse
 from wardline.queries.catalog import all_queries
-from wardline.schema import ADMISSIONS, APPOINTMENTS, BILLING, DOCTORS, LANDING_LINES, PATIENTS, Table
+from wardline.schema import ADMISSIONS, APPOINTMENTS, BIGINT, BILLING, DOCTORS, LANDING_LINES, PATIENTS, Table, columns
+from wardline.sources.batches import BatchTable
 from wardline.sources.parquet import Snapshot
 from wardline.streaming.admissions_fact import AdmissionsFactStream
 from wardline.streaming.aggregates import DailyAdmissionsStream
@@ -73,6 +76,47 @@ def test_a_bill_waits_for_its_admission_and_replaces_the_unbilled_row(small, tmp
         assert_same_rows(job.read().select("admission_id", "bill_id"), expected)
 
 
+def test_a_batch_opens_a_bounded_number_of_files_however_many_came_before(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardline.sources.batches.COMPACTED_FILE_BYTES", 4000)
+    read_near, opened = BatchTable.read_near, []
+
+    def counting(table, rows, **options):
+        near = read_near(table, rows, **options)
+        opened.append(len(near.inputFiles()))
+        return near
+
+    monkeypatch.setattr(BatchTable, "read_near", counting)
+    job = AdmissionsFactStream(small[PATIENTS], str(tmp_path))
+    for batch in range(1, 37):
+        # Every batch also brings a bill for the very first admission.
+        stays = literal_rows(spark, [(1000 * batch, 1, None, None, None)], ADMISSIONS.schema)
+        bills = [(batch, 1, admission, None, None, None) for admission in (1000, 1000 * batch + 1000)]
+        tagged = [stays.withColumn("is_bill", F.lit(False)), literal_rows(spark, bills, BILLING.schema)]
+        job.apply(stack(tagged, pad=True).fillna({"is_bill": True}).coalesce(1), batch)
+    assert values(job.read(), "admission_id") == [1000] * 36 + [1000 * batch for batch in range(2, 37)]
+    assert job.read().where("bill_id IS NULL").isEmpty()
+    assert max(opened) <= 3
+
+
+def test_one_old_resent_edit_opens_only_the_file_that_has_it(spark, tmp_path):
+    schema = columns(edit_id=BIGINT)
+    edits = BatchTable(spark, str(tmp_path), schema, "edit_id")
+    for batch in range(1, 6):
+        edits.write(batch, literal_rows(spark, [(1000 * batch,), (1000 * batch + 500,)], schema))
+    near = edits.read_near(literal_rows(spark, [(1000,), (9000,), (None,), (-(2**63),)], schema))
+    assert values(near, "edit_id") == [1000, 1500]
+
+
+def test_files_and_streams_agree_on_a_header_like_line_and_a_quoted_line_end(spark, tmp_path):
+    # These lines are made up for the test.
+    lines = ["1,Ada,30,Female,A,2024-01-01,None", ",".join(PATIENTS.columns), '2,"Bo\r\nEk",31,Male,B,,None']
+    folder = write_snapshot(tmp_path, {LANDING_LINES: [(n, "patients.csv", line) for n, line in enumerate(lines)]})
+    assert values(files.csv_scan(spark, folder), "name") == ["Ada", "Bo\r\nEk", "name"]
+    for query in (warehouse.raw_ingest, streams.stream_raw_ingest):
+        counts = query(spark, folder).where("file_name = 'patients.csv'").select("row_count", "quarantined_lines")
+        assert_same_rows(counts, [(3, 0)])
+
+
 def test_a_running_job_adds_a_late_row_to_its_own_day(small, tmp_path):
     inbox, job = Inbox(small, ADMISSIONS, tmp_path), DailyAdmissionsStream(small[PATIENTS], str(tmp_path / "job"))
     running = job.start(inbox.stream, every="100 milliseconds")

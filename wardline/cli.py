@@ -21,7 +21,7 @@ from wardline.sources.csv_files import LINES, MULTILINE, write_csv
 from wardline.sources.jdbc import Database, options_from_environment
 from wardline.sources.landing import Landing
 from wardline.sources.warehouse import Warehouse
-from wardline.streaming.ingestion import RawIngestStream, arriving_lines
+from wardline.streaming.ingestion import FileIngestStream, arriving_files
 
 SHOWN_ROWS = 50
 SHOWN_WIDTH = 80
@@ -43,19 +43,19 @@ def _generate(arguments: Namespace) -> None:
 def _refresh(arguments: Namespace) -> None:
     """Ingest, validate, transform and load a landing folder into a warehouse."""
     warehouse = _warehouse(arguments)
-    landing = Landing(warehouse.spark, arguments.landing, MULTILINE if arguments.multiline else LINES)
-    patience = {"retries": arguments.retries, "retry_delay": arguments.retry_delay}
+    landing = Landing(warehouse.spark, arguments.landing, LINES if arguments.single_lines else MULTILINE)
+    options = {"raw_as_text": arguments.raw_text, "retries": arguments.retries, "retry_delay": arguments.retry_delay}
     if arguments.only_stage:
-        nightly.run_stage(arguments.only_stage, landing, warehouse, **patience)
+        nightly.run_stages([arguments.only_stage], landing, warehouse, **options)
     else:
-        _show(nightly.refresh(landing, warehouse, from_stage=arguments.from_stage, **patience).orderBy("table_name"))
+        _show(nightly.refresh(landing, warehouse, from_stage=arguments.from_stage, **options).orderBy("table_name"))
 
 
 def _watch(arguments: Namespace) -> None:
     """Append the source files that appear below an inbox to raw tables, resuming where the last call stopped."""
     spark = _session(arguments)
-    lines = arriving_lines(spark, arguments.inbox)
-    RawIngestStream(spark, arguments.output).start(lines, every=arguments.every).awaitTermination()
+    files = arriving_files(spark, arguments.inbox)
+    FileIngestStream(spark, arguments.output).start(files, every=arguments.every).awaitTermination()
 
 
 def _check(arguments: Namespace) -> int:
@@ -88,7 +88,9 @@ def _publish(arguments: Namespace) -> None:
     if options is None:
         raise SystemExit("Name a database with PG_HOST and PG_DB, or with WARDLINE_JDBC_URL")
     warehouse = _warehouse(arguments)
-    for name, row_count in serve.copy_to_database(warehouse, Database(warehouse.spark, options)).items():
+    database = Database(warehouse.spark, options)
+    counts = serve.copy_to_database(warehouse, database, with_raw=arguments.raw, keyed=arguments.keyed)
+    for name, row_count in counts.items():
         print(f"{name}: {row_count} rows")
 
 
@@ -161,7 +163,8 @@ def _parser() -> ArgumentParser:
     stages = refreshing.add_mutually_exclusive_group()
     stages.add_argument("--from-stage", choices=nightly.STAGES, default=nightly.STAGES[0], help="restart a run here")
     stages.add_argument("--only-stage", choices=nightly.STAGES, help="run one stage, as a task of a scheduler")
-    refreshing.add_argument("--multiline", action="store_true", help="quoted values may hold line breaks")
+    refreshing.add_argument("--single-lines", action="store_true", help="take every line for a record of its own")
+    refreshing.add_argument("--raw-text", action="store_true", help="keep all raw values as text, not only bad ones")
     refreshing.add_argument("--retries", type=int, default=nightly.RETRIES, help="further attempts at a failed stage")
     refreshing.add_argument("--retry-delay", type=float, default=nightly.RETRY_DELAY_SECONDS, metavar="SECONDS")
 
@@ -173,7 +176,9 @@ def _parser() -> ArgumentParser:
     command("check", _check, spark, warehouse)
     command("dashboard", _dashboard, spark, warehouse).add_argument("--output", help="a new folder for CSV files")
     command("database-setup", _database_setup)
-    command("publish", _publish, spark, warehouse)
+    publishing = command("publish", _publish, spark, warehouse)
+    publishing.add_argument("--raw", action="store_true", help="also copy the raw tables and the ingestion log")
+    publishing.add_argument("--keyed", action="store_true", help="stage strictly, with primary and foreign keys")
     command("queries", _queries)
 
     querying = command("query", _query, spark)

@@ -1,4 +1,4 @@
-"""Expressions over one physical line of CSV (RFC 4180).
+"""Expressions over one line or record of CSV (RFC 4180).
 
 Spark's CSV reader guesses at what a broken quote meant and returns a row anyway. These
 expressions tell a broken line from a sound one, so that it can be quarantined.
@@ -10,7 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long the line is.
-FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+FIELD = rf'(?:"{QUOTED_TEXT}"|[^",\r\n]*+)'
 
 BROKEN_QUOTING = "broken_quoting"
 SURPLUS_FIELDS = "surplus_fields"
@@ -26,9 +27,19 @@ def has_at_most(line: Column, width: int) -> Column:
     return line.rlike(rf"\A{FIELD}(?:,{FIELD}){{0,{width - 1}}}+\z")
 
 
-def is_readable(line: Column, width: int) -> Column:
-    """True if the line gives a row of a table with ``width`` columns. An empty line gives none."""
-    return (line != "") & has_at_most(line, width)
+def has_odd_quotes(line: Column) -> Column:
+    """True if one of the line's quotes has no partner on it."""
+    return line.contains('"') & ((F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1)
+
+
+def opens_value(line: Column) -> Column:
+    """True if the line is sound up to a quoted value that it leaves open."""
+    return line.contains('"') & line.rlike(rf'\A(?:{FIELD},)*+"{QUOTED_TEXT}\z')
+
+
+def closes_value(line: Column) -> Column:
+    """True if the line could go on with an open value and end it."""
+    return line.contains('"') & line.rlike(rf'\A{QUOTED_TEXT}"(?:,|\r?\z)')
 
 
 def why_unreadable(line: Column, width: int) -> Column:

@@ -16,24 +16,14 @@ from wardline.operators.cleaning import dedup_by_key, latest_by_key
 from wardline.operators.frames import sum_by
 from wardline.operators.joins import drop_referenced, flag_referenced, keep_referenced
 from wardline.plans import star
-from wardline.schema import APPOINTMENTS, EDIT_STAMP, PATIENTS, PROCESSED_DATASETS, Table, columns
+from wardline.plans.edits import EDIT_ORDER, latest_edits
+from wardline.schema import APPOINTMENTS, EDIT_STAMP, PATIENTS, PROCESSED_DATASETS, columns
 from wardline.sources.batches import MergeTable
 from wardline.storage import materialize
 
-EDIT_ORDER = ("edited_at", "edit_id")
 DAY_AND_STATUS = ("appointment_date", "status")
 
 
-def latest_edits(edits: DataFrame, table: Table) -> DataFrame:
-    """The winning edit of each key."""
-    return latest_by_key(edits, table.key, EDIT_ORDER)
-
-
-def corrected(rows: DataFrame, edits: DataFrame, table: Table) -> DataFrame:
-    """A source table in which each edited key has exactly the row of its latest edit."""
-    return drop_referenced(rows, edits, table.key).unionByName(latest_edits(edits, table).select(table.columns))
-
-
 def in_arrival_order(edits: DataFrame, batches: int) -> list[DataFrame]:
     """Divide a backlog into batches of about equal size with ascending edit ids."""
     quantiles = [step / batches for step in range(1, batches)]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,13 +9,12 @@ from wardline.operators.frames import labelled, stack
 from wardline.operators.joins import flag_referenced
 from wardline.plans.synthetic import Generator
 from wardline.schema import PATIENTS, SOURCE_TABLES, Table, Tables, foreign_keys_of
-from wardline.sources.csv_files import LINES
 from wardline.sources.landing import Landing, land_tables
 
 
 def generate(generator: Generator, folder: str) -> Landing:
-    """Write the five files, replacing earlier ones. No value has a line break, so they can be split."""
-    return replace(land_tables(generator.spark, generator.delivery(), folder), dialect=LINES)
+    """Write the five files, replacing earlier ones."""
+    return land_tables(generator.spark, generator.delivery(), folder)
 
 
 def describe_generated(generator: Generator, tables: Tables) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.jobs.corrections import latest_edits
 from wardline.operators.joins import balanced_join, drop_referenced
 from wardline.operators.quality import orphan_rows
+from wardline.plans.edits import latest_edits
 from wardline.plans.star import in_staging_form
 from wardline.schema import PATIENT_ACTIVITY, PATIENTS, UTC_TIME, Table, Tables, columns
 from wardline.session import run_together
@@ -56,8 +56,7 @@ class OrphanQuarantine:
 
     def ledger(self, table: Table) -> DataFrame:
         """The table's orphans, held and recovered."""
-        versions = self._versions[table]
-        return versions.read_batches(versions.batches()[-1:])
+        return self._versions[table].read()
 
     def held(self, table: Table) -> DataFrame:
         """The rows that are still waiting for their patient."""
@@ -65,7 +64,7 @@ class OrphanQuarantine:
 
     def _store(self, table: Table, ledger: DataFrame) -> None:
         versions = self._versions[table]
-        versions.write(max(versions.batches(), default=0) + 1, ledger)
+        versions.rewrite(versions.last_batch() + 1, ledger)
 
     def _stage_new(self, table: Table, rows: DataFrame) -> None:
         """Append the rows of patients who have none in the staging table, so that none is added twice.

@@ -8,6 +8,8 @@ the audit log, and SUCCESS only at the very end.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
+from functools import cache
 from time import sleep
 
 from pyspark.sql import DataFrame
@@ -38,36 +40,42 @@ def refresh(
     warehouse: Warehouse,
     *,
     from_stage: str = STAGES[0],
+    raw_as_text: bool = False,
     retries: int = RETRIES,
     retry_delay: float = RETRY_DELAY_SECONDS,
 ) -> DataFrame:
     """Run the stages from ``from_stage`` on, and return per source table what became of its rows."""
     stages = STAGES[_position(from_stage) :]
-    warehouse.create()
-    for stage in stages:
-        run_stage(stage, landing, warehouse, retries=retries, retry_delay=retry_delay)
+    run_stages(stages, landing, warehouse.create(), raw_as_text=raw_as_text, retries=retries, retry_delay=retry_delay)
     run_id = F.lit(last_id(warehouse.read(AUDIT_LOG))).cast("bigint")
     return warehouse.read(REFRESH_REPORT).withColumns({"run_id": run_id, "status": F.lit(SUCCESS)})
 
 
-def run_stage(
-    stage: str,
+def run_stages(
+    stages: Sequence[str],
     landing: Landing,
     warehouse: Warehouse,
     *,
+    raw_as_text: bool = False,
     retries: int = RETRIES,
     retry_delay: float = RETRY_DELAY_SECONDS,
 ) -> None:
-    """Run one stage, again after each failure while retries are left. The last error is passed on."""
+    """Run some stages, each again after a failure while retries are left. The last error is passed on."""
     rejects, processed = warehouse.location("rejects"), warehouse.location("processed")
+    # The stages share these frames, and with them the hot keys that were found in each.
+    raw = cache(lambda: raw_tables(warehouse))
     steps = (
-        lambda: ingest(landing, warehouse),
-        lambda: warehouse.replace(VALIDATION_SUMMARY, validate(raw_tables(warehouse), rejects)),
-        lambda: transform(raw_tables(warehouse), processed),
+        lambda: ingest(landing, warehouse, as_text=raw_as_text),
+        lambda: warehouse.replace(VALIDATION_SUMMARY, validate(raw(), rejects)),
+        lambda: transform(raw(), processed),
         lambda: load(read_processed(warehouse.spark, processed), warehouse),
         lambda: _conclude(warehouse),
     )
-    step = steps[_position(stage)]
+    for stage in stages:
+        _attempt(stage, steps[_position(stage)], warehouse, retries, retry_delay)
+
+
+def _attempt(stage: str, step: Callable[[], object], warehouse: Warehouse, retries: int, retry_delay: float) -> None:
     for retries_left in range(max(retries, 0), -1, -1):
         logger.info("Starting %s", stage)
         try:

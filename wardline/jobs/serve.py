@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from wardline.jobs.ingest import BAD_VALUES, raw_tables
+from wardline.jobs.keyed_staging import publish_keyed
 from wardline.plans import dashboard
 from wardline.plans.views import POSTGRES_MONTH, VIEWS
-from wardline.schema import PUBLISHED_TABLES
+from wardline.schema import ANALYTICS_TABLES, PUBLISHED_TABLES
 from wardline.session import run_together
 from wardline.sources.csv_files import write_csv
 from wardline.sources.jdbc import Database
 from wardline.sources.logs import audited
-from wardline.sources.warehouse import AUDIT_LOG, DECLARED_TABLES, SCHEMAS, Warehouse
+from wardline.sources.warehouse import AUDIT_LOG, DECLARED_TABLES, INGESTION_LOG, SCHEMAS, Warehouse
 
 # The types that PostgreSQL spells differently from Spark.
 POSTGRES_TYPES = {"string": "text", "double": "double precision", "timestamp_ntz": "timestamp"}
@@ -29,13 +32,23 @@ def export_dashboard(warehouse: Warehouse, folder: str) -> None:
     run_together(warehouse.spark, lambda name: write_csv(figures[name], f"{folder}/{name}", "errorifexists"), figures)
 
 
-def copy_to_database(warehouse: Warehouse, database: Database) -> dict[str, int]:
+def copy_to_database(
+    warehouse: Warehouse, database: Database, *, with_raw: bool = False, keyed: bool = False
+) -> dict[str, int]:
     """Replace the database's staging and analytics tables as one audited run; return their row counts.
 
-    Tables go one after another, so that the database sees a bounded number of connections.
+    ``with_raw`` also copies the raw tables and the ingestion log. With ``keyed``, the staging tables
+    are cleaned strictly and declare their keys; a database that has those needs it on every run.
     """
     with audited(database.create()):
-        return {name: database.replace(name, warehouse.read(name)) for name in PUBLISHED_TABLES}
+        tables = {name: warehouse.read(name) for name in (ANALYTICS_TABLES if keyed else PUBLISHED_TABLES)}
+        if with_raw:
+            tables[INGESTION_LOG] = warehouse.read(INGESTION_LOG)
+            for table, rows in warehouse.layer("raw").items():
+                as_json = {BAD_VALUES: F.to_json(BAD_VALUES)} if BAD_VALUES in rows.columns else {}
+                tables[f"raw.{table.name}"] = rows.withColumns(as_json)
+        staged = publish_keyed(raw_tables(warehouse), database) if keyed else {}
+        return staged | database.replace_together(tables)
 
 
 def postgres_setup() -> str:
@@ -48,7 +61,7 @@ def postgres_setup() -> str:
 
     statements = [
         *(f"CREATE SCHEMA IF NOT EXISTS {schema}" for schema in SCHEMAS),
-        *map(create_table, (AUDIT_LOG, *PUBLISHED_TABLES)),
+        *map(create_table, DECLARED_TABLES),
         *(view.definition(month=POSTGRES_MONTH) for view in VIEWS),
     ]
     return "\n".join(f"{statement};\n" for statement in statements)

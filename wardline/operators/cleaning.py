@@ -65,6 +65,19 @@ def conform(rows: DataFrame, schema: StructType, count_bad_as: str | None = None
     return before.withColumn(count_bad_as, F.col(count_bad_as) - values_present)
 
 
+def conform_keeping_text(texts: DataFrame, schema: StructType, name: str) -> DataFrame:
+    """``conform`` text columns, with a last column that maps each value that did not fit from its column's name.
+
+    The map is null in a row without such a value, so it costs next to nothing to store.
+    """
+    fallible = [field.name for field in schema if field.dataType != StringType()]
+    typed = [parse(F.col(field.name), field.dataType).alias(field.name) for field in schema]
+    lost = [part for column in fallible for part in (F.lit(column), F.when(F.isnull(column), F.col(name)[column]))]
+    entries = F.map_filter(F.create_map(*lost), lambda _, text: text.isNotNull())
+    both = texts.select(*typed, F.struct(*fallible).alias(name))
+    return both.withColumn(name, F.when(F.coalesce(*lost[1::2]).isNotNull(), entries))
+
+
 def _one_per_key(rows: DataFrame, keys: Keys, survivor: Column, aggregates: Mapping[str, Column]) -> DataFrame:
     keys = key_list(keys)
     grouped = rows.groupBy(keys).agg(survivor.alias("_row"), *(value.alias(name) for name, value in aggregates.items()))

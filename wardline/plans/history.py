@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.operators.cleaning import dedup_by_key, latest_by_key
 from wardline.operators.frames import stack
-from wardline.operators.joins import keep_referenced
+from wardline.operators.joins import balanced_join, keep_referenced
 from wardline.operators.sequences import number_rows, with_previous
 from wardline.plans import star
-from wardline.schema import PATIENT_EDITS, PATIENTS, Tables
+from wardline.plans.edits import EDIT_ORDER, corrected
+from wardline.schema import APPOINTMENT_EDITS, APPOINTMENTS, PATIENT_EDITS, PATIENTS, Tables
 from wardline.storage import materialize
 
 
@@ -50,3 +51,31 @@ def patient_versions(raw: Tables) -> DataFrame:
     unedited = star.unique_patients(raw).join(edits.select(key).distinct(), key, "anti")
     period = [F.col("edited_at").alias("valid_from"), F.col("previous").alias("valid_to")]
     return stack([unedited, ended], pad=True).select(*PATIENTS.columns, "edit_id", *period)
+
+
+def insurance_at_visits(raw: Tables) -> DataFrame:
+    """Each corrected appointment of a known patient, with the insurance held at the end of its day and now.
+
+    This is an as-of join that pairs no appointment with a patient's edits. Edits are reduced to the
+    last of each day and appointments to their distinct days, and one window per patient, which is
+    no longer than the calendar, carries each edit forward. Unedited patients take no part in it.
+    """
+    key, edits, day = PATIENTS.key, raw[PATIENT_EDITS], "appointment_date"
+    appointments = corrected(raw[APPOINTMENTS], raw[APPOINTMENT_EDITS], APPOINTMENTS)
+    visits = materialize(appointments.select(APPOINTMENTS.key, key, day))
+    edit = F.struct(*EDIT_ORDER, "insurance_type").alias("edit")
+    edit_days = edits.select(key, F.col("edited_at").cast("date").alias(day), edit)
+    visit_days = keep_referenced(visits, edits, key).select(key, day).dropna()
+    days = stack([edit_days, visit_days], pad=True).groupBy(key, day).agg(F.max("edit").alias("edit"))
+    in_force = days.select(key, day, F.max("edit").over(Window.partitionBy(key).orderBy(day)).alias("edit_then"))
+
+    registered = star.unique_patients(raw).select(key, "insurance_type")
+    patients = registered.join(edit_days.groupBy(key).agg(F.max("edit").alias("edit_now")), key, "full")
+    known = balanced_join(balanced_join(visits, patients, key), in_force, [key, day], "left", sample_from=visits)
+
+    def insurance(when: str) -> Column:
+        edited = F.when(F.isnotnull(f"edit_{when}"), F.col(f"edit_{when}.insurance_type"))
+        return edited.otherwise(F.col("insurance_type")).alias(f"insurance_{when}")
+
+    edit_id = F.col("edit_then.edit_id").alias("patient_edit_id")
+    return known.select(*visits.columns, edit_id, insurance("then"), insurance("now"))

@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wardline.functions.categories import AGE_GROUPS, OLDEST_AGE_GROUP, bands_sql
-from wardline.plans import star
+from wardline.plans import condensed, star
 from wardline.schema import ADMISSIONS, APPOINTMENTS, PATIENTS, RUN_AUDIT, Tables
-from wardline.sources.warehouse import SCHEMAS, Warehouse
+from wardline.sources.warehouse import MONTHLY, SCHEMAS, Warehouse
 
 # The first day of a date's month, which is all that differs between the dialects.
 SPARK_MONTH = "trunc({}, 'month')"
@@ -25,7 +25,8 @@ POSTGRES_MONTH = "CAST(date_trunc('month', {}) AS DATE)"
 class View:
     """A ``query`` over ``{source}``, which is either ``stored_source`` or ``derived_source``.
 
-    ``{month}`` in the query stands for the month of the column ``dated_by``.
+    ``{month}`` in the query stands for the month of the column ``dated_by``. A warehouse's facts are
+    in the schema ``{facts}``, where that month is the column by which they are partitioned.
     """
 
     name: str
@@ -33,16 +34,18 @@ class View:
     stored_source: str
     derived_source: Callable[[Tables], DataFrame]
     dated_by: str | None = None
+    condensed_form: Callable[[Tables], DataFrame] | None = None
 
-    def definition(self, prefix: str = "", month: str = SPARK_MONTH) -> str:
+    def definition(self, prefix: str = "", month: str = SPARK_MONTH, facts: str = "analytics") -> str:
         """The statement that creates or replaces the view, for schemas whose names start with ``prefix``."""
-        source = self.stored_source.format_map({schema: prefix + schema for schema in SCHEMAS})
+        source = self.stored_source.format(facts=prefix + facts, **{schema: prefix + schema for schema in SCHEMAS})
         query = self.query.format(source=source, month=month.format(self.dated_by))
         return f"CREATE OR REPLACE VIEW {prefix}reporting.{self.name} AS\n{query}"
 
     def create(self, warehouse: Warehouse) -> None:
         """Create or replace the view in the warehouse's reporting schema."""
-        warehouse.spark.sql(self.definition(warehouse.prefix))
+        month = "month" if "{facts}" in self.stored_source else SPARK_MONTH
+        warehouse.spark.sql(self.definition(warehouse.prefix, month, MONTHLY))
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The rows of the warehouse's view."""
@@ -54,6 +57,10 @@ class View:
         query = self.query.format(source="{source}", month=SPARK_MONTH.format(self.dated_by))
         return source.sparkSession.sql(query, source=source)
 
+    def condense(self, raw: Tables) -> DataFrame:
+        """The same rows for counting and adding up: a join's pairs are weights, not rows."""
+        return (self.condensed_form or self.derive)(raw)
+
 
 PATIENT_OVERVIEW = View(
     "vw_patient_overview",
@@ -71,27 +78,30 @@ APPOINTMENT_DETAILS = View(
        status, visit_type, patient_id, doctor_id, department, specialization
        FROM {source}""",
     # A stored view cannot sample for hot keys. Its join is of two bare tables, which adaptive execution can split.
-    stored_source="{analytics}.fact_appointments LEFT JOIN {analytics}.dim_doctors USING (doctor_id)",
+    stored_source="{facts}.fact_appointments LEFT JOIN {analytics}.dim_doctors USING (doctor_id)",
     derived_source=star.appointments_with_doctors,
     dated_by="appointment_date",
+    condensed_form=condensed.appointment_details,
 )
 ADMISSION_DETAILS = View(
     "vw_admissions",
     """SELECT admission_id, patient_id, department, admission_date, discharge_date, length_of_stay_days,
        {month} AS admission_month
        FROM {source}""",
-    stored_source="{analytics}.fact_admissions_billing",
+    stored_source="{facts}.fact_admissions_billing",
     derived_source=star.admissions_billing,
     dated_by="admission_date",
+    condensed_form=condensed.admission_details,
 )
 REPORTED_BILLS = View(
     "vw_billing",
     """SELECT bill_id, admission_id, patient_id, department, service_charges, insurance_amount, total_bill,
        admission_date, {month} AS billing_month
        FROM {source} WHERE bill_id IS NOT NULL""",
-    stored_source="{analytics}.fact_admissions_billing",
+    stored_source="{facts}.fact_admissions_billing",
     derived_source=lambda raw: star.admissions_billing(raw, "inner"),
     dated_by="admission_date",
+    condensed_form=condensed.reported_bills,
 )
 DAILY_ADMISSIONS = View(
     "vw_daily_admissions",

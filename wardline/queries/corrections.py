@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.jobs.corrections import DAY_AND_STATUS, AppointmentFact, PatientDimension, corrected, in_arrival_order
+from wardline.jobs.corrections import DAY_AND_STATUS, AppointmentFact, PatientDimension, in_arrival_order
 from wardline.jobs.load import load_staging_from_raw
 from wardline.jobs.orphans import OrphanQuarantine
 from wardline.jobs.refresh import refresh
 from wardline.operators.frames import labelled, stack, sum_by
 from wardline.plans import history
+from wardline.plans.edits import corrected
 from wardline.plans.views import PATIENT_OVERVIEW, create_views
 from wardline.schema import APPOINTMENT_EDITS, APPOINTMENTS, PATIENT_ACTIVITY, PATIENT_EDITS, PATIENTS
 from wardline.sources.landing import land_tables
@@ -34,6 +35,11 @@ def patient_versions(spark: SparkSession, folder: str) -> DataFrame:
     return history.patient_versions(Snapshot(spark, folder))
 
 
+def insurance_at_visit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every appointment under the insurance that its patient held on that day, beside the one held now."""
+    return history.insurance_at_visits(Snapshot(spark, folder))
+
+
 def incremental_daily_appointments(spark: SparkSession, folder: str) -> DataFrame:
     """Store the appointment fact and merge the edits. Returns the daily counts before and after."""
     snapshot = Snapshot(spark, folder)

@@ -65,3 +65,19 @@ SELECT insurance_type, count(*) FILTER (run = 1) AS patients_before, count(*) FI
        coalesce(sum(visits) FILTER (run = 2), 0)::BIGINT AS appointments_after
 FROM runs LEFT JOIN (SELECT patient_id, count(*) AS visits FROM appointments GROUP BY ALL) USING (patient_id)
 GROUP BY insurance_type"""
+
+INSURANCE_AT_VISIT = f"""{WITH_STAGED},
+winners AS ({latest_edit_per("appointment_id", "appointment_edits")}),
+latest AS ({latest_edit_per("patient_id", "patient_edits")}),
+visits AS MATERIALIZED (
+    SELECT appointment_id, patient_id, appointment_date, row_number() OVER () AS visit
+    FROM (FROM appointments ANTI JOIN winners USING (appointment_id) UNION ALL BY NAME FROM winners)
+    WHERE patient_id IN (SELECT patient_id FROM patients UNION SELECT patient_id FROM patient_edits))
+SELECT appointment_id, v.patient_id, appointment_date, e.edit_id AS patient_edit_id,
+       if(e.edit_id IS NULL, p.insurance_type, e.insurance_type) AS insurance_then,
+       if(latest.edit_id IS NULL, p.insurance_type, latest.insurance_type) AS insurance_now
+FROM visits v
+LEFT JOIN unique_patients p ON p.patient_id = v.patient_id
+LEFT JOIN latest ON latest.patient_id = v.patient_id
+LEFT JOIN patient_edits e ON e.patient_id = v.patient_id AND e.edited_at < appointment_date + INTERVAL 1 DAY
+QUALIFY row_number() OVER (PARTITION BY visit ORDER BY e.edited_at DESC, e.edit_id DESC) = 1"""

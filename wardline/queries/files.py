@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.functions.dates import month_bucket
+from wardline.jobs.extract import write_patient_extract
 from wardline.jobs.generate import describe_generated, generate
 from wardline.plans import condensed, delivery, star
 from wardline.plans.billing import billed_per
@@ -59,6 +60,11 @@ def parquet_sink(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, path, rows.schema)
 
 
+def deidentified_patient_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Stays and amounts per patient for outside analysts, with traits hidden until five patients share them."""
+    return write_patient_extract(Snapshot(spark, folder), work_folder(spark, "extract"))
+
+
 def generate_landing_files(
     spark: SparkSession, folder: str, as_of: date = date(2025, 12, 31), seed: int = 42
 ) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from wardline.queries.common_sql import COLUMN_TYPES, MONEY, WITH_STAGED, total, union_all
+from wardline.queries.common_sql import AGE_GROUP, COLUMN_TYPES, MONEY, WITH_STAGED, total, union_all
 
 FIELD = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
 TYPE_WORDS = {"BIGINT": "integer", "INTEGER": "integer", MONEY: "number", "DATE": "date", "VARCHAR": "string"}
 
 
-def _typed(text: str, data_type: str) -> str:
+def typed_value(text: str, data_type: str) -> str:
     if data_type == "VARCHAR":
         return text
     if data_type == "DATE":
@@ -25,7 +25,7 @@ def _file_tables(table: str) -> str:
     """The lines of a table's file, its rows as text, and its rows in their types with their bad values."""
     types = COLUMN_TYPES[table]
     texts = ", ".join(f"fields[{place}] AS {name}" for place, name in enumerate(types, 1))
-    typed = {name: _typed(f"t.{name}", kind) for name, kind in types.items()}
+    typed = {name: typed_value(f"t.{name}", kind) for name, kind in types.items()}
     values = ", ".join(f"{value} AS {name}" for name, value in typed.items())
     bad_values = " + ".join(f"(t.{name} IS NOT NULL AND {value} IS NULL)::INTEGER" for name, value in typed.items())
     return f"""
@@ -63,7 +63,7 @@ _INFERRED_TYPES = union_all(
                 CASE WHEN value_count = 0 THEN 'string'
                      WHEN bool_and(regexp_full_match({name}, '-?\d+')) THEN 'integer'
                      WHEN bool_and(regexp_full_match({name}, '-?\d+(\.\d+)?')) THEN 'number'
-                     WHEN count({_typed(name, "DATE")}) = value_count THEN 'date'
+                     WHEN count({typed_value(name, "DATE")}) = value_count THEN 'date'
                      ELSE 'string' END AS inferred_type,
                 '{TYPE_WORDS[kind]}' AS declared_type
          FROM {table}_text"""
@@ -80,7 +80,7 @@ _LINE_DEFECTS = [
 ]
 _BAD_VALUES = [
     f"""SELECT line_id, '{table}.csv', 'bad_value', '{name}', {name}
-        FROM {table}_text WHERE width = {len(types)} AND {name} IS NOT NULL AND {_typed(name, kind)} IS NULL"""
+        FROM {table}_text WHERE width = {len(types)} AND {name} IS NOT NULL AND {typed_value(name, kind)} IS NULL"""
     for table, types in COLUMN_TYPES.items()
     for name, kind in types.items()
 ]
@@ -106,3 +106,24 @@ FROM (SELECT *, (SELECT (count(*) + 499) // 500 FROM patients) AS units
       FROM (VALUES ('patients', 503, 500, 10, 0), ('doctors', 50, 50, 0, 0), ('appointments', 800, 800, 0, 5),
                    ('admissions', 300, 300, 0, 0), ('billing', 350, 350, 0, 0))
            AS per_unit(table_name, row_count, ids, blanks, orphans))"""
+
+_TRAITS = ("age_group", "gender", "insurance_type", "city")
+_LEVELS = ",".join(
+    f"""
+level_{level} AS (
+    SELECT * REPLACE (count(*) OVER (PARTITION BY {", ".join(("true", *_TRAITS[: 4 - level]))}) AS group_size)
+    FROM {f"level_{level - 1}" if level else "described"} earlier WHERE earlier.group_size < 5)"""
+    for level in range(5)
+)
+DEIDENTIFIED_PATIENT_EXTRACT = f"""{WITH_STAGED},
+described AS (
+    SELECT {AGE_GROUP} AS age_group, gender, insurance_type, city, 0 AS group_size,
+           (SELECT count(*) FROM admissions a WHERE a.patient_id = p.patient_id) AS admission_count,
+           (SELECT {total("total_bill")} FROM billing b WHERE b.patient_id = p.patient_id) AS total_bill
+    FROM staged_patients p WHERE patient_id IS NOT NULL),{_LEVELS}
+""" + union_all(
+    f"""SELECT {", ".join(f"if({place + level < 4}, {name}, NULL) AS {name}" for place, name in enumerate(_TRAITS))},
+               {level} AS hidden_traits, group_size, admission_count, total_bill
+        FROM level_{level} WHERE group_size >= 5"""
+    for level in range(5)
+)

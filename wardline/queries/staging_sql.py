@@ -28,7 +28,8 @@ first_{table} AS (
 kept_{table} AS (SELECT * FROM first_{table} WHERE {" AND ".join(intact) or "true"})"""
 
 
-CONSTRAINED_STAGING = f"WITH {','.join(map(_constrained, KEYS))}" + union_all(
+WITH_CONSTRAINED = f"WITH {','.join(map(_constrained, KEYS))}"
+CONSTRAINED_STAGING = WITH_CONSTRAINED + union_all(
     f"""SELECT '{table}' AS table_name, count(*) AS raw_rows, count(*) - count({key}) AS null_key_rows,
                count({key}) - count(DISTINCT {key}) AS duplicate_rows,
                count(DISTINCT {key}) - (SELECT count(*) FROM kept_{table}) AS broken_reference_rows,

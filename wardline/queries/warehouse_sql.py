@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from wardline.queries.common_sql import (
+    COLUMN_TYPES,
     KEYS,
     WITH_STAGED,
     WITH_VIEWS,
@@ -14,7 +15,7 @@ from wardline.queries.common_sql import (
     total,
     union_all,
 )
-from wardline.queries.files_sql import LINE_ACCOUNT
+from wardline.queries.files_sql import LINE_ACCOUNT, WITH_PARSED, typed_value
 
 # The table or expression that holds the rows of each warehouse table.
 _LOGS = {"raw.ingestion_metadata": "ingestion_metadata", "raw.run_audit": "run_audit"}
@@ -97,3 +98,21 @@ UNION ALL SELECT id, file_name, row_count, status FROM ({RAW_INGEST})"""
 
 AUDIT_RUN = f"""
 SELECT * EXCLUDE (run_time) FROM run_audit UNION ALL SELECT {_NEXT_RUN_ID}, 'SUCCESS', 'Pipeline completed'"""
+
+
+def _bad_values_of(table: str) -> str:
+    values = union_all(
+        f"SELECT '{name}' AS column_name, {name} AS raw_value FROM {table}_text WHERE {typed_value(name, kind)} IS NULL"
+        for name, kind in COLUMN_TYPES[table].items()
+    )
+    staged = {"patients": "(SELECT DISTINCT patient_id FROM patients_typed)", "doctors": "doctors_typed"}
+    return f"""
+    SELECT '{table}' AS table_name, column_name, raw_value, count(raw_value) AS bad_count,
+           (SELECT count(*) FROM {table}_text) AS raw_rows,
+           (SELECT count(defect) FROM {table}_lines) AS quarantined_lines,
+           (SELECT count(*) FROM {staged.get(table, f"{table}_typed SEMI JOIN patients_typed USING (patient_id)")})
+               AS staged_rows
+    FROM (SELECT 1) LEFT JOIN ({values}) ON raw_value IS NOT NULL GROUP BY column_name, raw_value"""
+
+
+REFRESH_KEEPING_RAW_TEXT = WITH_PARSED + union_all(map(_bad_values_of, COLUMN_TYPES))

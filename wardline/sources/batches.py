@@ -1,58 +1,160 @@
 """Parquet tables that change batch by batch, for streams and corrections.
 
-Each batch is written to a folder of its own and counts once Spark has marked it ``_SUCCESS``.
-A stop during a write therefore leaves the previous state readable, and writing a batch again
-replaces it rather than doubling it.
+A table is a list of *segments*, folders that never change once written. Two small files hold that
+list as it is after the last batch and as it was before. A batch counts once its list is written, so
+a stop leaves the previous state readable, and writing the last batch again replaces it rather than
+doubling it. No batch ever lists the table's folder.
+
+Segments of like age are compacted, so their number grows only with the logarithm of the batches.
 """
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from bisect import bisect_left
+from collections import deque
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardline.operators.frames import no_rows
 from wardline.operators.joins import Keys, balanced_join, key_list
 from wardline.operators.sizes import estimated_bytes, is_small
 from wardline.sources.parquet import write_parquet
-from wardline.storage import matching_paths
-
-MAX_PENDING_BATCHES = 32
+from wardline.storage import OwnFolders, read_bytes, write_bytes
+
+# This many segments of one level become one of the next.
+FAN_IN = 8
+SNAPSHOT_LEVEL = -1
+COMPACTED_FILE_BYTES = 32 * 1024 * 1024
+# A superseded segment stays for this many more batches, for readers that began before.
+GRACE_BATCHES = 32
+# The keys of a batch are summarized by at most this many ranges.
+MAX_KEY_RANGES = 10_000
 MAX_PENDING_SHARE = 0.25
 
 
-@dataclass(frozen=True, eq=False)
+class Segment(NamedTuple):
+    """A ``folder`` below the table's, and its ``parts``: paths, each with its lowest and highest key if known."""
+
+    folder: str
+    level: int
+    parts: list[tuple[str, int | None, int | None]]
+
+
+class State(NamedTuple):
+    """The segments after a ``batch``, oldest first, and which of the two files says so."""
+
+    batch: int
+    segments: list[Segment]
+    slot: int
+
+
 class BatchTable:
-    """An append-only table: the rows of all complete batches."""
+    """An append-only table. Batch numbers must ascend; only the last may be repeated.
 
-    spark: SparkSession
-    path: str
-    schema: StructType
+    With a whole-number ``key``, compaction sorts the rows into files by ranges of it, and
+    ``read_near`` opens only the files that can hold certain keys. An instance removes the segments
+    that it wrote itself some time after they are superseded, and never any other.
+    """
 
-    def batches(self, before: float = math.inf) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        numbers = (int(marker.split("/")[-2]) for marker in matching_paths(self.spark, f"{self.path}/*/_SUCCESS"))
-        return sorted(number for number in numbers if number < before)
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str | None = None) -> None:
+        self.spark, self.path, self.schema, self.key = spark, path, schema, key
+        self._folders = OwnFolders(spark)
+        self._superseded: deque[tuple[int, str]] = deque()
+
+    def last_batch(self) -> int:
+        """The number of the last complete batch, 0 if there is none."""
+        return max(self.state().batch, 0)
+
+    def state(self, before: float = math.inf) -> State:
+        """The table now, or before a batch that is not older than the last."""
+        states = [State(-1, [], 1)]
+        for slot in (0, 1):
+            # A file whose write broke off is no state.
+            with suppress(ValueError):
+                batch, segments = json.loads(read_bytes(self.spark, self._state_file(slot)) or b"")
+                states.append(State(batch, [Segment(*segment) for segment in segments], slot))
+        if before < max(state.batch for state in states):
+            raise ValueError(f"{self.path} already holds batches after {before}")
+        return max((state for state in states if state.batch < before), key=lambda state: state.batch)
 
     def write(self, batch: int, rows: DataFrame) -> int:
-        """Store the rows of a batch and return their number."""
-        return write_parquet(rows.select(self.schema.fieldNames()), self._folder(batch))
+        """Add the rows of a batch and return their number."""
+        earlier = self.state(batch)
+        segments = self._compacted(earlier.segments, batch)
+        segment, row_count = self._store(f"batches/{batch:08d}", 0, rows)
+        self._commit(earlier, batch, [*segments, segment])
+        return row_count
+
+    def rewrite(self, batch: int, rows: DataFrame) -> None:
+        """Let a batch replace all earlier rows by a snapshot, which is never compacted."""
+        earlier = self.state(batch)
+        self._commit(earlier, batch, [self._store(f"snapshots/{batch:08d}", SNAPSHOT_LEVEL, rows)[0]])
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table, or what it was before a batch."""
-        return self.read_batches(self.batches(before))
+        return self.read_segments(self.state(before).segments)
 
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of the given batches."""
-        if not batches:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, batches))
+    def read_last(self) -> DataFrame:
+        """The rows of the last batch."""
+        return self.read_segments(self.state().segments[-1:])
+
+    def read_segments(self, segments: Iterable[Segment]) -> DataFrame:
+        """The rows of some segments."""
+        return self._read([path for segment in segments for path, _, _ in segment.parts])
+
+    def read_near(self, rows: DataFrame, before: float = math.inf) -> DataFrame:
+        """At least the table's rows that share a non-null key with the given ones."""
+        shift, ranges = _key_ranges(rows, self.key)
+
+        def is_touched(low: int, high: int) -> bool:
+            return bisect_left(ranges, low >> shift) < bisect_left(ranges, (high >> shift) + 1)
+
+        parts = [part for segment in self.state(before).segments for part in segment.parts]
+        return self._read([path for path, low, high in parts if low is not None and is_touched(low, high)])
 
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/{batch:08d}"
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{path}" for path in paths))
+
+    def _store(self, prefix: str, level: int, rows: DataFrame) -> tuple[Segment, int]:
+        path, rows, bounds = self._folders.new(f"{self.path}/{prefix}"), rows.to(self.schema), Observation()
+        if self.key:
+            rows = rows.observe(bounds, F.min(self.key).alias("low"), F.max(self.key).alias("high"))
+        row_count, folder = write_parquet(rows, path), path.removeprefix(f"{self.path}/")
+        low, high = (bounds.get["low"], bounds.get["high"]) if self.key else (None, None)
+        return Segment(folder, level, [(folder, low, high)] if row_count else []), row_count
+
+    def _compacted(self, segments: list[Segment], batch: int) -> list[Segment]:
+        while len(segments) >= FAN_IN and segments[-FAN_IN].level == segments[-1].level:
+            rows = self.read_segments(segments[-FAN_IN:])
+            files = 1 + estimated_bytes(rows) // COMPACTED_FILE_BYTES
+            rows = rows.repartitionByRange(files, self.key) if self.key else rows.coalesce(files)
+            merged, _ = self._store(f"compacted/{batch:08d}", segments[-1].level + 1, rows)
+            if self.key and files > 1 and merged.parts:
+                name = F.concat(F.lit(f"{merged.folder}/"), "_metadata.file_name")
+                bounds = self.read_segments([merged]).groupBy(name).agg(F.min(self.key), F.max(self.key))
+                merged = merged._replace(parts=list(map(tuple, bounds.collect())))
+            segments = [*segments[:-FAN_IN], merged]
+        return segments
+
+    def _commit(self, earlier: State, batch: int, segments: list[Segment]) -> None:
+        write_bytes(self.spark, self._state_file(1 - earlier.slot), json.dumps([batch, segments]).encode())
+        live = {segment.folder for segment in segments}
+        self._superseded = deque(entry for entry in self._superseded if entry[1] not in live)
+        self._superseded.extend((batch, segment.folder) for segment in earlier.segments if segment.folder not in live)
+        while self._superseded and self._superseded[0][0] + GRACE_BATCHES <= batch:
+            self._folders.discard(f"{self.path}/{self._superseded.popleft()[1]}")
+
+    def _state_file(self, slot: int) -> str:
+        return f"{self.path}/_state-{slot}.json"
 
 
 class MergeTable:
@@ -69,45 +171,35 @@ class MergeTable:
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, keys: Keys, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
-        self._changes = BatchTable(spark, f"{path}/changes", schema)
+        self._table = BatchTable(spark, path, schema)
         self._keys = key_list(keys)
         self._combine = combine
 
     def initialize(self, rows: DataFrame) -> None:
         """Store rows that need no combining as the state before batch 1."""
-        if self.next_batch() > 1:
-            raise ValueError(f"{self._snapshots.path} belongs to a table that already holds merged batches")
-        self._snapshots.write(0, rows)
+        self._table.rewrite(0, rows)
 
     def next_batch(self) -> int:
         """The number after that of the last complete merge."""
-        return max([0, *self._snapshots.batches(), *self._changes.batches()]) + 1
+        return self._table.last_batch() + 1
 
     def merge(self, batch: int, rows: DataFrame) -> None:
         """Merge rows as the given batch. Numbers must ascend; only the last may be repeated."""
-        stored, changes, pending = self._state(batch)
-        rewrite = (
-            is_small(stored)
-            or pending >= MAX_PENDING_BATCHES
-            or estimated_bytes(changes) >= MAX_PENDING_SHARE * estimated_bytes(stored)
-            or batch in self._snapshots.batches()
-        )
-        if rewrite:
-            self._snapshots.write(batch, self._applied(stored, changes.unionByName(rows)))
+        stored, changes, _ = self._state(batch)
+        if is_small(stored) or estimated_bytes(changes) >= MAX_PENDING_SHARE * estimated_bytes(stored):
+            self._table.rewrite(batch, self._applied(stored, changes.unionByName(rows)))
         else:
-            self._changes.write(batch, self._combine(rows))
+            self._table.write(batch, self._combine(rows))
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The table, or what it was before a batch."""
         stored, changes, pending = self._state(before)
         return self._applied(stored, changes) if pending else stored
 
-    def _state(self, before: float) -> tuple[DataFrame, DataFrame, int]:
-        """The newest snapshot, the rows of the batches stored since, and the number of those batches."""
-        snapshot = self._snapshots.batches(before)[-1:]
-        pending = [batch for batch in self._changes.batches(before) if batch > max(snapshot, default=0)]
-        return self._snapshots.read_batches(snapshot), self._changes.read_batches(pending), len(pending)
+    def _state(self, before: float) -> tuple[DataFrame, DataFrame, bool]:
+        """The newest snapshot, the rows of the batches stored since, and whether there are such batches."""
+        segments = self._table.state(before).segments
+        return self._table.read_segments(segments[:1]), self._table.read_segments(segments[1:]), len(segments) > 1
 
     def _applied(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         if is_small(stored) or not is_small(changes):
@@ -117,3 +209,16 @@ class MergeTable:
         touched = balanced_join(stored, changed_keys, self._keys, "semi", nulls_equal=True)
         untouched = balanced_join(stored, changed_keys, self._keys, "anti", nulls_equal=True)
         return untouched.unionByName(self._combine(touched.unionByName(changes)))
+
+
+def _key_ranges(rows: DataFrame, key: str) -> tuple[int, list[int]]:
+    """A shift, and the distinct keys shifted right by it in ascending order. The shift keeps them few.
+
+    Unlike the lowest and highest key, such ranges are not spoiled by one very late row.
+    """
+    keys = rows.where(F.isnotnull(key))
+    for shift in range(6, 64, 6):
+        ranges = keys.select(F.shiftright(key, shift)).distinct().take(MAX_KEY_RANGES + 1)
+        if len(ranges) <= MAX_KEY_RANGES:
+            break
+    return shift, sorted(start for (start,) in ranges)

@@ -6,67 +6,58 @@ Only an empty field is null: 'None', 'NA' and 'null' are text, and nothing is tr
 from __future__ import annotations
 
 import csv
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardline.functions.csv_lines import field_text, has_at_most, is_readable, split_fields, why_unreadable
+from wardline.functions.csv_lines import closes_value, field_text, has_at_most, opens_value, split_fields, why_unreadable
 from wardline.operators.cleaning import conform
+from wardline.operators.frames import no_rows, stack
 from wardline.schema import TEXT, columns
+from wardline.sources.csv_records import stitch_records, without_carriage_return
 from wardline.storage import materialize_with, require_replaceable
 
-# A file with multi-line values cannot be split, so this bounds what one task has to read back.
+# Other readers cannot split a file with multi-line values, so this bounds what one of their tasks has to read.
 ROWS_PER_FILE = 2_000_000
 # monotonically_increasing_id keeps a row's number within its partition in the lower 33 bits.
 ROW_NUMBER_MASK = (1 << 33) - 1
+# Left unset, the escape of the escape is NUL, and Spark's reader drops that character from quoted text.
+INFERRING_OPTIONS = {"header": True, "inferSchema": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a file is cut into records.
+    """How a file is cut into records. Either way it is split among tasks, and a broken quote spoils one line.
 
-    By default each line is a record. Such files can be split among tasks, and a broken quote
-    spoils one line only. With ``multiline``, quoted values may hold line breaks; each file is
-    then read by one task, and an unclosed quote runs on into the following lines.
-
-    ``line_end`` names the only sequence that ends a line; by default LF, CRLF and CR all do.
+    With ``multiline``, quoted values may hold line breaks, and LF or CRLF ends a record. Without
+    it each line is a record, and ``line_end`` names the only sequence that ends one; by default
+    LF, CRLF and CR all do.
     """
 
     multiline: bool = False
     line_end: str | None = None
 
-    @property
-    def reader_options(self) -> dict[str, str | bool | None]:
-        """The same dialect for Spark's own CSV reader."""
-        # Left unset, the escape of the escape is NUL, and the reader drops that character from quoted text.
-        quoting = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-        return {"header": True, "multiLine": self.multiline, "lineSep": self.line_end, **quoting}
-
 
 LINES = Dialect()
-CRLF_LINES = Dialect(line_end="\r\n")
 MULTILINE = Dialect(multiline=True)
 
 
 @dataclass(frozen=True)
 class ParsedCsv:
-    """The non-empty ``records`` of a file. Each is either one of the ``rows`` or ``unreadable``.
+    """A file's records. Each is one of the ``rows``, with a text column per field, ``unreadable`` or ``empty``.
 
-    ``unreadable`` has the ``defect`` and the ``line``. ``to_rows`` is exposed so that a job can
-    count the records on their way.
+    ``unreadable`` has the ``defect`` and the ``line``. Where the number of ``filled_lines`` below
+    the headers is known, as many rows show that none was unreadable.
     """
 
-    records: DataFrame
-    to_rows: Callable[[DataFrame], DataFrame]
+    rows: DataFrame
     unreadable: DataFrame
-
-    @property
-    def rows(self) -> DataFrame:
-        """The readable records, with one text column per field."""
-        return self.to_rows(self.records)
+    empty: DataFrame
+    filled_lines: int | None = None
 
 
 @dataclass(frozen=True)
@@ -85,40 +76,40 @@ def parse_lines(lines: DataFrame, names: Sequence[str]) -> ParsedCsv:
     surplus fields is unreadable.
     """
     line, width = F.col("line"), len(names)
-
-    def to_rows(records: DataFrame) -> DataFrame:
-        fields = records.where(has_at_most(line, width)).select(split_fields(line).alias("fields"))
-        return fields.select([field_text(F.get("fields", position)).alias(name) for position, name in enumerate(names)])
-
-    return ParsedCsv(lines.where(line != ""), to_rows, _unreadable(lines, width))
-
-
-def scan_csv(spark: SparkSession, path: str, names: Sequence[str], dialect: Dialect = LINES) -> ParsedCsv:
-    """Read the named columns as text. The header may list them in any order and among others."""
-    lines = spark.read.text(path, lineSep=dialect.line_end)
-    first = lines.where(F.col("_metadata.file_block_start") == 0).first()
-    header = ",".join(names) if first is None else first.value
-    found = next(csv.reader([header]))
-    if missing := [name for name in names if name not in found]:
-        raise ValueError(f"The header of {path} lacks {', '.join(missing)}")
-
-    positions = [f"_{position}" for position in range(len(found))]
-    if dialect.multiline:
-        parsed = _scan_records(spark, path, positions, dialect)
-    else:
-        # This drops the header of every part, and those left inside a file by concatenating parts.
-        parsed = parse_lines(lines.where(F.col("value") != header).toDF("line"), positions)
-    wanted = [F.col(positions[found.index(name)]).alias(name) for name in names]
-    return replace(parsed, to_rows=lambda records: parsed.to_rows(records).select(wanted))
+    fields = lines.where((line != "") & has_at_most(line, width)).select(split_fields(line).alias("fields"))
+    rows = fields.select([field_text(F.get("fields", position)).alias(name) for position, name in enumerate(names)])
+    unreadable = lines.select(why_unreadable(line, width).alias("defect"), "line").where(F.isnotnull("defect"))
+    return ParsedCsv(rows, unreadable, lines.where(line == "").select("line"))
+
+
+def scan_csv(
+    spark: SparkSession, paths: str | list[str], names: Sequence[str], dialect: Dialect = MULTILINE
+) -> ParsedCsv:
+    """Read the named columns as text. Each file's own header may list them in any order and among others."""
+    by_header = defaultdict(list)
+    text = spark.read.text(paths, lineSep="\n" if dialect.multiline else dialect.line_end) if paths else None
+    for file in _describe_files(text, names[0], dialect) if paths else ():
+        by_header[file.header].append(file)
+    if not by_header:
+        return replace(parse_lines(no_rows(spark, columns(line=TEXT)), names), filled_lines=0)
+    parts = [_parse_files(text, files, names, dialect, only=len(by_header) == 1) for files in by_header.values()]
+    return ParsedCsv(
+        stack(part.rows for part in parts),
+        stack(part.unreadable for part in parts),
+        stack(part.empty for part in parts),
+        sum(part.filled_lines for part in parts),
+    )
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, dialect: Dialect = LINES) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, dialect: Dialect = MULTILINE
+) -> DataFrame:
     """Read typed rows. Unreadable lines give no row, and a value that does not fit becomes null.
 
-    Without a schema, Spark's own reader infers the types in an extra pass.
+    Without a schema, Spark's own reader infers the types, which suits small and sound files only.
     """
     if schema is None:
-        return spark.read.csv(path, inferSchema=True, **dialect.reader_options)
+        return spark.read.csv(path, multiLine=dialect.multiline, lineSep=dialect.line_end, **INFERRING_OPTIONS)
     return conform(scan_csv(spark, path, schema.fieldNames(), dialect).rows, schema)
 
 
@@ -139,13 +130,12 @@ def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     )
 
 
-def write_lines(lines: DataFrame, path: str, names: Sequence[str]) -> None:
-    """Write the column ``line`` verbatim as a folder of ``CRLF_LINES`` parts, each under a header."""
+def write_lines(lines: DataFrame, path: str, names: Sequence[str], line_end: str) -> None:
+    """Write the column ``line`` verbatim as a folder of parts, each under a header."""
     require_replaceable(lines.sparkSession, path)
-    header = ",".join(f'"{name}"' for name in names) + CRLF_LINES.line_end
     opens_part = F.monotonically_increasing_id().bitwiseAND(ROW_NUMBER_MASK) == 0
-    text = lines.select(F.concat(F.when(opens_part, header).otherwise(""), "line"))
-    text.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep=CRLF_LINES.line_end)
+    text = lines.select(F.concat(F.when(opens_part, ",".join(names) + line_end).otherwise(""), "line"))
+    text.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep=line_end)
 
 
 def write_rejects(rows: DataFrame, folder: str, name: str) -> Rejects:
@@ -160,16 +150,51 @@ def write_rejects(rows: DataFrame, folder: str, name: str) -> Rejects:
     return Rejects(stored, count, f"{folder}/{name}")
 
 
-def _scan_records(spark: SparkSession, path: str, names: Sequence[str], dialect: Dialect) -> ParsedCsv:
-    """Read multi-line records with Spark's reader, which reports those with another number of fields."""
-    schema = columns(**dict.fromkeys([*names, "line"], TEXT))
-    records = spark.read.csv(path, schema, columnNameOfCorruptRecord="line", **dialect.reader_options)
-    # Spark refuses a scan of the corrupt-record column alone, hence the mention of the first field.
-    line = F.coalesce("line", names[0])
-    gives_row = F.isnull("line") | is_readable(line, len(names))
-    reported = records.where(F.isnotnull("line")).select(line.alias("line"))
-    return ParsedCsv(records, lambda given: given.where(gives_row).drop("line"), _unreadable(reported, len(names)))
+def _line(dialect: Dialect) -> Column:
+    return without_carriage_return(F.col("value")) if dialect.multiline else F.col("value")
+
 
+def _describe_files(text: DataFrame, column: str, dialect: Dialect) -> list[Row]:
+    """One row per file that has any line, from a pass that splits no line into fields.
 
-def _unreadable(lines: DataFrame, width: int) -> DataFrame:
-    return lines.select(why_unreadable(F.col("line"), width).alias("defect"), "line").where(F.isnotnull("defect"))
+    The ``header`` is the first line, or null if that does not mention the column. The file has
+    ``header_lines`` lines like it and ``lines`` in all, and some may ``open`` or ``close`` a value.
+    """
+    line = _line(dialect)
+    place = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id())
+    described = text.where(line != "").select(
+        "_metadata.file_path",
+        F.when(line.contains(column), line).alias("header"),
+        place.alias("place"),
+        (F.lit(dialect.multiline) & opens_value(F.col("value"))).alias("open"),
+        (F.lit(dialect.multiline) & closes_value(F.col("value"))).alias("close"),
+    )
+    quoting = [F.max(name).alias(name) for name in ("open", "close")]
+    kinds = described.groupBy("file_path", "header").agg(F.count("*").alias("n"), F.min("place").alias("place"), *quoting)
+    first = [F.min_by("header", "place").alias("header"), F.min_by("n", "place").alias("header_lines")]
+    return kinds.groupBy("file_path").agg(*first, F.sum("n").alias("lines"), *quoting).collect()
+
+
+def _parse_files(text: DataFrame, files: Sequence[Row], names: Sequence[str], dialect: Dialect, only: bool) -> ParsedCsv:
+    """Parse the files that share a header, which may be the ``only`` ones that the text has."""
+    header = files[0].header
+    found = next(csv.reader((header or "").splitlines()), [])
+    if missing := [name for name in names if name not in found]:
+        raise ValueError(f"The header of {files[0].file_path} lacks {', '.join(missing if header else names[:1])}")
+    if "\r" in header:
+        raise ValueError(f"The lines of {files[0].file_path} end in CR alone; read it with one record on each line")
+    if not only:
+        text = text.where(F.col("_metadata.file_path").isin([file.file_path for file in files]))
+    if dialect.multiline and any(file.open and file.close for file in files):
+        records = stitch_records(text, len(found))
+    else:
+        records = text.select(_line(dialect).alias("line"))
+
+    # Only the first line of each file is a header. Any further line like it is data.
+    body = records.where(F.col("line") != header)
+    if sum(file.header_lines for file in files) > len(files):
+        repeats = records.where(F.col("line") == header).count() - len(files)
+        body = body.unionByName(text.sparkSession.range(repeats).select(F.lit(header).alias("line")))
+    parsed = parse_lines(body, [f"_{position}" for position in range(len(found))])
+    rows = parsed.rows.select([F.col(f"_{found.index(name)}").alias(name) for name in names])
+    return replace(parsed, rows=rows, filled_lines=sum(file.lines - 1 for file in files))

@@ -7,12 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wardline.operators.cleaning import conform
 from wardline.operators.frames import counted
 from wardline.schema import Table
-from wardline.storage import exists, require_replaceable
+from wardline.storage import DATASET_ENTRIES, exists, matching_paths, require_replaceable
 
 # An overwrite replaces every partition and is marked complete, whatever the cluster's defaults are.
 WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# The folders of a table's numbered versions.
+VERSIONS = "v[0-9][0-9][0-9][0-9][0-9][0-9]"
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -28,6 +31,21 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return observation.get["rows"]
 
 
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest complete version of the table in a folder, or the folder if it is a complete dataset itself."""
+    markers = matching_paths(spark, f"{folder}/{VERSIONS}/_SUCCESS")
+    if markers:
+        return f"{folder}/{max(marker.split('/')[-2] for marker in markers)}"
+    return folder if exists(spark, f"{folder}/_SUCCESS") else None
+
+
+def next_version(spark: SparkSession, folder: str) -> str:
+    """The path for a version that is newer than all in a folder, those whose write broke off included."""
+    require_replaceable(spark, folder, f"{DATASET_ENTRIES},{VERSIONS}")
+    numbers = (int(path.rpartition("/v")[2]) for path in matching_paths(spark, f"{folder}/{VERSIONS}"))
+    return f"{folder}/v{max(numbers, default=0) + 1:06d}"
+
+
 class Snapshot(dict[Table, DataFrame]):
     """The typed but uncleaned tables in a folder, each in ``<table>.parquet`` or ``<table>``.
 
@@ -42,5 +60,11 @@ class Snapshot(dict[Table, DataFrame]):
 
     def __missing__(self, table: Table) -> DataFrame:
         bare = f"{self.folder}/{table.name}"
-        self[table] = read_parquet(self.spark, bare if exists(self.spark, bare) else f"{bare}.parquet", table.schema)
+        if not exists(self.spark, bare):
+            self[table] = read_parquet(self.spark, f"{bare}.parquet", table.schema)
+        else:
+            # A raw table may have been kept as text.
+            stored = current_version(self.spark, bare)
+            rows = read_parquet(self.spark, stored or bare, None if stored else table.schema)
+            self[table] = conform(rows, table.schema)
         return self[table]

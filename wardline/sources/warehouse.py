@@ -1,4 +1,8 @@
-"""The warehouse: four catalog schemas over Parquet folders below one root."""
+"""The warehouse: four catalog schemas over Parquet folders below one root.
+
+A table is never overwritten. Its new rows go to a new numbered folder, and the catalog is pointed
+there once they are complete, so a failed load leaves the previous rows readable.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +11,9 @@ import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from wardline.operators.frames import counted
+from wardline.functions.dates import month_bucket
 from wardline.schema import (
     INGESTION_METADATA,
     PROCESSED_DATASETS,
@@ -19,7 +24,8 @@ from wardline.schema import (
     Tables,
 )
 from wardline.session import run_together
-from wardline.storage import absolute, make_folder, matching_paths, require_replaceable, work_folder
+from wardline.sources.parquet import current_version, next_version, write_parquet
+from wardline.storage import absolute, make_folder, matching_paths, work_folder
 
 SCHEMAS = ("raw", "staging", "analytics", "reporting")
 INGESTION_LOG = f"raw.{INGESTION_METADATA.name}"
@@ -32,9 +38,14 @@ DECLARED_TABLES = {
     **{name: PROCESSED_DATASETS[dataset] for name, dataset in PUBLISHED_TABLES.items()},
 }
 
+# The facts are stored in a folder per month of these dates. Their own columns do not include the month, so
+# each has a twin in this schema that does, over the same files; a filter on it reads only those months.
+MONTHLY = "monthly"
+FACT_DATES = {"analytics.fact_appointments": "appointment_date", "analytics.fact_admissions_billing": "admission_date"}
+
 
 class Warehouse:
-    """Tables are named ``<schema>.<table>`` and stored in ``<root>/<schema>/<table>``.
+    """Tables are named ``<schema>.<table>`` and stored in ``<root>/<schema>/<table>/<version>``.
 
     ``prefix`` goes before the schema names in the catalog, so that several warehouses can share
     one. A warehouse expects one writer at a time.
@@ -62,10 +73,11 @@ class Warehouse:
 
         This is also how a session with an empty catalog opens an existing warehouse.
         """
-        run_together(self.spark, self._create_schema, SCHEMAS)
-        markers = matching_paths(self.spark, f"{self.root}/{{{','.join(SCHEMAS)}}}/*/_SUCCESS")
-        stored = {".".join(marker.split("/")[-3:-1]) for marker in markers}
-        run_together(self.spark, self._create_table, stored | DECLARED_TABLES.keys())
+        run_together(self.spark, self._create_schema, (*SCHEMAS, MONTHLY))
+        folders = matching_paths(self.spark, f"{self.root}/{{{','.join(SCHEMAS)}}}/*")
+        stored = {".".join(folder.split("/")[-2:]) for folder in folders}
+        listed = {name for schema in SCHEMAS for name in self.names(schema)}
+        run_together(self.spark, self._open_table, (stored | DECLARED_TABLES.keys()) - listed)
         return self
 
     def qualified(self, name: str) -> str:
@@ -90,28 +102,57 @@ class Warehouse:
         return {table: self.read(f"{schema}.{table.name}") for table in SOURCE_TABLES}
 
     def replace(self, name: str, rows: DataFrame) -> int:
-        """Replace a table's rows and return their number. Views on the table keep working."""
-        require_replaceable(self.spark, self.location(name))
+        """Replace a table's rows and return their number. Until then, and on failure, readers see the old ones."""
         if name in DECLARED_TABLES:
-            return self._insert(name, rows, overwrite=True)
-        rows, observation = counted(rows)
-        rows.write.saveAsTable(self.qualified(name), "parquet", "overwrite", path=self.location(name))
-        return observation.get["rows"]
+            rows = rows.to(DECLARED_TABLES[name])
+        folder = next_version(self.spark, self.location(name))
+        if name in FACT_DATES:
+            by_month = rows.withColumn("month", month_bucket(FACT_DATES[name])).hint("rebalance", "month")
+            row_count = write_parquet(by_month, folder, partition_by=["month"])
+        else:
+            row_count = write_parquet(rows, folder)
+        table = self.qualified(name)
+        if self.spark.catalog.tableExists(table) and self.read(name).dtypes == rows.dtypes:
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION ?", [folder])
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self._create_table(name, folder, rows.schema)
+        self._point_monthly_twin(name, folder)
+        return row_count
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a declared table."""
-        self._insert(name, rows, overwrite=False)
-
-    def _insert(self, name: str, rows: DataFrame, overwrite: bool) -> int:
-        rows, observation = counted(rows.select(DECLARED_TABLES[name].fieldNames()))
-        rows.write.insertInto(self.qualified(name), overwrite)
-        return observation.get["rows"]
-
-    def _create_table(self, name: str) -> None:
-        table, folder = self.qualified(name), self.location(name)
-        declared = f"({DECLARED_TABLES[name].toDDL()})" if name in DECLARED_TABLES else ""
-        make_folder(self.spark, folder)
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {declared} USING parquet LOCATION ?", [folder])
+        """Add rows to a log or a staging table."""
+        if name in FACT_DATES:
+            raise ValueError(f"{name} is stored by month and can only be replaced")
+        rows.select(DECLARED_TABLES[name].fieldNames()).write.insertInto(self.qualified(name))
+
+    def _open_table(self, name: str) -> None:
+        """Tell the catalog of a stored table's current version, or of a declared table that is still empty."""
+        folder = current_version(self.spark, self.location(name))
+        if folder is None and name in DECLARED_TABLES:
+            folder = f"{self.location(name)}/v000000"
+            make_folder(self.spark, folder)
+        if folder:
+            self._create_table(name, folder, DECLARED_TABLES.get(name))
+            self._point_monthly_twin(name, folder)
+
+    def _create_table(self, name: str, folder: str, schema: StructType | None) -> None:
+        declared = f"({schema.toNullable().toDDL()})" if schema else ""
+        options = "OPTIONS (recursiveFileLookup true)" if name in FACT_DATES else ""
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} {declared} USING parquet {options} LOCATION ?", [folder])
+
+    def _point_monthly_twin(self, name: str, folder: str) -> None:
+        """The twin is a view, so that it changes at once to a table whose partitions are already registered."""
+        if name not in FACT_DATES:
+            return
+        twin = f"{MONTHLY}.{name.partition('.')[2]}"
+        superseded = [listed for listed in self.names(MONTHLY) if listed.startswith(f"{twin}_")]
+        table, declared = self.qualified(f"{twin}_{uuid.uuid4().hex[:12]}"), DECLARED_TABLES[name].toDDL()
+        self.spark.sql(f"CREATE TABLE {table} ({declared}) USING parquet PARTITIONED BY (month DATE) LOCATION ?", [folder])
+        self.spark.catalog.recoverPartitions(table)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(twin)} AS SELECT * FROM {table}")
+        for listed in superseded:
+            self.spark.sql(f"DROP TABLE {self.qualified(listed)}")
 
     def _create_schema(self, schema: str) -> None:
         # The schema's own folder holds no table, because DROP SCHEMA deletes that folder.

@@ -1,13 +1,11 @@
-"""Folders on whichever file system a path names, and the shared one for intermediate results.
-
-Nothing here deletes.
-"""
+"""Folders on whichever file system a path names, and the shared one for intermediate results."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -17,7 +15,7 @@ from wardline.session import Item, run_together
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # What Spark puts into a dataset's folder: parts, markers, staging folders and partitions.
-DATASET_ENTRIES = "{part-*,_*,.spark-staging-*,*=*}"
+DATASET_ENTRIES = "part-*,_*,.spark-staging-*,*=*"
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -78,10 +76,10 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
+def require_replaceable(spark: SparkSession, path: str, entries: str = DATASET_ENTRIES) -> None:
     """Refuse a path that holds anything but a dataset written by Spark, since an overwrite would destroy it."""
     file_system, location = _locate(spark, path)
-    _, own_entries = _locate(spark, f"{path}/{DATASET_ENTRIES}")
+    _, own_entries = _locate(spark, f"{path}/{{{entries}}}")
     if file_system.exists(location):
         if len(file_system.listStatus(location)) > len(file_system.globStatus(own_entries) or []):
             raise FileExistsError(f"{path} is not a dataset that Spark wrote, so it is not replaced")
@@ -101,6 +99,43 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes | None:
+    """The content of a small file, or None if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file or give it new content."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(bytearray(content))
+
+
+class OwnFolders:
+    """Hands out unused folder names, and can remove those folders again but no others."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def new(self, prefix: str) -> str:
+        """A path that starts with the prefix and that nothing else has."""
+        path = f"{prefix}-{uuid.uuid4().hex}"
+        self._made.add(path)
+        return path
+
+    def discard(self, path: str) -> None:
+        """Remove a folder if this object named it."""
+        if path in self._made:
+            self._made.remove(path)
+            file_system, location = _locate(self._spark, path)
+            file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardline.operators.frames import stack
+from wardline.operators.frames import cached, stack
 from wardline.operators.joins import drop_referenced, keep_referenced
 from wardline.plans import star
 from wardline.schema import ADMISSIONS, ADMISSIONS_BILLING, BILLING, PATIENTS, STAYS, TEXT, columns
 from wardline.session import run_together
 from wardline.sources.batches import BatchTable, MergeTable
-from wardline.storage import materialize
 from wardline.streaming.job import StreamJob
 
 # When a row's bill came, compared with its stay. Only a later one has a row without a bill to take back.
@@ -23,7 +22,8 @@ class AdmissionsFactStream(StreamJob):
     """Each stay once per bill, or once while it has none. Either may arrive first, by any delay.
 
     Spark's outer stream-stream join needs a bound on that delay and cannot take back the row of
-    an unbilled stay. Here both sides are stored, and a batch adds only the pairs that it completes.
+    an unbilled stay. Here both sides are stored, and a batch adds only the pairs that it completes,
+    for which it opens only the stored files that cover its own admission ids.
     """
 
     SCHEMA = columns(ADMISSIONS_BILLING, bill_came=TEXT)
@@ -32,8 +32,8 @@ class AdmissionsFactStream(StreamJob):
         super().__init__(folder)
         spark = patients.sparkSession
         self._patients = patients
-        self._stays = BatchTable(spark, f"{folder}/stays", STAYS)
-        self._bills = BatchTable(spark, f"{folder}/bills", BILLING.schema)
+        self._stays = BatchTable(spark, f"{folder}/stays", STAYS, ADMISSIONS.key)
+        self._bills = BatchTable(spark, f"{folder}/bills", BILLING.schema, ADMISSIONS.key)
         self._fact = MergeTable(spark, f"{folder}/fact", self.SCHEMA, ADMISSIONS.key, self._retract_unbilled)
 
     def start(self, admissions: DataFrame, bills: DataFrame, *, every: str | None = None) -> StreamingQuery:
@@ -52,11 +52,15 @@ class AdmissionsFactStream(StreamJob):
             side.write(batch, keep_referenced(own_columns, self._patients, PATIENTS.key))
 
         run_together(rows.sparkSession, store, arrivals)
-        all_bills = self._bills.read(before=batch + 1).withColumn("bill_came", F.lit(IN_TIME))
-        new_bills = self._bills.read_batches([batch]).withColumn("bill_came", F.lit(LATER))
-        of_new_stays = star.join_bills(self._stays.read_batches([batch]), all_bills)
-        of_earlier_stays = star.join_bills(self._stays.read(before=batch), new_bills, "inner")
-        self._fact.merge(batch, materialize(of_new_stays.unionByName(of_earlier_stays)))
+        new_stays, new_bills = self._stays.read_last(), self._bills.read_last()
+        their_bills = self._bills.read_near(new_stays).withColumn("bill_came", F.lit(IN_TIME))
+        their_stays = self._stays.read_near(new_bills, before=batch)
+        of_new_stays = star.join_bills(new_stays, their_bills)
+        of_earlier_stays = star.join_bills(their_stays, new_bills.withColumn("bill_came", F.lit(LATER)), "inner")
+        with cached(of_new_stays.unionByName(of_earlier_stays)) as pairs:
+            # Filling the cache tells the merge how few the pairs are.
+            pairs.count()
+            self._fact.merge(batch, pairs)
 
     def read(self) -> DataFrame:
         """The fact after the last complete batch."""

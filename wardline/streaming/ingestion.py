@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from wardline.functions.records import look_up
 from wardline.operators.frames import cached, labelled, literal_rows, stack
 from wardline.operators.joins import flag_referenced
 from wardline.operators.quality import lacks_any
@@ -20,24 +23,24 @@ from wardline.schema import (
     QUARANTINED_LINES,
     SOURCE_TABLES,
     TEXT,
+    Table,
     columns,
 )
 from wardline.session import run_together
 from wardline.sources.batches import BatchTable
+from wardline.sources.csv_files import ParsedCsv, scan_csv
 from wardline.sources.logs import FileLoad, utc_now
 from wardline.streaming.job import StreamJob
 
+# Spark insists on this schema. The content is not selected, so it is not read.
+FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
-def arriving_lines(spark: SparkSession, inbox: str, files_per_batch: int = 1000) -> DataFrame:
-    """A stream of the ``file_name`` and ``line`` of the source files that appear anywhere below a folder.
 
-    The files must list their columns in the declared order; a header that does so is left out.
-    """
-    headers = {table.file_name: ",".join(table.columns) for table in SOURCE_TABLES}
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.text(inbox, recursiveFileLookup=True, pathGlobFilter="{" + ",".join(headers) + "}")
-    lines = files.select("_metadata.file_name", F.col("value").alias("line"))
-    return lines.where(F.replace("line", F.lit('"')) != look_up(F.col("file_name"), headers))
+def arriving_files(spark: SparkSession, inbox: str, files_per_batch: int = 1000) -> DataFrame:
+    """A stream of the ``path`` of each source file that appears anywhere below a folder."""
+    names = "{" + ",".join(table.file_name for table in SOURCE_TABLES) + "}"
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, pathGlobFilter=names)
+    return reader.load(inbox, "binaryFile", FILE_LISTING).select("path")
 
 
 class RawIngestStream(StreamJob):
@@ -57,15 +60,17 @@ class RawIngestStream(StreamJob):
         self.log = BatchTable(spark, f"{folder}/log", columns(INGESTION_METADATA.schema, empty_lines=BIGINT))
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        spark = rows.sparkSession
         with cached(rows) as lines:
-            files = {table: parse_file(lines, table) for table in SOURCE_TABLES}
-            writes = {self.tables[table]: parsed.rows for table, parsed in files.items()}
-            unreadable = (labelled(parsed.unreadable, file_name=table.file_name) for table, parsed in files.items())
-            writes[self.quarantine] = stack(unreadable)
-            written = run_together(spark, lambda target: target.write(batch, writes[target]), writes)
-            per_file = (F.count_if(F.col("file_name") == table.file_name).alias(table.name) for table in SOURCE_TABLES)
-            empty_lines = lines.where(F.col("line") == "").agg(*per_file).first()
+            self._append({table: parse_file(lines, table) for table in SOURCE_TABLES}, batch)
+
+    def _append(self, files: Mapping[Table, ParsedCsv], batch: int) -> None:
+        spark = self.log.spark
+        writes = {self.tables[table]: parsed.rows for table, parsed in files.items()}
+        unreadable = (labelled(parsed.unreadable, file_name=table.file_name) for table, parsed in files.items())
+        writes[self.quarantine] = stack(unreadable)
+        written = run_together(spark, lambda target: target.write(batch, writes[target]), writes)
+        empty = stack(labelled(parsed.empty, table=table.name) for table, parsed in files.items())
+        empty_lines = Counter(dict(empty.groupBy("table").count().collect()))
         first_id = (batch - 1) * len(SOURCE_TABLES) + 1
         entries = [
             (number, *FileLoad(table.file_name, utc_now(), written[self.tables[table]]), empty_lines[table.name])
@@ -74,6 +79,20 @@ class RawIngestStream(StreamJob):
         self.log.write(batch, literal_rows(spark, entries, self.log.schema))
 
 
+class FileIngestStream(RawIngestStream):
+    """The same for a stream of ``arriving_files``, which are read just as the nightly refresh reads its own."""
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        spark = rows.sparkSession
+        # A reader takes a path for a pattern.
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for (path,) in rows.collect()]
+
+        def scan(table: Table) -> ParsedCsv:
+            return scan_csv(spark, [path for path in paths if path.endswith(f"/{table.file_name}")], table.columns)
+
+        self._append(run_together(spark, scan, SOURCE_TABLES), batch)
+
+
 class AppointmentValidationStream(StreamJob):
     """Stage the arriving appointments of known patients, and keep every flawed one in ``rejects``.
 

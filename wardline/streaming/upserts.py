@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.jobs.corrections import EDIT_ORDER
 from wardline.operators.cleaning import dedup_by_key, latest_by_key
 from wardline.operators.joins import drop_referenced
+from wardline.plans.edits import EDIT_ORDER
 from wardline.plans.star import in_staging_form
 from wardline.schema import APPOINTMENT_EDITS, APPOINTMENTS, BIGINT, PATIENTS, columns
 from wardline.sources.batches import BatchTable, MergeTable
@@ -47,15 +47,13 @@ class AppointmentEditStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(folder)
         schema = columns(APPOINTMENT_EDITS.schema, edit_count=BIGINT)
-        self._edits = BatchTable(spark, f"{folder}/edits", APPOINTMENT_EDITS.schema)
+        self._edits = BatchTable(spark, f"{folder}/edits", APPOINTMENT_EDITS.schema, "edit_id")
         self._appointments = MergeTable(spark, f"{folder}/appointments", schema, APPOINTMENTS.key, self._combine)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        # Ids ascend with time, so this bound lets Parquet skip most of the earlier batches.
-        lowest_id = rows.agg(F.min("edit_id")).first()[0]
-        seen = self._edits.read(before=batch).where(F.col("edit_id") >= F.lit(lowest_id))
+        seen = self._edits.read_near(rows, before=batch)
         self._edits.write(batch, drop_referenced(rows, seen, "edit_id").distinct())
-        self._appointments.merge(batch, self._edits.read_batches([batch]).withColumn("edit_count", F.lit(1)))
+        self._appointments.merge(batch, self._edits.read_last().withColumn("edit_count", F.lit(1)))
 
     def read(self) -> DataFrame:
         """The appointments after the last complete batch, with their latest edit and ``edit_count``."""
