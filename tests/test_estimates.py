@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, sql_rows, values
 from wardline.operators.sampling import sample_per_group, top_per_group
-from wardline.operators.statistics import WEIGHT, box_statistics, fit_line
+from wardline.operators.statistics import WEIGHT, approx_percentiles, box_statistics, fit_line
 from wardline.queries import activity, billing, quality
 from wardline.queries.common_sql import ALL_LINKS, WITH_VIEWS
 
@@ -45,6 +45,19 @@ def test_a_line_needs_values_that_vary(spark):
     assert_same_rows(fit_line(rows, "g", "x", "y"), expected)
 
 
+def test_weights_count_as_copies_in_lines_quantiles_and_samples(spark):
+    draw = random.Random(2)
+    points = [("g", draw.randrange(10**6), draw.randrange(500), draw.choice([1, 1, 2, 40])) for _ in range(3000)]
+    weighted = spark.createDataFrame(points, f"g string, x int, y int, {WEIGHT} long")
+    listed = weighted.withColumn("copy", F.explode(F.sequence(F.lit(1), WEIGHT))).drop(WEIGHT, "copy")
+    assert_same_rows(fit_line(weighted, "g", "x", "y"), fit_line(listed, "g", "x", "y"))
+    assert_same_rows(sample_per_group(weighted, "g", 50, 1, "n"), sample_per_group(listed, "g", 50, 1, "n"))
+    ordered = values(listed, "x")
+    for _, pct, n, estimate in approx_percentiles(weighted, "g", "x", [1, 50, 99]).collect():
+        assert n == len(ordered)
+        assert bisect_left(ordered, estimate) - 0.003 * n <= pct / 100 * n <= bisect_right(ordered, estimate) + 0.003 * n
+
+
 def test_distinct_patient_estimates_are_within_five_percent(spark, folder):
     statement = f"""{WITH_VIEWS}
         SELECT department, appointment_month, count(DISTINCT patient_id) FROM vw_appointments

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.draws import Draws
+from wardline.operators.statistics import WEIGHT, weighted_count
 
 
 def top_per_group(rows: DataFrame, group: str, order_by: Sequence[Column | str], size: int, rank_as: str) -> DataFrame:
@@ -29,18 +30,19 @@ def top_per_group(rows: DataFrame, group: str, order_by: Sequence[Column | str],
 def sample_per_group(rows: DataFrame, group: str, size: int, seed: int, count_as: str) -> DataFrame:
     """Draw ``size`` rows of each group without replacement, or all of a smaller group.
 
-    ``count_as`` names an extra column with the number of rows in the whole group.
+    ``count_as`` names an extra column with the number of rows in the whole group. A row with a
+    ``weight`` is that many copies.
 
     Every row gets an exponential waiting time from a hash of its content, and the earliest win,
     so the sample does not depend on the input order. Exact copies would share one hash and win
     or lose together. They are counted instead, and the times of the first few of ``c`` copies are
     built from the gaps between them: the gap before copy ``i`` has rate ``c - i + 1`` (Renyi, 1953).
     """
-    content = rows.columns
+    content = rows.drop(WEIGHT).columns
     gap = -F.log(Draws(seed, [*content, "_copy"]).uniform("sample")) / (F.col("_copies") - F.col("_copy") + 1)
     earliest_first = ["_time", *content]
 
-    first_copies = rows.groupBy(content).agg(F.count("*").alias("_copies"), F.lit(1).alias("_copy"))
+    first_copies = rows.groupBy(content).agg(weighted_count(rows).alias("_copies"), F.lit(1).alias("_copy"))
     contenders = top_per_group(first_copies.withColumn("_time", gap), group, earliest_first, size, "_rank")
     places_left = F.least("_copies", size - F.col("_rank") + 1).cast("int")
     copies = contenders.withColumn("_copy", F.explode(F.sequence(F.lit(1), places_left)))

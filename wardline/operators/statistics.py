@@ -16,10 +16,15 @@ QUANTILE_RANKS = {
     7: lambda n, p: (n - 1) * p + 1,
 }
 WHISKER_REACH = 1.5
-# An optional column that tells how many rows a row stands for. Counts and box plots honour it.
+# An optional column that tells how many rows a row stands for. Everything here honours it.
 WEIGHT = "weight"
 
 
+def row_weight(rows: DataFrame) -> Column:
+    """The number of rows that each row stands for."""
+    return (F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1)).alias(WEIGHT)
+
+
 def weighted_count(rows: DataFrame) -> Column:
     """An aggregate for the number of rows that these rows stand for."""
     return F.zeroifnull(F.sum(WEIGHT)) if WEIGHT in rows.columns else F.count("*")
@@ -77,31 +82,55 @@ def box_statistics(rows: DataFrame, group: str, value: str, quantile_type: int =
 def fit_line(rows: DataFrame, group: str, x: str, y: str) -> DataFrame:
     """Per group, the least-squares line of ``y`` on ``x`` and their Pearson correlation.
 
-    Whether a column varies is decided on its exact values, not on a floating-point variance.
+    Spark's stable moments take no weights, so they are computed per distinct weight, of which there
+    are few, and then pooled. Whether a column varies is decided on its exact values, not on a
+    floating-point variance.
     """
-    x_varies, y_varies = F.min(x) < F.max(x), F.min(y) < F.max(y)
-    slope = F.when(x_varies, F.covar_pop(x, y) / F.var_pop(x))
+    axes, products = {"x": x, "y": y}, ("xx", "xy", "yy")
+    cells = rows.dropna(subset=[group, x, y]).groupBy(group, row_weight(rows))
+    cells = cells.agg(
+        weighted_count(rows).alias("n"),
+        *(F.avg(F.col(name).cast("double")).alias(axis) for axis, name in axes.items()),
+        *(extreme(name).alias(f"{extreme.__name__}_{axis}") for axis, name in axes.items() for extreme in (F.min, F.max)),
+        *(F.covar_pop(axes[one], axes[other]).alias(one + other) for one, other in products),
+    )
+    whole_group, n = Window.partitionBy(group), F.col("n")
+    means = {f"mean_{axis}": F.sum(n * F.col(axis)).over(whole_group) / F.sum(n).over(whole_group) for axis in axes}
+    away = {axis: F.col(axis) - F.col(f"mean_{axis}") for axis in axes}
+    pooled = {one + other: F.sum(n * (F.col(one + other) + away[one] * away[other])) for one, other in products}
+    x_varies, y_varies = (F.min(f"min_{axis}") < F.max(f"max_{axis}") for axis in axes)
+    slope = F.when(x_varies, F.when(y_varies, pooled["xy"] / pooled["xx"]).otherwise(0.0))
     return (
-        rows.dropna(subset=[group, x, y])
+        cells.withColumns(means)
         .groupBy(group)
         .agg(
-            F.count("*").alias("n"),
+            F.sum(n).alias("n"),
             slope.alias("slope"),
-            (F.avg(F.col(y).cast("double")) - slope * F.avg(F.col(x).cast("double"))).alias("intercept"),
-            F.when(x_varies & y_varies, F.covar_pop(x, y) / F.sqrt(F.var_pop(x) * F.var_pop(y))).alias("correlation"),
+            (F.max("mean_y") - slope * F.max("mean_x")).alias("intercept"),
+            F.when(x_varies & y_varies, pooled["xy"] / F.sqrt(pooled["xx"] * pooled["yy"])).alias("correlation"),
         )
     )
 
 
 def approx_percentiles(
-    rows: DataFrame, group: str, value: str, percents: Sequence[int], accuracy: int = 2000
+    rows: DataFrame, group: str, value: str, percents: Sequence[int], accuracy: int = 1000
 ) -> DataFrame:
-    """One row per group and ``pct``: an ``estimate`` whose rank is off by at most ``n / accuracy``."""
-    estimates = F.percentile_approx(value, [percent / 100 for percent in percents], accuracy)
-    return (
-        rows.dropna(subset=[group, value])
-        .groupBy(group)
-        .agg(F.count("*").alias("n"), estimates.alias("_estimates"))
-        .select(group, "n", F.explode(F.map_from_arrays(F.lit(list(percents)), "_estimates")).alias("pct", "estimate"))
-        .select(group, "pct", "n", "estimate")
-    )
+    """One row per group and ``pct``: an ``estimate`` whose rank is off by at most ``2 * n / accuracy``.
+
+    Spark's sketch takes no weights, so the rows of each distinct weight are summarized by evenly
+    spaced values of their own. Those stand for equal shares, and the estimate is picked among them.
+    """
+    marks = F.percentile_approx(value, _midpoints(accuracy), accuracy)
+    cells = rows.dropna(subset=[group, value]).groupBy(group, row_weight(rows))
+    summaries = cells.agg(weighted_count(rows).alias("_rows"), marks.alias("_marks"))
+    histogram = summaries.select(group, "_rows", F.explode("_marks").alias("_value")).groupBy(group, "_value")
+    whole_group, shares = Window.partitionBy(group), F.sum(F.sum("_rows"))
+    ranked = histogram.agg(shares.over(whole_group).alias("_all"), shares.over(whole_group.orderBy("_value")).alias("_up_to"))
+    reached = ranked.withColumn("pct", F.explode(F.lit(list(percents)))).where("_up_to / _all >= pct / 100")
+    n = F.call_function("div", F.max("_all"), F.lit(accuracy))
+    return reached.groupBy(group, "pct").agg(n.alias("n"), F.min("_value").alias("estimate"))
+
+
+def _midpoints(steps: int) -> Column:
+    """The middles of equal parts of the unit interval, as one literal rather than a call to the JVM for each."""
+    return F.expr(f"array({', '.join(f'{(step + 0.5) / steps}D' for step in range(steps))})")

@@ -1,8 +1,8 @@
 """Reports on bills.
 
 A *reported* bill is a row of the billing view: a staged bill with an id, paired with a staged
-admission. It carries the admission's patient and department. Reports that only count and add up
-such bills also take them in condensed form.
+admission. It carries the admission's patient and department. The reports on such bills also take
+them in condensed form.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from wardline.functions.money import amount_sums, as_total, money_sum
 from wardline.operators.frames import literal_rows
 from wardline.operators.joins import balanced_join, flag_referenced, keep_referenced
 from wardline.operators.sampling import sample_per_group, top_per_group
-from wardline.operators.statistics import approx_percentiles, fit_line, weighted_count
+from wardline.operators.statistics import approx_percentiles, fit_line, row_weight, weighted_count
 from wardline.plans import condensed, star
 from wardline.schema import ADMISSIONS, AMOUNTS, BILLING, PATIENTS, TEXT, Tables, columns
 
@@ -72,7 +72,7 @@ def percentiles(reported: DataFrame) -> DataFrame:
 def scatter_sample(reported: DataFrame, size: int = 1000, seed: int = 42) -> DataFrame:
     """A fair, repeatable sample of each department's bills that is small enough to plot."""
     point = ["bill_id", "service_charges", "insurance_amount"]
-    bills = reported.where(F.isnotnull("department")).select("department", *point)
+    bills = reported.where(F.isnotnull("department")).select("department", *point, row_weight(reported))
     drawn = sample_per_group(bills, "department", size, seed, "department_bills")
     return drawn.select("department", "department_bills", *point)
 

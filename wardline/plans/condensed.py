@@ -1,4 +1,4 @@
-"""The three joined views in condensed form, for figures that only count rows and add up amounts.
+"""The three joined views in condensed form, for figures that need not list their rows.
 
 A view repeats a row for every partner it has in a join. Here the partners are aggregated before
 the join, and ``weight`` tells how many view rows a row stands for. A key that is repeated on both
@@ -15,7 +15,7 @@ from wardline.functions.money import amount_sums
 from wardline.operators.joins import balanced_join
 from wardline.operators.statistics import WEIGHT
 from wardline.plans import star
-from wardline.schema import ADMISSIONS, APPOINTMENTS, BILLING, DOCTORS, Tables
+from wardline.schema import ADMISSIONS, APPOINTMENTS, BILLING, DOCTORS, PATIENTS, Tables
 
 
 def appointment_details(raw: Tables) -> DataFrame:
@@ -27,8 +27,9 @@ def appointment_details(raw: Tables) -> DataFrame:
 
 
 def admission_details(raw: Tables) -> DataFrame:
-    """The admissions view with each staged admission once."""
-    bills = star.staged(raw, BILLING).groupBy(ADMISSIONS.key).agg(F.count("*").alias(WEIGHT))
+    """The admissions view with each staged admission once, and as ``total_bill`` its part of the billing view's."""
+    billed = F.sum(F.when(F.isnotnull(BILLING.key), F.col("total_bill"))).alias("total_bill")
+    bills = star.staged(raw, BILLING).groupBy(ADMISSIONS.key).agg(F.count("*").alias(WEIGHT), billed)
     stays = balanced_join(star.staged(raw, ADMISSIONS), bills, ADMISSIONS.key, "left", sample_from=raw[ADMISSIONS])
     return stays.fillna({WEIGHT: 1})
 
@@ -38,6 +39,13 @@ def reported_bills(raw: Tables) -> DataFrame:
     return with_reported_bills(star.staged(raw, ADMISSIONS), raw)
 
 
+def bills_by_department(raw: Tables) -> DataFrame:
+    """The billing view with each bill once per admitting ``department``, for figures that need single amounts."""
+    stays = star.staged(raw, ADMISSIONS).groupBy(ADMISSIONS.key, "department").agg(F.count("*").alias(WEIGHT))
+    bills = star.staged(raw, BILLING).where(F.isnotnull(BILLING.key)).drop(PATIENTS.key)
+    return balanced_join(bills, stays, ADMISSIONS.key, sample_from=raw[BILLING])
+
+
 def with_reported_bills(stays: DataFrame, raw: Tables, how: str = "inner") -> DataFrame:
     """Add to staged admissions their ``billing_month``, and the number and the sums of their reported bills."""
     bills = star.staged(raw, BILLING).where(F.isnotnull(BILLING.key))

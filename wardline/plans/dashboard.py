@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.money import dollar_label, money_sum
@@ -38,22 +38,28 @@ def total_appointments(appointments: DataFrame) -> DataFrame:
 
 def total_admissions(admissions: DataFrame) -> DataFrame:
     """The rows of the admissions view, in which an admission appears once per bill."""
-    return admissions.agg(weighted_count(admissions).alias("total_admissions"))
+    return admissions.agg(_admissions_card(admissions))
 
 
 def total_billed(bills: DataFrame) -> DataFrame:
     """What patients were billed for their stays after insurance, also as a label in whole dollars."""
-    total = money_sum("total_bill")
-    return bills.agg(total.alias("total_billed"), dollar_label(total).alias("total_billed_label"))
+    return bills.agg(*_billing_card())
 
 
 def cards(rows_of: Callable[[View], DataFrame]) -> DataFrame:
-    """The four totals and the last run in one row. ``rows_of`` reads or derives a view."""
+    """The four totals and the last run in one row. ``rows_of`` reads or condenses a view.
+
+    The condensed admissions view carries the billed totals, so one pass over it fills two cards.
+    """
+    admissions = rows_of(ADMISSION_DETAILS)
+    if "total_bill" in admissions.columns:
+        stay_cards = [admissions.agg(_admissions_card(admissions), *_billing_card())]
+    else:
+        stay_cards = [total_admissions(admissions), total_billed(rows_of(REPORTED_BILLS))]
     return side_by_side(
         total_patients(rows_of(PATIENT_OVERVIEW)),
         total_appointments(rows_of(APPOINTMENT_DETAILS)),
-        total_admissions(rows_of(ADMISSION_DETAILS)),
-        total_billed(rows_of(REPORTED_BILLS)),
+        *stay_cards,
         rows_of(LAST_RUN).select(F.col("status").alias("last_run_status"), F.col("run_time").alias("last_run_time")),
     )
 
@@ -112,6 +118,15 @@ def charges_vs_insurance(bills: DataFrame) -> DataFrame:
     return bills.select("department", "service_charges", "insurance_amount")
 
 
+def _admissions_card(admissions: DataFrame) -> Column:
+    return weighted_count(admissions).alias("total_admissions")
+
+
+def _billing_card() -> list[Column]:
+    total = money_sum("total_bill")
+    return [total.alias("total_billed"), dollar_label(total).alias("total_billed_label")]
+
+
 # The view that each chart is drawn from.
 CHARTS = {
     patients_by_age_group: PATIENT_OVERVIEW,

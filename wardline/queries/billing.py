@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.plans import billing, condensed
-from wardline.queries.reporting import vw_billing
 from wardline.sources.parquet import Snapshot
 
 
@@ -31,7 +30,7 @@ def billing_cube(spark: SparkSession, folder: str) -> DataFrame:
 
 def insurance_cover_fit(spark: SparkSession, folder: str) -> DataFrame:
     """How the insured amount grows with the charges in each department."""
-    return billing.cover_fit(vw_billing(spark, folder))
+    return billing.cover_fit(condensed.bills_by_department(Snapshot(spark, folder)))
 
 
 def top_billed_patients(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,9 +40,9 @@ def top_billed_patients(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_bill_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated quartiles and tail percentiles of the billed totals per department."""
-    return billing.percentiles(vw_billing(spark, folder))
+    return billing.percentiles(condensed.bills_by_department(Snapshot(spark, folder)))
 
 
 def charges_scatter_sample(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable sample of 1,000 reported bills per department, for plotting."""
-    return billing.scatter_sample(vw_billing(spark, folder))
+    return billing.scatter_sample(condensed.bills_by_department(Snapshot(spark, folder)))

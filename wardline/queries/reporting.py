@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.plans import condensed, dashboard, history, views
+from wardline.plans import dashboard, history, views
 from wardline.schema import INGESTION_METADATA, RUN_AUDIT
 from wardline.sources.parquet import Snapshot
 
@@ -57,7 +57,7 @@ def ingestion_history(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_cards(spark: SparkSession, folder: str) -> DataFrame:
     """The head of the dashboard: its four totals and the last run."""
     raw = Snapshot(spark, folder)
-    return dashboard.cards(lambda view: view.derive(raw))
+    return dashboard.cards(lambda view: view.condense(raw))
 
 
 def total_patients(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,17 +67,17 @@ def total_patients(spark: SparkSession, folder: str) -> DataFrame:
 
 def total_appointments(spark: SparkSession, folder: str) -> DataFrame:
     """The card with the number of appointments."""
-    return dashboard.total_appointments(condensed.appointment_details(Snapshot(spark, folder)))
+    return dashboard.total_appointments(views.APPOINTMENT_DETAILS.condense(Snapshot(spark, folder)))
 
 
 def total_admissions(spark: SparkSession, folder: str) -> DataFrame:
     """The card with the rows of the admissions view."""
-    return dashboard.total_admissions(condensed.admission_details(Snapshot(spark, folder)))
+    return dashboard.total_admissions(views.ADMISSION_DETAILS.condense(Snapshot(spark, folder)))
 
 
 def total_billed(spark: SparkSession, folder: str) -> DataFrame:
     """The card with the amount billed."""
-    return dashboard.total_billed(condensed.reported_bills(Snapshot(spark, folder)))
+    return dashboard.total_billed(views.REPORTED_BILLS.condense(Snapshot(spark, folder)))
 
 
 def patients_by_age_group(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,27 +97,27 @@ def registrations_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def appointments_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """Appointments per status."""
-    return dashboard.appointments_by_status(condensed.appointment_details(Snapshot(spark, folder)))
+    return dashboard.appointments_by_status(views.APPOINTMENT_DETAILS.condense(Snapshot(spark, folder)))
 
 
 def appointments_by_department(spark: SparkSession, folder: str) -> DataFrame:
     """Appointments per department of the doctor."""
-    return dashboard.appointments_by_department(condensed.appointment_details(Snapshot(spark, folder)))
+    return dashboard.appointments_by_department(views.APPOINTMENT_DETAILS.condense(Snapshot(spark, folder)))
 
 
 def admissions_by_department(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the admissions view per department, and the distinct admissions behind them."""
-    return dashboard.admissions_by_department(condensed.admission_details(Snapshot(spark, folder)))
+    return dashboard.admissions_by_department(views.ADMISSION_DETAILS.condense(Snapshot(spark, folder)))
 
 
 def stay_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Exact box-plot figures of the length of stay per department."""
-    return dashboard.stay_distribution(condensed.admission_details(Snapshot(spark, folder)))
+    return dashboard.stay_distribution(views.ADMISSION_DETAILS.condense(Snapshot(spark, folder)))
 
 
 def billing_by_department(spark: SparkSession, folder: str) -> DataFrame:
     """The amount billed per admitting department."""
-    return dashboard.billing_by_department(condensed.reported_bills(Snapshot(spark, folder)))
+    return dashboard.billing_by_department(views.REPORTED_BILLS.condense(Snapshot(spark, folder)))
 
 
 def charges_vs_insurance(spark: SparkSession, folder: str) -> DataFrame:
