@@ -11,7 +11,7 @@ from tests.comparison import assert_same_rows, values
 from tests.snapshots import small_tables, write_snapshot
 from wardline.operators.frames import literal_rows
 from wardline.plans import billing, checks, condensed, dashboard, history, star, views
-from wardline.schema import APPOINTMENTS, DOCTORS, PATIENT_EDITS, PATIENTS, SOURCE_TABLES, ForeignKey, Table
+from wardline.schema import APPOINTMENTS, DOCTORS, PATIENT_EDITS, PATIENTS, RUN_AUDIT, SOURCE_TABLES, ForeignKey, Table
 from wardline.sources.parquet import Snapshot
 
 
@@ -67,7 +67,7 @@ def test_the_reconciliation_explains_what_the_dashboard_leaves_out(small):
 
 
 def test_one_cent_unbalances_a_bill(small):
-    assert_same_rows(checks.bills_balance(small), [(1, False)])
+    assert_same_rows(checks.bills_balance(small), [("bills_balance", 1, False)])
 
 
 @pytest.mark.parametrize(("quantile_type", "q3"), [(5, 4.25), (7, 3.5)])
@@ -87,6 +87,13 @@ def test_figures_over_a_key_that_is_repeated_on_both_sides_never_list_its_pairs(
     assert dashboard.stay_distribution(condensed.admission_details(raw)).first().n == pairs
     assert dashboard.billing_by_department(condensed.reported_bills(raw)).first().total_bill == 800 * pairs
 
+    raw[RUN_AUDIT] = small[RUN_AUDIT]
+    assert dashboard.cards(lambda view: view.condense(raw)).first()[:4] == (1, pairs, pairs, 800 * pairs)
+    bills = condensed.bills_by_department(raw)
+    assert billing.cover_fit(bills).first().n == pairs
+    assert_same_rows(billing.percentiles(bills).select("n", "bill_estimate"), [(pairs, 800)] * 5)
+    assert values(billing.scatter_sample(bills), "department_bills") == [pairs] * 1000
+
 
 def test_versions_of_a_patient_follow_each_other_without_gaps(spark, tmp_path):
     def living_in(city: str) -> tuple:

@@ -15,6 +15,8 @@ from wardline.operators.sizes import is_small, measured
 from wardline.operators.skew import expand_copies
 from wardline.storage import materialize
 
+CENT = Decimal("0.01")
+
 
 def lacks_any(required: Sequence[str]) -> Column:
     """True where a required column is null. Empty text and words like 'None' are values."""
@@ -63,24 +65,25 @@ def orphan_rows(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
     return keep_referenced(naming, measured(unknown), on)
 
 
-def expect_unique(rows: DataFrame, keys: Keys) -> DataFrame:
+def expect_unique(rows: DataFrame, keys: Keys, name: str) -> DataFrame:
     """A verdict on the keys being unique; each repeated key is one violation."""
-    return _verdict(repeated_keys(rows, keys))
+    return _verdict(name, repeated_keys(rows, keys))
 
 
-def expect_references(child: DataFrame, parent: DataFrame, on: Keys) -> DataFrame:
+def expect_references(child: DataFrame, parent: DataFrame, on: Keys, name: str) -> DataFrame:
     """A verdict on every child row having a parent; here a null key is a violation too."""
-    return _verdict(drop_referenced(child, parent, on))
+    return _verdict(name, drop_referenced(child, parent, on))
 
 
-def expect_balance(rows: DataFrame, left: Column, right: Column, tolerance: Decimal = Decimal("0.01")) -> DataFrame:
+def expect_balance(rows: DataFrame, left: Column, right: Column, name: str, tolerance: Decimal = CENT) -> DataFrame:
     """A verdict on two amounts differing by less than the tolerance; a null is a violation."""
-    return _verdict(rows.where(~F.coalesce(F.abs(left - right) < F.lit(tolerance), F.lit(False))))
+    return _verdict(name, rows.where(~F.coalesce(F.abs(left - right) < F.lit(tolerance), F.lit(False))))
 
 
 def _with_key_rows(rows: DataFrame, keys: Keys, how: str) -> DataFrame:
     return balanced_join(rows, measured(repeated_keys(rows, keys)), keys, how, nulls_equal=True)
 
 
-def _verdict(violations: DataFrame) -> DataFrame:
-    return violations.agg(F.count("*").alias("violations"), (F.count("*") == 0).alias("passed"))
+def _verdict(name: str, violations: DataFrame) -> DataFrame:
+    count = F.count("*")
+    return violations.agg(F.lit(name).alias("check_name"), count.alias("violations"), (count == 0).alias("passed"))

@@ -81,24 +81,23 @@ def foreign_key_summary(raw: Tables, foreign_keys: tuple[ForeignKey, ...]) -> Da
 
 def unique_patient_ids(tables: Tables) -> DataFrame:
     """Acceptance check: no patient id is on more than one row."""
-    return quality.expect_unique(tables[PATIENTS], PATIENTS.key)
+    return quality.expect_unique(tables[PATIENTS], PATIENTS.key, "unique_patient_ids")
 
 
 def appointments_have_patients(tables: Tables) -> DataFrame:
     """Acceptance check: every appointment names a patient who exists."""
-    return quality.expect_references(tables[APPOINTMENTS], tables[PATIENTS], PATIENTS.key)
+    return quality.expect_references(tables[APPOINTMENTS], tables[PATIENTS], PATIENTS.key, "appointments_have_patients")
 
 
 def bills_balance(tables: Tables) -> DataFrame:
     """Acceptance check: every bill's total is its charges less insurance, to the cent."""
     owed = F.col("service_charges") - F.col("insurance_amount")
-    return quality.expect_balance(tables[BILLING], owed, F.col("total_bill"))
+    return quality.expect_balance(tables[BILLING], owed, F.col("total_bill"), "bills_balance")
 
 
 def acceptance_checks(tables: Tables) -> DataFrame:
     """The verdicts of all acceptance checks. A failed check is a row, so it stops no other."""
-    checks = (unique_patient_ids, appointments_have_patients, bills_balance)
-    return stack(labelled(check(tables), check_name=check.__name__) for check in checks)
+    return stack(check(tables) for check in (unique_patient_ids, appointments_have_patients, bills_balance))
 
 
 def date_order_violations(raw: Tables) -> DataFrame:

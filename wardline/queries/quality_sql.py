@@ -36,9 +36,10 @@ POST_LOAD_CHECKS = WITH_STAGED + union_all(
     for layer, prefix in (("raw", ""), ("staging", "staged_"))
     for name, violations in _VIOLATIONS.items()
 )
-EXPECT_UNIQUE = f"SELECT {_VERDICT} FROM ({_VIOLATIONS['unique_patient_ids'].format('')})"
-EXPECT_REFERENCES = f"SELECT {_VERDICT} FROM ({_VIOLATIONS['appointments_have_patients'].format('')})"
-EXPECT_BALANCE = f"SELECT {_VERDICT} FROM ({_VIOLATIONS['bills_balance'].format('')})"
+EXPECT_UNIQUE, EXPECT_REFERENCES, EXPECT_BALANCE = (
+    f"SELECT '{name}' AS check_name, {_VERDICT} FROM ({violations.format('')})"
+    for name, violations in _VIOLATIONS.items()
+)
 
 MISSING_REQUIRED = union_all(
     f"""SELECT '{table}' AS table_name, {required[0]} AS record_id,
