@@ -1,11 +1,13 @@
 """Iterative graph algorithms over an edge table with the numeric columns ``source`` and ``target``.
 
-Their state is written to the shared checkpoint folder after every step, so plans stay short and a
-lost executor costs one step at most.
+Their state is written to the shared checkpoint folder every few steps, so plans stay short and a
+lost executor costs those steps at most.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from wardline.operators.sizes import estimated_bytes, is_small, shuffle_partitio
 from wardline.operators.skew import SALT, find_hot_keys
 from wardline.storage import materialize, materialize_with
 
-# Every iteration writes a file per task, so a small graph is not cut finer than this.
+# Every iteration starts all its tasks anew, so a small graph is not cut finer than this.
 EDGE_BYTES_PER_TASK = 1024 * 1024
+ITERATIONS_PER_WRITE = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -76,11 +79,15 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     weights = [F.max(name).alias(name) for name in ("weight_in", "weight_out")]
     inflow = F.sum(F.col("weight") * F.col("offer")).alias("score")
     offer = F.zeroifnull(F.try_divide(damping * F.col("score"), "weight_out"))
-    with cached(links):
-        for _ in range(iterations):
+    with cached(links), ExitStack() as caches:
+        for left in reversed(range(iterations)):
             offers = send(scores.select("node", offer).toDF("source", "offer"))
             received = links.join(offers, on).groupBy(F.col("target").alias("node")).agg(*weights, inflow)
-            received, flow = materialize_with(received, F.sum("score"))
+            if left % ITERATIONS_PER_WRITE:
+                [(flow,)] = caches.enter_context(cached(received)).agg(F.sum("score")).collect()
+            else:
+                received, flow = materialize_with(received, F.sum("score"))
+                caches.close()
             scores = received.withColumn("score", F.col("score") + (1 - flow) / node_count)
     return scores
 
