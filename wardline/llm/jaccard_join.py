@@ -22,19 +22,16 @@ from fractions import Fraction
 from functools import reduce
 from operator import add
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.components import label_components
-from wardline.llm.shingles import shared_ranks, summarize_sets
-from wardline.llm.texts import Batches, ids_and_texts, lists_of, map_batches, spread, whole_text
+from wardline.llm.shingles import RANK_BYTES, SKETCH_WORDS, ranked_sets, summarize_sets
+from wardline.llm.texts import ids_and_texts, spread, whole_text
 from wardline.operators.joins import balanced_join
 from wardline.operators.sizes import shuffle_partitions
 from wardline.storage import materialize, materialize_with
 
-SKETCH_WORDS = 16
 # The documents under one shingle are compared in tiles of about this many on each side.
 TILE_SIDE = 512
 
@@ -57,10 +54,8 @@ class JaccardJoin:
         classes = self._sets.where("size > 0").groupBy("fingerprint", "size").agg(F.min("doc_id").alias("doc_id"))
         self._classes = materialize(classes)
 
-        parts = shared_ranks(texts, width, total_size or 0).join(self._classes.drop("fingerprint"), "doc_id")
-        ranked = parts.groupBy("doc_id", "size").agg(F.sort_array(F.flatten(F.collect_list("ranks"))).alias("ranks"))
         # A set with too many shingles of its own is close to no other.
-        linkable = ranked.where(self._reaches(F.size("ranks"), F.col("size")))
+        linkable = ranked_sets(texts, width, total_size or 0, self._classes, min_shared=self.threshold)
         any_rank = F.get("ranks", F.pmod(F.hash("doc_id"), F.size("ranks")))
         quantiles = F.percentile_approx(any_rank, [cut / fragments for cut in range(fragments)])
         self._ranked, pivots = materialize_with(linkable, quantiles)
@@ -104,18 +99,15 @@ class JaccardJoin:
         def within(low: int, high: int) -> Column:
             return F.filter("ranks", lambda rank: (rank >= low) & (rank < high))
 
-        cuts = [0, *self._pivots, np.iinfo(np.int64).max]
+        cuts = [0, *self._pivots, 1 << 8 * RANK_BYTES]
         segments = F.posexplode(F.array(*map(within, cuts, cuts[1:]))).alias("fragment", "segment")
         return self._ranked.select("doc_id", "size", segments).where(F.size("segment") > 0)
 
-    def _prefixes(self, ranked: DataFrame) -> DataFrame:
-        """A row for each shared ``rank`` in a prefix, with the ``rest`` of the set from that shingle on."""
+    def _heads(self) -> DataFrame:
+        """Each document with the ``prefix`` of its ranks. Its unshared shingles, the rarest of all, come before."""
         least_overlap = F.ceil(F.col("size") * self.threshold.numerator / self.threshold.denominator)
         prefix = F.slice("ranks", 1, (F.size("ranks") - least_overlap + 1).cast("int"))
-        others = [name for name in ranked.columns if name != "ranks"]
-        listed = ranked.select(*others, F.size("ranks").alias("shared"), prefix.alias("prefix"))
-        exploded = listed.select(*others, "shared", F.posexplode("prefix").alias("place", "rank"))
-        return exploded.select(*others, "rank", (F.col("shared") - F.col("place")).alias("rest"))
+        return self._ranked.select("doc_id", "size", F.size("ranks").alias("shared"), prefix.alias("prefix"))
 
     def _leader_pairs(self) -> DataFrame:
         """Pair each document with the leader of each of its prefix shingles.
@@ -123,7 +115,7 @@ class JaccardJoin:
         Half of the shingles are led by their most typical document, the one with the least before
         them. The others are led by any, so that no single odd document can keep a group apart.
         """
-        postings = self._prefixes(self._ranked)
+        postings = _postings(self._heads())
         merit = F.when(F.col("rank") % 2 == 0, F.col("rest") / F.col("size")).otherwise(F.hash("rank", "doc_id"))
         leaders = postings.groupBy("rank").agg(F.max_by("doc_id", merit).alias("other"), F.count("*").alias("holders"))
         led = balanced_join(postings, leaders.where("holders > 1"), "rank")
@@ -134,15 +126,13 @@ class JaccardJoin:
 
         Under each shingle, every such pair has a member outside the largest component there.
         """
-        labelled = self._ranked.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        schema = "doc_id long, size long, ranks array<long>, component long, sketch array<long>"
-        sketched = materialize(map_batches(labelled, _add_sketches, schema))
-        postings = self._prefixes(sketched.drop("sketch"))
-        counts = postings.groupBy("rank", "component").count()
-        mixed = counts.groupBy("rank").agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("all"))
-        mixed = mixed.withColumn("outside", F.col("all") - F.col("largest.count")).where("outside > 0")
-        contested = balanced_join(postings, materialize(mixed), "rank").join(sketched.select("doc_id", "sketch"), "doc_id")
-        contested = materialize(contested)
+        labelled = self._heads().join(labels, "doc_id", "left")
+        postings = _postings(labelled.withColumn("component", F.coalesce("component", "doc_id")))
+        per_rank = postings.groupBy("rank", "component").count().groupBy("rank")
+        mixed = per_rank.agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("all"))
+        mixed = materialize(mixed.withColumn("outside", F.col("all") - F.col("largest.count")).where("outside > 0"))
+        sketches = self._ranked.select("doc_id", "sketch")
+        contested = materialize(balanced_join(postings, mixed, "rank").join(sketches, "doc_id"))
 
         outsiders = _tiled(contested.where("component != largest.component"), "one", dealt_by="outside", copied_by="all")
         everyone = _tiled(contested, "other", dealt_by="all", copied_by="outside")
@@ -175,6 +165,12 @@ def _one_row_per_id(documents: DataFrame) -> DataFrame:
     return identified.groupBy("doc_id").agg(F.min_by(F.struct("*"), whole_text()).alias("row")).select("row.*")
 
 
+def _postings(heads: DataFrame) -> DataFrame:
+    """A row for each ``rank`` in a prefix, with the ``rest`` of the set from that shingle on."""
+    exploded = heads.select("*", F.posexplode("prefix").alias("place", "rank"))
+    return exploded.withColumn("rest", F.col("shared") - F.col("place")).drop("prefix", "shared", "place")
+
+
 def _tiled(postings: DataFrame, side: str, dealt_by: str, copied_by: str) -> DataFrame:
     """One side of the tiles: each document goes to one row of them, and there to every column."""
 
@@ -189,12 +185,3 @@ def _tiled(postings: DataFrame, side: str, dealt_by: str, copied_by: str) -> Dat
     )
     # Tiles cost far more than their bytes suggest, so they are not left to be merged into few tasks.
     return tiled.repartition(shuffle_partitions(postings), "rank", "tile_outside", "tile_all")
-
-
-def _add_sketches(batches: Batches) -> Batches:
-    """Each shared shingle flips one bit of its document's sketch."""
-    for batch in batches:
-        ranks, owners = batch["ranks"].flatten().to_numpy(), batch["ranks"].value_parent_indices().to_numpy()
-        sketches = np.zeros(len(batch) * SKETCH_WORDS, np.int64)
-        np.bitwise_xor.at(sketches, owners * SKETCH_WORDS + (ranks >> 6) % SKETCH_WORDS, 1 << (ranks & 63))
-        yield batch.append_column("sketch", lists_of(sketches, np.arange(len(batch) + 1) * SKETCH_WORDS))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 from functools import partial
 from itertools import pairwise
 
@@ -22,10 +23,13 @@ from wardline.llm.words import Words, mix, non_blanks, window_hashes
 from wardline.operators.sizes import shuffle_partitions
 
 KEY_BYTES = 6
+RANK_BYTES = KEY_BYTES + 1
 KEY_BITS = 8 * KEY_BYTES
 KEY_MASK = np.uint64((1 << KEY_BITS) - 1)
 CLASSES_PER_DOUBLING = 4
+SKETCH_WORDS = 16
 SHINGLES_PER_TASK = 1_500_000
+BLOCKS = "task int, values binary, owner_steps binary"
 # Large slices make large blocks for each counting task.
 BLOCK_SLICE_BYTES = 2_000_000
 # A shingle is hot if it would be this share of a counting task, and the sample sees it about this often.
@@ -58,13 +62,21 @@ def summarize_sets(texts: DataFrame, width: int) -> DataFrame:
     return map_batches(texts, partial(_summarize, width=width), "doc_id long, size long, fingerprint binary")
 
 
-def shared_ranks(texts: DataFrame, width: int, total_size: int) -> DataFrame:
-    """Rows of a ``doc_id`` and some ``ranks``, which together hold its shingles that another document has too."""
+def ranked_sets(texts: DataFrame, width: int, total_size: int, wanted: DataFrame, min_shared: Fraction) -> DataFrame:
+    """The ``doc_id``, ``size``, sorted ``ranks`` and ``sketch`` of the shingles that another document has too.
+
+    Only the ids and sizes in ``wanted`` are returned, and only if they share at least ``min_shared``
+    of their set. Each rank flips one bit of the sketch. Shingles travel in packed blocks, first to
+    the task that counts them and then to the task that gathers their document.
+    """
     tasks = max(shuffle_partitions(texts), math.ceil(total_size / SHINGLES_PER_TASK))
     hot = _find_hot(texts, width, HOT_SHARE * total_size / tasks)
-    deal = partial(_deal, width=width, tasks=tasks, hot=hot)
-    blocks = map_batches(texts, deal, "task int, keys binary, owner_steps binary").repartitionById(tasks, "task")
-    return map_batches(blocks, partial(_rank, hot=hot), "doc_id long, ranks array<long>")
+    shingles = map_batches(texts, partial(_send_shingles, width=width, tasks=tasks, hot=hot), BLOCKS)
+    ranks = map_batches(shingles.repartitionById(tasks, "task"), partial(_send_ranks, tasks=tasks, hot=hot), BLOCKS)
+    sizes = map_batches(wanted.select("doc_id", "size"), partial(_send_sizes, tasks=tasks), BLOCKS)
+    by_document = ranks.unionByName(sizes).repartitionById(tasks, "task")
+    schema = "doc_id long, size long, ranks array<long>, sketch array<long>"
+    return map_batches(by_document, partial(_gather, min_shared=min_shared), schema)
 
 
 def _find_hot(texts: DataFrame, width: int, hot_from: float) -> HotShingles:
@@ -94,53 +106,79 @@ def _keys(batches: Batches, width: int) -> Batches:
         yield pa.record_batch({"key": (shingle_sets(texts, width)[0] & KEY_MASK).view(np.int64)})
 
 
-def _deal(batches: Batches, width: int, tasks: int, hot: HotShingles) -> Batches:
-    """Blocks of shingles with their documents, for the task that counts them. Hot ones are scattered instead.
-
-    Ids are sent as differences, which are mostly 0 or small and all but vanish in compression.
-    """
+def _send_shingles(batches: Batches, width: int, tasks: int, hot: HotShingles) -> Batches:
+    """Equal shingles go to one task, except that hot ones are scattered."""
     for rows, texts in text_slices(batches, BLOCK_SLICE_BYTES):
         hashes, bounds = shingle_sets(texts, width)
         keys, owners = hashes & KEY_MASK, np.repeat(rows["doc_id"].to_numpy(), np.diff(bounds))
         scattered = _hot_frequencies(keys, hot) > 0
         hashes[scattered] = mix(hashes[scattered] + owners[scattered].view(np.uint64))
-        targets = (((hashes >> 32) * np.uint64(tasks)) >> 32).astype(np.min_scalar_type(tasks))
-        order = np.argsort(targets, kind="stable")
-        blocks = _runs(targets[order])
-        owners = owners[order]
-        steps = np.diff(owners, prepend=0)
-        steps[blocks[:-1]] = owners[blocks[:-1]]
-        yield pa.record_batch(
-            {
-                "task": targets[order[blocks[:-1]]].astype(np.int32),
-                "keys": binaries_of(keys[order, None].astype("<u8").view(np.uint8)[:, :KEY_BYTES], blocks),
-                "owner_steps": binaries_of(steps.astype("<i8"), blocks),
-            }
-        )
-
-
-def _rank(batches: Batches, hot: HotShingles) -> Batches:
-    """Count one task's shingles, of which there are about ``SHINGLES_PER_TASK`` at most."""
-    packed, owners = [], []
-    for batch in batches:
-        packed += batch["keys"].to_pylist()
-        owners += [np.frombuffer(steps, "<i8").cumsum() for steps in batch["owner_steps"].to_pylist()]
-    if not packed:
-        return
-    narrow = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, KEY_BYTES)
-    keys = np.pad(narrow, ((0, 0), (0, 8 - KEY_BYTES))).view("<u8")[:, 0]
+        yield _pack(keys, owners, hashes, tasks, KEY_BYTES)
+
+
+def _send_ranks(batches: Batches, tasks: int, hot: HotShingles) -> Batches:
+    """Count one task's shingles, of which there are about ``SHINGLES_PER_TASK`` at most, and pass the shared on."""
+    keys, owners = _unpack(batches, KEY_BYTES)
     order = np.argsort(keys)
     keys = keys[order]
-    counts = np.diff(_runs(keys))
-    estimated = _hot_frequencies(keys, hot)
+    counts, estimated = np.diff(_runs(keys)), _hot_frequencies(keys, hot)
     frequencies = np.where(estimated > 0, estimated, np.repeat(counts, counts))
-
     shared = frequencies > 1
-    classes = (np.log2(frequencies[shared]) * CLASSES_PER_DOUBLING).astype(np.int64)
-    ranks, holders = classes << KEY_BITS | keys[shared].view(np.int64), np.concatenate(owners)[order[shared]]
-    by_holder = np.argsort(holders)
-    bounds = _runs(holders[by_holder])
-    yield pa.record_batch({"doc_id": holders[by_holder[bounds[:-1]]], "ranks": lists_of(ranks[by_holder], bounds)})
+    classes, holders = (np.log2(frequencies[shared]) * CLASSES_PER_DOUBLING).astype(np.uint64), owners[order[shared]]
+    yield _pack(classes << KEY_BITS | keys[shared], holders, mix(holders.view(np.uint64)), tasks, RANK_BYTES)
+
+
+def _send_sizes(batches: Batches, tasks: int) -> Batches:
+    """A size travels as a value of class 0, which no shared shingle has, and so sorts before its document's ranks."""
+    for batch in batches:
+        owners = batch["doc_id"].to_numpy()
+        yield _pack(batch["size"].to_numpy(), owners, mix(owners.view(np.uint64)), tasks, RANK_BYTES)
+
+
+def _gather(batches: Batches, min_shared: Fraction) -> Batches:
+    values, owners = _unpack(batches, RANK_BYTES)
+    order = np.lexsort((values, owners))
+    values, owners = values[order].view(np.int64), owners[order]
+    runs, is_rank = _runs(owners), values >> KEY_BITS > 0
+    firsts, shared = runs[:-1], np.diff(runs) - 1
+    sizes = np.where(is_rank[firsts], 0, values[firsts])
+    kept = (sizes > 0) & (shared * min_shared.denominator >= sizes * min_shared.numerator)
+    ranks, bounds = values[np.repeat(kept, shared + 1) & is_rank], bounds_of(shared[kept])
+
+    sketch_bounds = np.arange(len(bounds)) * SKETCH_WORDS
+    sketches = np.zeros(sketch_bounds[-1], np.int64)
+    words = np.repeat(sketch_bounds[:-1], shared[kept]) + (ranks >> 6) % SKETCH_WORDS
+    np.bitwise_xor.at(sketches, words, 1 << (ranks & 63))
+    columns = [owners[firsts[kept]], sizes[kept], lists_of(ranks, bounds), lists_of(sketches, sketch_bounds)]
+    yield pa.record_batch(columns, ["doc_id", "size", "ranks", "sketch"])
+
+
+def _pack(values: np.ndarray, owners: np.ndarray, hashes: np.ndarray, tasks: int, width: int) -> pa.RecordBatch:
+    """A block for each task that a hash points to, with ``width`` bytes of each value and its document's id.
+
+    Ids are sent as differences, which are mostly 0 or small and all but vanish in compression.
+    """
+    targets = (((hashes >> 32) * np.uint64(tasks)) >> 32).astype(np.min_scalar_type(tasks))
+    order = np.lexsort((owners, targets))
+    blocks, owners = _runs(targets[order]), owners[order]
+    steps = np.diff(owners, prepend=0)
+    steps[blocks[:-1]] = owners[blocks[:-1]]
+    return pa.record_batch(
+        {
+            "task": targets[order[blocks[:-1]]].astype(np.int32),
+            "values": binaries_of(values[order, None].astype("<u8").view(np.uint8)[:, :width], blocks),
+            "owner_steps": binaries_of(steps.astype("<i8"), blocks),
+        }
+    )
+
+
+def _unpack(batches: Batches, width: int) -> tuple[np.ndarray, np.ndarray]:
+    packed, owners = [], [np.empty(0, np.int64)]
+    for batch in batches:
+        packed += batch["values"].to_pylist()
+        owners += [np.frombuffer(steps, "<i8").cumsum() for steps in batch["owner_steps"].to_pylist()]
+    narrow = np.frombuffer(b"".join(packed), np.uint8).reshape(-1, width)
+    return np.pad(narrow, ((0, 0), (0, 8 - width))).view("<u8")[:, 0], np.concatenate(owners)
 
 
 def _hot_frequencies(keys: np.ndarray, hot: HotShingles) -> np.ndarray:
