@@ -27,7 +27,7 @@ from wardline.llm.texts import (
     spread,
     text_slices,
 )
-from wardline.llm.tokens import Vocabulary
+from wardline.llm.tokens import ENCODE_BYTES, Vocabulary
 from wardline.operators.frames import literal_rows
 from wardline.storage import materialize
 
@@ -85,7 +85,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _cut(batches: Batches, vocabulary: Vocabulary, capacity: int) -> Batches:
-    for rows, texts in text_slices(batches):
+    for rows, texts in text_slices(batches, ENCODE_BYTES):
         ids, bounds = vocabulary.encode(texts)
         totals = np.diff(bounds)
         counts = -(-totals // capacity)

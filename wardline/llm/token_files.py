@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.pfor import BLOCK, decode_blocks, encode_blocks
 from wardline.llm.texts import Batches, binaries_of, bounds_of, ids_and_texts, map_batches, runs_within, text_slices
-from wardline.llm.tokens import ID_TYPE, Vocabulary
+from wardline.llm.tokens import ENCODE_BYTES, ID_TYPE, Vocabulary
 from wardline.operators.sizes import shuffle_partitions
 from wardline.storage import absolute, make_folder
 
@@ -141,7 +141,7 @@ class TokenFile:
 
 
 def _write_part(batches: Batches, folder: str, vocabulary: Vocabulary, percentile: float) -> Batches:
-    slices = text_slices(batches)
+    slices = text_slices(batches, ENCODE_BYTES)
     if (first := next(slices, None)) is None:
         return
     part = TaskContext.get().partitionId()

@@ -7,17 +7,23 @@ from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import islice
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from wardline.llm.texts import bounds_of
 
 # Ids travel through Spark as binary values of this type.
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 600_000
+# The more text is encoded at once, the more of its words are repeats.
+ENCODE_BYTES = 4 * 1024 * 1024
+CACHED_WORDS = 1_000_000
+WORDS_PER_CALL = 128
+SEPARATOR = "~"
 # Has every ASCII blank, between and around the kinds of characters that tokenizers tell apart.
 SPACING_PROBE = " The quick  brown\tfox's\nden ,\r\n12 34\vof\fthe . . café \u0301a\n\n"
 
@@ -37,12 +43,12 @@ class Vocabulary:
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one run, each text's followed by the end id, and the bounds between them."""
         encoder, end = _encoder(self.definition), array("I", [self.end_id]).tobytes()
-        encoded = [encoder.encode(text) + end for text in texts]
+        encoded = [document + end for document in encoder.encode(texts)]
         ids = np.frombuffer(b"".join(encoded), np.uint32).astype(ID_TYPE, copy=False)
         return ids, bounds_of([len(document) // ID_TYPE.itemsize for document in encoded])
 
 
-class _Encoder(dict[bytes, bytes]):
+class _Encoder:
     """A tokenizer with a bounded memory of the ids of words.
 
     A tokenizer that drops white space gives a text the ids of its words, and most words have been
@@ -50,27 +56,47 @@ class _Encoder(dict[bytes, bytes]):
     """
 
     def __init__(self, definition: str) -> None:
-        super().__init__()
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        spaced_tokens = any(len(token.content.split()) != 1 for token in self.tokenizer.get_added_tokens_decoder().values())
-        drops_blanks = not spaced_tokens and self._by_word(SPACING_PROBE) == self._at_once(SPACING_PROBE)
-        self.encode = self._by_word if drops_blanks else self._at_once
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            # Frequent words were met early, so the latest entries make room.
-            for late in list(islice(reversed(self), CACHED_WORDS // 8)):
-                del self[late]
-        ids = self[word] = self._at_once(word.decode())
-        return ids
-
-    def _by_word(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.encode().split()))
-
-    def _at_once(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self.known: dict[str, bytes] = {}
+        self.separator = self._ids(SEPARATOR)
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([SPACING_PROBE, *added])
+        self.drops_blanks = self._by_word([probe]) == [self._ids(probe)]
+
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """The bytes of each text's ids."""
+        return self._by_word(texts) if self.drops_blanks else list(map(self._ids, texts))
+
+    def _by_word(self, texts: Sequence[str]) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        words = split.values.dictionary_encode()
+        ids = pa.array(self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"").to_pylist()
+
+    def _recall(self, words: list[str]) -> list[bytes]:
+        found = list(map(self.known.get, words))
+        for places in batched((place for place, ids in enumerate(found) if ids is None), WORDS_PER_CALL):
+            for place, ids in zip(places, self._ids_of_each([words[place] for place in places]), strict=True):
+                found[place] = self.known[words[place]] = ids
+        # Frequent words were met early, so the latest entries make room.
+        if len(self.known) > CACHED_WORDS:
+            for _ in range(len(self.known) - CACHED_WORDS * 3 // 4):
+                self.known.popitem()
+        return found
+
+    def _ids_of_each(self, words: list[str]) -> list[bytes]:
+        """One call for many words is much cheaper. It is not used if a word's own ids look like the separator's."""
+        parts = self._ids(f" {SEPARATOR} ".join(words)).split(self.separator) if self.separator else []
+        if len(parts) == len(words) and not any(len(part) % ID_TYPE.itemsize for part in parts):
+            return parts
+        return list(map(self._ids, words))
+
+    def _ids(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)
