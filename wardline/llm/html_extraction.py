@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.html_parts import Part
-from wardline.llm.main_text import main_text
+from wardline.llm.main_text import Site
 from wardline.llm.texts import Batches, map_batches, spread, text_slices, whole_text
 from wardline.llm.wrappers import from_json, generalize, page_expression, prune, to_json
 from wardline.operators.joins import balanced_join
@@ -35,8 +35,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     schema = "host string, text string"
     from_pages, merge = partial(_align_by_host, read=page_expression), partial(_align_by_host, read=from_json)
     wrappers = map_batches(spread(pages.select(_host(), whole_text("html").alias("text"))), from_pages, schema)
-    salt = F.pmod(F.xxhash64("text"), F.lit(math.isqrt(shuffle_partitions(pages))))
-    for keys in (["host", salt], ["host"]):
+    wrappers = wrappers.withColumn("salt", F.spark_partition_id() % math.isqrt(shuffle_partitions(pages)))
+    for keys in (["host", "salt"], ["host"]):
         wrappers = map_batches(wrappers.repartition(*keys).sortWithinPartitions("host", "text"), merge, schema)
     return materialize(wrappers.toDF("host", "wrapper"))
 
@@ -86,10 +86,10 @@ def _hand_on(wrappers: dict[str, Part]) -> Iterator[pa.RecordBatch]:
 
 
 def _extract(batches: Batches) -> Batches:
-    read_wrapper = lru_cache(maxsize=HOSTS_IN_MEMORY)(from_json)
+    site_of = lru_cache(maxsize=HOSTS_IN_MEMORY)(lambda wrapper: Site(from_json(wrapper)))
     for rows, htmls in text_slices(batches):
         articles = []
         for html, wrapper in zip(htmls, rows["wrapper"].to_pylist(), strict=True):
             page = page_expression(html)
-            articles.append(main_text(page, read_wrapper(wrapper) if wrapper else page))
+            articles.append((site_of(wrapper) if wrapper else Site(page)).main_text(page))
         yield pa.record_batch({"page_id": rows["page_id"], "url": rows["url"], "text": articles})

@@ -25,6 +25,8 @@ BLOCK_TAGS = frozenset(
 )
 BREAK_TAGS = frozenset({"br", "hr"})
 UNSEEN_TAGS = "script|style|title|textarea|noscript|template|iframe|svg"
+# Elements that belong to the running text of the element around them. All others are *boxes*.
+PROSE_TAGS = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 # For a start tag: the open elements that it ends, and those beyond which it does not look for one.
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -54,7 +56,7 @@ class Part:
 
     An element's ``label`` is its tag followed by its names. The counts are of the ``pages`` that
     have the part, its ``occurrences`` there, and a slot's ``characters`` and those ``linked``.
-    ``constants`` are the hashes of the texts that a slot has on each of its pages. In the
+    ``constants`` maps the hash of each text that a box has on all its pages to its length. In the
     expression of a single page, a slot also holds its ``texts`` with their places on the page.
     """
 
@@ -66,7 +68,7 @@ class Part:
     occurrences: int = 1
     characters: int = 0
     linked: int = 0
-    constants: set[int] = field(default_factory=set)
+    constants: dict[int, int] = field(default_factory=dict)
     texts: list[tuple[int, str]] = field(default_factory=list)
 
     @property
@@ -100,6 +102,7 @@ class _Builder:
     def __init__(self) -> None:
         self.open = [Part("html")]
         self.tags = ["html"]
+        self.boxes = self.open.copy()
         self.pieces: list[str] = []
         self.in_link = False
         self.linked = self.blocks = 0
@@ -122,6 +125,7 @@ class _Builder:
             if len(self.open) < MAX_DEPTH:
                 self.open.append(Part(_label(tag, attributes) if attributes else tag))
                 self.tags.append(tag)
+                self.boxes.append(self.boxes[-1] if tag in PROSE_TAGS else self.open[-1])
         elif tag in BREAK_TAGS:
             self._end_block()
         elif tag == "a":
@@ -147,7 +151,7 @@ class _Builder:
             return
         if text := " ".join("".join(self.pieces).split()):
             slot = Part(TEXT, characters=len(text), linked=min(self.linked, len(text)))
-            slot.constants.add(text_hash(text))
+            self.boxes[-1].constants[text_hash(text)] = len(text)
             slot.texts.append((self.blocks, text))
             self.open[-1].parts.append(slot)
             self.blocks += 1
@@ -155,6 +159,7 @@ class _Builder:
 
     def _close(self) -> str:
         element = self.open.pop()
+        self.boxes.pop()
         if element.parts:
             if element.label in ("div", "td"):
                 # Boxes without names are told apart by what they start with.
@@ -165,7 +170,7 @@ class _Builder:
 
 
 def text_hash(text: str) -> int:
-    """What a slot keeps of a text in order to know it again."""
+    """What a box keeps of a text in order to know it again."""
     return zlib.crc32(text.encode())
 
 

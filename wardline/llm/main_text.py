@@ -10,11 +10,12 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
-from wardline.llm.html_parts import TEXT, Part, text_hash
-from wardline.llm.wrappers import align
+from wardline.llm.html_parts import PROSE_TAGS, TEXT, Part, text_hash
+from wardline.llm.wrappers import align, is_group
 
-# A text is part of the template once it has stood in the same slot on every one of this many pages or more.
+# A text is part of the template once it has stood in the same box on every one of this many pages or more.
 MIN_PAGES = 4
 # The elements, and the words in names, by which pages announce what is not the article.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
@@ -25,8 +26,6 @@ FURNITURE_WORDS = frozenset(
 )
 # A name that starts with one of these describes a layout or a topic, as in "has-sidebar" or "tag-social".
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
-# Elements that belong to the running text of the box around them.
-PROSE_TAGS = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 
 
 class Match:
@@ -34,78 +33,101 @@ class Match:
 
     def __init__(self, part: Part, site: Part, outer: Match | None = None) -> None:
         self.part, self.site, self.outer, self.tag = part, site, outer, part.tag
+        self.is_box = not (self.tag == TEXT or self.tag in PROSE_TAGS or is_group(part))
+        self.box = site if self.is_box else outer.box
+        self.site_pages = outer.site_pages if outer else site.pages
         pairs = align(part.parts, site.parts) if part.parts else ()
         self.inner = [Match(ours, theirs or ours, self) for ours, theirs in pairs if ours]
-        # Whatever it calls itself, an element around the main one is the page's frame.
-        self.frames = self.tag == "main" or any(match.frames for match in self.inner)
-        self.furniture = _is_furniture(part.label) and not self.frames
+        self.has_headline = self.tag == "h1" or any(match.has_headline for match in self.inner)
+        # Whatever it calls itself, an element around what is marked as the content is the page's frame.
+        marked = self.tag == "main" or (self.tag == "article" and self.has_headline)
+        self.frames = marked or (self.tag != "aside" and any(match.frames for match in self.inner))
+        self.furniture = not self.frames and not is_group(part) and _is_furniture(part.label)
 
-    def content(self) -> Iterator[Match]:
+    def content(self, into_boxes: bool = True) -> Iterator[Match]:
         """Everything within that is not in furniture."""
         waiting = self.inner[::-1]
         while waiting:
             match = waiting.pop()
-            if not match.furniture:
+            if not match.furniture and (into_boxes or not match.is_box):
                 yield match
                 waiting += match.inner[::-1]
 
-    def is_prose(self) -> bool:
-        """Tell whether this is running text or a group, rather than a box."""
-        return self.tag == TEXT or self.tag in PROSE_TAGS or self.tag[0] == "("
-
-    def prose_weight(self, with_constants: bool) -> float:
-        """The unlinked characters per page in the running text of this very box."""
-        if self.tag == TEXT:
-            counts = with_constants or not all(self.is_constant(text) for _, text in self.part.texts)
-            return counts * (self.site.characters - self.site.linked) / self.site.pages
-        return sum(match.prose_weight(with_constants) for match in self.inner if match.is_prose() and not match.furniture)
-
-    def is_constant(self, text: str) -> bool:
-        """Tell whether a text of this slot belongs to the template."""
-        return self.site.pages >= MIN_PAGES and bool(self.site.constants) and text_hash(text) in self.site.constants
-
-
-def main_text(page: Part, wrapper: Part) -> str:
-    """The article's blocks in page order, one on each line."""
-    root = Match(page, wrapper)
-    _open_lone_frames(root)
-    article = _article(root)
-    slots = [slot for slot in article.content() if slot.tag == TEXT and not _is_link_list(slot)]
-    if not any(slot.outer.tag == "h1" for slot in slots) and slots:
-        slots += _headline(article)
-    blocks = [(place, text, slot.is_constant(text)) for slot in slots for place, text in slot.part.texts]
-    # Where most of the article is constant, the site's pages are copies rather than a template.
-    copied = 2 * sum(len(text) for _, text, constant in blocks if constant) > sum(len(text) for _, text, _ in blocks)
-    return "\n".join(text for _, text, constant in sorted(blocks) if copied or not constant)
-
-
-def _open_lone_frames(root: Match) -> None:
-    """Some sites put the whole page into one form."""
-    match = root
+    def constants(self, min_pages: int = MIN_PAGES) -> dict[int, int]:
+        """The template's texts in the box that this is or is in. A box that few pages have is no template."""
+        return self.box.constants if self.box.pages >= max(min_pages, self.site_pages / 4) else {}
+
+
+class Merit(NamedTuple):
+    """Whether a box is ``marked`` as an article, and its unlinked characters per page: those that vary, and all."""
+
+    marked: bool
+    varying: float
+    prose: float
+
+
+class Site:
+    """A wrapper, with the merit of each of its boxes and the region that holds the article on most pages."""
+
+    def __init__(self, wrapper: Part) -> None:
+        self.wrapper = wrapper
+        boxes = _boxes(wrapper, wrapper)
+        self._merits = {id(box.site): _merit(box) for box in boxes}
+        main = max(boxes, key=lambda box: [self._merit(box).marked, self._merit(box).varying * box.site.pages])
+        region = _widened(main)
+        # A box that stands beside that region on some page does not stand in for it where it is missing.
+        beside = {id(box.site) for box in boxes if box.site.pages + region.site.pages > wrapper.pages}
+        inside = {id(box.site) for box in (region, *region.content())}
+        self._beside = beside - inside if self._merit(main).varying > 0 else set()
+
+    def main_text(self, page: Part) -> str:
+        """The article's blocks in page order, one on each line."""
+        boxes = [box for box in _boxes(page, self.wrapper) if id(box.site) not in self._beside]
+        if not boxes:
+            return ""
+        best = max(boxes, key=self._merit)
+        article = _widened(best)
+        slots = [slot for slot in article.content() if slot.tag == TEXT and not _is_link_list(slot)]
+        if slots and not any(slot.outer.tag == "h1" for slot in slots):
+            slots += _headline(article)
+        # Where most of the article is constant, the site's pages are copies rather than a template.
+        copied = 2 * self._merit(best).varying < self._merit(best).prose
+        blocks = (block for slot in slots for block in (slot.part.texts if copied else _varying(slot)))
+        return "\n".join(text for _, text in sorted(blocks))
+
+    def _merit(self, box: Match) -> Merit:
+        return self._merits.get(id(box.site)) or _merit(box)
+
+
+def _boxes(page: Part, wrapper: Part) -> list[Match]:
+    """The boxes outside furniture. An element around all others is a frame, as the one form of some sites is."""
+    root = match = Match(page, wrapper)
     while len(match.inner) == 1:
         match = match.inner[0]
-        if match.tag == "form" and not all(inner.is_prose() or inner.furniture for inner in match.inner):
-            match.furniture = False
+        match.furniture &= not any(inner.is_box and not inner.furniture for inner in match.inner)
+    return [root, *(match for match in root.content() if match.is_box)]
 
 
-def _article(root: Match) -> Match:
-    """The heaviest box, widened to its repetitions and to an ``article`` element around it.
+def _merit(box: Match) -> Merit:
+    """A box that repeats on a page, as readers' comments do, counts for less than one with as much text."""
+    site = box.site
+    prose = sum(slot.site.characters - slot.site.linked for slot in box.content(into_boxes=False)) / site.pages
+    repeats = math.sqrt(site.occurrences / site.pages)
+    return Merit(bool(_enclosing(box, "article")), (prose - sum(box.constants().values())) / repeats, prose / repeats)
 
-    A box that repeats on a page, as readers' comments do, counts for less than one with as much text.
-    """
-    boxes = [root, *(match for match in root.content() if not match.is_prose())]
-    boxes = [box for box in boxes if _enclosing(box, "article")] or boxes
 
-    def merit(box: Match) -> tuple[float, ...]:
-        repeats = math.sqrt(box.site.occurrences / box.site.pages)
-        return box.prose_weight(with_constants=False) / repeats, box.prose_weight(with_constants=True) / repeats
-
-    best = max(boxes, key=merit) if len(boxes) > 1 else boxes[0]
-    if marked := _enclosing(best, "article"):
+def _widened(box: Match) -> Match:
+    """The ``article`` element around a box, or else the box around all its repetitions and sections."""
+    if marked := _enclosing(box, "article"):
         return marked
-    while best.outer and (best.site.repeated or best.is_prose() or best.outer.is_prose() or best.tag == "section"):
-        best = best.outer
-    return best
+    while box.outer and (box.site.repeated or not box.is_box or not box.outer.is_box or box.tag == "section"):
+        box = box.outer
+    return box
+
+
+def _varying(slot: Match, min_pages: int = MIN_PAGES) -> list[tuple[int, str]]:
+    constants = slot.constants(min_pages)
+    return [block for block in slot.part.texts if not constants or text_hash(block[1]) not in constants]
 
 
 def _headline(article: Match) -> list[Match]:
@@ -115,7 +137,7 @@ def _headline(article: Match) -> list[Match]:
         headers = [match for match in scope.inner if match.furniture and "header" in match.part.label and scope.outer]
         nearby = [match for box in (scope, *headers) for match in box.content()]
         slots = [slot for slot in nearby if slot.tag == TEXT and slot.outer.tag == "h1" and not _is_link_list(slot)]
-        if varying := [slot for slot in slots if slot.site.pages == 1 or not slot.site.constants]:
+        if varying := [slot for slot in slots if _varying(slot, min_pages=2)]:
             return varying
         scope = scope.outer
     return []
@@ -133,8 +155,6 @@ def _is_link_list(slot: Match) -> bool:
 
 @lru_cache(maxsize=4096)
 def _is_furniture(label: str) -> bool:
-    if label[0] == "(":
-        return False
     tag, *names = label.split()
     worded = [name.split("-") for name in names]
     return tag in FURNITURE_TAGS or any(

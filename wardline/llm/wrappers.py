@@ -28,16 +28,15 @@ def generalize(wrapper: Part, other: Part, same_page: bool = False) -> None:
     wrapper.optional |= other.optional
     wrapper.repeated |= other.repeated
     wrapper.occurrences += other.occurrences
-    if not same_page:
+    wrapper.characters += other.characters
+    wrapper.linked += other.linked
+    if same_page:
+        wrapper.constants |= other.constants
+        wrapper.texts += other.texts
+    else:
+        wrapper.constants = dict(wrapper.constants.items() & other.constants.items())
         wrapper.pages += other.pages
     if wrapper.label == TEXT:
-        wrapper.characters += other.characters
-        wrapper.linked += other.linked
-        if same_page:
-            wrapper.constants |= other.constants
-            wrapper.texts += other.texts
-        else:
-            wrapper.constants &= other.constants
         return
     merged = []
     for ours, theirs in align(wrapper.parts, other.parts):
@@ -74,7 +73,7 @@ def prune(wrapper: Part, max_parts: int) -> None:
     identities = set(map(id, kept))
     for part in kept:
         part.parts = [inner for inner in part.parts if id(inner) in identities]
-        part.constants = set(sorted(part.constants)[:max_parts])
+        part.constants = dict(sorted(part.constants.items())[:max_parts])
         part.texts = []
 
 
@@ -82,8 +81,8 @@ def to_json(wrapper: Part) -> str:
     """A wrapper as text, without the texts of any page."""
 
     def listed(part: Part) -> list:
-        counts = [part.pages, part.occurrences, part.characters, part.linked]
-        return [part.label, list(map(listed, part.parts)), part.optional, part.repeated, *counts, sorted(part.constants)]
+        figures = [part.optional, part.repeated, part.pages, part.occurrences, part.characters, part.linked]
+        return [part.label, list(map(listed, part.parts)), *figures, sorted(part.constants.items())]
 
     return json.dumps(listed(wrapper), separators=(",", ":"))
 
@@ -93,7 +92,7 @@ def from_json(text: str) -> Part:
 
     def built(values: list) -> Part:
         label, parts, *figures, constants = values
-        return Part(label, list(map(built, parts)), *figures, set(constants))
+        return Part(label, list(map(built, parts)), *figures, dict(constants))
 
     return built(json.loads(text))
 
@@ -101,11 +100,16 @@ def from_json(text: str) -> Part:
 def as_expression(part: Part) -> str:
     """A wrapper in the usual notation, such as ``<ul>(<li>#text</li>)+</ul>``."""
     inner = "".join(map(as_expression, part.parts))
-    term = TEXT if part.label == TEXT else inner if _is_group(part) else f"<{part.tag}>{inner}</{part.tag}>"
+    term = TEXT if part.label == TEXT else inner if is_group(part) else f"<{part.tag}>{inner}</{part.tag}>"
     suffix = ("*" if part.optional else "+") if part.repeated else "?" * part.optional
     return f"({term}){suffix}" if suffix else term
 
 
+def is_group(part: Part) -> bool:
+    """Tell whether a part is a run of others that repeats, rather than an element or a slot."""
+    return part.label[0] == "("
+
+
 def _fold(element: Part) -> Part:
     """Turn each run of parts that follows an equal run, or a group of such runs, into one more repetition."""
     folded: list[Part] = []
@@ -119,7 +123,7 @@ def _fold(element: Part) -> Part:
 
 def _fold_end(parts: list[Part]) -> bool:
     previous = parts[-2]
-    while _is_group(previous) and previous.label != parts[-1].label:
+    while is_group(previous) and previous.label != parts[-1].label:
         previous = previous.parts[-1]
     if previous.label == parts[-1].label:
         _repeat(previous, parts.pop())
@@ -129,7 +133,7 @@ def _fold_end(parts: list[Part]) -> bool:
         if before.label == run[-1].label and _labels(parts[-2 * period : -period]) == _labels(run):
             before = _group(parts[-2 * period : -period])
             parts[-2 * period :] = [before]
-        elif _is_group(before) and _labels(before.parts) == _labels(run):
+        elif is_group(before) and _labels(before.parts) == _labels(run):
             del parts[-period:]
         else:
             continue
@@ -145,7 +149,7 @@ def _repeat(part: Part, again: Part) -> None:
 
 def _grouped_like(parts: list[Part], model: list[Part]) -> list[Part]:
     """Read a run as a single repetition of a group, where the other side has that group."""
-    for members in [_labels(group.parts) for group in model if _is_group(group) and group.parts]:
+    for members in [_labels(group.parts) for group in model if is_group(group) and group.parts]:
         regrouped: list[Part] = []
         for part in parts:
             regrouped.append(part)
@@ -160,9 +164,5 @@ def _group(run: list[Part]) -> Part:
     return Part(f"({'|'.join(_labels(run))})", run, pages=pages, occurrences=max(pages, occurrences))
 
 
-def _is_group(part: Part) -> bool:
-    return part.label[0] == "("
-
-
 def _labels(parts: Sequence[Part]) -> list[str]:
     return [part.label for part in parts]
