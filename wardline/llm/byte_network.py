@@ -2,8 +2,8 @@
 
 A text is cut into chunks that overlap by all but one byte of a filter, so every window of the text
 lies in exactly one chunk. Learned filters slide over each chunk and are max-pooled, and a hidden
-layer reads the pooled values together: that lets it notice what a chunk lacks, such as any variety.
-The mean of that layer over all chunks gives the text's probability.
+layer reads the pooled values together with how full the chunk is: that lets it notice what a chunk
+lacks, such as any variety. The mean of that layer over all chunks gives the text's probability.
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ from wardline.llm.training import Adam, LabelledSample, sigmoid
 # This byte never occurs in UTF-8, so it can mark what lies before and after a text.
 EDGE = b"\xff"
 # The activations of this many chunks fit in a processor's cache.
-CHUNKS_PER_PASS = 32
+CHUNKS_PER_PASS = 16
+# Makes how full a chunk is about as loud as all the pooled values together.
+FILL_SCALE = 6
 # Very short texts are rare, so this share of every training step is cut down to a few words.
 SHORTENED_SHARE = 1 / 8
 
@@ -30,12 +32,12 @@ class ByteNetwork:
     Until it is fitted, it gives every text the probability one half.
     """
 
-    def __init__(self, filters: int = 32, width: int = 5, stride: int = 128, hidden: int = 32, seed: int = 0) -> None:
+    def __init__(self, filters: int = 64, width: int = 5, stride: int = 128, hidden: int = 32, seed: int = 0) -> None:
         self.width, self.stride, self.seed = width, stride, seed
         random = np.random.default_rng(seed)
         # On one-hot bytes, a convolution is a sum of one table row for each place in the window.
-        self.kernels = random.normal(0, 0.1, (width, 256, filters)).astype(np.float32)
-        self.hidden_weights = random.normal(0, filters**-0.5, (filters, hidden)).astype(np.float32)
+        self.kernels = random.normal(0, 1, (width, 256, filters)).astype(np.float32)
+        self.hidden_weights = random.normal(0, filters**-0.5, (filters + 1, hidden)).astype(np.float32)
         self.hidden_bias = np.zeros(hidden, np.float32)
         self.output_weights = np.zeros(hidden, np.float32)
         self.output_bias = np.zeros(1, np.float32)
@@ -48,9 +50,7 @@ class ByteNetwork:
     def probabilities(self, texts: Sequence[str]) -> np.ndarray:
         """The probability of label 1 for each whole text. An empty text is one chunk of edge bytes."""
         chunks, bounds = self.chunks(texts)
-        passes = range(0, len(chunks), CHUNKS_PER_PASS)
-        pooled = np.concatenate([self._convolve(chunks[at : at + CHUNKS_PER_PASS]).max(axis=0) for at in passes])
-        votes = self._hidden(pooled.astype(float)) @ self.output_weights
+        votes = self._hidden(_with_fill(self._pool(chunks), chunks)) @ self.output_weights
         return sigmoid(np.add.reduceat(votes, bounds[:-1]) / np.diff(bounds) + self.output_bias)
 
     def fit(
@@ -61,6 +61,8 @@ class ByteNetwork:
             return self
         random = np.random.default_rng(self.seed)
         chunks, bounds = self.chunks(sample.texts)
+        # Maxima are all positive. Centred on zero, they do not saturate the hidden layer from the start.
+        self.kernels[0] -= self._pool(random.choice(chunks, 1000)).mean(axis=0)
         optimizer = Adam(self.parameters, rate=0.02, steps=steps)
         for _ in range(steps):
             chosen = random.integers(len(sample.texts), size=texts_per_step)
@@ -88,19 +90,20 @@ class ByteNetwork:
         activations = self._convolve(chunks)
         pooled = activations.max(axis=0)
         peaks = (activations == pooled).argmax(axis=0)
-        hidden = self._hidden(pooled)
+        inputs = _with_fill(pooled, chunks)
+        hidden = self._hidden(inputs)
         means = hidden.reshape(texts, per_text, -1).mean(axis=1)
 
         by_logit = weights * (sigmoid(means @ self.output_weights + self.output_bias) - labels) / texts
         by_hidden = np.repeat(by_logit / per_text, per_text)[:, None] * self.output_weights * (1 - hidden**2)
-        by_pooled = by_hidden @ self.hidden_weights.T
+        by_pooled = by_hidden @ self.hidden_weights[:-1].T
         # Through the pooling, only the window at each filter's peak takes part.
         filters = pooled.shape[1]
         by_kernels = np.empty_like(self.kernels)
         for place in range(self.width):
             cells = np.take_along_axis(chunks, peaks + place, axis=1).astype(np.int64) * filters + np.arange(filters)
             by_kernels[place] = np.bincount(cells.ravel(), by_pooled.ravel(), 256 * filters).reshape(256, filters)
-        return [by_kernels, pooled.T @ by_hidden, by_hidden.sum(axis=0), means.T @ by_logit, by_logit.sum(keepdims=True)]
+        return [by_kernels, inputs.T @ by_hidden, by_hidden.sum(axis=0), means.T @ by_logit, by_logit.sum(keepdims=True)]
 
     def _convolve(self, chunks: np.ndarray) -> np.ndarray:
         """Activations by window, chunk and filter."""
@@ -110,5 +113,14 @@ class ByteNetwork:
             activations += self.kernels[place].take(columns[place : place + self.stride], axis=0)
         return activations
 
-    def _hidden(self, pooled: np.ndarray) -> np.ndarray:
-        return np.tanh(pooled @ self.hidden_weights + self.hidden_bias)
+    def _pool(self, chunks: np.ndarray) -> np.ndarray:
+        passes = range(0, len(chunks), CHUNKS_PER_PASS)
+        return np.concatenate([self._convolve(chunks[at : at + CHUNKS_PER_PASS]).max(axis=0) for at in passes])
+
+    def _hidden(self, inputs: np.ndarray) -> np.ndarray:
+        return np.tanh(inputs @ self.hidden_weights + self.hidden_bias)
+
+
+def _with_fill(pooled: np.ndarray, chunks: np.ndarray) -> np.ndarray:
+    fill = ((chunks != ord(EDGE)).sum(axis=1) + 1) / chunks.shape[1]
+    return np.column_stack((pooled, FILL_SCALE * np.log(fill)))
