@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators.sizes import estimated_bytes
+from wardline.storage import absolute, work_folder, write_bytes
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -55,11 +56,12 @@ def ship_package(spark: SparkSession) -> None:
     context, package = spark.sparkContext, Path(__file__).parents[1]
     if context in _shipped_to or not package.is_dir():
         return
-    archive = Path(tempfile.mkdtemp(prefix="wardline-"), f"{package.name}-sources.zip")
-    with zipfile.ZipFile(archive, "w") as sources:
+    archive, path = io.BytesIO(), f"{work_folder(spark, 'code')}/{package.name}-sources.zip"
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as sources:
         for module in package.rglob("*.py"):
             sources.write(module, module.relative_to(package.parent))
-    context.addPyFile(str(archive))
+    write_bytes(spark, path, archive.getvalue())
+    context.addPyFile(absolute(spark, path))
     _shipped_to.add(context)
 
 
