@@ -54,7 +54,8 @@ def test_held_out_labels_are_predicted(spark, data_folder, query, label):
 
 def test_held_out_labels_reach_no_model(spark, folder, tmp_path):
     labels = read_table(spark, folder, "labels")
-    assert all(out == (zlib.crc32(str(i).encode()) % 5 == 0) for i, out in labels.select("doc_id", held_out()).collect())
+    for doc_id, is_held_out in labels.select("doc_id", held_out()).collect():
+        assert is_held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
     flipped = labels.withColumn("toxic", F.when(held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic")))
     changed = corpus_with(spark, folder, tmp_path, labels=flipped)
     before, after = (queries.training_sample(spark, corpus, "toxic") for corpus in (folder, changed))
@@ -83,8 +84,8 @@ def test_the_sql_operators_run_no_python_in_any_step(spark, sample_folder, monke
 
 
 def test_each_stage_acts_on_its_planted_case_and_passes_odd_rows(spark, folder):
-    good = read_table(spark, folder, "labels").where("quality = 1").join(read_table(spark, folder, "documents"), "doc_id")
-    words, draw = " ".join(values(good.where("lang = 'en'"), "text")).split(), random.Random(1)
+    good = read_table(spark, folder, "documents").join(read_table(spark, folder, "labels"), "doc_id")
+    words, draw = " ".join(values(good.where("quality = 1 AND lang = 'en'"), "text")).split(), random.Random(1)
     clean = [" ".join(word for word in draw.choices(words, k=300) if len(word) < 12) for _ in range(4)]
     item = values(read_table(spark, folder, "benchmark"), "text")[0]
     planted = {

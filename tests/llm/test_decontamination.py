@@ -53,7 +53,8 @@ def test_case_and_punctuation_hide_nothing_and_the_place_is_reported(spark):
 def test_odd_rows_are_each_judged_by_their_own_whole_text(spark):
     item = prose(random.Random(3), 15)
     leaks = [(7, item), (None, item), (9, f"{LONG_TEXT} {item}"), (10, item), (10, item)]
-    table, items = documents(spark, [*ODD_ROWS, *leaks]), benchmark(spark, [(1, item), (1, item), (None, None), (2, "")])
+    table = documents(spark, [*ODD_ROWS, *leaks])
+    items = benchmark(spark, [(1, item), (1, item), (None, None), (2, "")])
     found = find_contamination(table, items)
     assert found.count() == table.count()
     assert_same_rows(found.where("contaminated").selectExpr("doc_id", "size(overlaps)"), [(row[0], 1) for row in leaks])

@@ -140,7 +140,7 @@ def test_markup_is_read_as_a_browser_would(html, text):
     assert alone(html) == text
 
 
-MARKUP = st.sampled_from("<p> </p> <div> </div> <ul> <li> <h1> </h1> <td> <tr> <br> <article> <nav> </nav> a b < &".split())
+MARKUP = st.sampled_from("<p> </p> <div> </div> <ul> <li> <h1> <td> <tr> <br> <article> <nav> </nav> a b < &".split())
 
 
 @settings(deadline=None, derandomize=True, database=None, max_examples=300)

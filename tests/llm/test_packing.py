@@ -38,7 +38,7 @@ def test_a_plan_places_each_rank_of_each_length_once(seed):
     for length, first_rank, pieces, first_sequence, each, first_offset in plan.placements:
         ranks += [(length, first_rank + piece) for piece in range(pieces)]
         places += [(first_sequence + n // each, first_offset + n % each * length, length) for n in range(pieces)]
-    assert sorted(ranks) == sorted((length, rank) for length, count in Counter(lengths).items() for rank in range(count))
+    assert sorted(ranks) == sorted((length, n) for length, count in Counter(lengths).items() for n in range(count))
     assert assert_gapless(places, capacity) == plan.sequences <= 1.02 * sum(lengths) / capacity + 2
 
 

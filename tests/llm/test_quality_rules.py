@@ -34,7 +34,8 @@ def test_statistics_equal_plain_ones_on_any_rows(spark):
     draw, parts = random.Random(1), ["a ", "a ", "b ", "A", "\n", "\n", "\r", "\v", "#|", " ", "\U0001f3e5"]
     rows = [*ODD_ROWS, *((100 + n, "".join(draw.choices(parts, k=n))) for n in range(200))]
     judged = judge_documents(documents(spark, rows))
-    assert_same_rows(judged.select("doc_id", *COUNTS, "base_failed"), [(i, *plain_statistics(text)) for i, text in rows])
+    expected = [(doc_id, *plain_statistics(text)) for doc_id, text in rows]
+    assert_same_rows(judged.select("doc_id", *COUNTS, "base_failed"), expected)
     assert judged.where("kept IS NULL OR kept AND base_failed").isEmpty()
 
 

@@ -16,7 +16,7 @@ PLAIN_RULES = {
     "hex": (r"[0-9a-f]+", 0, 32),
 }
 HEX = "0123456789abcdef" * 2
-PARTS = ["Token", "api_key", "secret", "ſecret", "=", ": ", '"', " ", "\n", "AKIA", "ZZZZ99", HEX[:16], "é", "\U0001f511"]
+PARTS = [*'Token api_key secret ſecret = " AKIA ZZZZ99 é \U0001f511'.split(), ": ", " ", "\n", HEX[:16]]
 
 
 def plain_spans(text: str | None) -> list[tuple]:
@@ -57,7 +57,8 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
 
 def test_documented_formats_add_spans(spark, tmp_path):
     key = "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
-    text = f"{key} ghp_{'x' * 36} eyJmade-up-1.eyJmade-up-2.made-up-3 db://me:made-up@db.example https://example.org:80/@me"
+    urls = "db://me:made-up@db.example https://example.org:80/@me"
+    text = f"{key} ghp_{'x' * 36} eyJmade-up-1.eyJmade-up-2.made-up-3 {urls}"
     [(_, spans)] = BlobLedger(spark, str(tmp_path)).scan(documents(spark, [(1, text)])).collect()
     assert [span.kind for span in spans] == [rule.kind for rule in RULES[len(BASE_RULES) :]]
     assert text[spans[-1].start : spans[-1].end] == "made-up"

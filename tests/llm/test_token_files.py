@@ -44,7 +44,8 @@ def test_an_outlier_is_patched_instead_of_widening_its_block():
 @given(st.lists(st.lists(TEXT_PARTS | st.characters(codec="utf-8")).map("".join), min_size=1, max_size=4))
 def test_remembered_words_give_the_ids_of_whole_texts(file_name, texts):
     ids, bounds = Vocabulary.load(file_name, 7).encode(texts)
-    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == [[*plain_ids(t, file_name), 7] for t in texts]
+    expected = [[*plain_ids(text, file_name), 7] for text in texts]
+    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
 
 
 def test_a_full_memory_of_words_changes_no_id(monkeypatch):

@@ -103,7 +103,8 @@ class ByteNetwork:
         for place in range(self.width):
             cells = np.take_along_axis(chunks, peaks + place, axis=1).astype(np.int64) * filters + np.arange(filters)
             by_kernels[place] = np.bincount(cells.ravel(), by_pooled.ravel(), 256 * filters).reshape(256, filters)
-        return [by_kernels, inputs.T @ by_hidden, by_hidden.sum(axis=0), means.T @ by_logit, by_logit.sum(keepdims=True)]
+        by_output = [means.T @ by_logit, by_logit.sum(keepdims=True)]
+        return [by_kernels, inputs.T @ by_hidden, by_hidden.sum(axis=0), *by_output]
 
     def _convolve(self, chunks: np.ndarray) -> np.ndarray:
         """Activations by window, chunk and filter."""

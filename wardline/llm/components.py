@@ -30,7 +30,8 @@ def label_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
         return stars.toDF("doc_id", "component")
     labels = connected_components(stars)
     smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
-    return materialize(balanced_join(labels, smallest, "component").select("node", "smallest").toDF("doc_id", "component"))
+    named = balanced_join(labels, smallest, "component").select("node", "smallest")
+    return materialize(named.toDF("doc_id", "component"))
 
 
 def _stars(batches: Batches) -> Batches:

@@ -150,7 +150,8 @@ def _seeded(batches: Batches, family: SeedFamily, wanted: np.ndarray | None = No
             seeds.append(hashes[positions[-1]])
         order = np.argsort(np.concatenate(positions), kind="stable")
         seeds, positions = np.concatenate(seeds)[order], np.concatenate(positions)[order]
-        found = pa.StructArray.from_arrays([seeds.view(np.int64), places[positions].astype(np.int32)], ["seed", "place"])
+        fields = [seeds.view(np.int64), places[positions].astype(np.int32)]
+        found = pa.StructArray.from_arrays(fields, ["seed", "place"])
         columns = {
             "key": rows["key"],
             "words": lists_of(words.hashes.view(np.int64), words.bounds),

@@ -134,7 +134,8 @@ class JaccardJoin:
         sketches = self._ranked.select("doc_id", "sketch")
         contested = materialize(balanced_join(postings, mixed, "rank").join(sketches, "doc_id"))
 
-        outsiders = _tiled(contested.where("component != largest.component"), "one", dealt_by="outside", copied_by="all")
+        outside = contested.where("component != largest.component")
+        outsiders = _tiled(outside, "one", dealt_by="outside", copied_by="all")
         everyone = _tiled(contested, "other", dealt_by="all", copied_by="outside")
         one, other = F.col("one"), F.col("other")
         sizes = one["size"] + other["size"]

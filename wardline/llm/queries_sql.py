@@ -11,7 +11,8 @@ WITH split AS (
 placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place FROM split),
 windows AS (
     SELECT doc_id, place,
-           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS five
+           string_agg(word, ' ')
+               OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
     FROM placed QUALIFY place + 5 <= n OR place = 0)"""
 
 SHINGLE_COUNTS = f"""{_WITH_WINDOWS}

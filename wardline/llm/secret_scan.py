@@ -43,14 +43,16 @@ class Rule:
         return f"{self.kind}@{hashlib.sha256(definition.encode()).hexdigest()[:12]}"
 
 
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+# A value given to a telling name, a cloud access key, and a long hexadecimal string.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Rule("assign", ASSIGNMENT, group=2, min_length=8),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 # Credentials in widely used, documented formats.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN ([A-Z ]{0,20}PRIVATE KEY)-----[A-Za-z0-9+/=\s]++-----END \1-----"),
     Rule("service_token", r"(?:gh[opsur]_|glpat-|xox[abprs]-|sk_live_|AIza)[A-Za-z0-9_-]{20,}"),
     Rule("web_token", r"eyJ(?<![A-Za-z0-9_-]eyJ)[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}"),
     Rule("url_password", r"://[^\s:/@]++:([^\s/@\[\]]++)(?=@)", 1, 4),
@@ -167,7 +169,8 @@ def _matches(text: Column, rule: Rule) -> Column:
             (F.length(part["secret"]) >= rule.min_length).alias("counts"),
         )
 
-    return F.when(text.rlike(rule.pattern), F.transform(F.filter(parts, lambda part: part["whole"].isNotNull()), described))
+    matches = F.filter(parts, lambda part: part["whole"].isNotNull())
+    return F.when(text.rlike(rule.pattern), F.transform(matches, described))
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:

@@ -37,7 +37,8 @@ def sample_labelled(
     chosen = stack(known.where(F.col("label") == label).orderBy(draw).limit(documents_per_class) for label in (0, 1))
     size = F.octet_length("text")
     drawn = ids_and_texts(documents).join(F.broadcast(chosen), "doc_id").where(size <= bytes_per_class)
-    so_far = F.sum(size).over(Window.partitionBy("label").orderBy(draw, "text").rowsBetween(Window.unboundedPreceding, 0))
+    in_turn = Window.partitionBy("label").orderBy(draw, "text").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = F.sum(size).over(in_turn)
     within = drawn.withColumn("so_far", so_far).where(F.col("so_far") <= bytes_per_class)
     rows = sorted(within.select(draw, "text", "label").collect())
 
