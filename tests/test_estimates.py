@@ -55,7 +55,7 @@ def test_weights_count_as_copies_in_lines_quantiles_and_samples(spark):
     ordered = values(listed, "x")
     for _, pct, n, estimate in approx_percentiles(weighted, "g", "x", [1, 50, 99]).collect():
         assert n == len(ordered)
-        assert bisect_left(ordered, estimate) - 0.003 * n <= pct / 100 * n <= bisect_right(ordered, estimate) + 0.003 * n
+        assert bisect_left(ordered, estimate) / n - 0.003 <= pct / 100 <= bisect_right(ordered, estimate) / n + 0.003
 
 
 def test_distinct_patient_estimates_are_within_five_percent(spark, folder):

@@ -101,10 +101,10 @@ def test_no_show_chances_beat_the_rate_of_the_visit_type(sample):
 @pytest.mark.parametrize("seed", range(4))
 def test_no_show_chances_learn_no_noise_when_only_the_visit_type_matters(spark, tmp_path, seed):
     draw, rates = random.Random(seed), {"New": 0.3, "new": 0.05, "Follow-up": 0.15, None: 0.5}
-    visits = [
-        (0, draw.randrange(1000), 1, around_the_cutoff(draw), NO_SHOW if draw.random() < rates[kind] else COMPLETED, kind)
-        for kind in draw.choices(list(rates), k=5000)
-    ]
+    visits = []
+    for kind in draw.choices(list(rates), k=5000):
+        patient, day = draw.randrange(1000), around_the_cutoff(draw)
+        visits.append((0, patient, 1, day, NO_SHOW if draw.random() < rates[kind] else COMPLETED, kind))
     folder = write_snapshot(tmp_path, {PATIENTS: some_patients(draw, 1000), APPOINTMENTS: visits})
     assert no_show_error_ratio(Snapshot(spark, folder)) <= 1.005
 

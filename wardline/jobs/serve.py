@@ -14,7 +14,7 @@ from wardline.session import run_together
 from wardline.sources.csv_files import write_csv
 from wardline.sources.jdbc import Database
 from wardline.sources.logs import audited
-from wardline.sources.warehouse import AUDIT_LOG, DECLARED_TABLES, INGESTION_LOG, SCHEMAS, Warehouse
+from wardline.sources.warehouse import DECLARED_TABLES, INGESTION_LOG, SCHEMAS, Warehouse
 
 # The types that PostgreSQL spells differently from Spark.
 POSTGRES_TYPES = {"string": "text", "double": "double precision", "timestamp_ntz": "timestamp"}

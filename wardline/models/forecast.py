@@ -41,7 +41,7 @@ def forecast_admissions(counts: DataFrame, first_day: date) -> DataFrame:
     # Both are summed over the weekdays: the variance of each mean, and its squared gap to the model.
     noise = (F.col("recent_squares") / LEVEL_WEEKS - sum(mean**2 for mean in means)) / (LEVEL_WEEKS - 1)
     trust = F.zeroifnull(F.try_divide(noise, F.greatest(noise, sum(gap**2 for gap in gaps))))
-    weeks = histories.select("department", F.array(means).alias("means"), F.array(gaps).alias("gaps"), trust.alias("trust"))
+    weeks = histories.withColumns({"means": F.array(means), "gaps": F.array(gaps), "trust": trust})
 
     weekday = F.weekday("forecast_date")
     forecast = F.col("means")[weekday] + F.col("trust") * F.col("gaps")[weekday]

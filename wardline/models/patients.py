@@ -69,11 +69,13 @@ def segment_patients(raw: Tables, segments: int = 5, seed: int = 42) -> DataFram
 
 def _expected_age(known: DataFrame, features: Sequence[Column]) -> Column:
     """A Poisson regression of the age, as an expression. Patients with equal features are one weighted row."""
-    cells = known.groupBy(F.array(*features).alias("features")).agg(F.avg("age").alias("label"), F.count("*").alias("n"))
+    alike = known.groupBy(F.array(*features).alias("features"))
+    cells = alike.agg(F.avg("age").alias("label"), F.count("*").alias("n"))
     cells, (patients, youngest, oldest) = materialize_with(cells, F.array(F.sum("n"), F.min("label"), F.max("label")))
     if youngest == oldest:
         return F.lit(youngest if patients else FALLBACK_AGE)
-    regression = GeneralizedLinearRegression(family="poisson", weightCol="n", regParam=PRIOR_PATIENTS / patients, tol=1e-3)
+    penalty = PRIOR_PATIENTS / patients
+    regression = GeneralizedLinearRegression(family="poisson", weightCol="n", regParam=penalty, tol=1e-3)
     model = regression.fit(cells.withColumn("features", array_to_vector("features")))
     return F.exp(model.intercept + sum(map(mul, features, model.coefficients.toArray().tolist())))
 

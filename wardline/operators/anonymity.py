@@ -31,5 +31,6 @@ def hide_rare_traits(rows: DataFrame, traits: Sequence[str], min_group: int) ->
         is_safe = F.col("group_size") >= min_group
         released.append(sized.where(is_safe).select(*traits, F.lit(hidden).alias("hidden_traits"), "group_size"))
         waiting = sized.where(~is_safe).drop("group_size")
-    masks = {name: F.when(F.col("hidden_traits") < len(traits) - place, F.col(name)) for place, name in enumerate(traits)}
+    still_shown = len(traits) - F.col("hidden_traits")
+    masks = {name: F.when(place < still_shown, F.col(name)) for place, name in enumerate(traits)}
     return balanced_join(rows, stack(released), traits, nulls_equal=True).withColumns(masks)

@@ -91,7 +91,8 @@ def fit_line(rows: DataFrame, group: str, x: str, y: str) -> DataFrame:
     cells = cells.agg(
         weighted_count(rows).alias("n"),
         *(F.avg(F.col(name).cast("double")).alias(axis) for axis, name in axes.items()),
-        *(extreme(name).alias(f"{extreme.__name__}_{axis}") for axis, name in axes.items() for extreme in (F.min, F.max)),
+        *(F.min(name).alias(f"min_{axis}") for axis, name in axes.items()),
+        *(F.max(name).alias(f"max_{axis}") for axis, name in axes.items()),
         *(F.covar_pop(axes[one], axes[other]).alias(one + other) for one, other in products),
     )
     whole_group, n = Window.partitionBy(group), F.col("n")
@@ -125,7 +126,8 @@ def approx_percentiles(
     summaries = cells.agg(weighted_count(rows).alias("_rows"), marks.alias("_marks"))
     histogram = summaries.select(group, "_rows", F.explode("_marks").alias("_value")).groupBy(group, "_value")
     whole_group, shares = Window.partitionBy(group), F.sum(F.sum("_rows"))
-    ranked = histogram.agg(shares.over(whole_group).alias("_all"), shares.over(whole_group.orderBy("_value")).alias("_up_to"))
+    up_to_value = whole_group.orderBy("_value")
+    ranked = histogram.agg(shares.over(whole_group).alias("_all"), shares.over(up_to_value).alias("_up_to"))
     reached = ranked.withColumn("pct", F.explode(F.lit(list(percents)))).where("_up_to / _all >= pct / 100")
     n = F.call_function("div", F.max("_all"), F.lit(accuracy))
     return reached.groupBy(group, "pct").agg(n.alias("n"), F.min("_value").alias("estimate"))

@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wardline.functions.csv_lines import closes_value, field_text, has_at_most, opens_value, split_fields, why_unreadable
+from wardline.functions.csv_lines import (
+    closes_value,
+    field_text,
+    has_at_most,
+    opens_value,
+    split_fields,
+    why_unreadable,
+)
 from wardline.operators.cleaning import conform
 from wardline.operators.frames import no_rows, stack
 from wardline.schema import TEXT, columns
@@ -170,12 +177,13 @@ def _describe_files(text: DataFrame, column: str, dialect: Dialect) -> list[Row]
         (F.lit(dialect.multiline) & closes_value(F.col("value"))).alias("close"),
     )
     quoting = [F.max(name).alias(name) for name in ("open", "close")]
-    kinds = described.groupBy("file_path", "header").agg(F.count("*").alias("n"), F.min("place").alias("place"), *quoting)
+    alike = described.groupBy("file_path", "header")
+    kinds = alike.agg(F.count("*").alias("n"), F.min("place").alias("place"), *quoting)
     first = [F.min_by("header", "place").alias("header"), F.min_by("n", "place").alias("header_lines")]
     return kinds.groupBy("file_path").agg(*first, F.sum("n").alias("lines"), *quoting).collect()
 
 
-def _parse_files(text: DataFrame, files: Sequence[Row], names: Sequence[str], dialect: Dialect, only: bool) -> ParsedCsv:
+def _parse_files(text: DataFrame, files: list[Row], names: Sequence[str], dialect: Dialect, only: bool) -> ParsedCsv:
     """Parse the files that share a header, which may be the ``only`` ones that the text has."""
     header = files[0].header
     found = next(csv.reader((header or "").splitlines()), [])

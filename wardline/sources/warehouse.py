@@ -148,7 +148,8 @@ class Warehouse:
         twin = f"{MONTHLY}.{name.partition('.')[2]}"
         superseded = [listed for listed in self.names(MONTHLY) if listed.startswith(f"{twin}_")]
         table, declared = self.qualified(f"{twin}_{uuid.uuid4().hex[:12]}"), DECLARED_TABLES[name].toDDL()
-        self.spark.sql(f"CREATE TABLE {table} ({declared}) USING parquet PARTITIONED BY (month DATE) LOCATION ?", [folder])
+        layout = "USING parquet PARTITIONED BY (month DATE)"
+        self.spark.sql(f"CREATE TABLE {table} ({declared}) {layout} LOCATION ?", [folder])
         self.spark.catalog.recoverPartitions(table)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(twin)} AS SELECT * FROM {table}")
         for listed in superseded:

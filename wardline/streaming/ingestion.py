@@ -39,8 +39,8 @@ FILE_LISTING = "path string, modificationTime timestamp, length long, content bi
 def arriving_files(spark: SparkSession, inbox: str, files_per_batch: int = 1000) -> DataFrame:
     """A stream of the ``path`` of each source file that appears anywhere below a folder."""
     names = "{" + ",".join(table.file_name for table in SOURCE_TABLES) + "}"
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, pathGlobFilter=names)
-    return reader.load(inbox, "binaryFile", FILE_LISTING).select("path")
+    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True, "pathGlobFilter": names}
+    return spark.readStream.load(inbox, "binaryFile", FILE_LISTING, **options).select("path")
 
 
 class RawIngestStream(StreamJob):
