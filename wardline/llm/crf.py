@@ -6,7 +6,7 @@ words in a row. With two labels that is the general form (Lafferty, McCallum and
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +30,8 @@ class Chain(NamedTuple):
         """The features are the word, its stems, and the words before and after it."""
         begins = np.zeros(len(words.hashes), bool)
         begins[words.bounds[:-1][words.counts > 0]] = True
-        hashes = [words.hashes, *map(words.stem_hashes, STEM_LENGTHS), *neighbours(words.hashes, begins)]
+        before, after = np.roll(words.hashes, 1) * ~begins, np.roll(words.hashes * ~begins, -1)
+        hashes = [words.hashes, *map(words.stem_hashes, STEM_LENGTHS), before, after]
         salts = np.cumprod(np.full(len(hashes), BASE, np.uint64))
         return cls(((np.stack(hashes) * salts[:, None]) >> (64 - FEATURE_BITS)).astype(np.int32), begins)
 
@@ -79,11 +80,6 @@ class SpanTagger:
         return self.weights.take(chain.features).sum(axis=0, dtype=float) + self.bias
 
 
-def neighbours(hashes: np.ndarray, begins: np.ndarray) -> Iterable[np.ndarray]:
-    """The hashes of the words before and of those after, or 0 at the ends of a text."""
-    return np.roll(hashes, 1) * ~begins, np.roll(hashes * ~begins, -1)
-
-
 def forward_backward(scores: np.ndarray, bond: float, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The exact probabilities that each word is tagged, and that it and the word before it both are.
 

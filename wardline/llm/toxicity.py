@@ -7,7 +7,7 @@ most toxic words that the marginals expect in any one passage, so clean text can
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardline.llm.crf import STEM_LENGTHS, Chain, SpanTagger, neighbours
+from wardline.llm.crf import STEM_LENGTHS, Chain, SpanTagger
 from wardline.llm.texts import (
     SLICE_BYTES,
     Batches,
@@ -28,7 +28,7 @@ from wardline.llm.texts import (
     text_slices,
 )
 from wardline.llm.training import LabelledSample, sigmoid
-from wardline.llm.words import Words, letters_and_digits, mix
+from wardline.llm.words import Words, letters_and_digits, window_hashes
 
 Spans = Sequence[tuple[int, int]]
 
@@ -53,14 +53,18 @@ class ToxicityModel:
         if not sample.texts:
             return cls(SpanTagger(), np.zeros(3))
         parts = [slice(*run) for run in runs_within(np.array([len(text) for text in sample.texts]), SLICE_BYTES)]
-        words = [Words(sample.texts[part], letters_and_digits()) for part in parts]
-        chains = [Chain.of(some) for some in words]
+
+        def split() -> Iterator[Words]:
+            """Splitting again is cheap, and keeping the words of the whole sample is not."""
+            return (Words(sample.texts[part], letters_and_digits()) for part in parts)
+
         if spans is None:
-            labels = _labels_from_documents(words, chains, sample.labels)
+            labels = _labels_from_documents(split, sample.labels)
         else:
-            labels = [_labels_from_spans(some, spans[part]) for some, part in zip(words, parts, strict=True)]
+            labels = [_labels_from_spans(words, spans[part]) for words, part in zip(split(), parts, strict=True)]
+        chains = list(map(Chain.of, split()))
         tagger = SpanTagger().fit(list(zip(chains, labels, strict=True)))
-        evidence = [_evidence(some, tagger.marginals(chain)) for some, chain in zip(words, chains, strict=True)]
+        evidence = list(map(_evidence, split(), map(tagger.marginals, chains)))
         return cls(tagger, _logistic_regression(np.concatenate(evidence), sample))
 
     def assess(self, texts: Sequence[str]) -> tuple[np.ndarray, pa.ListArray]:
@@ -125,18 +129,18 @@ def _labels_from_spans(words: Words, spans: Sequence[Spans]) -> np.ndarray:
     return labels
 
 
-def _labels_from_documents(words: Sequence[Words], chains: Sequence[Chain], labels: np.ndarray) -> list[np.ndarray]:
+def _labels_from_documents(split: Callable[[], Iterator[Words]], labels: np.ndarray) -> list[np.ndarray]:
     """Tag the words of toxic documents that are a cue or have one as their stem."""
-    in_toxic = np.repeat(labels == 1, np.concatenate([some.counts for some in words]))
-    hashes = np.concatenate([some.hashes for some in words])
-    before, after = neighbours(hashes, np.concatenate([chain.begins for chain in chains]))
+    counts = [words.counts for words in split()]
+    in_toxic = np.repeat(labels == 1, np.concatenate(counts))
     # A word counts once between the same neighbours, so that copies of a document add no evidence.
-    _, counted = np.unique(mix(mix(mix(before) + hashes) + after) + in_toxic, return_index=True)
-    tagged = np.isin(hashes, _cues(hashes[counted], in_toxic[counted]))
-    for length in STEM_LENGTHS:
-        stems = np.concatenate([some.stem_hashes(length) for some in words])
-        tagged |= np.isin(stems, _cues(stems[counted], in_toxic[counted]))
-    return np.split(tagged & in_toxic, bounds_of([len(some.hashes) for some in words])[1:-1])
+    contexts = (np.roll(window_hashes(words.hashes, range(3)), 1) for words in split())
+    counted = np.unique(np.concatenate(list(contexts)) + in_toxic, return_index=True)[1]
+    tagged = np.zeros(len(in_toxic), bool)
+    for length in (None, *STEM_LENGTHS):
+        forms = np.concatenate([words.stem_hashes(length) if length else words.hashes for words in split()])
+        tagged[in_toxic] |= np.isin(forms[in_toxic], _cues(forms[counted], in_toxic[counted]))
+    return np.split(tagged, bounds_of(list(map(np.sum, counts)))[1:-1])
 
 
 def _cues(values: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
