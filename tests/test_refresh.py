@@ -76,6 +76,16 @@ def test_views_created_once_follow_a_corrected_file(landing, warehouse, small):
     assert outcomes(warehouse) == [(SUCCESS, SUCCESS_MESSAGE)] * 2
 
 
+def test_published_tables_share_the_processed_files_until_one_is_added_to(spark, landing, warehouse, small):
+    refresh(landing, warehouse, retries=0)
+    reopened = Warehouse(spark, warehouse.root, f"{warehouse.prefix}again_").create()
+    files = sorted(reopened.read(FACT).inputFiles())
+    assert files == sorted(reopened.read("staging.appointments").inputFiles())
+    assert all("/processed/" in path for path in files)
+    reopened.append("staging.appointments", small[APPOINTMENTS])
+    assert [reopened.read(name).count() for name in ("staging.appointments", FACT)] == [10, 4]
+
+
 def test_only_the_failed_stage_is_retried_and_after_the_delay(landing, warehouse, monkeypatch):
     pauses = []
     monkeypatch.setattr("wardline.jobs.refresh.sleep", pauses.append)

@@ -10,20 +10,23 @@ from pyspark.sql import DataFrame
 from wardline.plans import star
 from wardline.schema import PUBLISHED_TABLES, SOURCE_TABLES, Table, Tables
 from wardline.session import run_together
-from wardline.sources.logs import TableStore
+from wardline.sources.parquet import Dataset
+from wardline.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
-def publish(processed: Mapping[str, DataFrame], target: TableStore, tables: Mapping[str, str]) -> dict[str, int]:
+def publish(
+    processed: Mapping[str, Dataset | DataFrame], target: Warehouse, tables: Mapping[str, str]
+) -> dict[str, int]:
     """Replace each of ``tables`` by the dataset it maps to, and return their row counts."""
     counts = run_together(target.spark, lambda name: target.replace(name, processed[tables[name]]), tables)
     logger.info("Published %s", counts)
     return counts
 
 
-def load(processed: Mapping[str, DataFrame], target: TableStore) -> dict[str, int]:
-    """Publish all eleven tables to a warehouse or a database.
+def load(processed: Mapping[str, Dataset], target: Warehouse) -> dict[str, int]:
+    """Publish all eleven tables. Datasets that lie in the warehouse already are not written again.
 
     The tables share no transaction. A load that fails halfway is repaired by running it again,
     and readers can tell a complete one by the SUCCESS that is logged after it.
@@ -31,7 +34,7 @@ def load(processed: Mapping[str, DataFrame], target: TableStore) -> dict[str, in
     return publish(processed, target, PUBLISHED_TABLES)
 
 
-def load_staging_from_raw(raw: Tables, target: TableStore, tables: Sequence[Table] = SOURCE_TABLES) -> dict[str, int]:
+def load_staging_from_raw(raw: Tables, target: Warehouse, tables: Sequence[Table] = SOURCE_TABLES) -> dict[str, int]:
     """Clean raw tables straight into staging, for when no star schema is needed."""
     cleaned = {table.name: star.staged(raw, table) for table in tables}
     return publish(cleaned, target, {f"staging.{name}": name for name in cleaned})

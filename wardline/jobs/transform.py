@@ -2,46 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.plans import star
-from wardline.schema import PATIENTS, PROCESSED_DATASETS, SOURCE_TABLES, Tables
+from wardline.schema import MONTHLY_DATASETS, PATIENTS, PROCESSED_DATASETS, SOURCE_TABLES, Tables
 from wardline.session import run_together
-from wardline.sources.parquet import read_parquet, write_parquet
-from wardline.storage import exists
+from wardline.sources.parquet import Dataset, mark_complete, newest_version, next_version, write_by_month
+from wardline.storage import absolute, exists
 
 
-def transform(raw: Tables, folder: str) -> dict[str, DataFrame]:
-    """Replace the processed datasets below ``folder`` and return them as stored.
+def transform(raw: Tables, folder: str) -> dict[str, Dataset]:
+    """Write the processed datasets as a new version below ``folder`` and return them as stored.
 
     The join and the aggregates read the stored cleaned tables, so no table is cleaned twice.
     """
     spark = raw[PATIENTS].sparkSession
+    version = next_version(spark, folder, also=PROCESSED_DATASETS)
 
-    def store(plans: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        run_together(spark, lambda name: write_parquet(plans[name](), f"{folder}/{name}"), plans)
-        return read_processed(spark, folder, plans)
+    def store(plans: Mapping[str, Callable[[], DataFrame]]) -> dict[str, Dataset]:
+        def write(name: str) -> Dataset:
+            write_by_month(plans[name](), f"{version}/{name}", MONTHLY_DATASETS.get(name))
+            return _open(spark, version, name)
+
+        return run_together(spark, write, plans)
 
     cleaned = store({table.name: partial(star.staged, raw, table) for table in SOURCE_TABLES})
-    return cleaned | store(
+    stays, bills, visits = (cleaned[name].rows for name in ("admissions", "billing", "appointments"))
+    derived = store(
         {
-            "admissions_billing": lambda: star.join_bills(cleaned["admissions"], cleaned["billing"]),
-            "daily_admissions": lambda: star.daily_admissions(cleaned["admissions"]).orderBy("admission_date"),
-            "daily_appointments": lambda: star.daily_appointments(cleaned["appointments"]).orderBy("appointment_date"),
+            "admissions_billing": lambda: star.join_bills(stays, bills),
+            "daily_admissions": lambda: star.daily_admissions(stays).orderBy("admission_date"),
+            "daily_appointments": lambda: star.daily_appointments(visits).orderBy("appointment_date"),
         }
     )
+    mark_complete(spark, version)
+    return cleaned | derived
 
 
-def read_processed(spark: SparkSession, folder: str, names: Iterable[str] = PROCESSED_DATASETS) -> dict[str, DataFrame]:
-    """The stored processed datasets by name.
+def read_processed(spark: SparkSession, folder: str) -> dict[str, Dataset]:
+    """The datasets of the last transform by name.
 
-    A dataset whose write broke off would read as empty, and a restart would publish it so; it is
-    an error instead.
+    If that broke off, a restart would publish half of it or an earlier night; it is an error instead.
     """
-    paths = {name: f"{folder}/{name}" for name in names}
-    if unfinished := [name for name, path in paths.items() if not exists(spark, f"{path}/_SUCCESS")]:
-        raise FileNotFoundError(f"{folder} lacks complete {', '.join(unfinished)}; run the transform stage first")
-    return {name: read_parquet(spark, path, PROCESSED_DATASETS[name]) for name, path in paths.items()}
+    version = newest_version(spark, folder)
+    if not exists(spark, f"{version}/_SUCCESS"):
+        raise FileNotFoundError(f"{folder} holds no complete datasets of the last run; run the transform stage first")
+    return run_together(spark, partial(_open, spark, version), PROCESSED_DATASETS)
+
+
+def _open(spark: SparkSession, version: str, name: str) -> Dataset:
+    path = absolute(spark, f"{version}/{name}")
+    return Dataset(path, spark.read.schema(PROCESSED_DATASETS[name]).parquet(path, recursiveFileLookup=True))

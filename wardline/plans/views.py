@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from wardline.functions.categories import AGE_GROUPS, OLDEST_AGE_GROUP, bands_sql
 from wardline.plans import condensed, star
 from wardline.schema import ADMISSIONS, APPOINTMENTS, PATIENTS, RUN_AUDIT, Tables
+from wardline.sources.parquet import MONTH
 from wardline.sources.warehouse import MONTHLY, SCHEMAS, Warehouse
 
 # The first day of a date's month, which is all that differs between the dialects.
@@ -44,7 +45,7 @@ class View:
 
     def create(self, warehouse: Warehouse) -> None:
         """Create or replace the view in the warehouse's reporting schema."""
-        month = "month" if "{facts}" in self.stored_source else SPARK_MONTH
+        month = MONTH if "{facts}" in self.stored_source else SPARK_MONTH
         warehouse.spark.sql(self.definition(warehouse.prefix, month, MONTHLY))
 
     def read(self, warehouse: Warehouse) -> DataFrame:

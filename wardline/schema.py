@@ -177,6 +177,9 @@ PROCESSED_DATASETS = {
     "daily_appointments": columns(appointment_date=DATE, status=TEXT, appointment_count=BIGINT),
 }
 
+# The datasets that are stored in a folder per month, and the dates that decide it.
+MONTHLY_DATASETS = {"appointments": "appointment_date", "admissions_billing": "admission_date"}
+
 # The processed dataset behind each published table.
 STAGING_TABLES = {f"staging.{table.name}": table.name for table in SOURCE_TABLES}
 ANALYTICS_TABLES = {

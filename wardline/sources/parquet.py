@@ -1,21 +1,32 @@
-"""Parquet datasets, alone or as a snapshot of all tables."""
+"""Parquet datasets, alone, as numbered versions of a table, or as a snapshot of all tables."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wardline.functions.dates import month_bucket
 from wardline.operators.cleaning import conform
 from wardline.operators.frames import counted
 from wardline.schema import Table
-from wardline.storage import DATASET_ENTRIES, exists, matching_paths, require_replaceable
+from wardline.storage import (
+    DATASET_ENTRIES,
+    absolute,
+    exists,
+    matching_paths,
+    read_bytes,
+    require_replaceable,
+    write_bytes,
+)
 
 # An overwrite replaces every partition and is marked complete, whatever the cluster's defaults are.
 WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 # The folders of a table's numbered versions.
 VERSIONS = "v[0-9][0-9][0-9][0-9][0-9][0-9]"
+MONTH = "month"
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -31,19 +42,51 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     return observation.get["rows"]
 
 
-def current_version(spark: SparkSession, folder: str) -> str | None:
-    """The newest complete version of the table in a folder, or the folder if it is a complete dataset itself."""
-    markers = matching_paths(spark, f"{folder}/{VERSIONS}/_SUCCESS")
-    if markers:
-        return f"{folder}/{max(marker.split('/')[-2] for marker in markers)}"
-    return folder if exists(spark, f"{folder}/_SUCCESS") else None
+class Dataset(NamedTuple):
+    """A ``folder`` that is complete and will not change, and its ``rows``."""
+
+    folder: str
+    rows: DataFrame
+
 
+def write_by_month(rows: DataFrame, path: str, date: str | None) -> int:
+    """``write_parquet`` with a folder per month of the column ``date``, if one is named."""
+    if date is None:
+        return write_parquet(rows, path)
+    return write_parquet(rows.withColumn(MONTH, month_bucket(date)).hint("rebalance", MONTH), path, [MONTH])
 
-def next_version(spark: SparkSession, folder: str) -> str:
-    """The path for a version that is newer than all in a folder, those whose write broke off included."""
-    require_replaceable(spark, folder, f"{DATASET_ENTRIES},{VERSIONS}")
+
+def newest_version(spark: SparkSession, folder: str, plus: int = 0) -> str:
+    """The path of the highest-numbered version in a folder, complete or not, or of one so many after it."""
     numbers = (int(path.rpartition("/v")[2]) for path in matching_paths(spark, f"{folder}/{VERSIONS}"))
-    return f"{folder}/v{max(numbers, default=0) + 1:06d}"
+    return f"{folder}/v{max(numbers, default=0) + plus:06d}"
+
+
+def next_version(spark: SparkSession, folder: str, also: Iterable[str] = ()) -> str:
+    """An unused path for a version, in a folder that holds only Spark's files, versions and ``also`` these names."""
+    require_replaceable(spark, folder, ",".join([DATASET_ENTRIES, VERSIONS, *also]))
+    return newest_version(spark, folder, plus=1)
+
+
+def mark_complete(spark: SparkSession, version: str) -> None:
+    """Let a version count that was not written by a single Spark job."""
+    write_bytes(spark, f"{version}/_SUCCESS", b"")
+
+
+def link_version(spark: SparkSession, version: str, relative_path: str) -> None:
+    """Make a version stand for the dataset at a path relative to its table's folder."""
+    write_bytes(spark, f"{version}/_LINK", relative_path.encode())
+    mark_complete(spark, version)
+
+
+def current_version(spark: SparkSession, folder: str) -> str | None:
+    """Where the rows of a table's newest complete version are; the folder itself if that is a complete dataset."""
+    markers = matching_paths(spark, f"{folder}/{VERSIONS}/_SUCCESS")
+    if not markers:
+        return folder if exists(spark, f"{folder}/_SUCCESS") else None
+    version = f"{folder}/{max(marker.split('/')[-2] for marker in markers)}"
+    link = read_bytes(spark, f"{version}/_LINK")
+    return absolute(spark, f"{folder}/{link.decode()}") if link else version
 
 
 class Snapshot(dict[Table, DataFrame]):

@@ -13,9 +13,10 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardline.functions.dates import month_bucket
 from wardline.schema import (
+    ANALYTICS_TABLES,
     INGESTION_METADATA,
+    MONTHLY_DATASETS,
     PROCESSED_DATASETS,
     PUBLISHED_TABLES,
     RUN_AUDIT,
@@ -24,7 +25,7 @@ from wardline.schema import (
     Tables,
 )
 from wardline.session import run_together
-from wardline.sources.parquet import current_version, next_version, write_parquet
+from wardline.sources.parquet import MONTH, Dataset, current_version, link_version, next_version, write_by_month
 from wardline.storage import absolute, make_folder, matching_paths, work_folder
 
 SCHEMAS = ("raw", "staging", "analytics", "reporting")
@@ -41,7 +42,7 @@ DECLARED_TABLES = {
 # The facts are stored in a folder per month of these dates. Their own columns do not include the month, so
 # each has a twin in this schema that does, over the same files; a filter on it reads only those months.
 MONTHLY = "monthly"
-FACT_DATES = {"analytics.fact_appointments": "appointment_date", "analytics.fact_admissions_billing": "admission_date"}
+FACT_DATES = {name: MONTHLY_DATASETS[source] for name, source in ANALYTICS_TABLES.items() if source in MONTHLY_DATASETS}
 
 
 class Warehouse:
@@ -101,16 +102,20 @@ class Warehouse:
         """The five source tables as they stand in ``raw`` or in ``staging``."""
         return {table: self.read(f"{schema}.{table.name}") for table in SOURCE_TABLES}
 
-    def replace(self, name: str, rows: DataFrame) -> int:
-        """Replace a table's rows and return their number. Until then, and on failure, readers see the old ones."""
+    def replace(self, name: str, rows: DataFrame | Dataset) -> int:
+        """Replace a table's rows and return their number. Until then, and on failure, readers see the old ones.
+
+        A dataset that lies within the warehouse is not copied; the table is pointed at its files.
+        """
+        stored_in, rows = rows if isinstance(rows, Dataset) else ("", rows)
         if name in DECLARED_TABLES:
             rows = rows.to(DECLARED_TABLES[name])
-        folder = next_version(self.spark, self.location(name))
-        if name in FACT_DATES:
-            by_month = rows.withColumn("month", month_bucket(FACT_DATES[name])).hint("rebalance", "month")
-            row_count = write_parquet(by_month, folder, partition_by=["month"])
+        version = next_version(self.spark, self.location(name))
+        if stored_in.startswith(f"{self.root}/"):
+            folder, row_count = stored_in, rows.count()
+            link_version(self.spark, version, f"../..{stored_in.removeprefix(self.root)}")
         else:
-            row_count = write_parquet(rows, folder)
+            folder, row_count = version, write_by_month(rows, version, FACT_DATES.get(name))
         table = self.qualified(name)
         if self.spark.catalog.tableExists(table) and self.read(name).dtypes == rows.dtypes:
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION ?", [folder])
@@ -121,9 +126,12 @@ class Warehouse:
         return row_count
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a log or a staging table."""
+        """Add rows to a log or a staging table. A table that shares its files is first given its own."""
         if name in FACT_DATES:
             raise ValueError(f"{name} is stored by month and can only be replaced")
+        own = self.location(name)
+        if not (current_version(self.spark, own) or own).startswith(own):
+            self.replace(name, self.read(name))
         rows.select(DECLARED_TABLES[name].fieldNames()).write.insertInto(self.qualified(name))
 
     def _open_table(self, name: str) -> None:
@@ -138,7 +146,7 @@ class Warehouse:
 
     def _create_table(self, name: str, folder: str, schema: StructType | None) -> None:
         declared = f"({schema.toNullable().toDDL()})" if schema else ""
-        options = "OPTIONS (recursiveFileLookup true)" if name in FACT_DATES else ""
+        options = "OPTIONS (recursiveFileLookup true)" if name in PUBLISHED_TABLES else ""
         self.spark.sql(f"CREATE TABLE {self.qualified(name)} {declared} USING parquet {options} LOCATION ?", [folder])
 
     def _point_monthly_twin(self, name: str, folder: str) -> None:
@@ -148,7 +156,7 @@ class Warehouse:
         twin = f"{MONTHLY}.{name.partition('.')[2]}"
         superseded = [listed for listed in self.names(MONTHLY) if listed.startswith(f"{twin}_")]
         table, declared = self.qualified(f"{twin}_{uuid.uuid4().hex[:12]}"), DECLARED_TABLES[name].toDDL()
-        layout = "USING parquet PARTITIONED BY (month DATE)"
+        layout = f"USING parquet PARTITIONED BY ({MONTH} DATE)"
         self.spark.sql(f"CREATE TABLE {table} ({declared}) {layout} LOCATION ?", [folder])
         self.spark.catalog.recoverPartitions(table)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(twin)} AS SELECT * FROM {table}")
