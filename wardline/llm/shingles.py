@@ -11,7 +11,7 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +30,8 @@ CLASSES_PER_DOUBLING = 4
 SKETCH_WORDS = 16
 SHINGLES_PER_TASK = 1_500_000
 BLOCKS = "task int, values binary, owner_steps binary"
-# Large slices make large blocks for each counting task.
-BLOCK_SLICE_BYTES = 2_000_000
+# Several slices of text are packed together, so that the block for each counting task is not tiny.
+SLICES_PER_BLOCK = 6
 # A shingle is hot if it would be this share of a counting task, and the sample sees it about this often.
 HOT_SHARE, HOT_SIGHTINGS = 1 / 8, 16
 
@@ -108,9 +108,14 @@ def _keys(batches: Batches, width: int) -> Batches:
 
 def _send_shingles(batches: Batches, width: int, tasks: int, hot: HotShingles) -> Batches:
     """Equal shingles go to one task, except that hot ones are scattered."""
-    for rows, texts in text_slices(batches, BLOCK_SLICE_BYTES):
+
+    def with_owners(rows: pa.RecordBatch, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         hashes, bounds = shingle_sets(texts, width)
-        keys, owners = hashes & KEY_MASK, np.repeat(rows["doc_id"].to_numpy(), np.diff(bounds))
+        return hashes, np.repeat(rows["doc_id"].to_numpy(), np.diff(bounds))
+
+    for slices in batched(starmap(with_owners, text_slices(batches)), SLICES_PER_BLOCK):
+        hashes, owners = map(np.concatenate, zip(*slices, strict=True))
+        keys = hashes & KEY_MASK
         scattered = _hot_frequencies(keys, hot) > 0
         hashes[scattered] = mix(hashes[scattered] + owners[scattered].view(np.uint64))
         yield _pack(keys, owners, hashes, tasks, KEY_BYTES)

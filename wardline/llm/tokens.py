@@ -21,7 +21,7 @@ from wardline.llm.texts import bounds_of
 ID_TYPE = np.dtype("<u4")
 # The more text is encoded at once, the more of its words are repeats.
 ENCODE_BYTES = 4 * 1024 * 1024
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 WORDS_PER_CALL = 128
 SEPARATOR = "~"
 # Has every ASCII blank, between and around the kinds of characters that tokenizers tell apart.
@@ -61,7 +61,7 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
+        self.known_words, self.known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
         self.separator = self._ids(SEPARATOR)
         added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         probe = " ".join([SPACING_PROBE, *added])
@@ -74,21 +74,23 @@ class _Encoder:
     def _by_word(self, texts: Sequence[str]) -> list[bytes]:
         split = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
         words = split.values.dictionary_encode()
-        ids = pa.array(self._recall(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(words.indices)), b"").to_pylist()
-
-    def _recall(self, words: list[str]) -> list[bytes]:
-        found = list(map(self.known.get, words))
-        for places in batched((place for place, ids in enumerate(found) if ids is None), WORDS_PER_CALL):
-            for place, ids in zip(places, self._ids_of_each([words[place] for place in places]), strict=True):
-                found[place] = self.known[words[place]] = ids
-        # Frequent words were met early, so the latest entries make room.
-        if len(self.known) > CACHED_WORDS:
-            for _ in range(len(self.known) - CACHED_WORDS * 3 // 4):
-                self.known.popitem()
-        return found
-
-    def _ids_of_each(self, words: list[str]) -> list[bytes]:
+        ids = self._recall(words.dictionary).take(words.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. These become the first known words, and the longest unused make room."""
+        places = pc.index_in(self.known_words, value_set=words)
+        used, unused = places.is_valid(), places.is_null()
+        recalled = places.filter(used).to_numpy()
+        new = np.delete(np.arange(len(words)), recalled)
+        calls = batched(words.take(new).to_numpy(zero_copy_only=False), WORDS_PER_CALL)
+        encoded = pa.array([ids for some in calls for ids in self._ids_of_each(some)], pa.binary())
+        ids = pa.concat_arrays([self.known_ids.filter(used), encoded]).take(np.argsort(np.append(recalled, new)))
+        self.known_words = pa.concat_arrays([words, self.known_words.filter(unused)])[:CACHED_WORDS]
+        self.known_ids = pa.concat_arrays([ids, self.known_ids.filter(unused)])[:CACHED_WORDS]
+        return ids
+
+    def _ids_of_each(self, words: Sequence[str]) -> list[bytes]:
         """One call for many words is much cheaper. It is not used if a word's own ids look like the separator's."""
         parts = self._ids(f" {SEPARATOR} ".join(words)).split(self.separator) if self.separator else []
         if len(parts) == len(words) and not any(len(part) % ID_TYPE.itemsize for part in parts):
