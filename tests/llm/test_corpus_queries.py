@@ -66,6 +66,9 @@ def test_token_checksums_are_those_of_the_plain_ids(spark, sample_folder):
     texts = read_table(spark, sample_folder, "documents").select("doc_id", "text").collect()
     expected = [(doc_id, zlib.crc32(np.array([*plain_ids(text), 1], "<u4"))) for doc_id, text in texts]
     assert_same_rows(queries.stored_tokens(spark, sample_folder).select("doc_id", "ids_crc32"), expected)
+    firsts = [(doc_id, zlib.crc32(np.array([*plain_ids(text), 0][:2048], "<u4"))) for doc_id, text in texts]
+    pieces = queries.packed_pieces(spark, sample_folder)
+    assert_same_rows(pieces.where("piece = 0").select("doc_id", "ids_crc32"), firsts)
 
 
 @pytest.mark.parametrize("query", [queries.secret_findings, queries.quality_verdicts])
@@ -108,6 +111,13 @@ def test_each_stage_acts_on_its_planted_case_and_passes_odd_rows(spark, folder):
     assert_same_rows(tokens, [(row.doc_id, len(plain_ids(row.text)) + 1) for row in docs.collect()])
 
 
+def test_the_command_writes_nearly_full_sequences(spark, sample_folder, tmp_path):
+    corpus_pipeline.main([sample_folder, str(tmp_path / "sequences")])
+    sequences = [np.frombuffer(ids, "<u2") for ids in values(spark.read.parquet(str(tmp_path / "sequences")), "ids")]
+    assert max(map(len, sequences)) == queries.SEQUENCE_TOKENS
+    assert np.mean(list(map(len, sequences))) > 0.97 * queries.SEQUENCE_TOKENS
+
+
 def test_the_pipeline_makes_nothing_of_an_empty_corpus(spark, folder, tmp_path):
     empty = corpus_with(spark, folder, tmp_path, **{name: read_table(spark, folder, name).limit(0) for name in TABLES})
     assert corpus_pipeline.run(spark, empty).isEmpty()

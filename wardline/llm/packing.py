@@ -6,8 +6,10 @@ piece looks its place up by its length and its rank among the pieces of that len
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,14 +36,15 @@ from wardline.storage import materialize
 PLACEMENT = StructType([StructField(name, LongType()) for name in Placement._fields])
 
 
-def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
+def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int, id_bytes: int = 4) -> DataFrame:
     """Per piece of at most ``capacity`` tokens: ``doc_id``, ``piece``, ``start``, ``length`` and the binary ``ids``.
 
+    Ids are unsigned and little-endian, of ``id_bytes`` each; ``ids_crc32`` is that of their four-byte form.
     All but a document's last piece are full. A null or empty text is one piece with the end id.
     Repeated rows and rows with a null id are cut like any other.
     """
-    cut = partial(_cut, vocabulary=vocabulary, capacity=capacity)
-    schema = "doc_id long, piece int, start long, length long, ids binary"
+    cut = partial(_cut, vocabulary=vocabulary, capacity=capacity, id_type=np.dtype(f"<u{id_bytes}"))
+    schema = "doc_id long, piece int, start long, length long, ids binary, ids_crc32 long"
     return map_batches(spread(ids_and_texts(documents)), cut, schema)
 
 
@@ -84,9 +87,11 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _cut(batches: Batches, vocabulary: Vocabulary, capacity: int) -> Batches:
+def _cut(batches: Batches, vocabulary: Vocabulary, capacity: int, id_type: np.dtype) -> Batches:
     for rows, texts in text_slices(batches, ENCODE_BYTES):
         ids, bounds = vocabulary.encode(texts)
+        if ids.max() > np.iinfo(id_type).max:
+            raise ValueError(f"The id {ids.max()} does not fit in {id_type.itemsize} bytes")
         totals = np.diff(bounds)
         counts = -(-totals // capacity)
         owners, numbers = np.repeat(np.arange(len(texts)), counts), places_in_runs(counts)
@@ -97,6 +102,7 @@ def _cut(batches: Batches, vocabulary: Vocabulary, capacity: int) -> Batches:
                 "piece": numbers.astype(np.int32),
                 "start": numbers * capacity,
                 "length": lengths,
-                "ids": binaries_of(ids, bounds_of(lengths)),
+                "ids": binaries_of(ids.astype(id_type), bounds_of(lengths)),
+                "ids_crc32": [zlib.crc32(ids[start:end]) for start, end in pairwise(bounds_of(lengths))],
             }
         )

@@ -84,18 +84,12 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     output = work_folder(spark, "tokens")
     vocabulary = Vocabulary.load(TOKENIZER_FILE, FILE_END_ID)
     token_files.write_token_files(read_table(spark, folder, "documents"), output, vocabulary)
-    return _with_checksum(token_files.read_token_files(spark, output))
+    return token_files.read_token_files(spark, output).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return sequence_layout(read_table(spark, folder, "documents"))
-
-
-def sequence_layout(documents: DataFrame) -> DataFrame:
-    """Pack documents, carrying each piece's checksum in place of its ids."""
-    pieces = packing.cut_pieces(documents, Vocabulary.load(TOKENIZER_FILE, SEQUENCE_END_ID), SEQUENCE_TOKENS)
-    return packing.pack(_with_checksum(pieces), SEQUENCE_TOKENS)
+    return packing.pack(token_pieces(read_table(spark, folder, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,6 +100,12 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def token_pieces(documents: DataFrame) -> DataFrame:
+    """The pieces that are packed. The vocabulary is small enough for two bytes an id."""
+    vocabulary = Vocabulary.load(TOKENIZER_FILE, SEQUENCE_END_ID)
+    return packing.cut_pieces(documents, vocabulary, SEQUENCE_TOKENS, id_bytes=2)
+
+
 def training_sample(spark: SparkSession, folder: str, label: str) -> LabelledSample:
     """The bounded sample from which a classifier learns one of the labels."""
     return sample_labelled(read_table(spark, folder, "documents"), training_labels(spark, folder, label))
@@ -115,7 +115,3 @@ def _with_prediction(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     others = scored.drop("doc_id", "score").columns
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted, *others)
-
-
-def _with_checksum(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
