@@ -6,16 +6,21 @@ which also holds the labels and the benchmark. All but the last return the colum
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.byte_network import ByteNetwork
 from wardline.llm.decontamination import decontaminate
 from wardline.llm.jaccard_join import drop_near_duplicates
+from wardline.llm.packing import assemble_sequences, pack
 from wardline.llm.quality_classifier import keep_good
-from wardline.llm.queries import sequence_layout, training_sample
+from wardline.llm.queries import SEQUENCE_TOKENS, token_pieces, training_sample
 from wardline.llm.secret_scan import BlobLedger
 from wardline.llm.tables import read_table
+from wardline.session import build_session
 from wardline.storage import materialize, work_folder
 
 
@@ -41,8 +46,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into pieces and give each its place in a sequence."""
-    return sequence_layout(docs)
+    """Cut the documents into pieces of token ids, and give each its place in a sequence."""
+    return pack(token_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -60,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a corpus into Parquet files with one row of token ids per training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the sequences")
+    arguments = parser.parse_args(argv)
+    assemble_sequences(run(build_session(), arguments.corpus)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
