@@ -106,7 +106,7 @@ def test_furniture_does_not_stand_in_for_a_missing_article(template):
 
 
 def test_a_site_may_have_several_templates():
-    pages = site("named", 30) + site("obscure", 12)
+    pages = [*site("named", 30), *site("obscure", 12), ("<p>A bare page</p>", "A bare page")]
     wrapper = wrapper_of(*(html for html, _ in pages))
     assert [main_text(page_expression(html), wrapper) for html, _ in pages] == [article for _, article in pages]
 
@@ -140,6 +140,21 @@ def test_markup_is_read_as_a_browser_would(html, text):
     assert alone(html) == text
 
 
+@pytest.mark.parametrize(
+    ("html", "blocks"),
+    [
+        ("<div><p>The one long story of this page.</div><article><p>A teaser<p></article><article>More</article>", 1),
+        ("<article><p>The one long story of this page.<article><p>A reader's reply</article></article>", 1),
+        ("<div><p>The one long story of this page.<div class='commentlist'>A reply</div></div>", 1),
+        ("<div><p>The one long story of this page.<table>" + "<tr><td>A cell of its table<td>too" * 9, 19),
+    ],
+    ids=["teasers", "reply", "compound name", "table"],
+)
+def test_a_single_page_is_judged_by_itself(html, blocks):
+    lines = alone(html).splitlines()
+    assert (lines[0], len(lines)) == ("The one long story of this page.", blocks)
+
+
 MARKUP = st.sampled_from("<p> </p> <div> </div> <ul> <li> <h1> <td> <tr> <br> <article> <nav> </nav> a b < &".split())
 
 

@@ -1,8 +1,8 @@
 """Decide which slots of a page are its article, from what the site's wrapper knows of them.
 
-A wrapper tells slots from template, but not which slots matter. The article is the element whose
-own paragraphs carry, across the site, the most text that varies and is not links. Within it,
-constants, link lists and elements that call themselves furniture are left out.
+A wrapper tells slots from template, but not which slots matter. The article is the box whose own
+paragraphs carry, across the site, the most text that varies and is not links. Within it, constants,
+link lists and elements that call themselves furniture are left out.
 """
 
 from __future__ import annotations
@@ -17,15 +17,22 @@ from wardline.llm.wrappers import align, is_group
 
 # A text is part of the template once it has stood in the same box on every one of this many pages or more.
 MIN_PAGES = 4
-# The elements, and the words in names, by which pages announce what is not the article.
+MAX_LINKED_SHARE = 0.7
+# The box around the heaviest one belongs to the article if its own paragraphs have this share of its text.
+SURROUNDING_SHARE = 0.2
+
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# The elements, the words in names and the beginnings or endings of such words that announce furniture.
 FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header hidden masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe".split()
+    "ad ads alert complementary consent contentinfo hidden modal replies reply share sharing social".split()
+)
+FURNITURE_AFFIXES = tuple(
+    "advert banner breadcrumb comment comments cookie footer header masthead menu nav newsletter notice pagination "
+    "popup promo related sidebar sponsor subscribe".split()
 )
-# A name that starts with one of these describes a layout or a topic, as in "has-sidebar" or "tag-social".
-DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+# A name with one of these describes a layout or a topic, as in "has-sidebar" or "tag-social".
+DESCRIBING_WORDS = frozenset("category commentary has no overflow tag with without".split())
 
 
 class Match:
@@ -42,7 +49,8 @@ class Match:
         # Whatever it calls itself, an element around what is marked as the content is the page's frame.
         marked = self.tag == "main" or (self.tag == "article" and self.has_headline)
         self.frames = marked or (self.tag != "aside" and any(match.frames for match in self.inner))
-        self.furniture = not self.frames and not is_group(part) and _is_furniture(part.label)
+        is_reply = self.tag == "article" and bool(_enclosing(outer, "article"))
+        self.furniture = not self.frames and not is_group(part) and (is_reply or _is_furniture(part.label))
 
     def content(self, into_boxes: bool = True) -> Iterator[Match]:
         """Everything within that is not in furniture."""
@@ -53,15 +61,29 @@ class Match:
                 yield match
                 waiting += match.inner[::-1]
 
+    def slots(self, into_boxes: bool = True) -> list[Match]:
+        """The slots among the content that are not lists of links."""
+        found = (match for match in self.content(into_boxes) if match.tag == TEXT)
+        return [slot for slot in found if slot.outer.tag in HEADINGS or not slot.is_mostly_links()]
+
+    def is_mostly_links(self) -> bool:
+        """Tell whether this slot is, taken over the whole site."""
+        return self.site.linked > MAX_LINKED_SHARE * self.site.characters
+
     def constants(self, min_pages: int = MIN_PAGES) -> dict[int, int]:
         """The template's texts in the box that this is or is in. A box that few pages have is no template."""
         return self.box.constants if self.box.pages >= max(min_pages, self.site_pages / 4) else {}
 
+    def varying_texts(self, min_pages: int = MIN_PAGES) -> list[tuple[int, str]]:
+        """This slot's texts, with their places, that are not the template's."""
+        constants = self.constants(min_pages)
+        return [block for block in self.part.texts if not constants or text_hash(block[1]) not in constants]
+
 
 class Merit(NamedTuple):
-    """Whether a box is ``marked`` as an article, and its unlinked characters per page: those that vary, and all."""
+    """How clearly a box is ``marked`` as content, and its unlinked characters per page: those that vary, and all."""
 
-    marked: bool
+    marked: int
     varying: float
     prose: float
 
@@ -71,63 +93,65 @@ class Site:
 
     def __init__(self, wrapper: Part) -> None:
         self.wrapper = wrapper
-        boxes = _boxes(wrapper, wrapper)
+        boxes = _boxes_with_text(wrapper, wrapper)
         self._merits = {id(box.site): _merit(box) for box in boxes}
-        main = max(boxes, key=lambda box: [self._merit(box).marked, self._merit(box).varying * box.site.pages])
-        region = _widened(main)
-        # A box that stands beside that region on some page does not stand in for it where it is missing.
-        beside = {id(box.site) for box in boxes if box.site.pages + region.site.pages > wrapper.pages}
-        inside = {id(box.site) for box in (region, *region.content())}
-        self._beside = beside - inside if self._merit(main).varying > 0 else set()
+        # A box that has text beside that region on some page does not stand in for it where it is missing.
+        self._beside: set[int] = set()
+        if varying := [box for box in boxes if self._merit(box).varying > 0 or self._merit(box).marked]:
+            main = max(varying, key=lambda box: (self._merit(box).marked, self._merit(box).varying * box.site.pages))
+            region = self._widened(main)
+            other_pages = wrapper.pages - region.site.pages
+            usual = [box for box in boxes if any(slot.site.pages > other_pages for slot in box.slots(into_boxes=False))]
+            inside = {region, *region.content()}.intersection(varying)
+            self._beside = {id(box.site) for box in usual if box not in inside}
 
     def main_text(self, page: Part) -> str:
         """The article's blocks in page order, one on each line."""
-        boxes = [box for box in _boxes(page, self.wrapper) if id(box.site) not in self._beside]
+        boxes = [box for box in _boxes_with_text(page, self.wrapper) if id(box.site) not in self._beside]
         if not boxes:
             return ""
         best = max(boxes, key=self._merit)
-        article = _widened(best)
-        slots = [slot for slot in article.content() if slot.tag == TEXT and not _is_link_list(slot)]
-        if slots and not any(slot.outer.tag == "h1" for slot in slots):
+        article = self._widened(best)
+        slots = article.slots()
+        if not any(slot.outer.tag == "h1" for slot in slots):
             slots += _headline(article)
         # Where most of the article is constant, the site's pages are copies rather than a template.
         copied = 2 * self._merit(best).varying < self._merit(best).prose
-        blocks = (block for slot in slots for block in (slot.part.texts if copied else _varying(slot)))
+        blocks = (block for slot in slots for block in (slot.part.texts if copied else slot.varying_texts()))
         return "\n".join(text for _, text in sorted(blocks))
 
     def _merit(self, box: Match) -> Merit:
         return self._merits.get(id(box.site)) or _merit(box)
 
-
-def _boxes(page: Part, wrapper: Part) -> list[Match]:
-    """The boxes outside furniture. An element around all others is a frame, as the one form of some sites is."""
+    def _widened(self, box: Match) -> Match:
+        """The ``article`` element around a box, or else the box around its repetitions, sections and lead-in."""
+        if marked := _enclosing(box, "article"):
+            return marked
+        enough = SURROUNDING_SHARE * self._merit(box).prose
+        while box.outer:
+            is_piece = box.site.repeated or box.tag in ("section", "table", "tbody")
+            if box.is_box and box.outer.is_box and not is_piece and self._merit(box.outer).varying <= enough:
+                break
+            box = box.outer
+        return box
+
+
+def _boxes_with_text(page: Part, wrapper: Part) -> list[Match]:
+    """Those outside furniture. An element around all others is a frame, as the one form of some sites is."""
     root = match = Match(page, wrapper)
     while len(match.inner) == 1:
         match = match.inner[0]
         match.furniture &= not any(inner.is_box and not inner.furniture for inner in match.inner)
-    return [root, *(match for match in root.content() if match.is_box)]
+    return [box for box in (root, *root.content()) if box.is_box and box.slots(into_boxes=False)]
 
 
 def _merit(box: Match) -> Merit:
-    """A box that repeats on a page, as readers' comments do, counts for less than one with as much text."""
-    site = box.site
-    prose = sum(slot.site.characters - slot.site.linked for slot in box.content(into_boxes=False)) / site.pages
-    repeats = math.sqrt(site.occurrences / site.pages)
-    return Merit(bool(_enclosing(box, "article")), (prose - sum(box.constants().values())) / repeats, prose / repeats)
-
-
-def _widened(box: Match) -> Match:
-    """The ``article`` element around a box, or else the box around all its repetitions and sections."""
-    if marked := _enclosing(box, "article"):
-        return marked
-    while box.outer and (box.site.repeated or not box.is_box or not box.outer.is_box or box.tag == "section"):
-        box = box.outer
-    return box
-
-
-def _varying(slot: Match, min_pages: int = MIN_PAGES) -> list[tuple[int, str]]:
-    constants = slot.constants(min_pages)
-    return [block for block in slot.part.texts if not constants or text_hash(block[1]) not in constants]
+    """What repeats on a page, as teasers and readers' comments do, is no mark and counts for less."""
+    marks = (_enclosing(box, tag) for tag in ("main", "article"))
+    marked = sum(bool(mark) and mark.site.occurrences < 1.5 * mark.site.pages for mark in marks)
+    prose = sum(slot.site.characters - slot.site.linked for slot in box.slots(into_boxes=False)) / box.site.pages
+    repeats = math.sqrt(box.site.occurrences / box.site.pages)
+    return Merit(marked, (prose - sum(box.constants().values())) / repeats, prose / repeats)
 
 
 def _headline(article: Match) -> list[Match]:
@@ -135,9 +159,8 @@ def _headline(article: Match) -> list[Match]:
     scope = article
     while scope:
         headers = [match for match in scope.inner if match.furniture and "header" in match.part.label and scope.outer]
-        nearby = [match for box in (scope, *headers) for match in box.content()]
-        slots = [slot for slot in nearby if slot.tag == TEXT and slot.outer.tag == "h1" and not _is_link_list(slot)]
-        if varying := [slot for slot in slots if _varying(slot, min_pages=2)]:
+        slots = [slot for box in (scope, *headers) for slot in box.slots() if slot.outer.tag == "h1"]
+        if varying := [slot for slot in slots if slot.varying_texts(min_pages=2) and not slot.is_mostly_links()]:
             return varying
         scope = scope.outer
     return []
@@ -149,14 +172,13 @@ def _enclosing(match: Match | None, tag: str) -> Match | None:
     return match
 
 
-def _is_link_list(slot: Match) -> bool:
-    return slot.site.linked > 0.7 * slot.site.characters
-
-
 @lru_cache(maxsize=4096)
 def _is_furniture(label: str) -> bool:
     tag, *names = label.split()
-    worded = [name.split("-") for name in names]
+    if tag in HEADINGS:
+        return "hidden" in names
+    words = [word for name in names if DESCRIBING_WORDS.isdisjoint(name.split("-")) for word in name.split("-")]
     return tag in FURNITURE_TAGS or any(
-        DESCRIBING_WORDS.isdisjoint(words) and not FURNITURE_WORDS.isdisjoint(words) for words in worded
+        word in FURNITURE_WORDS or word.startswith(FURNITURE_AFFIXES) or word.endswith(FURNITURE_AFFIXES)
+        for word in words
     )
