@@ -4,4 +4,4 @@ Five delivered files (patients, doctors, appointments, admissions and bills) are
 validated, cleaned and published as a star schema with reporting views and dashboard figures.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

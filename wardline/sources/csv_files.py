@@ -57,14 +57,14 @@ MULTILINE = Dialect(multiline=True)
 class ParsedCsv:
     """A file's records. Each is one of the ``rows``, with a text column per field, ``unreadable`` or ``empty``.
 
-    ``unreadable`` has the ``defect`` and the ``line``. Where the number of ``filled_lines`` below
-    the headers is known, as many rows show that none was unreadable.
+    ``unreadable`` has the ``defect`` and the ``line``. Where the ``record_count`` without headers
+    and empty lines is known, as many rows show that none was unreadable.
     """
 
     rows: DataFrame
     unreadable: DataFrame
     empty: DataFrame
-    filled_lines: int | None = None
+    record_count: int | None = None
 
 
 @dataclass(frozen=True)
@@ -98,13 +98,13 @@ def scan_csv(
     for file in _describe_files(text, names[0], dialect) if paths else ():
         by_header[file.header].append(file)
     if not by_header:
-        return replace(parse_lines(no_rows(spark, columns(line=TEXT)), names), filled_lines=0)
+        return replace(parse_lines(no_rows(spark, columns(line=TEXT)), names), record_count=0)
     parts = [_parse_files(text, files, names, dialect, only=len(by_header) == 1) for files in by_header.values()]
     return ParsedCsv(
         stack(part.rows for part in parts),
         stack(part.unreadable for part in parts),
         stack(part.empty for part in parts),
-        sum(part.filled_lines for part in parts),
+        sum(part.record_count for part in parts),
     )
 
 
@@ -194,9 +194,9 @@ def _parse_files(text: DataFrame, files: list[Row], names: Sequence[str], dialec
     if not only:
         text = text.where(F.col("_metadata.file_path").isin([file.file_path for file in files]))
     if dialect.multiline and any(file.open and file.close for file in files):
-        records = stitch_records(text, len(found))
+        records, continuations = stitch_records(text, len(found))
     else:
-        records = text.select(_line(dialect).alias("line"))
+        records, continuations = text.select(_line(dialect).alias("line")), 0
 
     # Only the first line of each file is a header. Any further line like it is data.
     body = records.where(F.col("line") != header)
@@ -205,4 +205,4 @@ def _parse_files(text: DataFrame, files: list[Row], names: Sequence[str], dialec
         body = body.unionByName(text.sparkSession.range(repeats).select(F.lit(header).alias("line")))
     parsed = parse_lines(body, [f"_{position}" for position in range(len(found))])
     rows = parsed.rows.select([F.col(f"_{found.index(name)}").alias(name) for name in names])
-    return replace(parsed, rows=rows, filled_lines=sum(file.lines - 1 for file in files))
+    return replace(parsed, rows=rows, record_count=sum(file.lines - 1 for file in files) - continuations)
