@@ -100,7 +100,7 @@ def test_odd_rows(spark):
     assert_same_rows(JaccardJoin(table).components(), expected_components(least_texts))
     kept = drop_near_duplicates(table)
     assert kept.dtypes == table.dtypes
-    assert values(kept, "doc_id") == [-(2**63), *range(1, 9)]
+    assert values(kept, "doc_id") == [None, None, -(2**63), *range(1, 9)]
 
 
 def test_no_documents(spark):

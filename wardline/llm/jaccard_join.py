@@ -49,7 +49,7 @@ class JaccardJoin:
         if not 0 < threshold <= 1:
             raise ValueError("The threshold must be above 0 and at most 1")
         self.threshold = Fraction(threshold).limit_denominator(10_000)
-        texts = spread(ids_and_texts(_one_row_per_id(documents)))
+        texts = spread(ids_and_texts(_one_row_per_id(documents.where(F.isnotnull("doc_id")))))
         self._sets, total_size = materialize_with(summarize_sets(texts, width), F.sum("size"))
         classes = self._sets.where("size > 0").groupBy("fingerprint", "size").agg(F.min("doc_id").alias("doc_id"))
         self._classes = materialize(classes)
@@ -70,7 +70,10 @@ class JaccardJoin:
         return self._per_document(classes, F.coalesce("component", "doc_id"), "component_id")
 
     def links(self) -> DataFrame:
-        """Every link between representatives: ``source`` below ``target``, their ``overlap`` and ``union``."""
+        """Every link between representatives: ``source`` below ``target``, their ``overlap`` and ``union``.
+
+        Unlike the components, these grow with the square of a group of near copies.
+        """
         return self._verify(self._pairs_between(self._ranked.select("doc_id", F.col("doc_id").alias("component"))))
 
     def representatives(self) -> DataFrame:
@@ -151,19 +154,24 @@ class JaccardJoin:
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
-    """The row, with all its columns, of the smallest id in each component. See ``JaccardJoin`` for odd rows."""
+    """The row, with all its columns, of the smallest id in each component.
+
+    Rows without words or without an id are linked with nothing and stay. Of rows that share an id,
+    the one with the least text takes part.
+    """
     documents = _one_row_per_id(documents)
     components = JaccardJoin(documents, threshold, width).components()
     surplus = materialize(components.where("doc_id != component_id").select("doc_id"))
-    return documents.join(surplus, "doc_id", "anti").select(documents.columns)
+    return documents.join(surplus, documents["doc_id"] == surplus["doc_id"], "anti")
 
 
 def _one_row_per_id(documents: DataFrame) -> DataFrame:
     """Ids are checked first, so that no text is shuffled when they are unique."""
     identified = documents.where(F.isnotnull("doc_id"))
     if identified.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return identified
-    return identified.groupBy("doc_id").agg(F.min_by(F.struct("*"), whole_text()).alias("row")).select("row.*")
+        return documents
+    least = identified.groupBy("doc_id").agg(F.min_by(F.struct("*"), whole_text()).alias("row"))
+    return least.select("row.*").union(documents.where(F.isnull("doc_id")))
 
 
 def _postings(heads: DataFrame) -> DataFrame:

@@ -87,6 +87,7 @@ class BlobLedger:
     def redact(self, versions: DataFrame, keys: Sequence[str] = ("doc_id",), mask: str = MASK) -> DataFrame:
         """All rows and columns, with each stretch of secrets in ``text`` replaced by the mask."""
         self.update(versions, keys)
+        # The path is what the copies of a hot blob are spread by.
         rows = versions.select(F.struct("*").alias("row"), _address().alias("blob"), F.xxhash64(*keys).alias("path"))
         found = balanced_join(rows, self._findings(), "blob", "left")
         text = F.when(F.isnull("spans"), F.col("row.text")).otherwise(_masked(F.col("row.text"), F.col("spans"), mask))
