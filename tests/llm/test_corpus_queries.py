@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -108,7 +109,7 @@ def test_each_stage_acts_on_its_planted_case_and_passes_odd_rows(spark, folder):
     masked = f"{clean[3]} password={MASK}"
     assert_same_rows(docs.where("doc_id = 104").select("text", "n_chars"), [(masked, len(masked))])
     tokens = corpus_pipeline.pack_sequences(spark, docs, folder).groupBy("doc_id").sum("length")
-    assert_same_rows(tokens, [(row.doc_id, len(plain_ids(row.text)) + 1) for row in docs.collect()])
+    assert dict(tokens.collect()) == Counter(row.doc_id for row in docs.collect() for _ in [*plain_ids(row.text), 0])
 
 
 def test_the_command_writes_nearly_full_sequences(spark, sample_folder, tmp_path):
