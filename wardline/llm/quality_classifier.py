@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.byte_network import ByteNetwork
-from wardline.llm.texts import ship_package, spread, text_slices, whole_text
+from wardline.llm.texts import prepare_workers, spread, text_slices, whole_text
 
 # Below one half, because losing a good document costs more than keeping a doubtful one.
 KEEP_FROM = 0.3
@@ -28,7 +28,7 @@ def keep_good(documents: DataFrame, network: ByteNetwork, keep_from: float = KEE
 
 
 def _score(documents: DataFrame, network: ByteNetwork) -> Column:
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.arrow_udf("double")
     def quality(column: pa.Array) -> pa.Array:

@@ -20,6 +20,8 @@ from wardline.storage import absolute, work_folder, write_bytes
 
 Batches = Iterable[pa.RecordBatch]
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 1024 * 1024
 SLICE_BYTES = 512 * 1024
 # Above this much input for each core, a scan has enough splits of its own.
 SPREAD_BYTES_PER_CORE = 16 * 1024 * 1024
@@ -47,11 +49,22 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this package."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and bound the batches that Python is sent unless the session names a bound itself.
+
+    Spark's default suits rows of numbers. Batches of that many texts are held on both sides of
+    every running task, outside the executor's heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let Python workers import the library, unless it came to the application as an archive already."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
     if context in _shipped_to or not package.is_dir():

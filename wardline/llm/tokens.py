@@ -15,12 +15,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from wardline.llm.texts import bounds_of
+from wardline.llm.texts import BATCH_BYTES, bounds_of
 
 # Ids travel through Spark as binary values of this type.
 ID_TYPE = np.dtype("<u4")
-# The more text is encoded at once, the more of its words are repeats.
-ENCODE_BYTES = 4 * 1024 * 1024
+# The more text is encoded at once, the more of its words are repeats. A usual batch is not cut.
+ENCODE_BYTES = 2 * BATCH_BYTES
 CACHED_WORDS = 500_000
 WORDS_PER_CALL = 128
 SEPARATOR = "~"
@@ -44,6 +44,8 @@ class Vocabulary:
         """The ids of all texts in one run, each text's followed by the end id, and the bounds between them."""
         encoder, end = _encoder(self.definition), array("I", [self.end_id]).tobytes()
         encoded = [document + end for document in encoder.encode(texts)]
+        # Arrow's allocator would keep its scratch space, which numpy and later tasks of this worker cannot use.
+        pa.default_memory_pool().release_unused()
         ids = np.frombuffer(b"".join(encoded), np.uint32).astype(ID_TYPE, copy=False)
         return ids, bounds_of([len(document) // ID_TYPE.itemsize for document in encoded])
 
