@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from wardline.operators.sizes import shuffle_partitions
 
+# Buckets are hashed to partitions. With this many for each, those of a hot key even out.
+BUCKETS_PER_PARTITION = 8
+
 
 def number_rows(rows: DataFrame, key: str, identity: Sequence[str], name: str) -> DataFrame:
     """Add the column ``name``, which counts the rows of each never-null ``key`` from 0 without gaps.
@@ -17,7 +20,8 @@ def number_rows(rows: DataFrame, key: str, identity: Sequence[str], name: str) -
     the count of those before it. A window thus covers one bucket, or one count per bucket, and a
     task that runs again gives the same numbers. The rows are read twice, so they should be stored.
     """
-    dealt = rows.withColumn("_bucket", F.pmod(F.xxhash64(*identity), F.lit(shuffle_partitions(rows))))
+    buckets = BUCKETS_PER_PARTITION * shuffle_partitions(rows)
+    dealt = rows.withColumn("_bucket", F.pmod(F.xxhash64(*identity), F.lit(buckets)))
     so_far = F.sum("count").over(Window.partitionBy(key).orderBy("_bucket"))
     firsts = dealt.groupBy(key, "_bucket").count().select(key, "_bucket", (so_far - F.col("count")).alias("_first"))
     place = F.row_number().over(Window.partitionBy(key, "_bucket").orderBy(*identity)) - 1
