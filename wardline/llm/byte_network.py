@@ -4,6 +4,9 @@ A text is cut into chunks that overlap by all but one byte of a filter, so every
 lies in exactly one chunk. Learned filters slide over each chunk and are max-pooled, and a hidden
 layer reads the pooled values together with how full the chunk is: that lets it notice what a chunk
 lacks, such as any variety. The mean of that layer over all chunks gives the text's probability.
+
+A filter is too narrow to see that a word is said over and over. Bytes that only continue such a
+repetition are therefore all read as one symbol, so what is learned from one word holds for any.
 """
 
 from __future__ import annotations
@@ -16,8 +19,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from wardline.llm.texts import bounds_of, places_in_runs
 from wardline.llm.training import Adam, LabelledSample, sigmoid
 
-# This byte never occurs in UTF-8, so it can mark what lies before and after a text.
-EDGE = b"\xff"
+# These bytes never occur in UTF-8, so they can mark what lies before and after a text, and what repeats.
+EDGE, ECHO = b"\xff", b"\xfe"
+# A byte is an echo if it ends a run of this many that also stood a short reach before.
+ECHO_RUN, ECHO_REACH = 8, 24
 # The activations of this many chunks fit in a processor's cache.
 CHUNKS_PER_PASS = 16
 # Makes how full a chunk is about as loud as all the pooled values together.
@@ -77,10 +82,11 @@ class ByteNetwork:
         """A row of bytes for every chunk of the texts, and the bounds between the texts' rows."""
         encoded = [EDGE + text.encode() for text in texts]
         counts = np.array([-(-len(text) // self.stride) for text in encoded])
-        sizes = counts * self.stride + self.width - 1
+        # The padding also keeps a text from echoing the one before.
+        sizes = counts * self.stride + max(self.width - 1, ECHO_REACH)
         padded = b"".join(text.ljust(size, EDGE) for text, size in zip(encoded, sizes, strict=True))
         starts = np.repeat(bounds_of(sizes)[:-1], counts) + places_in_runs(counts) * self.stride
-        windows = sliding_window_view(np.frombuffer(padded, np.uint8), self.stride + self.width - 1)
+        windows = sliding_window_view(_with_echoes(padded), self.stride + self.width - 1)
         return windows[starts], bounds_of(counts)
 
     def gradients(self, chunks: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
@@ -122,6 +128,16 @@ class ByteNetwork:
         return np.tanh(inputs @ self.hidden_weights + self.hidden_bias)
 
 
+def _with_echoes(text: bytes) -> np.ndarray:
+    """The bytes, with the echoes marked. Each run is compared as one overlapping integer."""
+    symbols = np.frombuffer(text, np.uint8)
+    runs = np.ndarray(len(text) - ECHO_RUN + 1, f"u{ECHO_RUN}", text, strides=(1,)).copy()
+    repeats = np.zeros(len(text), bool)
+    for distance in range(1, ECHO_REACH + 1):
+        repeats[distance + ECHO_RUN - 1 :] |= runs[distance:] == runs[:-distance]
+    return np.where(repeats & (symbols != ord(EDGE)), np.uint8(ord(ECHO)), symbols)
+
+
 def _with_fill(pooled: np.ndarray, chunks: np.ndarray) -> np.ndarray:
     fill = ((chunks != ord(EDGE)).sum(axis=1) + 1) / chunks.shape[1]
     return np.column_stack((pooled, FILL_SCALE * np.log(fill)))
