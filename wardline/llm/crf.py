@@ -13,10 +13,12 @@ import numpy as np
 
 from wardline.llm.words import BASE, Words
 
-STEM_LENGTHS = (3, 5, 7)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
 FEATURE_BITS = 20
 # Odds are multiplied rather than added as logarithms, and this keeps them far from overflowing.
 MAX_LOG_ODDS = 30
+# A feature seen less often than this takes smaller steps, so what many words share outweighs chance neighbours.
+FULL_STEP_SIGHTINGS = 8
 
 
 class Chain(NamedTuple):
@@ -48,22 +50,24 @@ class SpanTagger:
         """The probability that each word is inside a span."""
         return forward_backward(self._scores(chain), self.bond, chain.begins)[0]
 
-    def fit(self, examples: Sequence[tuple[Chain, np.ndarray]], steps: int = 240, rate: float = 0.7) -> SpanTagger:
+    def fit(self, examples: Sequence[tuple[Chain, np.ndarray]], steps: int = 240, rate: float = 1.5) -> SpanTagger:
         """Maximize the likelihood of chains' labels by AdaGrad, one chain a step and each at least once.
 
-        Without any tagged word, the tagger stays one that tags nothing.
+        A feature speaks for a tag only if two tagged words have it, so that no single word is learned
+        by heart. Without any tagged word, the tagger stays one that tags nothing.
         """
         tagged, total = (sum(map(count, (labels for _, labels in examples))) for count in (np.sum, len))
         if not tagged:
             return self
         self.bias = float(np.log(tagged / (total - tagged + 1)))
-        # Starting the sums of squares at one keeps features that were seen once or twice near zero.
-        squares, bias_squares, bond_squares = np.ones_like(self.weights), 1.0, 1.0
+        of_tagged = np.concatenate([chain.features[:, labels].ravel() for chain, labels in examples])
+        ceilings = np.where(np.bincount(of_tagged, minlength=len(self.weights)) > 1, np.float32(np.inf), 0)
+        squares, bias_squares, bond_squares = np.full_like(self.weights, FULL_STEP_SIGHTINGS**2), 1.0, 1.0
         for step in range(max(steps, len(examples))):
             by_weight, by_bias, by_bond = self._gradients(*examples[step % len(examples)])
             squares += by_weight**2
             bias_squares, bond_squares = bias_squares + by_bias**2, bond_squares + by_bond**2
-            self.weights += rate * by_weight / np.sqrt(squares)
+            self.weights = np.minimum(self.weights + rate * by_weight / np.sqrt(squares), ceilings)
             self.bias += rate * by_bias / bias_squares**0.5
             self.bond += rate * by_bond / bond_squares**0.5
         return self
