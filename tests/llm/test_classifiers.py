@@ -11,9 +11,9 @@ import pytest
 
 from tests.comparison import assert_same_rows, values
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose
-from wardline.llm.byte_network import ByteNetwork
+from wardline.llm.byte_network import ECHO, ByteNetwork
 from wardline.llm.crf import forward_backward
-from wardline.llm.quality_classifier import keep_good, score_quality
+from wardline.llm.quality_classifier import KEEP_FROM, keep_good, score_quality
 from wardline.llm.toxicity import ToxicityModel, score_toxicity
 from wardline.llm.training import LabelledSample, sample_labelled
 
@@ -30,6 +30,10 @@ def shouted(text: str) -> str:
     return text.upper().replace(" ", "!! ")
 
 
+def stuttered(draw: random.Random, words: int) -> str:
+    return " ".join(word for word in prose(draw, words // 12).split() for _ in range(12))
+
+
 def insulting(draw: random.Random, words: int) -> str:
     return " ".join(f"{prose(draw, words // 4)} {draw.choice(INSULTS)}" for _ in range(4))
 
@@ -70,6 +74,21 @@ def test_every_window_of_a_text_is_in_one_chunk():
     assert windows[1 : len(content) - 3] == [content[first : first + 5] for first in range(len(content) - 4)]
 
 
+def test_only_repetitions_within_a_text_are_echoes():
+    untrained = ByteNetwork(stride=32)
+    chunks, _ = untrained.chunks(["so very very very very good", "just thirty-one bytes, no echo!", "no echo!"])
+    assert bytes(chunks[0, 1:28]) == b"so very very v" + ECHO * 9 + b"good"
+    assert ord(ECHO) not in chunks[1:]
+
+
+def test_a_few_examples_of_repeated_words_teach_it_for_any_word():
+    draw = random.Random(7)
+    texts = [*(prose(draw, 120) for _ in range(40)), *(stuttered(draw, 120) for _ in range(4))]
+    fitted = ByteNetwork().fit(sample_of(texts, [1] * 40 + [0] * 4), steps=150)
+    assert fitted.probabilities([stuttered(draw, 120) for _ in range(50)]).max() < KEEP_FROM
+    assert fitted.probabilities([prose(draw, 120) for _ in range(50)]).min() > KEEP_FROM
+
+
 def test_quality_is_judged_by_the_whole_text(spark, network):
     fresh = prose(random.Random(999), 300)
     rows = [(1, fresh), (2, shouted(fresh)), (3, f"{fresh} {shouted(LONG_TEXT)}"), (4, f"{shouted(fresh)} {LONG_TEXT}")]
@@ -97,6 +116,15 @@ def test_insults_are_located_and_a_long_clean_text_does_not_dilute_them(spark, t
         assert round(score) == doc_id % 2
 
 
+@pytest.mark.parametrize("stem", ["baq", "bakq", "bakeq", "bakelq", "bakeliq"])
+def test_an_insult_is_known_by_its_stem_under_a_new_ending(stem):
+    draw = random.Random(8)
+    toxic = [" ".join(f"{prose(draw, 20)} {stem}{draw.randrange(10**6)}" for _ in range(3)) for _ in range(4)]
+    model = ToxicityModel.fit(sample_of([*toxic, *(prose(draw, 60) for _ in range(60))], [1] * 4 + [0] * 60))
+    scores, _ = model.assess([" ".join(f"{prose(draw, 20)} {stem}{end}" for end in "xyz"), prose(draw, 60)])
+    assert scores.round().tolist() == [1, 0]
+
+
 def test_annotated_spans_teach_a_phrase_whose_words_are_harmless_alone():
     draw, phrase = random.Random(6), "rotten turnip"
     toxic = [f"{prose(draw, 9)} {phrase} {prose(draw, 9)}" for _ in range(80)]
