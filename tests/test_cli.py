@@ -18,7 +18,8 @@ from wardline.streaming.ingestion import RawIngestStream
 def test_generated_files_become_a_warehouse_that_passes_its_checks(spark, tmp_path, capsys):
     landing, root, charts, result = (str(tmp_path / name) for name in ("landing", "warehouse", "charts", "result"))
     warehouse = [root, "--prefix", "generated_"]
-    assert main(["generate", landing, "--as-of", "2025-12-31"]) == 0
+    assert main(["generate", landing, "--units", "2"]) == 0
+    assert main(["generate", landing, "--as-of", "2025-12-31", "--replace"]) == 0
     assert main(["refresh", landing, *warehouse, "--retries", "0"]) == 0
     assert "|appointments|800|0|5|795|1|SUCCESS|" in capsys.readouterr().out.replace(" ", "")
     assert main(["check", *warehouse]) == 0

@@ -9,6 +9,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, values
@@ -34,7 +35,7 @@ def test_any_text_survives_an_export_for_spark_and_for_other_readers(spark, tmp_
     texts = [*HARD_TEXTS, *("".join(draw.choices('a,"\\\r\n #\t\0﻿é', k=draw.randint(1, 5))) for _ in range(3000))]
     rows = [(text, number, draw.choice(texts)) for number, text in enumerate(texts)] + [(None, None, None)]
     schema = columns(text=TEXT, id=INT, more=TEXT)
-    write_csv(spark.createDataFrame(rows, schema), str(tmp_path))
+    write_csv(spark.createDataFrame(rows, schema), str(tmp_path), mode="overwrite")
     assert_same_rows(read_csv(spark, str(tmp_path), schema, MULTILINE), rows)
 
     records = []
@@ -45,9 +46,19 @@ def test_any_text_survives_an_export_for_spark_and_for_other_readers(spark, tmp_
 
 
 def test_an_export_replaces_the_earlier_one(spark, tmp_path):
-    write_csv(spark.createDataFrame([(number, "old", None) for number in range(9)], NOTES), str(tmp_path))
-    write_csv(spark.createDataFrame([(1, "new", "")], NOTES), str(tmp_path))
-    assert_same_rows(read_csv(spark, str(tmp_path), NOTES), [(1, "new", None)])
+    path = str(tmp_path / "export")
+    write_csv(spark.createDataFrame([(number, "old", None) for number in range(9)], NOTES), path)
+    write_csv(spark.createDataFrame([(1, "new", "")], NOTES), path, mode="overwrite")
+    assert_same_rows(read_csv(spark, path, NOTES), [(1, "new", None)])
+
+
+@pytest.mark.parametrize(("write", "read"), [(write_csv, read_csv), (write_parquet, read_parquet)])
+def test_nothing_is_replaced_unasked(spark, tmp_path, write, read):
+    path = str(tmp_path / "export")
+    write(spark.createDataFrame([(1, "old", "m")], NOTES), path)
+    with pytest.raises(AnalysisException, match="already exists"):
+        write(spark.createDataFrame([(2, "new", "m")], NOTES), path)
+    assert_same_rows(read(spark, path, NOTES), [(1, "old", "m")])
 
 
 @pytest.mark.parametrize("write", [write_csv, write_parquet])
@@ -55,7 +66,7 @@ def test_files_that_spark_did_not_write_are_never_overwritten(spark, tmp_path, w
     delivered = file_with(tmp_path, "id\n1\n")
     for path in (delivered, str(tmp_path)):
         with pytest.raises(FileExistsError):
-            write(spark.range(1), path)
+            write(spark.range(1), path, mode="overwrite")
     assert Path(delivered).read_text() == "id\n1\n"
 
 
@@ -147,7 +158,7 @@ def test_types_are_inferred_without_a_schema(spark, tmp_path):
 def test_a_partitioned_dataset_is_replaced_whole(spark, tmp_path, configure):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
     for text in ("old", "new"):
-        assert write_parquet(spark.createDataFrame([(1, text, "m")], NOTES), str(tmp_path), ["text"]) == 1
+        assert write_parquet(spark.createDataFrame([(1, text, "m")], NOTES), str(tmp_path), ["text"], "overwrite") == 1
     assert values(read_parquet(spark, str(tmp_path)), "text") == ["new"]
 
 

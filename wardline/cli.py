@@ -37,7 +37,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _generate(arguments: Namespace) -> None:
     """Fill a landing folder with invented files."""
-    generate(Generator(_session(arguments), arguments.units, arguments.as_of, arguments.seed), arguments.landing)
+    generator = Generator(_session(arguments), arguments.units, arguments.as_of, arguments.seed)
+    generate(generator, arguments.landing, replace=arguments.replace)
 
 
 def _refresh(arguments: Namespace) -> None:
@@ -106,7 +107,7 @@ def _query(arguments: Namespace) -> None:
     if not arguments.output:
         _show(rows)
     elif arguments.csv:
-        write_csv(rows, arguments.output, "errorifexists")
+        write_csv(rows, arguments.output)
     else:
         rows.write.parquet(arguments.output)
 
@@ -158,6 +159,7 @@ def _parser() -> ArgumentParser:
     generating.add_argument("--units", type=int, default=1, help="the size, in units of 2,003 rows")
     generating.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the latest date drawn")
     generating.add_argument("--seed", type=int, default=42)
+    generating.add_argument("--replace", action="store_true", help="replace the files that an earlier call generated")
 
     refreshing = command("refresh", _refresh, spark, landing, warehouse)
     stages = refreshing.add_mutually_exclusive_group()

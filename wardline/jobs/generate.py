@@ -12,9 +12,9 @@ from wardline.schema import PATIENTS, SOURCE_TABLES, Table, Tables, foreign_keys
 from wardline.sources.landing import Landing, land_tables
 
 
-def generate(generator: Generator, folder: str) -> Landing:
-    """Write the five files, replacing earlier ones."""
-    return land_tables(generator.spark, generator.delivery(), folder)
+def generate(generator: Generator, folder: str, *, replace: bool = False) -> Landing:
+    """Write the five files. Earlier ones are an error unless they are to be replaced."""
+    return land_tables(generator.spark, generator.delivery(), folder, replace=replace)
 
 
 def describe_generated(generator: Generator, tables: Tables) -> DataFrame:

@@ -29,7 +29,7 @@ def dashboard_data(warehouse: Warehouse) -> dict[str, DataFrame]:
 def export_dashboard(warehouse: Warehouse, folder: str) -> None:
     """Write the cards and each chart as CSV under its name, into a folder that has no such export yet."""
     figures = dashboard_data(warehouse)
-    run_together(warehouse.spark, lambda name: write_csv(figures[name], f"{folder}/{name}", "errorifexists"), figures)
+    run_together(warehouse.spark, lambda name: write_csv(figures[name], f"{folder}/{name}"), figures)
 
 
 def copy_to_database(

@@ -74,7 +74,7 @@ def refresh_after_edits(spark: SparkSession, folder: str) -> DataFrame:
     before = materialize(_per_insurance_type(warehouse, "before"))
 
     patients = corrected(snapshot[PATIENTS], snapshot[PATIENT_EDITS], PATIENTS)
-    land_tables(spark, {PATIENTS: patients}, landing.folder, (PATIENTS,))
+    land_tables(spark, {PATIENTS: patients}, landing.folder, (PATIENTS,), replace=True)
     refresh(landing, warehouse, retry_delay=0)
     both = sum_by(["insurance_type"], before, _per_insurance_type(warehouse, "after"))
     figures = ["patients_before", "patients_after", "appointments_before", "appointments_after"]

@@ -71,5 +71,5 @@ def generate_landing_files(
     """Generate test files for as many patients as the snapshot has, and measure them as read back."""
     units = math.ceil(Snapshot(spark, folder)[PATIENTS].count() / ROWS_PER_UNIT[PATIENTS])
     generator = Generator(spark, units, as_of, seed)
-    landing = generate(generator, work_folder(spark, "landing"))
+    landing = generate(generator, work_folder(spark, "landing"), replace=True)
     return describe_generated(generator, materialize_all(landing.read()))

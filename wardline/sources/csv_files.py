@@ -120,12 +120,14 @@ def read_csv(
     return conform(scan_csv(spark, path, schema.fieldNames(), dialect).rows, schema)
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a folder of UTF-8 parts that the ``MULTILINE`` dialect reads back unchanged.
 
-    Null and empty text are both written as an empty field. Only an earlier export is overwritten.
+    Null and empty text are both written as an empty field. The path must be unused unless the
+    ``mode`` says otherwise, and even "overwrite" replaces nothing but an earlier export.
     """
-    require_replaceable(rows.sparkSession, path)
+    if mode.lower() == "overwrite":
+        require_replaceable(rows.sparkSession, path)
     rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
         path,
         mode=mode,
@@ -138,11 +140,10 @@ def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def write_lines(lines: DataFrame, path: str, names: Sequence[str], line_end: str) -> None:
-    """Write the column ``line`` verbatim as a folder of parts, each under a header."""
-    require_replaceable(lines.sparkSession, path)
+    """Write the column ``line`` verbatim as a new folder of parts, each under a header."""
     opens_part = F.monotonically_increasing_id().bitwiseAND(ROW_NUMBER_MASK) == 0
     text = lines.select(F.concat(F.when(opens_part, ",".join(names) + line_end).otherwise(""), "line"))
-    text.write.mode("overwrite").option("maxRecordsPerFile", 0).text(path, lineSep=line_end)
+    text.write.option("maxRecordsPerFile", 0).text(path, lineSep=line_end)
 
 
 def write_rejects(rows: DataFrame, folder: str, name: str) -> Rejects:
@@ -153,7 +154,7 @@ def write_rejects(rows: DataFrame, folder: str, name: str) -> Rejects:
     stored, count = materialize_with(rows, F.count("*"))
     if not count:
         return Rejects(stored, count, path=None)
-    write_csv(stored, f"{folder}/{name}", mode="errorifexists")
+    write_csv(stored, f"{folder}/{name}")
     return Rejects(stored, count, f"{folder}/{name}")
 
 

@@ -34,11 +34,15 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     return spark.read.load(path, format="parquet", schema=schema)
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Replace the dataset at ``path`` as a whole, and return its number of rows."""
-    require_replaceable(rows.sparkSession, path)
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists") -> int:
+    """Write a dataset to an unused ``path``, and return its number of rows.
+
+    Only if the caller asks for the ``mode`` "overwrite" is an earlier dataset replaced, and then as a whole.
+    """
+    if mode.lower() == "overwrite":
+        require_replaceable(rows.sparkSession, path)
     rows, observation = counted(rows)
-    rows.write.options(**WRITE_OPTIONS).parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    rows.write.options(**WRITE_OPTIONS).parquet(path, mode=mode, partitionBy=list(partition_by))
     return observation.get["rows"]
 
 
