@@ -130,11 +130,14 @@ def test_a_page_that_the_wrapper_has_forgotten_loses_nothing():
         ("<p> a\n\t<b>b</b>c&nbsp;&amp;lt; &#x1F3E5; 1 < 2<p>d<br>e", "a bc &lt; \U0001f3e5 1 < 2\nd\ne"),
         ('<title>t</title><script>x="</p>"</script><P title="a > b">a<!-- <p>no -->b<style>p{}</STYLE>', "ab"),
         ("<p>a</p><p hidden>b</p><p>c <a href=x>link</a> and more</p><script>never closed", "a\nc link and more"),
+        ('<p>a <span style="DISPLAY : none">b <span>c</span><br> d</span>e<i aria-hidden=true>icon</i>', "a e"),
+        ("<p>a<img hidden> b<input hidden/> c<span hidden>never closed<p>d", "a b c\nd"),
+        ("""<p>a<p title="the hidden truth">b<p data-tip='use class="ad" or display:none'>c""", "a\nb\nc"),
         ("<nav>only a menu</nav>", ""),
         ("<div>" * 5000 + "deep" + "<b>" * 5000 + "<p>er", "deep\ner"),
         ("&#" + "9" * 5000 + ";", "�"),
     ],
-    ids=["spaces", "unseen", "hidden", "furniture", "deep", "reference"],
+    ids=["spaces", "unseen", "hidden", "inline", "unclosed", "quoted", "furniture", "deep", "reference"],
 )
 def test_markup_is_read_as_a_browser_would(html, text):
     assert alone(html) == text

@@ -1,7 +1,7 @@
 """Read a page as a balanced stream of block tags and texts, held as a tree of parts.
 
-Inline tags dissolve into their text. Scripts, styles and comments give no token, and tags that a
-page leaves open are closed where a browser would close them.
+Inline tags dissolve into their text. Scripts, styles, comments and hidden inline elements give no
+token, and tags that a page leaves open are closed where a browser would close them.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ BLOCK_TAGS = frozenset(
 )
 BREAK_TAGS = frozenset({"br", "hr"})
 UNSEEN_TAGS = "script|style|title|textarea|noscript|template|iframe|svg"
+# The other elements that never have an end tag.
+VOID_TAGS = frozenset("area base col embed img input link meta source track wbr".split())
 # Elements that belong to the running text of the element around them. All others are *boxes*.
 PROSE_TAGS = frozenset("blockquote dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 # For a start tag: the open elements that it ends, and those beyond which it does not look for one.
@@ -46,8 +48,8 @@ _TOKEN = re.compile(
     | <[^>]*>?""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_NAMES = re.compile(r"""\s(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""\shidden(?=\s|=|$)|display:\s*none|aria-hidden=["']?true""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
 @dataclass(slots=True)
@@ -105,9 +107,13 @@ class _Builder:
         self.boxes = self.open.copy()
         self.pieces: list[str] = []
         self.in_link = False
+        # The tag of the hidden inline element that is open, once more for each of its kind within it.
+        self.hidden: list[str] = []
         self.linked = self.blocks = 0
 
     def add_text(self, text: str) -> None:
+        if self.hidden:
+            return
         self.pieces.append(_decode(text))
         if self.in_link:
             self.linked += len(self.pieces[-1].strip())
@@ -115,6 +121,7 @@ class _Builder:
     def start(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS:
             self._end_block()
+            self.hidden.clear()
             if self.tags[-1] == "p" and tag not in ("button", "select"):
                 self._close()
             if tag in IMPLIED_ENDS:
@@ -126,8 +133,13 @@ class _Builder:
                 self.open.append(Part(_label(tag, attributes) if attributes else tag))
                 self.tags.append(tag)
                 self.boxes.append(self.boxes[-1] if tag in PROSE_TAGS else self.open[-1])
+        elif self.hidden:
+            if tag == self.hidden[-1]:
+                self.hidden.append(tag)
         elif tag in BREAK_TAGS:
             self._end_block()
+        elif attributes and tag not in VOID_TAGS and _is_hidden(_attribute_values(attributes)):
+            self.hidden.append(tag)
         elif tag == "a":
             self.in_link = "href" in attributes.lower()
 
@@ -135,8 +147,11 @@ class _Builder:
         if tag in BLOCK_TAGS:
             self._end_block()
             self.in_link = False
+            self.hidden.clear()
             while tag in self.tags and self._close() != tag:
                 pass
+        elif self.hidden and tag == self.hidden[-1]:
+            self.hidden.pop()
         elif tag == "a":
             self.in_link = False
 
@@ -179,11 +194,22 @@ def _decode(text: str) -> str:
     return unescape(re.sub(r"&#\d{100,};?", "�", text)) if "&" in text else text
 
 
+def _attribute_values(attributes: str) -> dict[str, str]:
+    """The values by lower-case name. Of a repeated attribute the first counts."""
+    return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attributes))}
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    is_marked = "hidden" in values or values.get("aria-hidden", "").lower() == "true"
+    return is_marked or bool(_NOT_DISPLAYED.search(values.get("style", "")))
+
+
 @lru_cache(maxsize=4096)
 def _label(tag: str, attributes: str) -> str:
     """Classes, id and role count as names, but not their digits, which differ from page to page."""
-    values = " ".join(map("".join, _NAMES.findall(attributes)))
-    names = {re.sub(r"(?<=[a-z])(?=[A-Z])|[\W\d_]+", "-", name).strip("-").lower() for name in values.split()}
-    if _HIDDEN.search(attributes):
+    values = _attribute_values(attributes)
+    given = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+    names = {re.sub(r"(?<=[a-z])(?=[A-Z])|[\W\d_]+", "-", name).strip("-").lower() for name in given.split()}
+    if _is_hidden(values):
         names.add("hidden")
     return " ".join([tag, *sorted(names - {""})])
