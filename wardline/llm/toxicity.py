@@ -2,7 +2,7 @@
 
 The tagger learns from labelled words. They come from annotated spans or, where only documents are
 labelled, from the words and stems that set the toxic ones apart. A document's score rests on the
-most toxic words that the marginals expect in any one passage, so clean text cannot dilute it.
+marginals of its worst passage, so clean text cannot dilute it.
 """
 
 from __future__ import annotations
@@ -99,8 +99,11 @@ def _assess(batches: Batches, model: ToxicityModel) -> Batches:
 
 
 def _evidence(words: Words, marginals: np.ndarray) -> np.ndarray:
-    """Per text: a constant, and on a logarithmic scale its worst passage's expected toxic words and its length."""
-    sums = np.concatenate(([0], np.cumsum(marginals)))
+    """Per text: a constant, and on a logarithmic scale its worst passage's toxic words and its length.
+
+    A word counts with the square of its marginal, so that many doubtful words do not add up to an insult.
+    """
+    sums = np.concatenate(([0], np.cumsum(marginals**2)))
     passage_ends = np.minimum(np.arange(len(marginals)) + PASSAGE_WORDS, np.repeat(words.bounds[1:], words.counts))
     passages = np.append(sums[passage_ends] - sums[:-1], 0)
     worst = np.maximum.reduceat(passages, words.bounds[:-1]) * (words.counts > 0)
