@@ -116,6 +116,23 @@ def test_copies_of_one_page_keep_their_article():
     assert main_text(page_expression(html), wrapper_of(*[html] * 9)) == "Only this story.\nAnd its end."
 
 
+def test_copies_of_a_very_long_page_keep_every_paragraph(spark):
+    paragraphs = [f"Paragraph {number} of the story." for number in range(3000)]
+    rows = [(number, "https://a.example", "<div><p>" + "<p>".join(paragraphs)) for number in range(4)]
+    articles = [row.text.splitlines() for row in extract_articles(pages_table(spark, rows)).collect()]
+    assert list(map(len, articles)) == [3000] * 4
+    assert articles == [paragraphs] * 4
+
+
+def test_a_very_long_first_page_does_not_hide_a_fixed_notice(spark):
+    stories = [[f"Paragraph {n} of story {page}." for n in range(size)] for page, size in enumerate([9000, 3, 3, 3, 3])]
+    htmls = ["<div><p>" + "<p>".join([*story, "Thanks for reading."]) for story in stories]
+    table = pages_table(spark, [(number, "https://a.example", html) for number, html in enumerate(htmls)])
+    articles = [row.text.splitlines() for row in sorted(extract_articles(table).collect())]
+    assert sum("Thanks for reading." in article for article in articles) == 0
+    assert articles == stories
+
+
 def test_a_page_that_the_wrapper_has_forgotten_loses_nothing():
     htmls = [f'<div class="{"x" * number}"><p>Story {number}</p></div>' for number in range(1, 30)]
     wrapper = wrapper_of(*htmls)

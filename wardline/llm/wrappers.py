@@ -64,16 +64,16 @@ def align(ours: list[Part], theirs: list[Part]) -> Iterator[tuple[Part | None, P
 
 
 def prune(wrapper: Part, max_parts: int) -> None:
-    """Forget the parts that the fewest pages have, and all but a few constants, to bound a wrapper's size.
+    """Forget the parts that the fewest pages have, to bound a wrapper's size.
 
     A page with a forgotten part loses nothing: that part is judged by the page alone.
+    A box keeps all its constants, which are never more than the blocks of one page.
     """
     # No part has more pages than the one around it, which comes first, so what is kept is a tree.
     kept = sorted(wrapper.walk(), key=lambda part: -part.pages)[:max_parts]
     identities = set(map(id, kept))
     for part in kept:
         part.parts = [inner for inner in part.parts if id(inner) in identities]
-        part.constants = dict(sorted(part.constants.items())[:max_parts])
         part.texts = []
 
 
