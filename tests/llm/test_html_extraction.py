@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import CLASHING, LONG_TEXT, prose
-from wardline.llm.html_extraction import extract_articles, infer_wrappers
+from wardline.llm.html_extraction import MAX_WRAPPER_PARTS, extract_articles, infer_wrappers
 from wardline.llm.html_parts import Part, text_hash
 from wardline.llm.main_text import Site
 from wardline.llm.wrappers import as_expression, from_json, generalize, page_expression, prune, to_json
@@ -111,6 +112,43 @@ def test_a_site_may_have_several_templates():
     assert [main_text(page_expression(html), wrapper) for html, _ in pages] == [article for _, article in pages]
 
 
+@pytest.mark.parametrize("common_pages", [40, 400])
+def test_a_rare_template_is_known_by_its_own_pages(common_pages):
+    pages = [*site("named", common_pages), *site("obscure", 12)]
+    wrapper = wrapper_of(*(html for html, _ in pages))
+    assert sum(main_text(page_expression(html), wrapper) != article for html, article in pages) == 0
+
+
+def test_a_box_that_only_the_copies_of_one_article_have_is_no_template():
+    copy = "<article><p>A story with a table.<table><tr><td>Its one cell</table></article><aside>Advert {}</aside>"
+    htmls = [*(f"<article><p>Story {number}" for number in range(40)), *map(copy.format, range(4))]
+    assert main_text(page_expression(htmls[-1]), wrapper_of(*htmls)) == "A story with a table.\nIts one cell"
+
+
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_templates_beyond_the_size_of_a_wrapper_are_known_as_well(spark, either_strategy, tasks):
+    pages = site("named", 40)
+    for name in map("".join, product("uvwxyz", repeat=3)):
+        pages += [(html.replace('class="q', f'class="q{name}'), article) for html, article in site("obscure", 5)]
+    assert len(list(wrapper_of(*(html for html, _ in pages[::5])).walk())) > 2 * MAX_WRAPPER_PARTS
+    rows = [("https://a.example", *page) for page in [*pages, pages[-1], (None, "")]]
+    rows += [("https://b.example", *page) for page in site("table", 9)]
+    table = pages_table(spark, [(number, url, html) for number, (url, html, _) in enumerate(rows)]).repartition(tasks)
+    articles = [row.text for row in sorted(extract_articles(table).collect())]
+    assert sum(found != article for found, (_, _, article) in zip(articles, rows, strict=True)) == 0
+
+
+def test_parts_that_are_named_anew_on_each_page_hide_no_template(spark):
+    pages = [*site("named", 400), *site("obscure", 12)]
+    rows, expected = [], []
+    for number, ((html, article), name) in enumerate(zip(pages, map("".join, product("uvwxyz", repeat=4)))):
+        lead = f'<h4 id="{name}-a">Lead {number}</h4><h5 id="{name}-b">Place {number}</h5><p>'
+        rows.append((number, "https://a.example", html.replace("<p>", lead, 1)))
+        expected.append(article.replace("\n", f"\nLead {number}\nPlace {number}\n", 1))
+    articles = [row.text for row in sorted(extract_articles(pages_table(spark, rows)).collect())]
+    assert sum(found != article for found, article in zip(articles, expected, strict=True)) == 0
+
+
 def test_copies_of_one_page_keep_their_article():
     html = "<div><p>Only this story.</p><p>And its end.</p></div>"
     assert main_text(page_expression(html), wrapper_of(*[html] * 9)) == "Only this story.\nAnd its end."

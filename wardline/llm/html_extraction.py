@@ -3,6 +3,9 @@
 No page is shuffled to infer the wrappers. Each task aligns the pages that it reads, and the partial
 wrappers of a host are merged in two levels, so a host with most of the crawl costs no more than
 any other. Wrappers stay in a table and are joined back to the pages.
+
+The pages of a host with more parts than a wrapper holds are read once more, and each gets a wrapper
+of its own with the counts of the whole host.
 """
 
 from __future__ import annotations
@@ -17,8 +20,9 @@ from pyspark.sql import functions as F
 
 from wardline.llm.html_parts import Part
 from wardline.llm.main_text import Site
+from wardline.llm.part_counts import count_parts, own_wrapper, page_key
 from wardline.llm.texts import Batches, map_batches, spread, text_slices, whole_text
-from wardline.llm.wrappers import from_json, generalize, page_expression, prune, to_json
+from wardline.llm.wrappers import PRUNED_PATH, from_json, generalize, page_expression, prune, to_json
 from wardline.operators.joins import balanced_join
 from wardline.operators.sizes import shuffle_partitions
 from wardline.storage import materialize
@@ -50,7 +54,13 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
     columns = F.col("page_id").cast("long"), F.col("url").cast("string"), _host(), whole_text("html").alias("text")
-    joined = balanced_join(spread(pages.select(*columns)), wrappers.select("host", "wrapper"), "host", "left")
+    rows = pages.select(*columns)
+    joined = spread(rows)
+    crowded = wrappers.where(F.get_json_object("wrapper", PRUNED_PATH) == "true").select("host")
+    if not crowded.isEmpty():
+        counts = count_parts(balanced_join(rows, materialize(crowded), "host", "semi"))
+        joined = balanced_join(joined.select("*", page_key()), counts, "page", "left")
+    joined = balanced_join(joined, wrappers.select("host", "wrapper"), "host", "left", sample_from=rows)
     articles = map_batches(joined, _extract, "page_id long, url string, text string")
     return articles.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -89,7 +99,11 @@ def _extract(batches: Batches) -> Batches:
     site_of = lru_cache(maxsize=HOSTS_IN_MEMORY)(lambda wrapper: Site(from_json(wrapper)))
     for rows, htmls in text_slices(batches):
         articles = []
-        for html, wrapper in zip(htmls, rows["wrapper"].to_pylist(), strict=True):
+        all_counts = rows["counts"].to_pylist() if "counts" in rows.column_names else [None] * len(htmls)
+        for html, wrapper, counts in zip(htmls, rows["wrapper"].to_pylist(), all_counts, strict=True):
             page = page_expression(html)
-            articles.append((site_of(wrapper) if wrapper else Site(page)).main_text(page))
+            site = site_of(wrapper) if wrapper else Site(page)
+            own = own_wrapper(page, counts) if counts else None
+            # A wrapper from an earlier, larger crawl knows more than the pages at hand.
+            articles.append(site.main_text(page, own if own and own.pages >= site.wrapper.pages else None))
         yield pa.record_batch({"page_id": rows["page_id"], "url": rows["url"], "text": articles})

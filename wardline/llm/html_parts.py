@@ -60,6 +60,9 @@ class Part:
     have the part, its ``occurrences`` there, and a slot's ``characters`` and those ``linked``.
     ``constants`` maps the hash of each text that a box has on all its pages to its length. In the
     expression of a single page, a slot also holds its ``texts`` with their places on the page.
+
+    A box's ``surroundings`` are a hash of the texts of the boxes around it, and ``None`` once they
+    differ between its pages. A wrapper is ``pruned`` if it has forgotten some of its parts.
     """
 
     label: str
@@ -70,6 +73,8 @@ class Part:
     occurrences: int = 1
     characters: int = 0
     linked: int = 0
+    surroundings: int | None = 0
+    pruned: bool = False
     constants: dict[int, int] = field(default_factory=dict)
     texts: list[tuple[int, str]] = field(default_factory=list)
 
@@ -159,6 +164,7 @@ class _Builder:
         self._end_block()
         while len(self.open) > 1:
             self._close()
+        _note_surroundings(self.open[0], 0)
         return self.open[0]
 
     def _end_block(self) -> None:
@@ -189,6 +195,14 @@ def text_hash(text: str) -> int:
     return zlib.crc32(text.encode())
 
 
+def _note_surroundings(element: Part, around: int) -> None:
+    element.surroundings = around
+    around += sum(element.constants)
+    for part in element.parts:
+        if part.parts:
+            _note_surroundings(part, around)
+
+
 def _decode(text: str) -> str:
     """Resolve character references. A number too long to be a character is not even converted."""
     return unescape(re.sub(r"&#\d{100,};?", "�", text)) if "&" in text else text

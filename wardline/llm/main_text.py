@@ -42,7 +42,6 @@ class Match:
         self.part, self.site, self.outer, self.tag = part, site, outer, part.tag
         self.is_box = not (self.tag == TEXT or self.tag in PROSE_TAGS or is_group(part))
         self.box = site if self.is_box else outer.box
-        self.site_pages = outer.site_pages if outer else site.pages
         pairs = align(part.parts, site.parts) if part.parts else ()
         self.inner = [Match(ours, theirs or ours, self) for ours, theirs in pairs if ours]
         self.has_headline = self.tag == "h1" or any(match.has_headline for match in self.inner)
@@ -72,7 +71,7 @@ class Match:
 
     def constants(self, min_pages: int = MIN_PAGES) -> dict[int, int]:
         """The template's texts in the box that this is or is in. A box that few pages have is no template."""
-        return self.box.constants if self.box.pages >= max(min_pages, self.site_pages / 4) else {}
+        return self.box.constants if self.box.pages >= min_pages else {}
 
     def varying_texts(self, min_pages: int = MIN_PAGES) -> list[tuple[int, str]]:
         """This slot's texts, with their places, that are not the template's."""
@@ -105,9 +104,16 @@ class Site:
             inside = {region, *region.content()}.intersection(varying)
             self._beside = {id(box.site) for box in usual if box not in inside}
 
-    def main_text(self, page: Part) -> str:
-        """The article's blocks in page order, one on each line."""
-        boxes = [box for box in _boxes_with_text(page, self.wrapper) if id(box.site) not in self._beside]
+    def main_text(self, page: Part, own_wrapper: Part | None = None) -> str:
+        """The article's blocks in page order, one on each line.
+
+        Given a wrapper of the page's own, the site's only tells which boxes stand beside its usual article.
+        """
+        boxes = _boxes_with_text(page, self.wrapper)
+        beside = {id(box.part) for box in boxes if id(box.site) in self._beside}
+        if own_wrapper:
+            boxes = _boxes_with_text(page, own_wrapper)
+        boxes = [box for box in boxes if id(box.part) not in beside]
         if not boxes:
             return ""
         best = max(boxes, key=self._merit)
@@ -117,7 +123,8 @@ class Site:
             slots += _headline(article)
         # Where most of the article is constant, the site's pages are copies rather than a template.
         copied = 2 * self._merit(best).varying < self._merit(best).prose
-        blocks = (block for slot in slots for block in (slot.part.texts if copied else slot.varying_texts()))
+        whole = set(slots) if copied else _only_in_this_article(best)
+        blocks = (block for slot in slots for block in (slot.part.texts if slot in whole else slot.varying_texts()))
         return "\n".join(text for _, text in sorted(blocks))
 
     def _merit(self, box: Match) -> Merit:
@@ -136,6 +143,27 @@ class Site:
         return box
 
 
+def count_prose(page: Part) -> None:
+    """Let each box of a page hold, as its ``characters``, the unlinked ones of its own paragraphs."""
+    waiting = [Match(page, page)]
+    while waiting:
+        match = waiting.pop()
+        if match.is_box:
+            match.part.characters = _prose(match)
+        waiting += match.inner
+
+
+def _prose(box: Match) -> int:
+    """A wrapper with the slots of only one page has the sum for all pages in the box itself."""
+    return box.site.characters or sum(slot.site.characters - slot.site.linked for slot in box.slots(into_boxes=False))
+
+
+def _only_in_this_article(box: Match) -> set[Match]:
+    """The slots of inner boxes that were never seen amid another text, and so are constant only among copies."""
+    slots = {slot for slot in box.slots() if slot.box is not box.site and slot.box.surroundings}
+    return slots if slots and any(slot.varying_texts() for slot in box.slots(into_boxes=False)) else set()
+
+
 def _boxes_with_text(page: Part, wrapper: Part) -> list[Match]:
     """Those outside furniture. An element around all others is a frame, as the one form of some sites is."""
     root = match = Match(page, wrapper)
@@ -149,7 +177,7 @@ def _merit(box: Match) -> Merit:
     """What repeats on a page, as teasers and readers' comments do, is no mark and counts for less."""
     marks = (_enclosing(box, tag) for tag in ("main", "article"))
     marked = sum(bool(mark) and mark.site.occurrences < 1.5 * mark.site.pages for mark in marks)
-    prose = sum(slot.site.characters - slot.site.linked for slot in box.slots(into_boxes=False)) / box.site.pages
+    prose = _prose(box) / box.site.pages
     repeats = math.sqrt(box.site.occurrences / box.site.pages)
     return Merit(marked, (prose - sum(box.constants().values())) / repeats, prose / repeats)
 

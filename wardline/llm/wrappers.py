@@ -16,6 +16,8 @@ from wardline.llm.html_parts import TEXT, Part, parse_page
 
 # Groups of up to this many parts are recognized as repeated; longer ones become optional parts.
 MAX_PERIOD = 4
+# Where a wrapper's JSON says whether it is pruned.
+PRUNED_PATH = "$[9]"
 
 
 def page_expression(html: str) -> Part:
@@ -27,6 +29,7 @@ def generalize(wrapper: Part, other: Part, same_page: bool = False) -> None:
     """Widen a wrapper until it also matches what ``other`` does, which is used up."""
     wrapper.optional |= other.optional
     wrapper.repeated |= other.repeated
+    wrapper.pruned |= other.pruned
     wrapper.occurrences += other.occurrences
     wrapper.characters += other.characters
     wrapper.linked += other.linked
@@ -36,6 +39,8 @@ def generalize(wrapper: Part, other: Part, same_page: bool = False) -> None:
     else:
         wrapper.constants = dict(wrapper.constants.items() & other.constants.items())
         wrapper.pages += other.pages
+        if wrapper.surroundings != other.surroundings:
+            wrapper.surroundings = None
     if wrapper.label == TEXT:
         return
     merged = []
@@ -66,11 +71,13 @@ def align(ours: list[Part], theirs: list[Part]) -> Iterator[tuple[Part | None, P
 def prune(wrapper: Part, max_parts: int) -> None:
     """Forget the parts that the fewest pages have, to bound a wrapper's size.
 
-    A page with a forgotten part loses nothing: that part is judged by the page alone.
+    A wrapper that forgets any is marked as ``pruned``, since its counts are no longer those of all its pages.
     A box keeps all its constants, which are never more than the blocks of one page.
     """
     # No part has more pages than the one around it, which comes first, so what is kept is a tree.
-    kept = sorted(wrapper.walk(), key=lambda part: -part.pages)[:max_parts]
+    parts = sorted(wrapper.walk(), key=lambda part: -part.pages)
+    wrapper.pruned |= len(parts) > max_parts
+    kept = parts[:max_parts]
     identities = set(map(id, kept))
     for part in kept:
         part.parts = [inner for inner in part.parts if id(inner) in identities]
@@ -82,6 +89,7 @@ def to_json(wrapper: Part) -> str:
 
     def listed(part: Part) -> list:
         figures = [part.optional, part.repeated, part.pages, part.occurrences, part.characters, part.linked]
+        figures += [part.surroundings, part.pruned]
         return [part.label, list(map(listed, part.parts)), *figures, sorted(part.constants.items())]
 
     return json.dumps(listed(wrapper), separators=(",", ":"))
@@ -92,7 +100,7 @@ def from_json(text: str) -> Part:
 
     def built(values: list) -> Part:
         label, parts, *figures, constants = values
-        return Part(label, list(map(built, parts)), *figures, dict(constants))
+        return Part(label, list(map(built, parts)), *figures, constants=dict(constants))
 
     return built(json.loads(text))
 
