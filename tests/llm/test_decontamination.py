@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -24,7 +25,7 @@ def overlaps(text: str, item: str) -> bool:
     if window < 8 or len(ours) < window:
         return False
     differences = sliding_window_view(ours, window)[:, None] != sliding_window_view(theirs, window)
-    return differences.sum(axis=2).min() <= (3 if window == 13 else 0)
+    return differences.sum(axis=2).min() <= 3 * window // 13
 
 
 @pytest.mark.parametrize("filter_probes", [6, 0], ids=["filtered", "unfiltered"])
@@ -43,6 +44,21 @@ def test_the_items_found_are_those_of_a_plain_comparison(spark, either_strategy,
     assert_same_rows(found.select("doc_id", "overlaps.item_id"), enumerate(expected))
 
 
+def test_a_short_item_is_found_wherever_its_share_of_substitutions_falls(spark):
+    draw, tolerated = random.Random(5), {8: 1, 9: 2, 10: 2, 11: 2, 12: 2}
+    items, near, far = {length: prose(draw, length) for length in tolerated}, [], []
+    # The altered passages are made up for the test.
+    for length, item in items.items():
+        for texts, count in ((near, tolerated[length]), (far, tolerated[length] + 1)):
+            for changed in combinations(range(length), count):
+                texts.append(" ".join("x" if place in changed else word for place, word in enumerate(item.split())))
+    table, wanted = documents(spark, enumerate(near + far)), benchmark(spark, items.items())
+    found = values(find_contamination(table, wanted).where("contaminated"), "doc_id")
+    assert len(found) == len(near)
+    assert found == list(range(len(near)))
+    assert values(decontaminate(table, wanted), "doc_id") == list(range(len(near), len(near + far)))
+
+
 def test_case_and_punctuation_hide_nothing_and_the_place_is_reported(spark):
     item = prose(random.Random(2), 20)
     disguised = "three words before " + item.upper().replace(" ", " -\n") + " and after"
@@ -72,3 +88,8 @@ def test_no_documents_or_no_items(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss"):
         SeedFamily(masks=("111111", "11001111"))
+
+
+def test_masks_that_could_miss_a_short_item_are_refused():
+    with pytest.raises(ValueError, match="miss"):
+        SeedFamily(short_masks=())

@@ -36,28 +36,37 @@ FILTER_PAGE_BITS = 1 << 16
 class SeedFamily:
     """An *overlap* is ``window`` words in a row that differ from an item's in at most ``substitutions``.
 
-    An item that is shorter than the window must occur whole and unchanged. One of fewer than
-    ``shortest_item`` words would occur by chance and is never reported. The masks must leave no
-    overlap without a hit, wherever its substitutions fall, and that is checked.
+    An item that is shorter than the window is compared whole, with proportionally fewer substitutions,
+    and is also seeded by the ``short_masks``. One of fewer than ``shortest_item`` words would occur by
+    chance and is never reported. The masks must leave no overlap without a hit, whatever its length
+    and wherever its substitutions fall, and that is checked.
     """
 
     masks: tuple[str, ...] = ("111111", "11001111", "111010101", "1101001011", "110100010011")
     window: int = 13
     substitutions: int = 3
     shortest_item: int = 8
+    short_masks: tuple[str, ...] = ("1110111", "11110011", "101011011", "101101101", "110101011", "110110101")
 
     def __post_init__(self) -> None:
-        placed = [{shift + place for place in mask} for mask in self.places for shift in range(self.window - mask[-1])]
-        changes = combinations(range(self.window), self.substitutions)
-        if not all(any(mask.isdisjoint(changed) for mask in placed) for changed in changes):
-            raise ValueError("These masks would miss some overlaps")
         if min(map(len, self.masks)) > self.shortest_item:
             raise ValueError("No mask fits in the shortest item")
+        for length in (*range(self.shortest_item, self.window), self.window):
+            masks = self.places(short=length < self.window)
+            placed = [{shift + place for place in mask} for mask in masks for shift in range(length - mask[-1])]
+            changes = combinations(range(length), self.allowed[length])
+            if not all(any(mask.isdisjoint(changed) for mask in placed) for changed in changes):
+                raise ValueError(f"These masks would miss some overlaps of {length} words")
 
     @property
-    def places(self) -> list[list[int]]:
-        """The places that each mask picks."""
-        return [[place for place, mark in enumerate(mask) if mark == "1"] for mask in self.masks]
+    def allowed(self) -> list[int]:
+        """The substitutions in an overlap of each length from 0 to the window's."""
+        return [self.substitutions * length // self.window for length in range(self.window + 1)]
+
+    def places(self, short: bool) -> list[list[int]]:
+        """The places that each mask picks, with or without the masks for short items."""
+        masks = (*self.masks, *self.short_masks) if short else self.masks
+        return [[place for place, mark in enumerate(mask) if mark == "1"] for mask in masks]
 
 
 DEFAULT_FAMILY = SeedFamily()
@@ -88,11 +97,12 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, family: SeedFamily
 def _overlaps(documents: DataFrame, benchmark: DataFrame, family: SeedFamily) -> DataFrame:
     """One row for each alignment of a document's ``key`` and an item that holds an overlap."""
     item_texts = benchmark.select(_row_key("item_id").alias("key"), "item_id", whole_text().alias("text")).distinct()
-    items = map_batches(item_texts.drop("item_id"), partial(_seeded, family=family), SEEDED)
+    items = map_batches(item_texts.drop("item_id"), partial(_seeded, family=family, short=True), SEEDED)
     items, seed_count = materialize_with(items.join(item_texts.drop("text"), "key"), F.sum(F.size("seeds")))
+    short = not items.where(F.size("words").between(family.shortest_item, family.window - 1)).isEmpty()
     wanted = _seed_filter(items, seed_count or 1)
     texts = spread(documents.select(_row_key("doc_id").alias("key"), whole_text().alias("text")))
-    suspects = map_batches(texts, partial(_seeded, family=family, wanted=wanted), SEEDED)
+    suspects = map_batches(texts, partial(_seeded, family=family, short=short, wanted=wanted), SEEDED)
     suspects = materialize(suspects.dropDuplicates(["key"]))
 
     ours = suspects.select("key", F.inline("seeds"))
@@ -111,13 +121,14 @@ def _verify(alignments: DataFrame, family: SeedFamily) -> DataFrame:
     first = F.greatest(F.col("first_hit") - family.window, shift, F.lit(0))
     length = F.least(F.col("last_hit") + family.window, shift + item_length, F.size("words")) - first
     ours, theirs = F.slice("words", first + 1, length), F.slice("item_words", first - shift + 1, length)
+    window_length = F.least(item_length, F.lit(family.window))
     compared = alignments.where(item_length >= family.shortest_item).select(
         "key",
         "item_id",
         first.alias("first"),
         F.zip_with(ours, theirs, lambda our, their: our != their).alias("differs"),
-        F.least(item_length, F.lit(family.window)).alias("window"),
-        F.when(item_length >= family.window, family.substitutions).otherwise(0).alias("allowed"),
+        window_length.alias("window"),
+        F.get(F.lit(family.allowed), window_length).alias("allowed"),
     )
 
     def start_if_overlap(_: Column, place: Column) -> Column:
@@ -136,16 +147,21 @@ def _row_key(id_column: str) -> Column:
     return F.xxhash64(id_column, whole_text())
 
 
-def _seeded(batches: Batches, family: SeedFamily, wanted: np.ndarray | None = None) -> Batches:
-    """The word hashes and seeds of the rows that have a seed, counting only seeds in the filter ``wanted``."""
+def _seeded(batches: Batches, family: SeedFamily, short: bool, wanted: np.ndarray | None = None) -> Batches:
+    """The word hashes and seeds of the rows that have a seed, counting only seeds in the filter ``wanted``.
+
+    Without a filter the rows are items, of which only the short ones need the masks that ``short`` adds.
+    """
     for rows, texts in text_slices(batches):
         words = Words(texts, letters_and_digits())
         owners, places = words.owners(), places_in_runs(words.counts)
         remaining = words.counts[owners] - places
         seeds, positions = [], []
-        for number, mask in enumerate(family.places):
+        for number, mask in enumerate(family.places(short)):
             hashes = window_hashes(words.hashes, mask) + np.uint64(number)
             chosen = np.arange(len(hashes)) if wanted is None else _in_filter(hashes, wanted)
+            if wanted is None and number >= len(family.masks):
+                chosen = chosen[words.counts[owners] < family.window]
             positions.append(chosen[remaining[chosen] > mask[-1]])
             seeds.append(hashes[positions[-1]])
         order = np.argsort(np.concatenate(positions), kind="stable")
