@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 from tests.comparison import assert_same_rows, values
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents
+from wardline.llm.queries import secret_findings
 from wardline.llm.secret_scan import BASE_RULES, MASK, RULES, BlobLedger, Rule
 
 # Per kind: a pattern that also matches what is too short, the secret's group, and its least length.
@@ -55,6 +57,28 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path)
         assert (spans["a.env", 2], spans["c.env", 2]) == ([], pins)
 
 
+def test_the_report_locates_whole_assignments_and_judges_them_by_their_values(spark, tmp_path):
+    cases = [
+        (None, (0, 0, 0), ""),
+        ("password=made-up", (0, 0, 0), ""),
+        ("\U0001f511 API_Key': 'made-up1'", (1, 0, 0), "assign:2:21"),
+        (f'token = "{HEX}"', (1, 0, 1), "assign:0:41,hex:9:41"),
+        (f"passwd=no é secret=AKIA{'Z' * 12}", (1, 1, 0), "assign:12:35,access:19:35"),
+    ]
+    documents(spark, list(enumerate(text for text, *_ in cases))).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (_, counts, spans) in enumerate(cases)
+    ]
+    assert_same_rows(secret_findings(spark, str(tmp_path)), expected)
+
+
+def test_a_ledger_keeps_spans_of_values_and_of_whole_matches_apart(spark, tmp_path):
+    for whole_match, start in [(False, 4), (True, 0)]:
+        ledger = BlobLedger(spark, str(tmp_path), [Rule("pin", r"pin (\d+)", 1, whole_match=whole_match)])
+        assert_same_rows(ledger.scan(documents(spark, [(1, "pin 1234")])), [(1, [("pin", start, 8)])])
+
+
 def test_documented_formats_add_spans(spark, tmp_path):
     key = "-----BEGIN RSA PRIVATE KEY-----\nbWFkZSB1cA==\n-----END RSA PRIVATE KEY-----"
     urls = "db://me:made-up@db.example https://example.org:80/@me"

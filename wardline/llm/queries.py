@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from wardline.llm.html_extraction import extract_articles
 from wardline.llm.jaccard_join import JaccardJoin
 from wardline.llm.quality_classifier import KEEP_FROM, score_quality
 from wardline.llm.quality_rules import judge_documents
-from wardline.llm.secret_scan import BASE_RULES, BlobLedger
+from wardline.llm.secret_scan import BASE_RULES, FORMAT_RULES, BlobLedger
 from wardline.llm.tables import held_out, read_table, training_labels
 from wardline.llm.texts import whole_text
 from wardline.llm.tokens import Vocabulary
@@ -61,8 +63,12 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, its secrets as ``kind:start:end``, with counts and a digest of those of the base rules."""
-    found = BlobLedger(spark, work_folder(spark, "ledger")).scan(read_table(spark, folder, "documents"))
+    """Per document, its secrets as ``kind:start:end``, with counts and a digest of those of the base rules.
+
+    A base span is its rule's whole match, so that of an assignment starts at the name.
+    """
+    rules = [*(replace(rule, whole_match=True) for rule in BASE_RULES), *FORMAT_RULES]
+    found = BlobLedger(spark, work_folder(spark, "ledger"), rules).scan(read_table(spark, folder, "documents"))
     kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kind(*wanted: str) -> Column:

@@ -28,18 +28,19 @@ class Rule:
     """A kind of secret: the ``group`` of each leftmost, non-overlapping match of a Java ``pattern``.
 
     A match is never empty and ends where the group does. It is dropped if the group is shorter
-    than ``min_length``.
+    than ``min_length``. With ``whole_match`` the span also covers what leads up to the group.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
     @property
     def version(self) -> str:
         """A name that changes whenever the rule does."""
-        definition = f"{self.group} {self.min_length} {self.pattern}"
+        definition = f"{'whole ' if self.whole_match else ''}{self.group} {self.min_length} {self.pattern}"
         return f"{self.kind}@{hashlib.sha256(definition.encode()).hexdigest()[:12]}"
 
 
@@ -150,7 +151,7 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _matches(text: Column, rule: Rule) -> Column:
-    """Per match, how far its end is from the end of the one before, and its secret's length; null if none.
+    """Per match, how far its end is from the end of the one before, and its span's length; null if none.
 
     Spark has no function for the positions of all matches, but splitting gives the gaps between them.
     """
@@ -166,7 +167,7 @@ def _matches(text: Column, rule: Rule) -> Column:
             F.lit(rule.version).alias("rule"),
             number.alias("number"),
             (F.length(part["gap"]) + F.length(part["whole"])).alias("advance"),
-            F.length(part["secret"]).alias("length"),
+            F.length(part["whole" if rule.whole_match else "secret"]).alias("length"),
             (F.length(part["secret"]) >= rule.min_length).alias("counts"),
         )
 
