@@ -15,16 +15,17 @@ from tests.snapshots import write_small_files
 from wardline.functions.csv_lines import BROKEN_QUOTING, SURPLUS_FIELDS
 from wardline.jobs.ingest import BAD_VALUES, QUARANTINE, bad_values, ingest, raw_tables
 from wardline.jobs.refresh import refresh
+from wardline.jobs.transform import transform
 from wardline.jobs.validate import validate
 from wardline.plans import star
 from wardline.plans.views import APPOINTMENT_DETAILS, LAST_RUN, REPORTED_BILLS, VIEWS, create_views
-from wardline.schema import APPOINTMENTS, BILLING, DOCTORS, PATIENTS, PROCESSED_DATASETS
+from wardline.schema import APPOINTMENTS, BILLING, DOCTORS, PATIENTS, PROCESSED_DATASETS, SOURCE_TABLES
 from wardline.sources.csv_files import read_csv
-from wardline.sources.landing import Landing, usual_manifest
+from wardline.sources.landing import Landing, land_tables, usual_manifest
 from wardline.sources.logs import FAILED, SUCCESS, SUCCESS_MESSAGE, log_run
-from wardline.sources.parquet import Snapshot
+from wardline.sources.parquet import Snapshot, write_by_month
 from wardline.sources.warehouse import AUDIT_LOG, INGESTION_LOG, SCHEMAS, Warehouse
-from wardline.storage import make_folder
+from wardline.storage import make_folder, materialize
 
 FACT = "analytics.fact_appointments"
 SMALL_REPORT = [
@@ -86,6 +87,37 @@ def test_published_tables_share_the_processed_files_until_one_is_added_to(spark,
     assert [reopened.read(name).count() for name in ("staging.appointments", FACT)] == [10, 4]
 
 
+def test_many_patients_make_no_sound_row_travel_by_its_patient(spark, small, tmp_path, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10k")
+    raw, plans = {}, {}
+    for table in SOURCE_TABLES:
+        ids = [(F.col("id") + 100).alias(name) for name in table.columns if name.endswith("_id")]
+        sound = spark.range(50_000).select(ids)
+        raw[table] = materialize(small[table].unionByName(sound, allowMissingColumns=True))
+
+    def recording(rows, path, date):
+        plans[Path(path).name] = physical_plan(rows)
+        return write_by_month(rows, path, date)
+
+    monkeypatch.setattr("wardline.jobs.transform.write_by_month", recording)
+    processed = transform(raw, str(tmp_path))
+    assert not any("hashpartitioning" in plans[name] for name in ("appointments", "admissions", "billing"))
+    assert "BroadcastHashJoin LeftSemi" in plans["patients"]
+    for table in SOURCE_TABLES:
+        assert_same_rows(processed[table.name].rows, star.staged(raw, table))
+
+
+def test_a_compressed_delivery_fills_compressed_tables_with_the_same_rows(spark, messy, warehouse, tmp_path, shuffled):
+    plain = land_tables(spark, messy, str(tmp_path / "plain")).read()
+    refresh(land_tables(spark, messy, str(tmp_path / "packed"), compressed=True), warehouse, retries=0)
+    assert {part.suffix for part in tmp_path.glob("packed/*/part-*")} == {".gz"}
+    for table, rows in raw_tables(warehouse).items():
+        assert_same_rows(rows, plain[table])
+    for table, rows in warehouse.layer("staging").items():
+        assert_same_rows(rows, star.staged(raw_tables(warehouse), table))
+        assert {path.split(".")[-2] for path in rows.inputFiles()} == {"zstd"}
+
+
 def test_only_the_failed_stage_is_retried_and_after_the_delay(landing, warehouse, monkeypatch):
     pauses = []
     monkeypatch.setattr("wardline.jobs.refresh.sleep", pauses.append)

@@ -20,6 +20,7 @@ from wardline.jobs.load import load
 from wardline.jobs.transform import read_processed, transform
 from wardline.jobs.validate import validate
 from wardline.operators.frames import row_counts, stack
+from wardline.plans.star import unknown_patients
 from wardline.schema import PATIENTS
 from wardline.sources.landing import Landing
 from wardline.sources.logs import SUCCESS, failure_logged, last_id, log_run
@@ -64,10 +65,11 @@ def run_stages(
     rejects, processed = warehouse.location("rejects"), warehouse.location("processed")
     # The stages share these frames, and with them the hot keys that were found in each.
     raw = cache(lambda: raw_tables(warehouse))
+    unknown = cache(lambda: unknown_patients(raw()))
     steps = (
         lambda: ingest(landing, warehouse, as_text=raw_as_text),
-        lambda: warehouse.replace(VALIDATION_SUMMARY, validate(raw(), rejects)),
-        lambda: transform(raw(), processed),
+        lambda: warehouse.replace(VALIDATION_SUMMARY, validate(raw(), rejects, unknown_patients=unknown())),
+        lambda: transform(raw(), processed, unknown()),
         lambda: load(read_processed(warehouse.spark, processed), warehouse),
         lambda: _conclude(warehouse),
     )

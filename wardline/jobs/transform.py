@@ -14,13 +14,15 @@ from wardline.sources.parquet import Dataset, mark_complete, newest_version, nex
 from wardline.storage import absolute, exists
 
 
-def transform(raw: Tables, folder: str) -> dict[str, Dataset]:
+def transform(raw: Tables, folder: str, unknown_patients: DataFrame | None = None) -> dict[str, Dataset]:
     """Write the processed datasets as a new version below ``folder`` and return them as stored.
 
     The join and the aggregates read the stored cleaned tables, so no table is cleaned twice.
+    ``unknown_patients`` saves looking for those ids if the caller has found them in the same tables.
     """
     spark = raw[PATIENTS].sparkSession
     version = next_version(spark, folder, also=PROCESSED_DATASETS)
+    unknown = star.unknown_patients(raw) if unknown_patients is None else unknown_patients
 
     def store(plans: Mapping[str, Callable[[], DataFrame]]) -> dict[str, Dataset]:
         def write(name: str) -> Dataset:
@@ -29,7 +31,7 @@ def transform(raw: Tables, folder: str) -> dict[str, Dataset]:
 
         return run_together(spark, write, plans)
 
-    cleaned = store({table.name: partial(star.staged, raw, table) for table in SOURCE_TABLES})
+    cleaned = store({table.name: partial(star.staged_in_place, raw, table, unknown) for table in SOURCE_TABLES})
     stays, bills, visits = (cleaned[name].rows for name in ("admissions", "billing", "appointments"))
     derived = store(
         {

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from wardline.operators.frames import literal_rows
+from wardline.operators.joins import keep_referenced
 from wardline.plans import checks
 from wardline.schema import (
     BIGINT,
@@ -35,11 +36,17 @@ def check_name(subject: Table | ForeignKey) -> str:
     return f"{subject.name}_rejected" if isinstance(subject, Table) else f"{subject.child.name}_orphan_{subject.column}"
 
 
-def validate(raw: Tables, rejects_root: str, foreign_keys: Sequence[ForeignKey] = NIGHTLY_FOREIGN_KEYS) -> DataFrame:
+def validate(
+    raw: Tables,
+    rejects_root: str,
+    foreign_keys: Sequence[ForeignKey] = NIGHTLY_FOREIGN_KEYS,
+    unknown_patients: DataFrame | None = None,
+) -> DataFrame:
     """Run all checks and return a summary line for each. Bad rows never fail the stage.
 
     Each run writes to a folder of its own below ``rejects_root``. A check without issues writes
-    no file, and its ``reject_file`` is null.
+    no file, and its ``reject_file`` is null. ``unknown_patients`` saves looking for those ids if
+    the caller has found them in the same tables.
     """
     spark = raw[PATIENTS].sparkSession
     folder = f"{rejects_root}/{utc_now():%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -48,6 +55,9 @@ def validate(raw: Tables, rejects_root: str, foreign_keys: Sequence[ForeignKey]
     def run(subject: Table | ForeignKey) -> tuple:
         if isinstance(subject, Table):
             table, column, issues = subject, None, checks.rejects(raw, subject)
+        elif subject.parent is PATIENTS and unknown_patients is not None:
+            table, column = subject.child, subject.column
+            issues = keep_referenced(raw[table], unknown_patients, column)
         else:
             table, column, issues = subject.child, subject.column, checks.orphans(raw, subject)
         name = check_name(subject)

@@ -52,6 +52,11 @@ def rejected_rows(rows: DataFrame, required: Sequence[str], keys: Keys) -> DataF
     return marked.where(lacks_any(required) | F.isnotnull("key_rows")).drop("key_rows").distinct()
 
 
+def unknown_keys(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
+    """The distinct keys that the child names and the parent lacks, found by shuffling keys alone."""
+    return child.select(on).where(F.isnotnull(on)).distinct().join(parent.select(on).distinct(), on, "anti")
+
+
 def orphan_rows(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
     """The child rows, repeats included, that name a key the parent lacks. A null names nothing.
 
@@ -61,8 +66,7 @@ def orphan_rows(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
     naming, known = child.where(F.isnotnull(on)), parent.select(on)
     if is_small(known):
         return drop_referenced(naming, known, on)
-    unknown = naming.select(on).distinct().join(known.distinct(), on, "anti")
-    return keep_referenced(naming, measured(unknown), on)
+    return keep_referenced(naming, measured(unknown_keys(child, parent, on)), on)
 
 
 def expect_unique(rows: DataFrame, keys: Keys, name: str) -> DataFrame:

@@ -68,13 +68,13 @@ def recover_orphans(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_after_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh, correct the patient file and refresh again. Compares both runs per insurance type."""
     snapshot, warehouse = Snapshot(spark, folder), Warehouse.scratch(spark)
-    landing = land_tables(spark, snapshot, work_folder(spark, "landing"))
+    landing = land_tables(spark, snapshot, work_folder(spark, "landing"), compressed=True)
     refresh(landing, warehouse, retry_delay=0)
     create_views(warehouse)
     before = materialize(_per_insurance_type(warehouse, "before"))
 
     patients = corrected(snapshot[PATIENTS], snapshot[PATIENT_EDITS], PATIENTS)
-    land_tables(spark, {PATIENTS: patients}, landing.folder, (PATIENTS,), replace=True)
+    land_tables(spark, {PATIENTS: patients}, landing.folder, (PATIENTS,), replace=True, compressed=True)
     refresh(landing, warehouse, retry_delay=0)
     both = sum_by(["insurance_type"], before, _per_insurance_type(warehouse, "after"))
     figures = ["patients_before", "patients_after", "appointments_before", "appointments_after"]
